@@ -57,6 +57,10 @@ class FeatureTable:
         self.config = config
         self._table = KeyedTable(spark, root, [config.columns.key])
 
+    def exists(self) -> bool:
+        """Whether the table has been built."""
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         """The current row of every transaction."""
         return self._table.read()

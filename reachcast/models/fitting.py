@@ -25,7 +25,7 @@ DEPTH_LIMIT = 30
 
 # Every task sends statistics for every open node at every level, whatever its number of rows. So
 # small tables are fitted in few tasks, and boosting, which does little per row, in fewer still.
-MIN_ROWS_PER_TASK = {Forest: 10_000, Boosting: 50_000}
+MIN_ROWS_PER_TASK = {Forest: 2_000, Boosting: 16_000}
 MAX_ROWS_PER_TASK = 1_000_000
 
 

@@ -51,7 +51,11 @@ class Release:
         folders.create_file(self.spark, f"{self.path}/holdout_schema.json", rows.schema.json())
 
     def load_holdout(self) -> DataFrame:
-        """Read the holdout with the types that it was saved with."""
+        """Read the holdout with the types that it was saved with.
+
+        An empty category comes back as null. That changes no score: the empty string sorts before
+        every other level, so it never has an indicator either.
+        """
         if not folders.exists(self.spark, f"{self.path}/holdout"):
             raise FileNotFoundError(f"No holdout at {self.path}. Run the training job first.")
         schema = json.loads(folders.read_file(self.spark, f"{self.path}/holdout_schema.json"))

@@ -74,7 +74,7 @@ class Forest:
     """A random forest. Depth 0 means unlimited; nodes below ``min_split`` rows are not split."""
 
     n_trees: int = 100
-    max_depth: int = 10
+    max_depth: int = 8
     min_split: int = 2
     class_weight: ClassWeight = None
     max_bins: int = 32

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reachcast.frames import require_columns, spread
+from reachcast.frames import local_frame, require_columns, spread
 from reachcast.functions import csv_text
 from reachcast.functions.once import evaluated_once
 from reachcast.functions.validity import any_of, first_missing
@@ -53,14 +53,15 @@ class Uploads:
         Files of any size are read in splits. A line's number is its place in its split plus the
         line count of the file's earlier splits.
         """
-        text = spark.read.text(folder, lineSep="\n").select(
-            F.xxhash64("_metadata.file_path").alias("upload_id"),
-            F.col("_metadata.file_name"),
+        found = spark.read.text(folder, lineSep="\n")
+        text = found.select(
+            *_file_identity(F.col("_metadata.file_path")),
             F.col("_metadata.file_block_start").alias("split"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
         text = stage(text.where("line != ''").withColumn("serial", F.monotonically_increasing_id()))
-        splits = text.groupBy("upload_id", "file_name", "split").agg(
+        identity = ["upload_id", "file_name"]
+        splits = text.groupBy(*identity, "split").agg(
             F.count("*").alias("n_lines"),
             F.min("serial").alias("first_serial"),
             F.min_by("line", "serial").alias("first_line"),
@@ -70,12 +71,15 @@ class Uploads:
         splits = splits.withColumns(
             {"earlier_lines": earlier_lines, "header": F.first("first_line").over(in_file)}
         )
-        splits = _with_layout(splits, F.col("header"), features)
         row_no = F.col("serial") - F.col("first_serial") + F.col("earlier_lines")
-        lines = text.join(splits, ["upload_id", "file_name", "split"]).select(
-            "upload_id", "file_name", "layout", row_no.alias("row_no"), "line"
-        )
-        files = splits.where("earlier_lines = 0").select("upload_id", "file_name", "layout")
+        lines = text.join(_with_layout(splits, F.col("header"), features), [*identity, "split"])
+        lines = lines.select(*identity, "layout", row_no.alias("row_no"), "line")
+
+        # Files without a line are known only from the listing that Spark has made anyway.
+        listed = local_frame(spark, zip(found.inputFiles()), "path string")
+        headers = splits.where("earlier_lines = 0")
+        files = listed.select(*_file_identity(F.col("path"))).join(headers, identity, "left")
+        files = _with_layout(files, F.col("header"), features).select(*identity, "layout")
         return cls(files, lines.where(F.col("row_no") > 0), features)
 
     def column_report(self) -> DataFrame:
@@ -131,6 +135,11 @@ def campaign_columns(features: Features = Features()) -> list[str]:
     return [CUSTOMER, *features.names, SENT, LABEL]
 
 
+def _file_identity(uri: Column) -> tuple[Column, Column]:
+    path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    return F.xxhash64(path).alias("upload_id"), F.substring_index(path, "/", -1).alias("file_name")
+
+
 def _has(name: str) -> Column:
     return F.col("layout.places")[name].isNotNull()
 

@@ -79,6 +79,10 @@ class KeyedTable:
         self._schema = schema
         self._max_upserts = max_upserts
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return bool(self._folder.versions())
+
     def has_applied(self, label: str) -> bool:
         """Whether the write with this label was completed."""
         return self._folder.has(label, label + _SNAPSHOT)
