@@ -314,7 +314,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         settings = _settings(options)
         options.run(Call(build_session(), options, settings)).show(truncate=40)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"reachcast: {error}", file=sys.stderr)
         return 1
     return 0

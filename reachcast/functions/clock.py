@@ -24,7 +24,7 @@ def epoch_micros(moment: Column) -> Column:
     ``unix_micros`` and ``timestampdiff`` go through the session's zone.
     """
     elapsed = moment.try_cast("timestamp_ntz") - wall_clock(datetime(1970, 1, 1))
-    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("long")
+    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def micros_nulls_last(moment: Column) -> Column:

@@ -11,13 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_LINE_END = r"\r?\n"
-_FIRST_LINE = rf"\A{_BYTE_ORDER_MARK}?+(?:{_LINE_END})*+([^\n]*?)(?:{_LINE_END}|\z)"
+_FIRST_LINE = rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _SOUND_FIELD = rf'(?>{_QUOTED}|[^",]*+)'
 _SOUND_LINE = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
-_INTEGER = r"\A *+([+-]?[0-9]++)(?:\.0)? *+\z"
+_INTEGER = r"\A *+[+-]?[0-9]++(?:\.0)? *+\z"
 
 
 def first_line(text: Column) -> Column:
@@ -27,14 +26,14 @@ def first_line(text: Column) -> Column:
 
 def non_empty_lines(text: Column) -> Column:
     """All non-empty lines of a file, in order."""
-    start = F.when(text.startswith(_BYTE_ORDER_MARK), 2).otherwise(1)
-    return F.array_remove(F.split(F.substr(text, start), _LINE_END), "")
+    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, with their quotes still on."""
+    """The fields of a line, unquoted. Most lines have no quotes and need no pattern."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -42,19 +41,11 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(_SOUND_LINE)
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty, quoted or not."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
-
-
-def header_names(line: Column) -> Column:
-    """The column names in a header line; none of them is null."""
-    fields = split_fields(F.coalesce(line, F.lit("")))
-    return F.transform(fields, lambda field: F.coalesce(unquote(field), F.lit("")))
-
-
 def parse_integer(text: Column) -> Column:
     """A bigint from digits with an optional sign, ending ``.0`` and padding; otherwise null."""
-    return F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit("")).try_cast("long")
+    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("long"))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

@@ -56,7 +56,7 @@ def report_audience(
     audience = write_table(selection.audience(scored), f"{output_dir}/audience")
 
     # Those who rank no later than the audience's last member are in it; nothing is sorted again.
-    position = F.struct(*(part.alias(f"by_{i}") for i, part in enumerate(selection.order)))
+    position = F.struct(*selection.order)
     is_selected = F.coalesce(position <= audience.agg(F.max(position)).scalar(), F.lit(False))
     marked = selection.candidates(scored).withColumn(SELECTED, is_selected)
     is_unlabelled = LABEL not in scored.columns

@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachcast.operators.matching import keep_matching
 from reachcast.operators.transactions import derived_names, engineer_features, with_latest_features
 from reachcast.settings import Engineering, Settings
 from reachcast.sources.folders import scratch_folder, stage
@@ -77,11 +76,11 @@ class FeatureTable:
         """
         key, user = self.config.columns.key, self.config.columns.user
         with scratch_folder(self.spark) as scratch:
-            known = self._table.read(lambda rows: keep_matching(rows, delivery.select(key), [key]))
+            known = self._table.lookup(delivery.select(key))
             new = stage(delivery.distinct().join(known, key, "left_anti"), scratch)
             if new.isEmpty():
                 return
-            earlier = self._table.read(lambda rows: keep_matching(rows, new.select(user), [key]))
+            earlier = self._table.lookup(new.select(user))
             histories = new.withColumn(ACTION, F.lit("inserted")).unionByName(
                 earlier.select(*new.columns).withColumn(ACTION, F.lit("refreshed"))
             )

@@ -9,7 +9,7 @@ from reachcast.frames import run_together
 from reachcast.models.store import FOREST, ModelStore
 from reachcast.settings import SCORE, Features
 from reachcast.sources import requests as payloads
-from reachcast.sources.folders import scratch_folder, stage
+from reachcast.sources.folders import replacing, scratch_folder, stage
 from reachcast.sources.tables import write_table
 
 
@@ -42,7 +42,8 @@ def answer_batches(
     """
     spark = requests.sparkSession
     model = ModelStore(spark, models_dir).load(model_name)
-    checked = payloads.validate_requests(requests, [payloads.BATCH_ENDPOINT], model.encoding.features)
+    features = model.encoding.features
+    checked = payloads.validate_requests(requests, [payloads.BATCH_ENDPOINT], features)
     with scratch_folder(spark) as scratch:
         validated = stage(checked, scratch)
         # A reply is smaller than its request, which was a single value, so it fits in one too.
@@ -60,5 +61,5 @@ def answer_batches(
             lambda: write_table(payloads.rejected_requests(validated), f"{output_dir}/rejected"),
         )
     replies = answers.where("accepted").select("request_id", "probabilities")
-    replies.write.mode("overwrite").json(f"{output_dir}/replies")
+    replacing(replies, f"{output_dir}/replies").json(f"{output_dir}/replies")
     return answers

@@ -28,6 +28,7 @@ def retrain(
     summary = train(customers, models_dir, run_log_dir, settings, training_id=training_id)
     evaluations = VersionedFolder(spark, evaluations_dir)
     if not evaluations.has(training_id):
+        release = ModelStore(spark, models_dir).release_of(training_id)
         with evaluations.publish(training_id) as folder:
-            evaluate_release(ModelStore(spark, models_dir).release_of(training_id), folder, settings)
+            evaluate_release(release, folder, settings)
     return summary

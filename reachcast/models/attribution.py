@@ -66,8 +66,8 @@ def with_top_contribution(
     """
 
     def entry(value: Column, name: Column) -> Column:
-        rank = -F.round(value, COMPARED_DECIMALS)
-        return F.struct(rank.alias("rank"), name.alias("top_feature"), value.alias("top_contribution"))
+        rank = (-F.round(value, COMPARED_DECIMALS)).alias("rank")
+        return F.struct(rank, name.alias("top_feature"), value.alias("top_contribution"))
 
     shapley = map_batches(partial(tree_math.shapley_values, tree_math.leaf_boxes(trees)), inputs)
     top = F.array_min(F.zip_with("_shapley", F.lit(list(names)), entry))

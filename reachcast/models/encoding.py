@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachcast.frames import require_columns
@@ -19,7 +19,7 @@ from reachcast.sources import folders
 
 ENCODING_FILE = "encoding.json"
 
-# Every level becomes a model input, so more than this points to an id or free text given by mistake.
+# Every level becomes a model input. More than this points to an id or free text given by mistake.
 MAX_LEVELS = 10_000
 LEVELS_NAMED_IN_ERRORS = 20
 
@@ -48,7 +48,8 @@ class Encoding:
         require_columns(rows, features.names)
         statistics = [F.count("*").alias("n_rows")]
         for name in features.numeric:
-            statistics += [F.avg(name).alias(f"mean_{name}"), F.stddev_pop(name).alias(f"sd_{name}")]
+            statistics.append(F.avg(name).alias(f"mean_{name}"))
+            statistics.append(F.stddev_pop(name).alias(f"sd_{name}"))
         # A row counts once under each of its levels, and once under no category for the totals.
         groups = [_group(None, F.lit(None)), *(_group(n, F.col(n)) for n in features.categorical)]
         grouped = rows.select(*features.numeric, F.inline(F.array(*groups)))

@@ -30,11 +30,14 @@ MAX_ROWS_PER_TASK = 1_000_000
 
 
 def fit_model(
-    rows: DataFrame, learner: Forest | Boosting, features: Features = Features()
+    rows: DataFrame,
+    learner: Forest | Boosting,
+    features: Features = Features(),
+    concurrent_fits: int = 1,
 ) -> OpenModel:
     """Learn the encoding and the trees from rows with a 0/1 label and all numeric features."""
     encoding = Encoding.fit(rows, features)
-    with training_matrix(rows, encoding, learner) as matrix:
+    with training_matrix(rows, encoding, learner, concurrent_fits) as matrix:
         if isinstance(learner, Boosting):
             return OpenModel(encoding, _boost(matrix, learner))
         forest = grow_forest(matrix, learner)
@@ -45,9 +48,9 @@ def fit_model(
 
 @contextmanager
 def training_matrix(
-    rows: DataFrame, encoding: Encoding, learner: Forest | Boosting
+    rows: DataFrame, encoding: Encoding, learner: Forest | Boosting, concurrent_fits: int = 1
 ) -> Iterator[DataFrame]:
-    """Encode and cache the rows for the duration of a fit.
+    """Encode and cache the rows for one of ``concurrent_fits`` fits that share the cluster.
 
     MLlib bootstraps by position. Partitioning and sorting by key makes positions repeatable, also
     for a partition that is rebuilt after the loss of an executor.
@@ -58,7 +61,8 @@ def training_matrix(
     folders.enable_checkpoints(spark)
     worthwhile = math.ceil(encoding.n_rows / MIN_ROWS_PER_TASK[type(learner)])
     needed = math.ceil(encoding.n_rows / MAX_ROWS_PER_TASK)
-    tasks = max(needed, min(worthwhile, spark.sparkContext.defaultParallelism))
+    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
+    tasks = max(needed, min(worthwhile, cores))
 
     weight = class_weight(rows, learner.class_weight if isinstance(learner, Forest) else None)
     ordered = rows.repartition(tasks, CUSTOMER).sortWithinPartitions(
@@ -94,7 +98,7 @@ def grow_forest(matrix: DataFrame, forest: Forest) -> RandomForestRegressionMode
 
 
 def loss_by_round(model: OpenModel, fit_rows: DataFrame, test_rows: DataFrame) -> DataFrame:
-    """The mean log loss of a boosted model's first 1, 2, ... trees, from one pass over each table."""
+    """The mean log loss of a boosted model's first 1, 2, ... trees, in one pass per table."""
 
     def trace(rows: DataFrame) -> tuple[int, list[float]]:
         matrix = rows.select(array_to_vector(model.encoding.array()).alias(VECTOR), LABEL)
@@ -109,7 +113,8 @@ def loss_by_round(model: OpenModel, fit_rows: DataFrame, test_rows: DataFrame) -
     return local_frame(
         spark,
         [(round_no, n_fit, n_test, *pair) for round_no, pair in losses],
-        "round_no int, fit_rows bigint, test_rows bigint, fit_log_loss double, test_log_loss double",
+        "round_no int, fit_rows bigint, test_rows bigint, "
+        "fit_log_loss double, test_log_loss double",
     )
 
 
@@ -138,11 +143,11 @@ def _undo_small_splits(
     """
     node = F.col("nodeData")
     leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+    kept = F.when(node.rawCount < min_split, leaf).otherwise(node)
     with folders.scratch_folder(spark) as scratch:
         grown, cut = f"{scratch}/grown", f"{scratch}/cut"
         forest.save(grown)
-        nodes = spark.read.parquet(f"{grown}/data")
-        nodes = nodes.withColumn("nodeData", F.when(node.rawCount < min_split, leaf).otherwise(node))
+        nodes = spark.read.parquet(f"{grown}/data").withColumn("nodeData", kept)
         nodes.write.parquet(f"{cut}/data")
         spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{cut}/treesMetadata")
         spark.read.text(f"{grown}/metadata").write.text(f"{cut}/metadata")

@@ -85,7 +85,8 @@ class ImportedForest:
         inputs = local_frame(self.table.sparkSession, zip(INPUT_NAMES), "feature string")
         complete = inputs.join(F.broadcast(used), "feature", "left").fillna(0)
         # A gaining tree's shares add up to 1, so all shares add up to the number of such trees.
-        importance = F.zeroifnull(F.try_divide("shares", F.sum("shares").over(Window.partitionBy())))
+        n_trees = F.sum("shares").over(Window.partitionBy())
+        importance = F.zeroifnull(F.try_divide("shares", n_trees))
         rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
         ranked = complete.withColumn("importance", importance).withColumn("importance_rank", rank)
         return ranked.drop("shares")
@@ -100,6 +101,7 @@ class ImportedForest:
             "node_id",
             (F.col("node.n_opened") / F.col("node.n_rows")).alias("value"),
             F.col("node.n_rows").alias("weight"),
+            "node.n_rows",
             F.when(position == 0, unknown).otherwise(position - 1).alias("feature"),
             "node.threshold",
             "node.left_child",

@@ -1,7 +1,7 @@
 """Trees held as a table of nodes, and evaluating them over a column of inputs.
 
-A node table has ``tree_id``, ``node_id`` (from 0, the root, without gaps), ``value`` and
-``weight``, and for splits ``feature`` (an index into the inputs), ``threshold``, ``left_child``
+A node table has ``tree_id``, ``node_id`` (from 0, the root, without gaps), ``value``, ``weight``
+and ``n_rows``, and for splits ``feature`` (an index into the inputs), ``threshold``, ``left_child``
 and ``right_child``; those four are null in leaves.
 """
 
@@ -22,7 +22,7 @@ from reachcast.models.open_model import Trees
 
 cloudpickle.register_pickle_by_value(tree_math)
 
-# Trees are sent to every executor. A node takes 48 bytes there, so this is under 500 MB.
+# Trees are sent to every executor. A node takes 56 bytes there, so this is under 600 MB.
 MAX_NODES = 10_000_000
 
 
@@ -42,6 +42,7 @@ def saved_nodes(spark: SparkSession, trees: Trees, path: str) -> DataFrame:
             F.col("id").alias("node_id"),
             value.alias("value"),
             F.get("impurityStats", 0).alias("weight"),
+            F.col("rawCount").alias("n_rows"),
             F.when(is_split, F.col("split.featureIndex")).alias("feature"),
             F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
             F.when(is_split, F.col("leftChild")).alias("left_child"),
@@ -69,6 +70,7 @@ def collect_trees(nodes: DataFrame) -> tree_math.TreeArrays:
         threshold=column("threshold"),
         value=column("value"),
         weight=column("weight"),
+        n_rows=column("n_rows"),
     )
 
 

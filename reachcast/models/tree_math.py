@@ -19,8 +19,8 @@ _CHUNK_CELLS = 200_000
 class TreeArrays(NamedTuple):
     """Binary trees with all their nodes numbered through. A leaf is its own two children.
 
-    ``value`` is what a node predicts and ``weight`` the training weight that reached it. The output
-    of the trees is the mean value of the leaves that a row reaches.
+    ``value`` is what a node predicts. ``n_rows`` training rows with a total ``weight`` reached it.
+    The output of the trees is the mean value of the leaves that a row reaches.
     """
 
     roots: np.ndarray
@@ -29,6 +29,7 @@ class TreeArrays(NamedTuple):
     threshold: np.ndarray
     value: np.ndarray
     weight: np.ndarray
+    n_rows: np.ndarray
 
 
 class LeafBoxes(NamedTuple):
@@ -67,7 +68,7 @@ def values_if_cut(trees: TreeArrays, max_depth: int, min_split: int) -> np.ndarr
     values = trees.value.copy()
     level, is_cut, depth = trees.roots, np.zeros(len(trees.roots), bool), 0
     while len(level):
-        is_cut = is_cut | (depth >= max_depth) | (trees.weight[level] < min_split)
+        is_cut = is_cut | (depth >= max_depth) | (trees.n_rows[level] < min_split)
         splits = trees.children[level, 0] != level
         parents, is_cut = np.repeat(level[splits], 2), np.repeat(is_cut[splits], 2)
         level, depth = trees.children[level[splits]].ravel(), depth + 1
@@ -77,7 +78,7 @@ def values_if_cut(trees: TreeArrays, max_depth: int, min_split: int) -> np.ndarr
 
 def leaf_boxes(trees: TreeArrays) -> list[LeafBoxes]:
     """Describe every leaf by the box of inputs that leads to it."""
-    _, children, feature, threshold, value, weight = (array.tolist() for array in trees)
+    _, children, feature, threshold, value, weight, _ = (array.tolist() for array in trees)
     grouped = defaultdict(list)
     pending = [(root, {}) for root in trees.roots.tolist()]
     while pending:
@@ -88,9 +89,10 @@ def leaf_boxes(trees: TreeArrays) -> list[LeafBoxes]:
             grouped[tested].append(([box[f] for f in tested], value[node] / len(trees.roots)))
             continue
         low, high, share = box.get(feature[node], (-np.inf, np.inf, 1.0))
-        at, per_weight = threshold[node], share / weight[node]
-        pending.append((left, box | {feature[node]: (low, min(high, at), per_weight * weight[left])}))
-        pending.append((right, box | {feature[node]: (max(low, at), high, per_weight * weight[right])}))
+        halves = {left: (low, min(high, threshold[node])), right: (max(low, threshold[node]), high)}
+        for child, bounds in halves.items():
+            side = (*bounds, share * weight[child] / weight[node])
+            pending.append((child, box | {feature[node]: side}))
 
     boxes = []
     for tested, leaves in grouped.items():

@@ -32,11 +32,11 @@ def select_features(customers: DataFrame, features: Features = Features()) -> Da
 
 
 def sent_customers(customers: DataFrame, features: Features = Features()) -> DataFrame:
-    """Features and label of those who were sent the message; ``usable`` rows can be learned from."""
+    """Features and label of those who were sent the message, and whether they are ``usable``."""
     require_training_columns(customers, features)
     ids = [CUSTOMER] if CUSTOMER in customers.columns else []
-    usable = is_complete(features.numeric) & is_flag(LABEL)
-    return customers.where(is_set(SENT)).select(*ids, *features.names, LABEL, usable.alias("usable"))
+    usable = (is_complete(features.numeric) & is_flag(LABEL)).alias("usable")
+    return customers.where(is_set(SENT)).select(*ids, *features.names, LABEL, usable)
 
 
 def labelled_sends(customers: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def box_statistics(customers: DataFrame, features: Sequence[str] = BOX_PLOT_FEAT
     group = ["feature", LABEL]
     values = _values_by_label(customers, features)
     counts = values.groupBy(*group, "value").agg(F.count("*").alias("copies"))
-    window = SlicedWindow.over(counts, [F.col("value")], group, like=values)
+    window = SlicedWindow.over(counts, ["value"], group, like=values)
     running = window.with_running_totals(seen=F.col("copies")).result()
     boxes = running.groupBy(*group).agg(*(_quantile(p).alias(q) for q, p in QUARTILES.items()))
 

@@ -13,13 +13,18 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """The rows that equal some row of ``keys`` in all its columns. Nulls match nothing.
+    """The rows that equal some row of ``keys`` in all its id columns. Nulls match nothing.
 
-    Few keys are broadcast, so that ``rows`` is only scanned. With more, both tables are shuffled,
-    and the rows of a frequent key are divided among tasks by ``row_key``.
+    The range of the keys is pushed down to the scan. Few keys are then broadcast, so that ``rows``
+    is not shuffled. With more, both tables are, and the rows of a frequent key are divided among
+    tasks by ``row_key``.
     """
     wanted = keys.dropna().distinct()
-    if wanted.count() <= MAX_BROADCAST_KEYS:
+    ranges = (F.array(F.min(name), F.max(name)) for name in keys.columns)
+    n_keys, *bounds = wanted.agg(F.count("*"), *ranges).first()
+    for name, (low, high) in zip(keys.columns, bounds, strict=True):
+        rows = rows.where(F.col(name).between(low, high))
+    if n_keys <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(wanted), keys.columns, "left_semi").select(*rows.columns)
     both = rows.unionByName(wanted.withColumn("_is_key", F.lit(True)), allowMissingColumns=True)
     window = SlicedWindow.over(both, [F.xxhash64(*row_key)], keys.columns, like=rows)

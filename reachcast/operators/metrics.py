@@ -173,7 +173,7 @@ def _score_counts(scored: DataFrame, score: str, by: Sequence[str], label: str)
         F.count_if(F.col(label) == 1).alias("positives"),
         F.count_if(F.col(label) == 0).alias("negatives"),
     )
-    return SlicedWindow.over(counts, [F.col(score)], by, like=scored)
+    return SlicedWindow.over(counts, [score], by, like=scored)
 
 
 def _count_wins(

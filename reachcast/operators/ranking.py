@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.functions.validity import any_of
-from reachcast.operators.sliced_window import SlicedWindow
+from reachcast.operators.sliced_window import Order, SlicedWindow
 
 PLACE = "place"
 GROUP_SIZE = "group_size"
@@ -22,7 +22,7 @@ _BEFORE, _INSIDE, _TOTAL = "_rows_before", "_rows_inside", "_rows_total"
 
 def rank_rows(
     rows: DataFrame,
-    order: Sequence[Column],
+    order: Order,
     by: Sequence[str] = (),
     *,
     like: DataFrame | None = None,
@@ -34,7 +34,7 @@ def rank_rows(
 
 def first_rows(
     rows: DataFrame,
-    order: Sequence[Column],
+    order: Order,
     quota: Callable[[Column], Column],
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -47,7 +47,7 @@ def first_rows(
 
 def rank_against(
     rows: DataFrame,
-    order: Sequence[Column],
+    order: Order,
     limits: Callable[[Column], Sequence[Column]],
     by: Sequence[str] = (),
 ) -> DataFrame:

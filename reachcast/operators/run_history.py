@@ -34,9 +34,10 @@ def experiment_runs(runs: DataFrame, experiment: str) -> DataFrame:
 def performance_history(runs: DataFrame, experiment: str) -> DataFrame:
     """One experiment's model quality over time; ``run_no`` counts from its oldest run."""
     delivered = experiment_runs(runs, experiment)
-    order = [epoch_micros(F.col("start_time")), F.col("run_id")]
+    order = [epoch_micros(F.col("start_time")), "run_id"]
     ranked = rank_rows(delivered.distinct(), order, like=delivered)
-    return ranked.select("run_id", F.col(PLACE).alias("run_no"), "start_time", "run_name", "roc_auc")
+    numbered = ranked.withColumnRenamed(PLACE, "run_no")
+    return numbered.select("run_id", "run_no", "start_time", "run_name", "roc_auc")
 
 
 def best_runs(runs: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def log_growth(before: DataFrame, after: DataFrame, experiment: str) -> DataFram
     states = experiment_runs(before, experiment).withColumn("is_before", F.lit(True))
     states = states.union(experiment_runs(after, experiment).withColumn("is_before", F.lit(False)))
     runs = states.groupBy("run_id", "run_name", "roc_auc").agg(
-        F.bool_or("is_before").alias("was_logged"), F.bool_or(~F.col("is_before")).alias("is_logged")
+        F.bool_or("is_before").alias("was_logged"),
+        F.bool_or(~F.col("is_before")).alias("is_logged"),
     )
     return runs.groupBy("run_name").agg(
         F.count_if("was_logged").alias("runs_before"),

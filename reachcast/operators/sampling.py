@@ -109,7 +109,7 @@ def both_sides(marked: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
 
 def shuffle_rows(rows: DataFrame, seed: int = 42, key: str = CUSTOMER) -> DataFrame:
     """Add ``shuffle_pos``, a random permutation of 0 to n - 1."""
-    ranked = rank_rows(rows, [draw(seed, "shuffle", key), F.col(key)])
+    ranked = rank_rows(rows, [draw(seed, "shuffle", key), key])
     return ranked.select(*rows.columns, (F.col(PLACE) - 1).alias("shuffle_pos"))
 
 
@@ -131,7 +131,7 @@ def stratified_folds(
         _per_class(label, {value: ends[fold] for value, ends in block_ends.items()})
         for fold in range(folds - 1)
     ]
-    ranked = rank_against(rows, [F.col(key)], lambda _: limits, [label])
+    ranked = rank_against(rows, [key], lambda _: limits, [label])
     fold = sum(((F.col(PLACE) > limit).cast("int") for limit in limits), F.lit(0))
     return ranked.withColumn("fold", fold).drop(PLACE, GROUP_SIZE)
 

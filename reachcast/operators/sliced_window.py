@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,12 +26,17 @@ from reachcast.functions.once import evaluated_once
 from reachcast.functions.validity import all_of
 
 SLICE = "_slice"
+_COMPUTED = "_order_"
+_GROUP = "_group"
 
 ROWS_PER_SLICE = 2_000_000
 SLICES_PER_CORE = 4
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 20
 
+Order = Sequence[Column | str]
+Key = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
@@ -52,7 +58,7 @@ class SlicedWindow:
     def over(
         cls,
         rows: DataFrame,
-        order: Sequence[Column],
+        order: Order,
         by: Sequence[str] = (),
         *,
         like: DataFrame | None = None,
@@ -62,16 +68,16 @@ class SlicedWindow:
         Finding the cuts reads the keys twice. If ``rows`` comes out of a shuffle, pass as ``like``
         a cheaper table with the same keys, such as the input of a deduplication or a count.
         """
-        names = tuple(f"_order_{index}" for index in range(len(order)))
-        ordering = dict(zip(names, order, strict=True))
+        names = [key if isinstance(key, str) else f"{_COMPUTED}{i}" for i, key in enumerate(order)]
+        computed = [key.alias(names[i]) for i, key in enumerate(order) if isinstance(key, Column)]
         group_hash = f"xxhash64({', '.join(['0', *(f'`{name}`' for name in by)])})"
-        key = F.struct(F.expr(group_hash).alias("group"), *names).alias("_key")
+        key = F.struct(F.expr(group_hash).alias(_GROUP), *names)
 
-        cuts = _sample_cuts((rows if like is None else like).withColumns(ordering).select(key))
-        sliced = _with_slice(rows.withColumns(ordering).select("*", key), cuts)
-        split_groups = ", ".join(sorted({f"{json.loads(cut)['group']}L" for cut in cuts}))
+        cuts = _find_cuts((rows if like is None else like).select("*", *computed), key)
+        split_groups = ", ".join(sorted({f"{cut[_GROUP]}L" for cut in cuts}))
         is_split = F.expr(f"{group_hash} IN ({split_groups})" if cuts else "false")
-        return cls(sliced, sliced, tuple(by), names, is_split)
+        sliced = _with_slice(rows.select("*", *computed), F.when(is_split, key), cuts)
+        return cls(sliced, sliced, tuple(by), tuple(names), is_split)
 
     @property
     def part(self) -> WindowSpec:
@@ -85,7 +91,7 @@ class SlicedWindow:
 
     def result(self) -> DataFrame:
         """The rows with everything calculated so far."""
-        return self.rows.drop(SLICE, *self.order)
+        return self.rows.drop(SLICE, *(name for name in self.order if name.startswith(_COMPUTED)))
 
     def where(self, condition: Column) -> SlicedWindow:
         """Leave rows out of the result and of all later calculations."""
@@ -135,7 +141,8 @@ class SlicedWindow:
         """
         local = {"_nth": F.row_number().over(self.ordered_part)}
         for name, (value, n) in spans.items():
-            local[name] = F.sum(value).over(self.ordered_part.rowsBetween(-n, -1)) if n else F.lit(0)
+            span = self.ordered_part.rowsBetween(-n, -1)
+            local[name] = F.sum(value).over(span) if n else F.lit(0)
         keys = [*self.by, SLICE, "_nth"]
         rows = _attach(self.rows.withColumns(local), self._trailing_corrections(spans), keys)
         corrected = {name: F.zeroifnull(name) + F.zeroifnull(f"{name}_unseen") for name in spans}
@@ -163,7 +170,7 @@ class SlicedWindow:
         """For the first rows of each part, the sums over their span's rows in earlier parts."""
         reach = max(1, *(n for _, n in spans.values()))
         from_end = F.row_number().over(self.part.orderBy(*map(F.desc, self.order)))
-        values = [F.zeroifnull(value).cast("long").alias(name) for name, (value, _) in spans.items()]
+        values = [F.zeroifnull(value).alias(name) for name, (value, _) in spans.items()]
         tails = (
             self._split_rows()
             .withColumn("_from_end", from_end)
@@ -185,29 +192,51 @@ class SlicedWindow:
         return heads.select(*self.by, SLICE, "_nth", *sums)
 
 
-def _sample_cuts(keys: DataFrame) -> list[str]:
-    """Evenly spaced keys, as JSON, out of a sample of about ``SAMPLES_PER_SLICE`` per slice."""
-    n_rows = keys.count()
-    cores = keys.sparkSession.sparkContext.defaultParallelism
+def _find_cuts(rows: DataFrame, key: Column) -> list[Key]:
+    """Cut a sorted sample of keys into even slices, and keep the cuts that fall inside a group."""
+    n_rows = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_slices = min(max(SLICES_PER_CORE * cores, n_rows // ROWS_PER_SLICE), MAX_SLICES)
     rate = n_slices * SAMPLES_PER_SLICE / max(n_rows, 1)
-    sampled = keys.where(uniform(draw(0, "slices", "_key")) < rate)
-    sample = sampled.agg(F.sort_array(F.collect_set("_key")).alias("sample"))
-    stride = F.ceil(F.size("sample") / n_slices)
-    cuts = F.filter("sample", lambda _, index: (index > 0) & (index % stride == 0))
-    return sample.select(F.transform(cuts, lambda cut: F.to_json(cut))).first()[0]
-
-
-def _with_slice(keyed: DataFrame, cuts: list[str]) -> DataFrame:
+    sampled = rows.where(uniform(draw(0, "slices", key)) < rate)
+    sample = sampled.agg(F.sort_array(F.collect_set(key)).alias("sample"))
+    neighbours = sample.selectExpr(
+        f"""to_json(
+            filter(
+                transform(sample, (key, i) -> array(get(sample, i - 1), key)),
+                (pair, i) -> i > 0 AND i % ceil(size(sample) / {n_slices}) = 0
+            ),
+            map('ignoreNullFields', 'false')
+        )"""
+    )
+    pairs = json.loads(neighbours.first()[0])
+    return [_between(low, high) for low, high in pairs if low[_GROUP] == high[_GROUP]]
+
+
+def _between(low: Key, high: Key) -> Key:
+    """The shortest start of a key that separates two keys. Its missing end reads as nulls."""
+    cut = {}
+    for name, value in high.items():
+        cut[name] = value
+        if low[name] != value:
+            if type(value) is type(low[name]) is int:
+                cut[name] = (low[name] + value + 1) // 2
+            elif type(value) is type(low[name]) is float:
+                cut[name] = low[name] / 2 + value / 2
+            break
+    return cut
+
+
+def _with_slice(rows: DataFrame, key: Column, cuts: list[Key]) -> DataFrame:
     """Number each row's slice by binary search: every projection settles one bit of the number."""
-    cut_list = ArrayType(keyed.schema["_key"].dataType)
-    rows = keyed.withColumn("_bits", F.lit(0))
+    key_type = rows.select(key).schema[0].dataType.toNullable()
+    searched = rows.withColumns({"_key": key.cast(key_type), "_bits": F.lit(0)})
     for level in reversed(range(len(cuts).bit_length())):
-        pivots = cuts[2**level - 1 :: 2 ** (level + 1)]
-        pivot = F.get(F.from_json(F.lit(f"[{','.join(pivots)}]"), cut_list), "_bits")
+        pivots = json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])
+        pivot = F.get(F.from_json(F.lit(pivots), ArrayType(key_type)), "_bits")
         next_bit = F.when(F.col("_key") >= pivot, 1).otherwise(0)
-        rows = rows.withColumn("_bits", F.col("_bits") * 2 + next_bit)
-    return rows.withColumn(SLICE, evaluated_once(F.col("_bits"))).drop("_key", "_bits")
+        searched = searched.withColumn("_bits", F.col("_bits") * 2 + next_bit)
+    return searched.withColumn(SLICE, evaluated_once(F.col("_bits"))).drop("_key", "_bits")
 
 
 def _attach(rows: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -46,9 +46,9 @@ class Selection:
         check_fraction("fraction", self.fraction)
 
     @property
-    def order(self) -> list[Column]:
+    def order(self) -> list[Column | str]:
         """Ascending sort keys that put the best candidate first."""
-        return [-F.col(self.score), F.col(self.key)]
+        return [-F.col(self.score), self.key]
 
     def size(self, candidates: Column) -> Column:
         """How many of so many candidates are selected."""

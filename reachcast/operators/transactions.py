@@ -98,15 +98,18 @@ def _with_history_features(
     rows: DataFrame, delivered: DataFrame, names: list[str], config: Engineering
 ) -> DataFrame:
     columns = config.columns
+    order = [] if names == [Z_SCORE] else ["_moment"]
+    order += ["_is_leaving", columns.key] if VELOCITY in names else [columns.key]
     history = SlicedWindow.over(
         _as_events(rows, names, config),
-        order=[F.col("_moment"), -F.col("_step"), F.col(columns.key)],
+        order=order,
         by=[columns.user],
         like=_as_events(delivered, names, config),
     )
     features = {}
     if VELOCITY in names:
-        history = history.with_running_totals(_live=F.col("_step")).where(F.col("_step") == 1)
+        step = F.when(F.col("_is_leaving"), -1).otherwise(1)
+        history = history.with_running_totals(_live=step).where(~F.col("_is_leaving"))
         features[VELOCITY] = F.when(F.col("_moment") != clock.END_OF_TIME, F.col("_live"))
     if FRAUD_RATE in names or PRIOR_FRAUD_RATE in names:
         history, rates = _fraud_rates(history, columns.fraud, config.window_transactions)
@@ -118,23 +121,21 @@ def _with_history_features(
 
 
 def _as_events(rows: DataFrame, names: list[str], config: Engineering) -> DataFrame:
-    """Give each transaction a ``_moment`` and a ``_step`` of 1.
+    """Give each transaction a ``_moment``, if the features depend on order.
 
-    For velocity it also gets a second event, with a step of -1, at the moment when it leaves the
-    window. The count is then a running sum, whose cost does not depend on how many transactions
-    a window holds.
+    For velocity, a transaction becomes two events: it enters the window, and later it leaves.
+    The count is then a running sum, whose cost does not depend on how full a window gets.
     """
     if names == [Z_SCORE]:
-        return rows.withColumns({"_moment": F.lit(0), "_step": F.lit(1)})
-    moment = clock.micros_nulls_last(F.col(config.columns.time))
+        return rows
+    timed = rows.withColumn("_moment", clock.micros_nulls_last(F.col(config.columns.time)))
     if VELOCITY not in names:
-        return rows.withColumns({"_moment": moment, "_step": F.lit(1)})
+        return timed
     width = round(config.window_hours * clock.MICROS_PER_HOUR)
     leaves = F.least("_moment", F.lit(clock.END_OF_TIME - width)) + width
-    events = rows.withColumn("_moment", moment).withColumn("_step", F.explode(F.lit([1, -1])))
-    return events.withColumn(
-        "_moment", F.when(F.col("_step") == 1, F.col("_moment")).otherwise(leaves)
-    )
+    moment = F.when(F.col("_is_leaving"), leaves).otherwise(F.col("_moment"))
+    events = timed.withColumn("_is_leaving", F.explode(F.lit([False, True])))
+    return events.withColumn("_moment", moment)
 
 
 def _fraud_rates(

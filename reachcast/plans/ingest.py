@@ -42,7 +42,8 @@ def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign history as read back after two exports to the same folder."""
-    customers, folder = read_table(spark, data_dir, "campaign_customers"), new_folder(spark, "export")
+    customers = read_table(spark, data_dir, "campaign_customers")
+    folder = new_folder(spark, "export")
     write_export(customers, folder)
     write_export(customers, folder)
     return read_export(spark, folder, customers.schema)

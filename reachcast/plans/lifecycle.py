@@ -30,8 +30,8 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _serve_forest(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[str, str]:
     """Train and release the forest. Returns its store's folder and a folder for the next job."""
-    root = new_folder(spark, "serving")
-    train(_history(spark, data_dir), f"{root}/models", f"{root}/runs", settings, model_names=[FOREST])
+    history, root = _history(spark, data_dir), new_folder(spark, "serving")
+    train(history, f"{root}/models", f"{root}/runs", settings, model_names=[FOREST])
     return f"{root}/models", f"{root}/output"
 
 
@@ -52,7 +52,9 @@ def retrain_job(spark: SparkSession, data_dir: str, settings: Settings = Setting
     return log_growth(earlier, log.read(), settings.experiment)
 
 
-def model_study_job(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def model_study_job(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """The baseline forest, the tuned forest and boosted trees, compared on one split."""
     root = new_folder(spark, "study")
     folders = f"{root}/models", f"{root}/runs", f"{root}/output"

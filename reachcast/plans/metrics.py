@@ -65,7 +65,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROC_CURVE_SQL = f"""{_MEASURABLE_SQL.format("boosted_score")}, steps AS (
-    SELECT score, count(*) FILTER (opened = 0) AS negatives, count(*) FILTER (opened = 1) AS positives
+    SELECT score, count(*) FILTER (opened = 0) AS negatives,
+           count(*) FILTER (opened = 1) AS positives
     FROM used GROUP BY score
 ), kept AS (
     SELECT score AS threshold, sum(negatives) OVER falling::BIGINT AS false_positives,
@@ -108,7 +109,8 @@ CLASSIFICATION_REPORT_SQL = f"""{_MEASURABLE_SQL.format("forest_score")}, counts
            (SELECT count(*) FROM used WHERE opened = label AND (score > 0.5)::INT = label) AS hits
     FROM (VALUES (0), (1)) classes(label)
 ), measures AS (
-    SELECT *, coalesce(hits / nullif(predictions, 0), 0) AS p, coalesce(hits / nullif(n, 0), 0) AS r,
+    SELECT *, coalesce(hits / nullif(predictions, 0), 0) AS p,
+           coalesce(hits / nullif(n, 0), 0) AS r,
            coalesce(2 * p * r / nullif(p + r, 0), 0) AS f,
            coalesce(n / nullif(sum(n) OVER (), 0), 0) AS weight
     FROM counts

@@ -19,7 +19,8 @@ def run_log(
     spark: SparkSession, data_dir: str, first_delivery_until: datetime = datetime(2024, 4, 1)
 ) -> DataFrame:
     """A new log after two overlapping deliveries: the early runs, and then all runs."""
-    runs, log = read_table(spark, data_dir, "training_runs"), RunLog(spark, new_folder(spark, "runs"))
+    runs = read_table(spark, data_dir, "training_runs")
+    log = RunLog(spark, new_folder(spark, "runs"))
     log.append(runs.where(F.col("start_time") < wall_clock(first_delivery_until)))
     log.append(runs)
     identity = ["run_id", "experiment", "start_time", "run_name"]

@@ -98,7 +98,8 @@ CARD_AGE_SQL = _FEATURES_SQL + "SELECT tx_id, card_age_days FROM features"
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four features of every transaction, from the widened table as written."""
     transactions = read_table(spark, data_dir, "card_transactions")
-    table = jobs.write_transaction_features(transactions, new_folder(spark, "features"), ALL_FEATURES)
+    output = new_folder(spark, "features")
+    table = jobs.write_transaction_features(transactions, output, ALL_FEATURES)
     return table.select("tx_id", "user_id", *FEATURE_NAMES)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from reachcast.functions.csv_text import parse_integer
+from reachcast.sources.folders import replacing
 
 # Standard quoting with inner quotes doubled. Spark's defaults use backslashes and trim on write.
 _DIALECT = {
@@ -23,7 +24,7 @@ _EXPORT_DIALECT = {**_DIALECT, "lineSep": "\n"}
 
 def write_export(rows: DataFrame, folder: str) -> None:
     """Export a table as CSV in place of an earlier export. Every part file has the header."""
-    rows.write.mode("overwrite").options(**_EXPORT_DIALECT).csv(folder)
+    replacing(rows, folder).options(**_EXPORT_DIALECT).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -8,10 +8,13 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# How the names begin that a finished or interrupted Spark write leaves in its folder.
+_SPARK_FILES = ("part-", "_SUCCESS", "_temporary", "__magic", ".spark-staging-")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +35,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output, but of nothing else.
+
+    Spark's overwrite mode would empty any folder that it is given by mistake.
+    """
+    foreign = [n for n in list_names(rows.sparkSession, folder) if not n.startswith(_SPARK_FILES)]
+    if foreign:
+        raise FileExistsError(f"{folder} is not an earlier output: it holds {foreign[0]}")
+    return rows.write.mode("overwrite")
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file; fails if it is already there."""
     file_system, target = _locate(spark, path)

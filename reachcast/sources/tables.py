@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachcast.sources.folders import replacing
+
 _FEATURES = (
     "age bigint, income bigint, tenure bigint, last_purchase_days bigint, avg_order_value bigint, "
     "campaign_channel string, campaign_type string"
@@ -57,5 +59,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's output in place of an earlier run's, and return the table as written."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -96,7 +96,7 @@ class Uploads:
         )
 
     def verdicts(self) -> DataFrame:
-        """Per file: ``accepted`` if it names customers and has every feature, and ``has_labels``."""
+        """Per file: ``accepted`` if it has the id and every feature, and ``has_labels``."""
         missing = self._missing_columns()
         return self.files.withColumns(
             {
@@ -154,7 +154,7 @@ def _with_layout(files: DataFrame, header: Column, features: Features) -> DataFr
         for name in campaign_columns(features)
     ]
     layout = F.struct(F.size("_names").alias("width"), F.struct(*places).alias("places"))
-    named = files.withColumn("_names", csv_text.header_names(header))
+    named = files.withColumn("_names", csv_text.split_fields(header))
     return named.withColumn("layout", evaluated_once(layout)).drop("_names")
 
 
@@ -163,15 +163,15 @@ def _typed_lines(lines: DataFrame, features: Features) -> DataFrame:
     integers = [name for name in names if name not in features.categorical]
     line, fields, sound = F.col("line"), F.col("_fields"), F.col("_sound")
     is_sound = csv_text.is_well_quoted(line) & (F.size(fields) == F.col("layout.width"))
-    picked = {name: F.when(sound, F.get(fields, F.col("layout.places")[name])) for name in names}
-    parsed = (
+    texts = {f"_{n}": F.when(sound, F.get(fields, F.col("layout.places")[n])) for n in names}
+    values = {name: csv_text.parse_integer(F.col(f"_{name}")) for name in integers}
+    values |= {name: F.nullif(F.col(f"_{name}"), F.lit("")) for name in features.categorical}
+    unreadable = any_of(F.col(name).isNull() & (F.col(f"_{name}") != "") for name in integers)
+    return (
         lines.withColumn("_fields", csv_text.split_fields(line))
         .withColumn("_sound", is_sound)
-        .withColumns(picked)
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in names})
-        .withColumns({f"_{name}": csv_text.parse_integer(F.col(name)) for name in integers})
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("malformed", evaluated_once(~sound | unreadable.eqNullSafe(True)))
+        .select(*lines.columns, *names, "malformed")
     )
-    unreadable = any_of(F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in integers)
-    values = [F.col(f"_{name}" if name in integers else name).alias(name) for name in names]
-    record = F.struct(*values, (~sound | unreadable).alias("malformed"))
-    return parsed.withColumn("_record", evaluated_once(record)).select(*lines.columns, "_record.*")

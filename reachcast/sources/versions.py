@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachcast.frames import local_frame
+from reachcast.operators.matching import keep_matching
 from reachcast.sources import folders
 
 _SNAPSHOT = ".snapshot"
@@ -63,6 +64,9 @@ class KeyedTable:
 
     An upsert writes only the rows that changed, and readers take each key's newest row. After
     ``max_upserts`` of those the whole table is written once, which keeps reading cheap.
+
+    Files are sorted by ``sort_by``, by default the key, so that a reader who asks for a range of it
+    skips most of each file.
     """
 
     def __init__(
@@ -71,12 +75,15 @@ class KeyedTable:
         root: str,
         key: Sequence[str],
         schema: str | None = None,
+        *,
+        sort_by: Sequence[str] = (),
         max_upserts: int = 16,
     ) -> None:
         self.spark = spark
         self.key = list(key)
         self._folder = VersionedFolder(spark, root)
         self._schema = schema
+        self._sort_by = list(sort_by or key)
         self._max_upserts = max_upserts
 
     def exists(self) -> bool:
@@ -87,43 +94,46 @@ class KeyedTable:
         """Whether the write with this label was completed."""
         return self._folder.has(label, label + _SNAPSHOT)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows.
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current_rows(lambda rows: rows)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``; only those are shuffled.
 
-        ``narrow`` picks the wanted ones before they are shuffled. It sees outdated rows as well,
-        so it must go by columns that never change for a key.
+        Outdated rows are matched too, so its columns must be ones that never change for a key.
         """
-        paths = self._live_paths()
-        if not paths:
-            if self._schema is None:
-                raise FileNotFoundError(f"No table has been written at {self._folder.root}")
-            return local_frame(self.spark, [], self._schema)
-        schema = self._schema or self.spark.read.parquet(paths[0]).schema
-        parts = [
-            self.spark.read.schema(schema).parquet(path).withColumn("_version", F.lit(number))
-            for number, path in enumerate(paths)
-        ]
-        rows = reduce(DataFrame.union, parts)
-        if narrow:
-            rows = narrow(rows)
-        if len(paths) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("_version", "_age")
+        return self._current_rows(lambda rows: keep_matching(rows, wanted, self.key))
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole content of the table."""
-        with self._folder.publish(label + _SNAPSHOT) as path:
-            rows.write.parquet(path)
+        self._write(rows, label + _SNAPSHOT)
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace rows by key; ``changes`` has each key at most once."""
         if len(self._live_paths()) > self._max_upserts:
             untouched = self.read().join(changes, self.key, "left_anti")
             self.replace(changes.unionByName(untouched), label)
-            return
+        else:
+            self._write(changes, label)
+
+    def _write(self, rows: DataFrame, label: str) -> None:
         with self._folder.publish(label) as path:
-            changes.write.parquet(path)
+            rows.sortWithinPartitions(*self._sort_by).write.parquet(path)
+
+    def _current_rows(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        paths = self._live_paths()
+        if not paths:
+            if self._schema is None:
+                raise FileNotFoundError(f"No table has been written at {self._folder.root}")
+            return local_frame(self.spark, [], self._schema)
+        reader = self.spark.read.schema(self._schema or self.spark.read.parquet(paths[0]).schema)
+        parts = [reader.parquet(p).withColumn("_version", F.lit(i)) for i, p in enumerate(paths)]
+        rows = narrow(reduce(DataFrame.union, parts))
+        if len(paths) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.drop("_version", "_age")
 
     def _live_paths(self) -> list[str]:
         """The latest snapshot and the upserts after it."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reachcast.frames import run_together
-from reachcast.operators.matching import keep_matching
 from reachcast.settings import CUSTOMER
 from reachcast.sources.folders import stage
 from reachcast.sources.tables import SCHEMAS, write_table
@@ -53,7 +52,7 @@ def _changes(table: KeyedTable, output_dir: str, batch: Batch) -> DataFrame:
 
     stored, *_ = run_together(
         table.spark,
-        lambda: table.read(lambda rows: keep_matching(rows, arrived.select(CUSTOMER), [CUSTOMER])),
+        lambda: table.lookup(arrived.select(CUSTOMER)),
         lambda: quarantine(uploads.refused_files(), "refused_files"),
         lambda: quarantine(lines.where(~is_usable), "rejected_lines"),
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reachcast.operators.experiments import ARM_COUNTS, arm_counts, usable_outcomes, with_rate_lift
-from reachcast.operators.matching import keep_matching
 from reachcast.sources.versions import KeyedTable
 from reachcast.streaming.feeds import Batch, Feed, upserting
 
@@ -37,13 +36,13 @@ def _changes(table: KeyedTable, batch: Batch) -> DataFrame:
     """Add the batch's running counts to the stored ones. A campaign has one row per day at most."""
     day = F.col("recorded_at").cast("date").alias("outcome_date")
     added = arm_counts(batch.rows, ["campaign_id", day])
-    stored = table.read(lambda rows: keep_matching(rows, batch.rows.select("campaign_id"), _KEY))
+    stored = table.lookup(batch.rows.select("campaign_id"))
     days = added.alias("added").join(stored.alias("stored"), list(_KEY), "full")
 
     so_far = Window.partitionBy("campaign_id").orderBy("outcome_date")
-    totals = [
-        (F.zeroifnull(F.max(f"stored.{n}").over(so_far)) + F.sum(f"added.{n}").over(so_far)).alias(n)
-        for n in ARM_COUNTS
-    ]
+    totals = []
+    for name in ARM_COUNTS:
+        carried = F.zeroifnull(F.max(f"stored.{name}").over(so_far))
+        totals.append((carried + F.sum(f"added.{name}").over(so_far)).alias(name))
     # Days before a campaign's first new outcome come out as null, and stay as they are.
     return days.select(*_KEY, *totals).dropna()

@@ -13,8 +13,14 @@ from reachcast.sources.folders import new_folder, scratch_folder, stage
 from reachcast.sources.tables import SCHEMAS, read_table, table_path
 from reachcast.sources.versions import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -51,7 +57,9 @@ class Feed:
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         return reader.parquet(self.folder)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, output_dir: str
+    ) -> StreamingQuery:
         """Start a stream, or resume it from the checkpoint in its output folder.
 
         A repeat may come however late, so the streams remember every id. Unless the session has
@@ -59,13 +67,15 @@ class Feed:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
-        if spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        # A stream copies the session's settings when it starts.
+        added = {name: value for name, value in _ROCKSDB.items() if not spark.conf.get(name, None)}
+        for name, value in added.items():
+            spark.conf.set(name, value)
         try:
             return writer.start()
         finally:
-            spark.conf.unset(_STATE_STORE)
+            for name in added:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)

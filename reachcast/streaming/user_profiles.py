@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reachcast.functions.clock import micros_nulls_last
 from reachcast.functions.validity import finite_or_null, flag_or_null
-from reachcast.operators.matching import keep_matching
 from reachcast.operators.transactions import FRAUD_RATE
 from reachcast.sources.versions import KeyedTable
 from reachcast.streaming.feeds import Batch, Feed, upserting
@@ -83,7 +82,7 @@ def _summarize(transactions: DataFrame, window: int) -> DataFrame:
 
 def _changes(table: KeyedTable, window: int, batch: Batch) -> DataFrame:
     """Merge the batch's profiles with the stored ones (Chan, Golub and LeVeque, 1979)."""
-    stored = table.read(lambda rows: keep_matching(rows, batch.rows.select("user_id"), ["user_id"]))
+    stored = table.lookup(batch.rows.select("user_id"))
     pairs = _summarize(batch.rows, window).alias("new").join(stored.alias("old"), "user_id", "left")
 
     def both(name: str) -> Column:

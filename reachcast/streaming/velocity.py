@@ -9,34 +9,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reachcast.functions import clock
-from reachcast.operators.matching import keep_matching
 from reachcast.operators.transactions import VELOCITY, engineer_features
 from reachcast.settings import Engineering
 from reachcast.sources.folders import stage
 from reachcast.sources.versions import KeyedTable
 from reachcast.streaming.feeds import Batch, Feed, upserting
 
-_SCHEMA = f"tx_id bigint, user_id bigint, tx_time timestamp_ntz, {VELOCITY} bigint"
+_SCHEMA = f"tx_id bigint, user_id bigint, tx_time timestamp_ntz, slot bigint, {VELOCITY} bigint"
 
 
 def start(
     spark: SparkSession, feed: Feed, output_dir: str, window_hours: float = 1
 ) -> StreamingQuery:
-    """Upsert the count of each new transaction, and the raised counts of those already written."""
+    """Upsert the count of each new transaction, and the raised counts of those already written.
+
+    ``window_hours`` must stay the same for as long as an output folder is used.
+    """
     table = _table(spark, output_dir)
     config = Engineering(velocity=True, window_hours=window_hours, z_score=False)
     arriving = feed.read(spark, "card_transactions").select("tx_id", "user_id", "tx_time")
-    writer = upserting(arriving.dropDuplicates(["tx_id"]), table, partial(_changes, table, config))
+    writer = upserting(arriving, table, partial(_changes, table, config))
     return feed.start(spark, writer, output_dir)
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every transaction so far, with its current count."""
-    return _table(spark, output_dir).read()
+    return _table(spark, output_dir).read().drop("slot")
 
 
 def _table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/velocity", ["tx_id"], _SCHEMA)
+    return KeyedTable(spark, f"{output_dir}/velocity", ["tx_id"], _SCHEMA, sort_by=["slot"])
 
 
 def _changes(table: KeyedTable, config: Engineering, batch: Batch) -> DataFrame:
@@ -45,15 +47,17 @@ def _changes(table: KeyedTable, config: Engineering, batch: Batch) -> DataFrame:
     Time is divided into slots as long as the window. A new transaction, and every row whose count
     it raises, has its whole window within the slots next to the new one. Other rows of those slots
     may be recounted too low, but never too high, so only counts that rise are written.
+
+    A repeat meets its stored copy in those slots, so the stream needs no state of its own.
     """
     width = max(1, round(config.window_hours * clock.MICROS_PER_HOUR))
     slot = clock.whole_periods(clock.epoch_micros(F.col("tx_time")), width)
+    arrived = batch.rows.withColumn("slot", slot)
     around = F.explode(F.array(F.col("slot") - 1, F.col("slot"), F.col("slot") + 1))
-    wanted = batch.rows.withColumn("slot", slot).select("user_id", around.alias("slot"))
-    nearby = table.read(lambda rows: keep_matching(rows.withColumn("slot", slot), wanted, ["tx_id"]))
+    stored = table.lookup(arrived.select("user_id", around.alias("slot")))
 
-    stored = nearby.drop("slot").withColumnRenamed(VELOCITY, "written")
-    rows = stage(stored.unionByName(batch.rows.withColumn("written", F.lit(0))), batch.scratch)
-    recounted = engineer_features(rows, config, has_repeats=False)
+    rows = stored.unionByName(arrived.withColumn(VELOCITY, F.lit(0)))
+    rows = rows.groupBy(*arrived.columns).agg(F.max(VELOCITY).alias("written"))
+    recounted = engineer_features(stage(rows, batch.scratch), config, has_repeats=False)
     is_change = F.col(VELOCITY).isNull() | (F.col(VELOCITY) > F.col("written"))
     return recounted.where(is_change).drop("written")

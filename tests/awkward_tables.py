@@ -65,7 +65,10 @@ ODD_NUMBERS = [
     *('"42"', '"+42"', '"-007"', '"42.0"', '" 42"', '"42\\n"', '""', '"٤٢"', f'"{HIGHEST + 1}"'),
     *("true", "null", "[42]", '{"value": 42}', "NaN", "Infinity", "042", "+42", "42.", ".5"),
 ]
-ODD_TEXTS = ['""', '"null"', '"\\u00e9\\n\\"\\ud83c\\udf81"', "7", "false", "null", '["a"]', '"a\tb"']
+ODD_TEXTS = [
+    *('""', '"null"', r'"\u00e9\n\"\ud83c\udf81"'),
+    *("7", "false", "null", '["a"]', '"a\tb"'),
+]
 
 
 def build():
@@ -155,8 +158,8 @@ def _requests(rng):
         sound.replace("}", ",}"),
         sound.replace('"', "'"),
         json.dumps(sound),
-        *(f" \n{sound}\t", f"{sound} x", f"{sound}]", f"{sound},1]", f"{sound},{sound}", sound[:-9]),
-        *("{}", "[]", "7", "null", "", " ", f"[{sound}", f"\ufeff{sound}"),
+        *(f" \n{sound}\t", f"{sound} x", f"{sound}]", f"{sound},1]", f"{sound},{sound}"),
+        *(sound[:-9], "{}", "[]", "7", "null", "", " ", f"[{sound}", f"\ufeff{sound}"),
     ]
     calls = [(endpoint, text) for text in objects for endpoint in ("/predict", "/predict_batch")]
     calls += [("/predict_batch", f"[{sound}, {text}]") for text in objects]
@@ -169,7 +172,8 @@ def _transactions(rng):
     def moment(user):
         if user == 1:
             # A burst: a third of all rows within two hours, many at equal times or an hour apart.
-            return START + timedelta(minutes=rng.randrange(0, 121, 5), microseconds=rng.randrange(2))
+            minutes = rng.randrange(0, 121, 5)
+            return START + timedelta(minutes=minutes, microseconds=rng.randrange(2))
         if user == 2:
             return None
         return _sometimes(rng, START + timedelta(minutes=rng.randrange(0, 600, 20)), None)
@@ -216,7 +220,8 @@ def _outcome(rng, outcome_id):
     arm = _sometimes(rng, rng.choice(["control", "model"]), None, "Control", "staff")
     opened = 0 if campaign == 2 else _flag(rng, 0.6 if arm == "model" else 0.2)
     moment = START + timedelta(hours=rng.randrange(200))
-    return outcome_id, campaign, rng.randrange(50), "model" if campaign == 3 else arm, opened, moment
+    arm = "model" if campaign == 3 else arm
+    return outcome_id, campaign, rng.randrange(50), arm, opened, moment
 
 
 def _run(rng, run_id):

@@ -79,5 +79,5 @@ def stopped_before_publishing(marker="_published"):
             raise OSError("simulated stop")
         create_file(spark, path, text)
 
-    with patch.object(folders, "create_file", stop), pytest.raises(Exception, match="simulated stop"):
+    with patch.object(folders, "create_file", stop), pytest.raises(Exception, match="simulated"):
         yield

@@ -45,7 +45,8 @@ def test_from_csv_files_to_a_send_list(spark, run, tmp_path):
 
 
 def test_transaction_features_reach_training_and_scoring(spark, run, small_dir, tmp_path, capsys):
-    models, extra = f"--models {tmp_path}/models", f"--transactions {small_dir}/card_transactions.parquet"
+    models = f"--models {tmp_path}/models"
+    extra = f"--transactions {small_dir}/card_transactions.parquet"
     history = f"--input {small_dir}/campaign_customers.parquet"
     assert run(f"train {history} {extra} {models} --run-log {tmp_path}/runs") == 0
     explain = f"explain --input {small_dir}/new_customers.parquet {models} --output {tmp_path}/why"
@@ -68,7 +69,10 @@ def test_settings_change_only_what_they_name(tmp_path):
 
 @pytest.mark.parametrize(
     ("changes", "message"),
-    [({"forest": {"trees": 5}}, "Unknown settings in Forest: trees"), ({"targeting": {"fraction": 30}}, "between 0 and 1")],
+    [
+        ({"forest": {"trees": 5}}, "Unknown settings in Forest: trees"),
+        ({"targeting": {"fraction": 30}}, "between 0 and 1"),
+    ],
 )
 def test_bad_settings_are_refused(changes, message):
     with pytest.raises(ValueError, match=message):

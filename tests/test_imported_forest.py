@@ -21,6 +21,13 @@ def explained_by_enumeration(data_dir, limit=None):
             yield customer["customer_id"], inputs, *brute_force.shapley(trees, inputs)
 
 
+def useless_stump(spark, feature):
+    """One split, with the same open rate on both sides."""
+    leaves = [(None, None, None, None, 30, 10), (None, None, None, None, 21, 7)]
+    nodes = [(feature, 5.0, 1, 2, 51, 17), *leaves]
+    return ImportedForest(local_frame(spark, [(1, nodes)], SCHEMAS["saved_forest"]))
+
+
 def attribution_rows(explained):
     return [
         (customer, *entry, base)
@@ -44,8 +51,9 @@ def test_the_deployed_forests_attributions_are_exact_and_add_up(spark, small_dir
     assert_same_rows(checked.collect(), expected, 1e-12)
 
     parts = to_pandas(result).groupby("customer_id")
-    scores = to_pandas(plans.saved_forest_scores(spark, small_dir)).dropna().sort_values("customer_id")
-    np.testing.assert_allclose(parts.contribution.sum() + parts.base_value.max(), scores.pred_open_prob)
+    scores = to_pandas(plans.saved_forest_scores(spark, small_dir)).sort_values("customer_id")
+    explained = parts.contribution.sum() + parts.base_value.max()
+    np.testing.assert_allclose(explained, scores.pred_open_prob.dropna())
 
 
 def test_the_audience_comes_with_each_members_largest_contribution(spark, awkward_dir):
@@ -64,18 +72,14 @@ def test_no_customers_give_no_rows(spark, empty_dir, query):
 
 
 def test_a_forest_that_gains_nothing_has_no_important_input(spark):
-    leaves = [(None, None, None, None, 30, 10), (None, None, None, None, 21, 7)]
-    table = local_frame(spark, [(1, [("tenure", 5.0, 1, 2, 51, 17), *leaves])], SCHEMAS["saved_forest"])
     ranked = enumerate(sorted(INPUT_NAMES), 1)
     expected = [(name, int(name == "tenure"), 0.0, rank) for rank, name in ranked]
-    assert_same_rows(ImportedForest(table).importance().collect(), expected)
+    assert_same_rows(useless_stump(spark, "tenure").importance().collect(), expected)
 
 
 def test_a_split_on_an_unknown_input_is_refused(spark, awkward_dir):
-    leaf = (None, None, None, None, 1, 1)
-    table = local_frame(spark, [(1, [("height", 5.0, 1, 2, 2, 2), leaf, leaf])], SCHEMAS["saved_forest"])
     with pytest.raises(PySparkException, match="unknown input: height"):
-        ImportedForest(table).score(read_table(spark, awkward_dir, "new_customers"))
+        useless_stump(spark, "height").score(read_table(spark, awkward_dir, "new_customers"))
 
 
 def test_the_size_of_a_forest_is_checked_before_it_is_fetched(spark, awkward_dir, monkeypatch):

@@ -21,7 +21,8 @@ def test_a_case_worked_by_hand(spark):
     scores = [0.9, 0.8, 0.7, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1]
     rows = scored(spark, scores, [1, 1, 0, 1, 0, 1, 0, 0, 0, 0])
     assert_same_rows(metrics.roc_auc(rows).collect(), [(4, 6, 21.5 / 24)])
-    curve = [(p.false_positives, p.true_positives) for p in sorted(metrics.roc_curve(rows).collect())]
+    points = sorted(metrics.roc_curve(rows).collect())
+    curve = [(point.false_positives, point.true_positives) for point in points]
     assert curve == [(0, 0), (0, 1), (0, 2), (1, 3), (2, 3), (2, 4), (6, 4)]
     cells = [(0, 0, 4), (0, 1, 2), (1, 0, 1), (1, 1, 3)]
     assert_same_rows(metrics.confusion_matrix(rows).collect(), cells)

@@ -53,9 +53,9 @@ def test_the_boosting_loss_falls_to_that_of_the_final_probabilities(spark, mediu
     assert list(trace.round_no) == list(range(1, QUICK.boosting.n_rounds + 1))
     assert trace.fit_log_loss.is_monotonic_decreasing
     loss = -np.log(table.pred_open_prob.where(table.opened == 1, 1 - table.pred_open_prob))
-    last = trace.iloc[-1]
-    assert list(loss.groupby(table.is_test).size()) == [last.fit_rows, last.test_rows]
-    np.testing.assert_allclose(loss.groupby(table.is_test).mean(), [last.fit_log_loss, last.test_log_loss])
+    sides, last = loss.groupby(table.is_test), trace.iloc[-1]
+    assert list(sides.size()) == [last.fit_rows, last.test_rows]
+    np.testing.assert_allclose(sides.mean(), [last.fit_log_loss, last.test_log_loss])
 
 
 def test_recency_is_the_most_important_feature(spark, medium_dir):
@@ -102,7 +102,7 @@ def test_cutting_a_grown_forest_equals_fitting_with_a_minimum_split(spark, rows,
     grown.save(spark, f"{tmp_path}/grown")
     stopped.save(spark, f"{tmp_path}/stopped")
     splits = saved_nodes(spark, stopped.trees, f"{tmp_path}/stopped/forest").dropna()
-    assert to_pandas(splits).weight.min() >= 60
+    assert to_pandas(splits).n_rows.min() >= 60
 
     trees = collect_trees(saved_nodes(spark, grown.trees, f"{tmp_path}/grown/forest"))
     cut = trees._replace(value=tree_math.values_if_cut(trees, max_depth=7, min_split=60))
@@ -126,5 +126,6 @@ def test_forests_too_large_for_one_block_are_searched_in_several(rows, monkeypat
     monkeypatch.setattr(tuning, "MAX_NODES", 4 * 2 * 2**4)
     settings = replace(QUICK, grid=Grid(n_trees=(4, 10), max_depth=(4,), min_split=(1, 2)))
     trials = tuning.search_grid(rows, settings)
-    assert [(t.forest.n_trees, t.forest.min_split) for t in trials] == [(10, 1), (10, 2), (4, 1), (4, 2)]
+    best_first = [(trial.forest.n_trees, trial.forest.min_split) for trial in trials]
+    assert best_first == [(10, 1), (10, 2), (4, 1), (4, 2)]
     assert trials[0].mean_auc == trials[1].mean_auc > 0.7

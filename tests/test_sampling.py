@@ -38,7 +38,9 @@ def test_choice_is_exact_in_size_and_even(spark, request, tables, query, flag, s
     assert_even_over_ids(table, flag)
 
 
-@pytest.mark.parametrize(("n_rows", "sampled", "held"), [(0, 0, 0), (1, 0, 1), (15, 4, 3), (25, 8, 5)])
+@pytest.mark.parametrize(
+    ("n_rows", "sampled", "held"), [(0, 0, 0), (1, 0, 1), (15, 4, 3), (25, 8, 5)]
+)
 def test_samples_round_half_to_even_and_holdouts_round_up(spark, n_rows, sampled, held):
     rows = spark.range(n_rows).toDF("customer_id")
     assert sampling.sample_fraction(rows).where("in_sample").count() == sampled
@@ -54,7 +56,8 @@ def test_draws_depend_on_the_seed_and_not_on_the_partitioning(spark, mark):
 
 
 @pytest.mark.parametrize(
-    ("negatives", "positives", "tested"), [(7, 3, [0, 1]), (2, 2, [1]), (9, 2, [0, 0, 1]), (4, 0, [0])]
+    ("negatives", "positives", "tested"),
+    [(7, 3, [0, 1]), (2, 2, [1]), (9, 2, [0, 0, 1]), (4, 0, [0])],
 )
 def test_a_leftover_training_place_goes_by_remainder_then_to_class_zero(
     spark, negatives, positives, tested

@@ -89,7 +89,9 @@ def test_replaying_the_uploads(spark, request, tables):
     assert_same_rows(current, latest_records(data_dir))
 
 
-def test_every_request_gets_one_reply_with_the_batch_score(spark, awkward_dir, models_dir, tmp_path):
+def test_every_request_gets_one_reply_with_the_batch_score(
+    spark, awkward_dir, models_dir, tmp_path
+):
     output = f"{tmp_path}/output"
     for batch, feed in enumerate(deliveries(awkward_dir, "score_requests", tmp_path / "inbox")):
         scoring.start(spark, feed, models_dir, output).awaitTermination()
@@ -99,12 +101,14 @@ def test_every_request_gets_one_reply_with_the_batch_score(spark, awkward_dir, m
     payloads = {r["request_id"]: r["payload"] for r in requests if r["endpoint"] == "/predict"}
     parsed = {key: brute_force.json_request("/predict", text)[0] for key, text in payloads.items()}
     sound = [(key, *records[0][1:]) for key, records in parsed.items() if records]
-    scored = ModelStore(spark, models_dir).load().score(local_frame(spark, sound, SCHEMAS["new_customers"]))
+    model = ModelStore(spark, models_dir).load()
+    scored = model.score(local_frame(spark, sound, SCHEMAS["new_customers"]))
     scores = {row.customer_id: row.pred_open_prob for row in scored.collect()}
     replies = [(key, key in scores, scores.get(key)) for key in payloads]
     assert_same_rows(scoring.read(spark, output).collect(), replies, tolerance=0)
     rejected = scoring.read_rejected(spark, output).dropna(subset=["reason"]).drop("reason")
-    assert_same_rows(rejected.collect(), [item for item in payloads.items() if item[0] not in scores])
+    unsound = [(key, payload) for key, payload in payloads.items() if key not in scores]
+    assert_same_rows(rejected.collect(), unsound)
 
 
 def test_scoring_does_not_start_without_a_model(spark, tmp_path):

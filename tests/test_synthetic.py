@@ -41,7 +41,8 @@ def test_the_seed_alone_decides_the_population(spark):
 
 
 def test_probabilities_follow_the_rules(spark, awkward_dir):
-    result = {row.customer_id: row for row in ingest.generate_response(spark, awkward_dir).collect()}
+    labelled = ingest.generate_response(spark, awkward_dir)
+    result = {row.customer_id: row for row in labelled.collect()}
     for customer in read_rows(awkward_dir, "new_customers"):
         days, income = customer["last_purchase_days"], customer["income"]
         met = [
@@ -51,7 +52,8 @@ def test_probabilities_follow_the_rules(spark, awkward_dir):
             customer["campaign_type"] == "promotional",
         ]
         row = result[customer["customer_id"]]
-        assert row.strong_prob == pytest.approx(min(0.05 + np.dot(met, [0.4, 0.2, 0.25, 0.15]), 0.95))
+        uncapped = 0.05 + np.dot(met, [0.4, 0.2, 0.25, 0.15])
+        assert row.strong_prob == pytest.approx(min(uncapped, 0.95))
         assert row.mild_prob == pytest.approx(0.1 + np.dot(met, [0.2, 0.1, 0.15, 0.1]))
 
 

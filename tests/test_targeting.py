@@ -88,7 +88,8 @@ def test_backtest_months_and_lift(spark, request, tables):
     cells = [(run, month) for run in range(1, 11) for month in range(1, 7)]
     assert sorted(zip(months.run_no, months.month_no, strict=True)) == cells
 
-    captured, expected = opens(contacts[:selected]), sampled * opens(contacts) / max(len(contacts), 1)
+    captured = opens(contacts[:selected])
+    expected = sampled * opens(contacts) / max(len(contacts), 1)
     for row in months.itertuples():
         if row.month_no > 3:
             assert row[3:] == ("model", selected, captured, captured)
@@ -117,7 +118,7 @@ def test_runs_without_random_opens_stay_out_of_the_mean(spark):
     totals = {1: (10, 15), 2: (0, 15), 3: (12, 15)}
     rows = [(run, "random", pair[0]) for run, pair in totals.items()]
     rows += [(run, "model", pair[1]) for run, pair in totals.items()]
-    lift = backtest.lift_by_run(local_frame(spark, rows, "run_no int, strategy string, opens bigint"))
+    lift = backtest.lift_by_run(local_frame(spark, rows, "run_no int, strategy string, opens int"))
     expected = [(1, 15, 10, 50.0, 37.5), (2, 15, 0, None, 37.5), (3, 15, 12, 25.0, 37.5)]
     assert_same_rows(lift.collect(), expected)
 

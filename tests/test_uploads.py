@@ -29,7 +29,7 @@ def test_column_report_names_what_each_header_lacks(spark, data_dir):
         header, _ = brute_force.csv_file(upload["csv_text"])
         scoring = [name for name in Features().names if name not in header]
         training = scoring + [name for name in ("opened", "sent") if name not in header]
-        verdicts = (not training, next(iter(training), None), not scoring, ",".join(scoring) or None)
+        verdicts = not training, next(iter(training), None), not scoring, ",".join(scoring) or None
         expected.append((upload["upload_id"], *verdicts, "opened" in header))
     assert_same_rows(ingest.required_columns_check(spark, data_dir).collect(), expected)
 
