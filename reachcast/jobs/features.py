@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reachcast.operators.transactions import derived_names, engineer_features, with_latest_features
 from reachcast.settings import Engineering, Settings
 from reachcast.sources.folders import scratch_folder, stage
+from reachcast.sources.keyed_table import KeyedTable
 from reachcast.sources.tables import write_table
-from reachcast.sources.versions import KeyedTable
 
 ACTION = "merge_action"
 
@@ -67,20 +67,18 @@ class FeatureTable:
     def build(self, transactions: DataFrame) -> None:
         """Start the table afresh from a whole history."""
         rows = engineer_features(transactions, self.config)
-        self._table.replace(rows.withColumn(ACTION, F.lit("kept")), "build")
+        self._table.replace(rows.withColumn(ACTION, F.lit("kept")))
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the unknown transactions, however old, and recompute only their users' rows.
 
         A merge takes effect whole or not at all, and one that brings nothing new changes nothing.
         """
-        key, user = self.config.columns.key, self.config.columns.user
         with scratch_folder(self.spark) as scratch:
-            known = self._table.lookup(delivery.select(key))
-            new = stage(delivery.distinct().join(known, key, "left_anti"), scratch)
+            new = stage(self._table.unknown(delivery), scratch)
             if new.isEmpty():
                 return
-            earlier = self._table.lookup(new.select(user))
+            earlier = self._table.lookup(new.select(self.config.columns.user))
             histories = new.withColumn(ACTION, F.lit("inserted")).unionByName(
                 earlier.select(*new.columns).withColumn(ACTION, F.lit("refreshed"))
             )

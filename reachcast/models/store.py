@@ -71,7 +71,7 @@ class ModelStore:
 
     def releases(self) -> list[Release]:
         """The complete releases, newest first."""
-        return [Release(self.spark, *version) for version in reversed(self._folder.versions())]
+        return [Release(self.spark, v.label, v.path) for v in reversed(self._folder.versions())]
 
     def release_of(self, training_id: str | None) -> Release | None:
         """What the given training released, if it got that far."""

@@ -22,9 +22,8 @@ ARM_COUNTS = ("control_size", "control_opens", "model_size", "model_opens")
 
 
 def usable_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Each outcome once, if it has one of the two arms and a 0/1 result. Works on streams too."""
-    usable = outcomes.where(F.col("arm").isin(*ARMS) & is_flag(LABEL))
-    return usable.dropDuplicates(["outcome_id"])
+    """The outcomes that have one of the two arms and a 0/1 result, repeats included."""
+    return outcomes.where(F.col("arm").isin(*ARMS) & is_flag(LABEL))
 
 
 def arm_counts(usable: DataFrame, by: Sequence[Column | str]) -> DataFrame:
@@ -56,7 +55,7 @@ def with_significance(counts: DataFrame) -> DataFrame:
 
 def compare_arms(outcomes: DataFrame, by: Sequence[str] = ("campaign_id",)) -> DataFrame:
     """Per test, whether the two arms' open rates differ by more than chance."""
-    return with_significance(with_rate_lift(arm_counts(usable_outcomes(outcomes), by)))
+    return with_significance(with_rate_lift(_count_once(outcomes, by)))
 
 
 def contingency_cells(outcomes: DataFrame, by: Sequence[str] = ("campaign_id",)) -> DataFrame:
@@ -78,4 +77,8 @@ def contingency_cells(outcomes: DataFrame, by: Sequence[str] = ("campaign_id",))
 
     cells = [cell(name, 1, arm.opens, opens) for name, arm in arms.items()]
     cells += [cell(name, 0, arm.size - arm.opens, total - opens) for name, arm in arms.items()]
-    return arm_counts(usable_outcomes(outcomes), by).select(*by, F.inline(F.array(*cells)))
+    return _count_once(outcomes, by).select(*by, F.inline(F.array(*cells)))
+
+
+def _count_once(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    return arm_counts(usable_outcomes(outcomes).dropDuplicates(["outcome_id"]), by)

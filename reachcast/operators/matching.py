@@ -17,7 +17,7 @@ def keep_matching(rows: DataFrame, keys: DataFrame, row_key: Sequence[str]) -> D
 
     The range of the keys is pushed down to the scan. Few keys are then broadcast, so that ``rows``
     is not shuffled. With more, both tables are, and the rows of a frequent key are divided among
-    tasks by ``row_key``.
+    tasks by ``row_key``, the columns that identify a row.
     """
     wanted = keys.dropna().distinct()
     ranges = (F.array(F.min(name), F.max(name)) for name in keys.columns)
@@ -26,6 +26,8 @@ def keep_matching(rows: DataFrame, keys: DataFrame, row_key: Sequence[str]) -> D
         rows = rows.where(F.col(name).between(low, high))
     if n_keys <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(wanted), keys.columns, "left_semi").select(*rows.columns)
+    if set(row_key) <= set(keys.columns):
+        return rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)
     both = rows.unionByName(wanted.withColumn("_is_key", F.lit(True)), allowMissingColumns=True)
     window = SlicedWindow.over(both, [F.xxhash64(*row_key)], keys.columns, like=rows)
     marked = window.with_group_aggregates(_is_wanted=F.max("_is_key")).result()

@@ -183,7 +183,7 @@ def approximate_cutoffs(
     scored: DataFrame,
     scores: Sequence[str],
     fraction: float = 0.3,
-    rank_error: float = 0.0005,
+    rank_error: float = 0.0001,
     label: str = LABEL,
 ) -> DataFrame:
     """Per score, a cut-off that selects about the best ``fraction``, from a sketch and no sort.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,7 +32,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = _locate(spark, folder)
     if not file_system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+    # Joined on the Java side, as fetching the entries one by one takes three calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(target))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
@@ -88,26 +91,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new folder for intermediate tables, and remove it when the block ends."""
-    folder = new_folder(spark, "scratch")
-    file_system, target = _locate(spark, folder)
-    file_system.mkdirs(target)
+def fresh_folder(spark: SparkSession, prefix: str, *, keep: bool) -> Iterator[str]:
+    """Make a folder whose path is ``prefix`` plus a random ending, and remove it after the block.
+
+    With ``keep``, it is removed only if the block fails.
+    """
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, made = _locate(spark, folder)
+    file_system.mkdirs(made)
+    is_kept = False
     try:
         yield folder
+        is_kept = keep
     finally:
-        file_system.delete(target, True)
+        if not is_kept:
+            file_system.delete(made, True)
 
 
-def stage(
-    rows: DataFrame, scratch: str | None = None, *, read_with: SparkSession | None = None
-) -> DataFrame:
-    """Compute costly rows once and continue from a written copy, which survives lost executors.
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder for intermediate tables, within the shared one, that lasts for one block."""
+    return fresh_folder(spark, f"{shared_folder(spark)}/scratch", keep=False)
 
-    ``read_with`` continues in another session, such as outside of a stream's, where Spark switches
-    adaptive execution off.
-    """
-    spark = read_with or rows.sparkSession
+
+def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute costly rows once and continue from a written copy, which survives lost executors."""
+    spark = rows.sparkSession
     path = f"{scratch or shared_folder(spark)}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

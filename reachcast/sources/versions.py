@@ -1,32 +1,29 @@
 """Outputs that appear whole or not at all, so that a stopped job can simply be run again.
 
 Each attempt writes to a new subfolder and then creates an empty marker file. Readers see marked
-subfolders only. Nothing is renamed or deleted, so this holds on object stores as well. A folder
+subfolders only. Nothing is renamed or overwritten, so this holds on object stores as well. A folder
 must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from reachcast.frames import local_frame
-from reachcast.operators.matching import keep_matching
 from reachcast.sources import folders
 
-_SNAPSHOT = ".snapshot"
+_LABEL = r"[A-Za-z0-9_.-]+"
+_NAME = re.compile(rf"(?P<number>[0-9]+)-(?P<label>{_LABEL})-[0-9a-f]+")
 
 
 class Version(NamedTuple):
     """A published subfolder, and the label by which a repeated attempt recognises it."""
 
+    number: int
     label: str
     path: str
 
@@ -40,103 +37,20 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        names = folders.list_names(self.spark, f"{self.root}/_published")
-        return [Version(name.split("-", 2)[2], f"{self.root}/{name}") for name in names]
+        names = map(_NAME.fullmatch, folders.list_names(self.spark, f"{self.root}/_published"))
+        return [Version(int(n["number"]), n["label"], f"{self.root}/{n[0]}") for n in names if n]
 
-    def has(self, *labels: str) -> bool:
-        """Whether a version with one of these labels was published."""
-        return any(version.label in labels for version in self.versions())
+    def has(self, label: str) -> bool:
+        """Whether a version with this label was published."""
+        return any(version.label == label for version in self.versions())
 
     @contextmanager
     def publish(self, label: str) -> Iterator[str]:
-        """Yield a new subfolder to fill. It is published if the block ends without an error."""
-        if not re.fullmatch(r"[\w.-]+", label, re.ASCII):
+        """Yield a new subfolder to fill. It is published if the block succeeds, else removed."""
+        if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, '.', '-' and '_': {label!r}")
-        names = folders.list_names(self.spark, f"{self.root}/_published")
-        number = int(names[-1].split("-")[0]) + 1 if names else 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:8]}-{label}"
-        yield f"{self.root}/{name}"
-        folders.create_file(self.spark, f"{self.root}/_published/{name}")
-
-
-class KeyedTable:
-    """A Parquet table with one current row per key.
-
-    An upsert writes only the rows that changed, and readers take each key's newest row. After
-    ``max_upserts`` of those the whole table is written once, which keeps reading cheap.
-
-    Files are sorted by ``sort_by``, by default the key, so that a reader who asks for a range of it
-    skips most of each file.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        key: Sequence[str],
-        schema: str | None = None,
-        *,
-        sort_by: Sequence[str] = (),
-        max_upserts: int = 16,
-    ) -> None:
-        self.spark = spark
-        self.key = list(key)
-        self._folder = VersionedFolder(spark, root)
-        self._schema = schema
-        self._sort_by = list(sort_by or key)
-        self._max_upserts = max_upserts
-
-    def exists(self) -> bool:
-        """Whether anything has been written."""
-        return bool(self._folder.versions())
-
-    def has_applied(self, label: str) -> bool:
-        """Whether the write with this label was completed."""
-        return self._folder.has(label, label + _SNAPSHOT)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current_rows(lambda rows: rows)
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``; only those are shuffled.
-
-        Outdated rows are matched too, so its columns must be ones that never change for a key.
-        """
-        return self._current_rows(lambda rows: keep_matching(rows, wanted, self.key))
-
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._write(rows, label + _SNAPSHOT)
-
-    def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace rows by key; ``changes`` has each key at most once."""
-        if len(self._live_paths()) > self._max_upserts:
-            untouched = self.read().join(changes, self.key, "left_anti")
-            self.replace(changes.unionByName(untouched), label)
-        else:
-            self._write(changes, label)
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        with self._folder.publish(label) as path:
-            rows.sortWithinPartitions(*self._sort_by).write.parquet(path)
-
-    def _current_rows(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        paths = self._live_paths()
-        if not paths:
-            if self._schema is None:
-                raise FileNotFoundError(f"No table has been written at {self._folder.root}")
-            return local_frame(self.spark, [], self._schema)
-        reader = self.spark.read.schema(self._schema or self.spark.read.parquet(paths[0]).schema)
-        parts = [reader.parquet(p).withColumn("_version", F.lit(i)) for i, p in enumerate(paths)]
-        rows = narrow(reduce(DataFrame.union, parts))
-        if len(paths) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("_version", "_age")
-
-    def _live_paths(self) -> list[str]:
-        """The latest snapshot and the upserts after it."""
-        versions = self._folder.versions()
-        snapshots = [i for i, version in enumerate(versions) if version.label.endswith(_SNAPSHOT)]
-        return [version.path for version in versions[max(snapshots, default=0) :]]
+        number = max((version.number for version in self.versions()), default=0) + 1
+        prefix = f"{self.root}/{number:010d}-{label}"
+        with folders.fresh_folder(self.spark, prefix, keep=True) as folder:
+            yield folder
+        folders.create_file(self.spark, f"{self.root}/_published/{folder.rpartition('/')[2]}")

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from reachcast.frames import run_together
 from reachcast.settings import CUSTOMER
 from reachcast.sources.folders import stage
+from reachcast.sources.keyed_table import KeyedTable
 from reachcast.sources.tables import SCHEMAS, write_table
 from reachcast.sources.uploads import Uploads
-from reachcast.sources.versions import KeyedTable
-from reachcast.streaming.feeds import Batch, Feed, upserting
+from reachcast.streaming.feeds import Batch, Feed, start_upserts
 
 _SCHEMA = f"{SCHEMAS['new_customers']}, upload_id bigint, row_no bigint, uploaded_at timestamp_ntz"
 _RECENCY = ("uploaded_at", "upload_id", "row_no")
@@ -28,8 +28,7 @@ def start(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """
     table = _table(spark, output_dir)
     uploads = feed.read(spark, "customer_uploads")
-    writer = upserting(uploads, table, partial(_changes, table, output_dir))
-    return feed.start(spark, writer, output_dir)
+    return start_upserts(feed, uploads, output_dir, table, partial(_changes, table, output_dir))
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reachcast.operators.experiments import ARM_COUNTS, arm_counts, usable_outcomes, with_rate_lift
-from reachcast.sources.versions import KeyedTable
-from reachcast.streaming.feeds import Batch, Feed, upserting
+from reachcast.sources.keyed_table import KeyedTable
+from reachcast.streaming.feeds import Batch, Feed, start_upserts
 
 _KEY = ("campaign_id", "outcome_date")
 _SCHEMA = "campaign_id bigint, outcome_date date, " + ", ".join(f"{n} bigint" for n in ARM_COUNTS)
@@ -20,7 +20,8 @@ def start(spark: SparkSession, feed: Feed, output_dir: str) -> StreamingQuery:
     """Upsert each campaign's running counts. A late outcome corrects its day and all later ones."""
     table = _table(spark, output_dir)
     outcomes = usable_outcomes(feed.read(spark, "ab_outcomes"))
-    return feed.start(spark, upserting(outcomes, table, partial(_changes, table)), output_dir)
+    changes = partial(_changes, table)
+    return start_upserts(feed, outcomes, output_dir, table, changes, once_per="outcome_id")
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

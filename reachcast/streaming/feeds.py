@@ -1,4 +1,8 @@
-"""Folders of arriving Parquet files, and starting the streams that read them."""
+"""Folders of arriving Parquet files, and streams that apply them to a table exactly once.
+
+A row or its repeat may arrive however late, so no watermark could ever release streaming state.
+The streams therefore keep none: what they need to remember is in their tables on shared storage.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +11,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from reachcast.sources.folders import new_folder, scratch_folder, stage
+from reachcast.sources.keyed_table import KeyedTable
 from reachcast.sources.tables import SCHEMAS, read_table, table_path
-from reachcast.sources.versions import KeyedTable
-
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 @dataclass(frozen=True)
@@ -57,25 +52,10 @@ class Feed:
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         return reader.parquet(self.folder)
 
-    def start(
-        self, spark: SparkSession, writer: DataStreamWriter, output_dir: str
-    ) -> StreamingQuery:
-        """Start a stream, or resume it from the checkpoint in its output folder.
-
-        A repeat may come however late, so the streams remember every id. Unless the session has
-        chosen a state store, they do so in RocksDB, which keeps that state off the heap.
-        """
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
-        # A stream copies the session's settings when it starts.
-        added = {name: value for name, value in _ROCKSDB.items() if not spark.conf.get(name, None)}
-        for name, value in added.items():
-            spark.conf.set(name, value)
-        try:
-            return writer.start()
-        finally:
-            for name in added:
-                spark.conf.unset(name)
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        """When batches are started."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
 @dataclass(frozen=True)
@@ -87,21 +67,38 @@ class Batch:
     scratch: str
 
 
-def upserting(
-    stream: DataFrame, table: KeyedTable, changes: Callable[[Batch], DataFrame]
-) -> DataStreamWriter:
-    """A writer that upserts the ``changes`` of each batch into a table, exactly once.
+def start_upserts(
+    feed: Feed,
+    stream: DataFrame,
+    output_dir: str,
+    table: KeyedTable,
+    changes: Callable[[Batch], DataFrame],
+    once_per: str | None = None,
+) -> StreamingQuery:
+    """Start or resume upserting the ``changes`` of each batch into a table.
+
+    With ``once_per``, a batch holds only the rows whose value of that id column is new.
 
-    After a stop, Spark delivers the unfinished batch again under the same number. If its upsert had
-    been completed, it is skipped; if not, it left no trace.
+    After a stop, Spark delivers the unfinished batch again under the same number. A write that had
+    been completed is then skipped, and one that had not has left no trace. Ids are remembered last,
+    so the second attempt finds the same rows new as the first.
     """
-    spark = stream.sparkSession
+    spark, seen = stream.sparkSession, None
+    if once_per:
+        schema = f"{once_per} bigint"
+        seen = KeyedTable(spark, f"{output_dir}/seen", [once_per], schema, append_only=True)
 
     def apply(rows: DataFrame, number: int) -> None:
+        label = f"batch-{number}"
+        if (seen or table).has_applied(label):
+            return
         with scratch_folder(spark) as scratch:
-            # Even a batch that is skipped must be read, for the stream to save its own state.
-            batch = Batch(stage(rows, scratch, read_with=spark), number, scratch)
-            if not table.has_applied(f"batch-{number}"):
-                table.upsert(changes(batch), f"batch-{number}")
-
-    return stream.writeStream.foreachBatch(apply)
+            if seen:
+                rows = stage(seen.unknown(rows), scratch)
+            if not table.has_applied(label):
+                table.upsert(changes(Batch(rows, number, scratch)), label)
+            if seen:
+                seen.upsert(rows.select(once_per), label)
+
+    writer = stream.writeStream.foreachBatch(apply).trigger(**feed.trigger)
+    return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reachcast.models.open_model import OpenModel
 from reachcast.models.store import FOREST, ModelStore
+from reachcast.sources.keyed_table import KeyedTable
 from reachcast.sources.requests import SINGLE_ENDPOINT, rejection_reason, validate_requests
-from reachcast.streaming.feeds import Feed
+from reachcast.streaming.feeds import Batch, Feed, start_upserts
 
-_REPLIES = (
-    "request_id bigint, open_probability double, payload string, reason string, accepted boolean"
+_SCHEMA = (
+    "request_id bigint, accepted boolean, open_probability double, payload string, reason string"
 )
 
 
@@ -20,34 +24,35 @@ def start(
 ) -> StreamingQuery:
     """Append one reply for every distinct request, scored by a model that is loaded once.
 
-    Replies and quarantined requests are two partitions of one table. Spark's file sink commits
-    both together with the stream's position, so that a restart neither loses nor doubles any.
+    Rejected requests are quarantined in the same write, so a restart loses or doubles neither.
     """
-    model = ModelStore(spark, models_dir).load(model_name)
-    requests = feed.read(spark, "score_requests")
-    validated = validate_requests(requests, [SINGLE_ENDPOINT], model.encoding.features)
-    records = validated.withColumn("record", F.get("records", 0)).select("*", "record.*")
-    replies = model.score(records, "open_probability").select(
-        "request_id",
-        "open_probability",
-        F.when(~F.col("accepted"), F.col("payload")).alias("payload"),
-        rejection_reason().alias("reason"),
-        "accepted",
-    )
-    writer = replies.writeStream.format("parquet").partitionBy("accepted")
-    return feed.start(spark, writer.option("path", f"{output_dir}/replies"), output_dir)
+    model, table = ModelStore(spark, models_dir).load(model_name), _table(spark, output_dir)
+    requests = feed.read(spark, "score_requests").where(F.col("endpoint") == SINGLE_ENDPOINT)
+    return start_upserts(feed, requests, output_dir, table, partial(_replies, table, model))
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """The reply to every request so far; a rejected one has no probability."""
-    return _replies(spark, output_dir).select("request_id", "accepted", "open_probability")
+    return _table(spark, output_dir).read().select("request_id", "accepted", "open_probability")
 
 
 def read_rejected(spark: SparkSession, output_dir: str) -> DataFrame:
     """The quarantined requests, with payload and reason."""
-    rejected = _replies(spark, output_dir).where(~F.col("accepted"))
+    rejected = _table(spark, output_dir).read().where(~F.col("accepted"))
     return rejected.select("request_id", "payload", "reason")
 
 
-def _replies(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(_REPLIES).parquet(f"{output_dir}/replies")
+def _table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/replies", ["request_id"], _SCHEMA, append_only=True)
+
+
+def _replies(table: KeyedTable, model: OpenModel, batch: Batch) -> DataFrame:
+    validated = validate_requests(table.unknown(batch.rows), features=model.encoding.features)
+    records = validated.withColumn("record", F.get("records", 0)).select("*", "record.*")
+    return model.score(records, "open_probability").select(
+        "request_id",
+        "accepted",
+        "open_probability",
+        F.when(~F.col("accepted"), F.col("payload")).alias("payload"),
+        rejection_reason().alias("reason"),
+    )

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reachcast.functions.clock import micros_nulls_last
 from reachcast.functions.validity import finite_or_null, flag_or_null
 from reachcast.operators.transactions import FRAUD_RATE
-from reachcast.sources.versions import KeyedTable
-from reachcast.streaming.feeds import Batch, Feed, upserting
+from reachcast.sources.keyed_table import KeyedTable
+from reachcast.streaming.feeds import Batch, Feed, start_upserts
 
 # ``squares`` is the sum of squared deviations from the mean; ``recent`` is newest first.
 _SCHEMA = (
@@ -33,8 +33,7 @@ def start(
     arriving = feed.read(spark, "card_transactions").dropna(subset=["user_id"])
     arriving = arriving.select("tx_id", "user_id", "tx_time", "amount", "is_fraud")
     changes = partial(_changes, table, window_transactions)
-    writer = upserting(arriving.dropDuplicates(["tx_id"]), table, changes)
-    return feed.start(spark, writer, output_dir)
+    return start_upserts(feed, arriving, output_dir, table, changes, once_per="tx_id")
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from reachcast.functions import clock
 from reachcast.operators.transactions import VELOCITY, engineer_features
 from reachcast.settings import Engineering
 from reachcast.sources.folders import stage
-from reachcast.sources.versions import KeyedTable
-from reachcast.streaming.feeds import Batch, Feed, upserting
+from reachcast.sources.keyed_table import KeyedTable
+from reachcast.streaming.feeds import Batch, Feed, start_upserts
 
 _SCHEMA = f"tx_id bigint, user_id bigint, tx_time timestamp_ntz, slot bigint, {VELOCITY} bigint"
 
@@ -28,8 +28,7 @@ def start(
     table = _table(spark, output_dir)
     config = Engineering(velocity=True, window_hours=window_hours, z_score=False)
     arriving = feed.read(spark, "card_transactions").select("tx_id", "user_id", "tx_time")
-    writer = upserting(arriving, table, partial(_changes, table, config))
-    return feed.start(spark, writer, output_dir)
+    return start_upserts(feed, arriving, output_dir, table, partial(_changes, table, config))
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def _changes(table: KeyedTable, config: Engineering, batch: Batch) -> DataFrame:
     it raises, has its whole window within the slots next to the new one. Other rows of those slots
     may be recounted too low, but never too high, so only counts that rise are written.
 
-    A repeat meets its stored copy in those slots, so the stream needs no state of its own.
+    A repeat meets its stored copy in those slots, so ids need no lookup of their own.
     """
     width = max(1, round(config.window_hours * clock.MICROS_PER_HOUR))
     slot = clock.whole_periods(clock.epoch_micros(F.col("tx_time")), width)

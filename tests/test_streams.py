@@ -36,11 +36,16 @@ def forget_commit(output, batch):
 
 
 def run_with_stops(spark, stream, data_dir, table, folder):
+    """Stop after a batch's last write, before its first, and between the two if there are two."""
     output, arrivals = f"{folder}/output", deliveries(data_dir, table, folder / "inbox")
     stream.start(spark, next(arrivals), output).awaitTermination()
     forget_commit(output, 0)
+    feed = next(arrivals)
     with stopped_before_publishing():
-        stream.start(spark, next(arrivals), output).awaitTermination()
+        stream.start(spark, feed, output).awaitTermination()
+    if Path(output, "seen").exists():
+        with stopped_before_publishing("seen/_published"):
+            stream.start(spark, feed, output).awaitTermination()
     stream.start(spark, next(arrivals), output).awaitTermination()
     return stream.read(spark, output).collect()
 
