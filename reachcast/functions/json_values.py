@@ -17,16 +17,6 @@ def kind_of(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
 
 
-def is_object(value: Column) -> Column:
-    """Whether a value is a JSON object."""
-    return value.try_cast("struct<anything: variant>").isNotNull()
-
-
-def elements_of(value: Column) -> Column:
-    """The elements of a JSON array; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
 def text_of(value: Column) -> Column:
     """The content of a JSON string; null for any other value."""
     return F.when(kind_of(value) == "STRING", value.try_cast("string"))

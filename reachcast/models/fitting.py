@@ -27,6 +27,7 @@ DEPTH_LIMIT = 30
 # small tables are fitted in few tasks, and boosting, which does little per row, in fewer still.
 MIN_ROWS_PER_TASK = {Forest: 2_000, Boosting: 16_000}
 MAX_ROWS_PER_TASK = 1_000_000
+STATISTICS_MB_PER_TASK = 64
 
 
 def fit_model(
@@ -93,6 +94,7 @@ def grow_forest(matrix: DataFrame, forest: Forest) -> RandomForestRegressionMode
         maxBins=forest.max_bins,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
+        maxMemoryInMB=STATISTICS_MB_PER_TASK,
         seed=forest.seed,
     ).fit(matrix)
 

@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Temporary arrays are kept to about this many numbers, so that they stay in the processor's cache.
-_CHUNK_CELLS = 200_000
+# Leaves are handled in chunks, so that temporary arrays hold about this many numbers.
+_CHUNK_CELLS = 800_000
 
 
 class TreeArrays(NamedTuple):

@@ -12,6 +12,7 @@ from reachcast.frames import require_columns
 from reachcast.functions.validity import flag_or_null, is_complete, is_flag, is_set
 from reachcast.operators.sliced_window import SlicedWindow
 from reachcast.settings import CUSTOMER, LABEL, SENT, Features
+from reachcast.sources.folders import stage
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 BOX_PLOT_FEATURES = ("last_purchase_days", "income")
@@ -67,12 +68,12 @@ def box_statistics(customers: DataFrame, features: Sequence[str] = BOX_PLOT_FEAT
     """Exact quartiles, whiskers and outlier counts per feature and label.
 
     ``percentile`` would hold all of a label's distinct values in one task. Here values are counted
-    first, and the quartiles are read off the running count.
+    in one pass, and the quartiles are read off the running count.
     """
     group = ["feature", LABEL]
     values = _values_by_label(customers, features)
-    counts = values.groupBy(*group, "value").agg(F.count("*").alias("copies"))
-    window = SlicedWindow.over(counts, ["value"], group, like=values)
+    counts = stage(values.groupBy(*group, "value").agg(F.count("*").alias("copies")))
+    window = SlicedWindow.over(counts, ["value"], group)
     running = window.with_running_totals(seen=F.col("copies")).result()
     boxes = running.groupBy(*group).agg(*(_quantile(p).alias(q) for q, p in QUARTILES.items()))
 

@@ -15,6 +15,10 @@ def _forest(spark: SparkSession, data_dir: str) -> ImportedForest:
     return ImportedForest(read_table(spark, data_dir, "saved_forest"))
 
 
+def _new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "new_customers"))
+
+
 _NODES_SQL = """
 nodes AS (
     SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node_id, unnest(nodes, recursive := true)
@@ -24,7 +28,7 @@ nodes AS (
 
 def saved_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed forest's probability for every new customer."""
-    customers = read_table(spark, data_dir, "new_customers")
+    customers = _new_customers(spark, data_dir)
     return _forest(spark, data_dir).score(customers).select(CUSTOMER, SCORE)
 
 
@@ -86,12 +90,11 @@ SELECT *, row_number() OVER (ORDER BY importance DESC, feature)::INT AS importan
 
 def saved_forest_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new customer's probability under the deployed forest, taken apart by input."""
-    customers = spread(read_table(spark, data_dir, "new_customers"))
-    return _forest(spark, data_dir).attributions(customers)
+    return _forest(spark, data_dir).attributions(_new_customers(spark, data_dir))
 
 
 def audience_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed forest's best 30% of new customers, each with the main reason for the choice."""
-    customers = read_table(spark, data_dir, "new_customers")
+    customers = _new_customers(spark, data_dir)
     audience = _forest(spark, data_dir).audience_with_reasons(customers)
     return audience.select(CUSTOMER, RANK, SCORE, "top_feature", "top_contribution")

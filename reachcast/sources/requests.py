@@ -1,7 +1,6 @@
 """Scoring requests: JSON payloads validated into typed customer records.
 
-A request is checked as a whole within its own row, so validation needs no shuffle and works on a
-stream just as on a table.
+A request is checked as a whole within its own row, so its records are never regrouped.
 """
 
 from __future__ import annotations
@@ -39,20 +38,17 @@ def validate_requests(
     wanted = requests.where(F.col("endpoint").isin(*endpoints))
     distinct = wanted.select("request_id", "endpoint", "payload").dropDuplicates(["request_id"])
 
-    body, items, records = F.col("body"), F.col("items"), F.col("records")
-    single = F.when(json_values.is_object(body), F.array(body))
-    as_items = F.when(F.col("endpoint") == BATCH_ENDPOINT, json_values.elements_of(body))
+    items, records = F.col("items"), F.col("records")
     record_faults = F.transform(
         records, lambda record, index: _record_faults(record, items[index], index + 1, features)
     )
     faults = (
-        F.when(body.isNull(), F.array(_fault(0, "", "bad_json")))
-        .when(items.isNull() | (F.size(items) == 0), F.array(_fault(0, "", "bad_shape")))
-        .otherwise(F.flatten(record_faults))
+        F.when(~F.col("is_json"), F.array(_fault(0, "", "bad_json")))
+        .when(F.size(items) > 0, F.flatten(record_faults))
+        .otherwise(F.array(_fault(0, "", "bad_shape")))
     )
     checked = (
-        _with_body(distinct)
-        .withColumn("items", as_items.otherwise(single))
+        _parsed(distinct, features)
         .withColumn("records", F.transform(items, lambda item: _typed_record(item, features)))
         .withColumn("faults", evaluated_once(faults))
     )
@@ -92,29 +88,30 @@ def rejected_requests(validated: DataFrame) -> DataFrame:
     )
 
 
-def _with_body(requests: DataFrame) -> DataFrame:
-    """Add ``body``, the payload as a variant, or null unless it is exactly one JSON value.
+def _parsed(requests: DataFrame, features: Features) -> DataFrame:
+    """Add ``is_json``, and ``items``: each record's features as variants, or null for a non-object.
 
-    Spark stops reading after the first value and ignores what follows. So the payload is read
-    inside an array, followed by its own hash: text that trails it, or that closes the array
+    Spark stops reading after the first JSON value and ignores what follows. So the payload is read
+    inside an array, followed by its own hash: text that trails the value, or that closes the array
     early, keeps the hash from turning up as the second element.
     """
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]"))
-    pair = F.col("pair")
-    is_intact = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == seal)
-    parsed = requests.withColumn("pair", json_values.elements_of(F.try_parse_json(sealed)))
-    return parsed.withColumn("body", F.when(is_intact, F.get(pair, 0))).drop("pair")
-
-
-def _field(item: Column, name: str) -> Column:
-    return F.try_variant_get(item, f'$["{name}"]', "variant")
+    item = f"struct<{', '.join(f'`{name}`: variant' for name in features.names)}>"
+    batch = F.try_variant_get("pair", "$[0]", f"array<{item}>")
+    single = F.array_compact(F.array(F.try_variant_get("pair", "$[0]", item)))
+    return requests.withColumn("pair", F.try_parse_json(sealed)).withColumns(
+        {
+            "is_json": F.try_variant_get("pair", "$[1]", "string").eqNullSafe(seal),
+            "items": F.when(F.col("endpoint") == BATCH_ENDPOINT, batch).otherwise(single),
+        }
+    )
 
 
 def _typed_record(item: Column, features: Features) -> Column:
-    """The features of one array element; those that are missing or mistyped are null."""
-    numbers = [json_values.whole_number_of(_field(item, n)).alias(n) for n in features.numeric]
-    texts = [json_values.text_of(_field(item, n)).alias(n) for n in features.categorical]
+    """The features of one record; those that are missing or mistyped are null."""
+    numbers = [json_values.whole_number_of(item[name]).alias(name) for name in features.numeric]
+    texts = [json_values.text_of(item[name]).alias(name) for name in features.categorical]
     return F.struct(*numbers, *texts)
 
 
@@ -122,7 +119,7 @@ def _record_faults(record: Column, item: Column, record_no: Column, features: Fe
     """Say why values of a typed record are null. Sound records skip the closer look."""
 
     def field_fault(name: str) -> Column:
-        is_absent = json_values.kind_of(_field(item, name)) == "VOID"
+        is_absent = json_values.kind_of(item[name]) == "VOID"
         reason = F.when(is_absent, "missing").otherwise("bad_type")
         return F.when(record[name].isNull(), _fault(record_no, name, reason))
 
@@ -130,7 +127,7 @@ def _record_faults(record: Column, item: Column, record_no: Column, features: Fe
     field_faults = F.array_compact(F.array(*map(field_fault, features.names)))
     return (
         F.when(is_sound, F.array())
-        .when(json_values.is_object(item), field_faults)
+        .when(item.isNotNull(), field_faults)
         .otherwise(F.array(_fault(record_no, "", "bad_shape")))
     )
 
