@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -108,7 +109,7 @@ class Call:
         return Feed(self.options.input, self.options.files_per_batch, self.options.interval)
 
 
-Command = Callable[[Call], DataFrame]
+Command = Callable[[Call], DataFrame | None]
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
@@ -227,12 +228,11 @@ def _features(call: Call) -> DataFrame:
 
 
 @_command("merge-features", "input", "output")
-def _merge_features(call: Call) -> DataFrame:
+def _merge_features(call: Call) -> None:
     """Merge a delivery of transactions into a feature table; the first one builds it."""
     table = feature_jobs.FeatureTable(call.spark, call.options.output, call.settings.engineering)
     load = table.merge if table.exists() else table.build
     load(call.table())
-    return table.read()
 
 
 @_command("history", "run-log", "output")
@@ -250,41 +250,36 @@ def _ab_test(call: Call) -> DataFrame:
 
 
 @_command("score-stream", *_FEED, "models", "model")
-def _score_stream(call: Call) -> DataFrame:
+def _score_stream(call: Call) -> None:
     """Start or resume scoring single-customer requests as they arrive."""
     o = call.options
     scoring.start(call.spark, call.feed(), o.models, o.output, o.model).awaitTermination()
-    return scoring.read(call.spark, o.output)
 
 
 @_command("velocity-stream", *_FEED)
-def _velocity_stream(call: Call) -> DataFrame:
+def _velocity_stream(call: Call) -> None:
     """Start or resume counting each arriving transaction's velocity."""
     output, hours = call.options.output, call.settings.engineering.window_hours
     velocity.start(call.spark, call.feed(), output, hours).awaitTermination()
-    return velocity.read(call.spark, output)
 
 
 @_command("profile-stream", *_FEED)
-def _profile_stream(call: Call) -> DataFrame:
+def _profile_stream(call: Call) -> None:
     """Start or resume keeping user profiles from arriving transactions."""
     output, window = call.options.output, call.settings.engineering.window_transactions
     user_profiles.start(call.spark, call.feed(), output, window).awaitTermination()
-    return user_profiles.read(call.spark, output)
 
 
 @_command("customer-stream", *_FEED)
-def _customer_stream(call: Call) -> DataFrame:
+def _customer_stream(call: Call) -> None:
     """Start or resume keeping one record per customer from arriving uploads."""
     customers.start(call.spark, call.feed(), call.options.output).awaitTermination()
-    return customers.read(call.spark, call.options.output)
 
 
 @_command("ab-test-stream", *_FEED)
-def _ab_test_stream(call: Call) -> DataFrame:
+def _ab_test_stream(call: Call) -> None:
     """Start or resume tracking live two-arm tests from arriving outcomes."""
     experiments.start(call.spark, call.feed(), call.options.output).awaitTermination()
-    return experiments.read(call.spark, call.options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -309,12 +304,14 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and show the first rows of its result. Returns the exit status."""
+    """Run one command and show the first rows of any result. Returns the exit status."""
     options = _parser().parse_args(arguments)
     try:
         settings = _settings(options)
-        options.run(Call(build_session(), options, settings)).show(truncate=40)
-    except (FileNotFoundError, FileExistsError, ValueError) as error:
+        result = options.run(Call(build_session(), options, settings))
+        if result is not None:
+            result.show(truncate=40)
+    except (AnalysisException, FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"reachcast: {error}", file=sys.stderr)
         return 1
     return 0

@@ -40,7 +40,7 @@ def fit_model(
     encoding = Encoding.fit(rows, features)
     with training_matrix(rows, encoding, learner, concurrent_fits) as matrix:
         if isinstance(learner, Boosting):
-            return OpenModel(encoding, _boost(matrix, learner))
+            return OpenModel(encoding, _boost(matrix, learner, encoding.n_rows))
         forest = grow_forest(matrix, learner)
     if learner.min_split > 2:
         forest = _undo_small_splits(rows.sparkSession, forest, learner.min_split)
@@ -120,13 +120,14 @@ def loss_by_round(model: OpenModel, fit_rows: DataFrame, test_rows: DataFrame) -
     )
 
 
-def _boost(matrix: DataFrame, boosting: Boosting) -> GBTClassificationModel:
+def _boost(matrix: DataFrame, boosting: Boosting, n_rows: int) -> GBTClassificationModel:
     classifier = GBTClassifier(
         featuresCol=VECTOR,
         labelCol=LABEL,
         maxIter=boosting.n_rounds,
         maxDepth=boosting.max_depth,
         stepSize=boosting.learning_rate,
+        minInstancesPerNode=max(1, min(boosting.min_leaf, n_rows // 20)),
         maxBins=boosting.max_bins,
         checkpointInterval=5,
         seed=boosting.seed,

@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.operators.sliced_window import SlicedWindow
-
-MAX_BROADCAST_KEYS = 2_000_000
+from reachcast.operators.sliced_window import MAX_BROADCAST_ROWS, SlicedWindow
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame, row_key: Sequence[str]) -> DataFrame:
@@ -24,7 +22,7 @@ def keep_matching(rows: DataFrame, keys: DataFrame, row_key: Sequence[str]) -> D
     n_keys, *bounds = wanted.agg(F.count("*"), *ranges).first()
     for name, (low, high) in zip(keys.columns, bounds, strict=True):
         rows = rows.where(F.col(name).between(low, high))
-    if n_keys <= MAX_BROADCAST_KEYS:
+    if n_keys <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(wanted), keys.columns, "left_semi").select(*rows.columns)
     if set(row_key) <= set(keys.columns):
         return rows.join(wanted, keys.columns, "left_semi").select(*rows.columns)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reachcast.functions.validity import all_of, is_flag, is_probability, is_set
 from reachcast.operators.score_columns import for_every_score, one_row_per_score
-from reachcast.operators.sliced_window import SLICE, SlicedWindow
+from reachcast.operators.sliced_window import SlicedWindow
+from reachcast.operators.slicing import SLICE
 from reachcast.settings import LABEL, SCORE, SENT
 
 CLASSES = (0, 1)

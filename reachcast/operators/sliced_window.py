@@ -1,41 +1,26 @@
 """Exact window calculations over groups of any size.
 
 ``Window.partitionBy(group)`` sends a whole group to one task, which fails when one user, campaign
-or class holds much of the table, or when there is no group at all. Here the sorted table is cut
-into slices of about equal size at sampled keys. An ordinary window runs within each group's part
-of a slice, and what it cannot see from there is added from a broadcast table of corrections.
+or class holds much of the table, or when there is no group at all. Here large groups are cut into
+ordered slices. An ordinary window runs within each such part of a group, and what it cannot see
+from there is added from a table of corrections.
 
-Only groups that a cut passes through need corrections. Each cut splits one group at most, so that
-table is bounded by ``MAX_SLICES`` and not by the data. The cuts are literals in the plan, which
-makes a row's slice a pure function of the row: rerunning a lost task cannot change a result.
+Only groups that a cut passes through need corrections, and each cut splits one group. So that table
+is bounded by the number of slices and not by the data.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from reachcast.functions.draws import draw, uniform
-from reachcast.functions.once import evaluated_once
 from reachcast.functions.validity import all_of
+from reachcast.operators.slicing import SLICE, Order, Slicing
 
-SLICE = "_slice"
-_COMPUTED = "_order_"
-_GROUP = "_group"
-
-ROWS_PER_SLICE = 2_000_000
-SLICES_PER_CORE = 4
-MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 20
-
-Order = Sequence[Column | str]
-Key = dict[str, Any]
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -50,9 +35,7 @@ class SlicedWindow:
 
     rows: DataFrame
     source: DataFrame
-    by: tuple[str, ...]
-    order: tuple[str, ...]
-    is_split: Column
+    slicing: Slicing
 
     @classmethod
     def over(
@@ -68,16 +51,18 @@ class SlicedWindow:
         Finding the cuts reads the keys twice. If ``rows`` comes out of a shuffle, pass as ``like``
         a cheaper table with the same keys, such as the input of a deduplication or a count.
         """
-        names = [key if isinstance(key, str) else f"{_COMPUTED}{i}" for i, key in enumerate(order)]
-        computed = [key.alias(names[i]) for i, key in enumerate(order) if isinstance(key, Column)]
-        group_hash = f"xxhash64({', '.join(['0', *(f'`{name}`' for name in by)])})"
-        key = F.struct(F.expr(group_hash).alias(_GROUP), *names)
+        return cls.using(rows, Slicing(order, by).fitted_to(rows if like is None else like))
+
+    @classmethod
+    def using(cls, rows: DataFrame, slicing: Slicing) -> SlicedWindow:
+        """Slice ``rows`` at cuts that are already known."""
+        sliced = slicing.apply(rows)
+        return cls(sliced, sliced, slicing)
 
-        cuts = _find_cuts((rows if like is None else like).select("*", *computed), key)
-        split_groups = ", ".join(sorted({f"{cut[_GROUP]}L" for cut in cuts}))
-        is_split = F.expr(f"{group_hash} IN ({split_groups})" if cuts else "false")
-        sliced = _with_slice(rows.select("*", *computed), F.when(is_split, key), cuts)
-        return cls(sliced, sliced, tuple(by), tuple(names), is_split)
+    @property
+    def by(self) -> Sequence[str]:
+        """The columns that name a group."""
+        return self.slicing.by
 
     @property
     def part(self) -> WindowSpec:
@@ -87,11 +72,11 @@ class SlicedWindow:
     @property
     def ordered_part(self) -> WindowSpec:
         """A group's rows within one slice, in order."""
-        return self.part.orderBy(*self.order)
+        return self.part.orderBy(*self.slicing.order_names)
 
     def result(self) -> DataFrame:
         """The rows with everything calculated so far."""
-        return self.rows.drop(SLICE, *(name for name in self.order if name.startswith(_COMPUTED)))
+        return self.rows.drop(*self.slicing.added_columns)
 
     def where(self, condition: Column) -> SlicedWindow:
         """Leave rows out of the result and of all later calculations."""
@@ -118,7 +103,7 @@ class SlicedWindow:
             totals[f"{name}_inside"] = F.col(name)
             totals[f"{name}_total"] = F.sum(name).over(every)
         corrections = sums.withColumns(totals).drop(*values)
-        return replace(self, rows=_attach(self.rows, corrections, [*self.by, SLICE]))
+        return replace(self, rows=self._attach(self.rows, corrections, [*self.by, SLICE]))
 
     def with_running_totals(self, **values: Column) -> SlicedWindow:
         """Add each non-null value's sum up to and including the row, and ``<name>_total``."""
@@ -143,8 +128,9 @@ class SlicedWindow:
         for name, (value, n) in spans.items():
             span = self.ordered_part.rowsBetween(-n, -1)
             local[name] = F.sum(value).over(span) if n else F.lit(0)
-        keys = [*self.by, SLICE, "_nth"]
-        rows = _attach(self.rows.withColumns(local), self._trailing_corrections(spans), keys)
+        reach = max(1, *(n for _, n in spans.values()))
+        corrections, keys = self._trailing_corrections(spans, reach), [*self.by, SLICE, "_nth"]
+        rows = self._attach(self.rows.withColumns(local), corrections, keys, rows_per_part=reach)
         corrected = {name: F.zeroifnull(name) + F.zeroifnull(f"{name}_unseen") for name in spans}
         spent = ["_nth", *(f"{name}_unseen" for name in spans)]
         return replace(self, rows=rows.withColumns(corrected).drop(*spent))
@@ -155,21 +141,20 @@ class SlicedWindow:
         corrections = self._split_rows().groupBy(*self.by).agg(*across)
         local = {name: aggregate.over(self.part) for name, aggregate in aggregates.items()}
         chosen = {
-            name: F.when(self.is_split, F.col(f"{name}_across")).otherwise(F.col(name))
+            name: F.when(self.slicing.is_split, F.col(f"{name}_across")).otherwise(F.col(name))
             for name in aggregates
         }
         renamed = {f"{name}_across": name for name in aggregates}
-        rows = _attach(self.rows.withColumns(local), corrections, self.by)
-        source = _attach(self.source, corrections, self.by).withColumnsRenamed(renamed)
+        rows = self._attach(self.rows.withColumns(local), corrections, self.by)
+        source = self._attach(self.source, corrections, self.by).withColumnsRenamed(renamed)
         return replace(self, rows=rows.withColumns(chosen).drop(*renamed), source=source)
 
     def _split_rows(self) -> DataFrame:
-        return self.source.where(self.is_split)
+        return self.source.where(self.slicing.is_split)
 
-    def _trailing_corrections(self, spans: dict[str, tuple[Column, int]]) -> DataFrame:
+    def _trailing_corrections(self, spans: dict[str, tuple[Column, int]], reach: int) -> DataFrame:
         """For the first rows of each part, the sums over their span's rows in earlier parts."""
-        reach = max(1, *(n for _, n in spans.values()))
-        from_end = F.row_number().over(self.part.orderBy(*map(F.desc, self.order)))
+        from_end = F.row_number().over(self.part.orderBy(*map(F.desc, self.slicing.order_names)))
         values = [F.zeroifnull(value).alias(name) for name, (value, _) in spans.items()]
         tails = (
             self._split_rows()
@@ -191,57 +176,13 @@ class SlicedWindow:
         sums = [unseen(name, n).alias(f"{name}_unseen") for name, (_, n) in spans.items()]
         return heads.select(*self.by, SLICE, "_nth", *sums)
 
-
-def _find_cuts(rows: DataFrame, key: Column) -> list[Key]:
-    """Cut a sorted sample of keys into even slices, and keep the cuts that fall inside a group."""
-    n_rows = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_slices = min(max(SLICES_PER_CORE * cores, n_rows // ROWS_PER_SLICE), MAX_SLICES)
-    rate = n_slices * SAMPLES_PER_SLICE / max(n_rows, 1)
-    sampled = rows.where(uniform(draw(0, "slices", key)) < rate)
-    sample = sampled.agg(F.sort_array(F.collect_set(key)).alias("sample"))
-    neighbours = sample.selectExpr(
-        f"""to_json(
-            filter(
-                transform(sample, (key, i) -> array(get(sample, i - 1), key)),
-                (pair, i) -> i > 0 AND i % ceil(size(sample) / {n_slices}) = 0
-            ),
-            map('ignoreNullFields', 'false')
-        )"""
-    )
-    pairs = json.loads(neighbours.first()[0])
-    return [_between(low, high) for low, high in pairs if low[_GROUP] == high[_GROUP]]
-
-
-def _between(low: Key, high: Key) -> Key:
-    """The shortest start of a key that separates two keys. Its missing end reads as nulls."""
-    cut = {}
-    for name, value in high.items():
-        cut[name] = value
-        if low[name] != value:
-            if type(value) is type(low[name]) is int:
-                cut[name] = (low[name] + value + 1) // 2
-            elif type(value) is type(low[name]) is float:
-                cut[name] = low[name] / 2 + value / 2
-            break
-    return cut
-
-
-def _with_slice(rows: DataFrame, key: Column, cuts: list[Key]) -> DataFrame:
-    """Number each row's slice by binary search: every projection settles one bit of the number."""
-    key_type = rows.select(key).schema[0].dataType.toNullable()
-    searched = rows.withColumns({"_key": key.cast(key_type), "_bits": F.lit(0)})
-    for level in reversed(range(len(cuts).bit_length())):
-        pivots = json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])
-        pivot = F.get(F.from_json(F.lit(pivots), ArrayType(key_type)), "_bits")
-        next_bit = F.when(F.col("_key") >= pivot, 1).otherwise(0)
-        searched = searched.withColumn("_bits", F.col("_bits") * 2 + next_bit)
-    return searched.withColumn(SLICE, evaluated_once(F.col("_bits"))).drop("_key", "_bits")
-
-
-def _attach(rows: DataFrame, corrections: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the corrections on, matching null groups too. Broadcasting keeps the rows' order."""
-    theirs = {key: f"_their_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())
-    joined = rows.join(F.broadcast(corrections.withColumnsRenamed(theirs)), matches, "left")
-    return joined.drop(*theirs.values())
+    def _attach(
+        self, rows: DataFrame, corrections: DataFrame, keys: Sequence[str], rows_per_part: int = 1
+    ) -> DataFrame:
+        """Join corrections on, matching null groups too. A broadcast keeps the rows' order."""
+        theirs = {key: f"_their_{key}" for key in keys}
+        matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())
+        corrections = corrections.withColumnsRenamed(theirs)
+        if 2 * len(self.slicing.cuts) * rows_per_part <= MAX_BROADCAST_ROWS:
+            corrections = F.broadcast(corrections)
+        return rows.join(corrections, matches, "left").drop(*theirs.values())

@@ -1,8 +1,8 @@
 """Features of card transactions, derived from each user's history.
 
 A user's transactions are ordered by time, those without a time last, then by key. All history
-features share one shuffle, in which a very busy account is divided among tasks. Transactions
-without a user get null for them.
+features share one sort, and a very busy account is divided among tasks. Transactions without a
+user get null for them.
 
 ``tx_rolling``
     This transaction and the preceding ones at most ``window_hours`` older; null without a time.
@@ -27,6 +27,7 @@ from reachcast.frames import require_columns
 from reachcast.functions import clock
 from reachcast.functions.validity import finite_or_null, is_flag, is_set
 from reachcast.operators.sliced_window import SlicedWindow
+from reachcast.operators.slicing import Slicing
 from reachcast.settings import CUSTOMER, Engineering
 
 VELOCITY = "tx_rolling"
@@ -64,9 +65,10 @@ def engineer_features(
     require_columns(transactions, needed)
 
     delivered = transactions.drop(*names)
-    rows = delivered.distinct() if has_repeats else delivered
     if from_history:
-        rows = _with_history_features(rows, delivered, from_history, config)
+        rows = _with_history_features(delivered, from_history, config, has_repeats)
+    else:
+        rows = delivered.distinct() if has_repeats else delivered
     if CARD_AGE in names:
         as_of = clock.wall_clock(config.as_of or datetime.now(UTC))
         rows = rows.withColumn(CARD_AGE, clock.whole_days_between(F.col(columns.issued), as_of))
@@ -95,17 +97,28 @@ def with_latest_features(
 
 
 def _with_history_features(
-    rows: DataFrame, delivered: DataFrame, names: list[str], config: Engineering
+    delivered: DataFrame, names: list[str], config: Engineering, has_repeats: bool
 ) -> DataFrame:
+    """Most users fit in a task: one shuffle by user serves to drop repeats and for all windows.
+
+    The few who do not, if only through copies of one row, are deduplicated first and then sliced.
+    """
     columns = config.columns
     order = [] if names == [Z_SCORE] else ["_moment"]
     order += ["_is_leaving", columns.key] if VELOCITY in names else [columns.key]
-    history = SlicedWindow.over(
-        _as_events(rows, names, config),
-        order=order,
-        by=[columns.user],
-        like=_as_events(delivered, names, config),
-    )
+    uncut = Slicing(order, [columns.user])
+    cut = uncut.fitted_to(_as_events(delivered, names, config))
+
+    def derive(rows: DataFrame, slicing: Slicing) -> DataFrame:
+        events = _as_events(rows.distinct() if has_repeats else rows, names, config)
+        return _derive(SlicedWindow.using(events, slicing), names, config)
+
+    ordinary = derive(delivered.where(~cut.is_split).repartition(columns.user), uncut)
+    return ordinary.union(derive(delivered.where(cut.is_split), cut)) if cut.cuts else ordinary
+
+
+def _derive(history: SlicedWindow, names: list[str], config: Engineering) -> DataFrame:
+    columns = config.columns
     features = {}
     if VELOCITY in names:
         step = F.when(F.col("_is_leaving"), -1).otherwise(1)
@@ -159,8 +172,9 @@ def _z_score(history: SlicedWindow, name: str) -> tuple[SlicedWindow, Column]:
     """Amounts are mapped to 0..1 first, so that neither size nor offset costs any precision."""
     amount, low, high = finite_or_null(name), F.col("_low"), F.col("_high")
     unit = F.try_divide(amount / 2 - low / 2, high / 2 - low / 2)
+    history = history.with_group_aggregates(_low=F.min(amount), _high=F.max(amount))
     history = history.with_group_aggregates(
-        _amounts=F.count(amount), _low=F.min(amount), _high=F.max(amount)
-    ).with_group_aggregates(_mean=F.avg(unit), _deviation=F.stddev_samp(unit))
+        _amounts=F.count(amount), _mean=F.avg(unit), _deviation=F.stddev_samp(unit)
+    )
     z_score = F.when(low == high, 0.0).otherwise(F.try_divide(unit - F.col("_mean"), "_deviation"))
     return history, F.when(F.col("_amounts") >= 2, z_score)

@@ -83,11 +83,16 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees on log loss, without early stopping."""
+    """Gradient-boosted trees on log loss, without early stopping.
+
+    MLlib does not shrink the values of small leaves, so their size is what curbs overfitting. A
+    leaf holds at least ``min_leaf`` rows, or a twentieth of the table if that is less.
+    """
 
     n_rounds: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
+    min_leaf: int = 200
     max_bins: int = 32
     seed: int = 42
 

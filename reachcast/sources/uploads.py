@@ -1,7 +1,7 @@
 """Uploaded CSV files, each with its own header, as one typed campaign table.
 
 Files come either as a table with a ``csv_text`` column or as a folder. A bad line or file never
-stops a job: lines are flagged as malformed, and files are judged by their headers.
+stops a job: lines are flagged as malformed, and files are refused by their headers.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from reachcast.functions.validity import any_of, first_missing
 from reachcast.settings import CUSTOMER, LABEL, SENT, Features
 from reachcast.sources.folders import stage
 
+LARGE_FILE_BYTES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Uploads:
@@ -35,14 +37,22 @@ class Uploads:
 
     @classmethod
     def from_table(cls, uploads: DataFrame, features: Features = Features()) -> Uploads:
-        """Take each row's ``csv_text`` as a file."""
+        """Take each row's ``csv_text`` as a file. Only the lines of large files are shuffled."""
         require_columns(uploads, ["upload_id", "csv_text"])
-        described = [name for name in uploads.columns if name != "csv_text"]
-        files = _with_layout(uploads, csv_text.first_line(F.col("csv_text")), features)
-        numbered = F.posexplode(csv_text.non_empty_lines(F.col("csv_text"))).alias("row_no", "line")
-        lines = files.select(*described, "layout", numbered).where(F.col("row_no") > 0)
-        lines = lines.withColumn("row_no", F.col("row_no").cast("long"))
-        return cls(files.drop("csv_text"), spread(lines), features)
+        text = F.col("csv_text")
+
+        def with_layout(files: DataFrame) -> DataFrame:
+            return _with_layout(files, csv_text.first_line(text), features)
+
+        def lines_of(files: DataFrame) -> DataFrame:
+            numbered = F.posexplode(csv_text.non_empty_lines(text)).alias("row_no", "line")
+            lines = with_layout(files).select("*", numbered).where(F.col("row_no") > 0)
+            return lines.withColumn("row_no", F.col("row_no").cast("long")).drop("csv_text")
+
+        is_large = F.octet_length(text) > LARGE_FILE_BYTES
+        of_large = lines_of(uploads.where(is_large)).repartition("upload_id", "row_no")
+        lines = lines_of(spread(uploads.where(~is_large))).union(of_large)
+        return cls(with_layout(uploads).drop("csv_text"), lines, features)
 
     @classmethod
     def from_folder(

@@ -9,6 +9,7 @@ from tests.helpers import assert_same_rows
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
+    # Made up for the test: every short run of the characters that CSV writers trip over.
     pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "é", "\ufeff", "\0"]
     texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]
     rows = [(number, text, text) for number, text in enumerate([*texts, "null", "NaN", None])]

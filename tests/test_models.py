@@ -1,4 +1,4 @@
-"""Fitted models, judged by held-out accuracy and by what must hold for any of them."""
+"""Fitted models, measured by held-out accuracy and by what must hold for any of them."""
 
 import math
 from dataclasses import replace

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reachcast.operators.transactions import engineer_features
 from reachcast.plans import experiments, ingest, metrics, preparation, targeting
 from reachcast.plans.transactions import ALL_FEATURES
+from reachcast.sources.folders import stage
 from reachcast.sources.requests import accepted_records, validate_requests
 from reachcast.sources.tables import read_table
 
@@ -48,11 +50,19 @@ def test_scans_are_pruned_and_filtered(spark, small_dir, plan_of):
     assert "EqualNullSafe(sent,1)" in re.search("PushedFilters: (.*)", plan)[1]
 
 
-def test_all_history_features_share_one_sort(spark, small_dir, plan_of):
+def test_ordinary_users_need_one_shuffle_and_one_sort_for_all_features(spark, small_dir, plan_of):
     transactions = read_table(spark, small_dir, "card_transactions")
-    plan = plan_of(engineer_features(transactions, ALL_FEATURES))
+    one_each = stage(transactions.distinct().withColumn("user_id", F.col("tx_id")))
+    plan = plan_of(engineer_features(one_each, ALL_FEATURES))
+    assert (plan.count(") Exchange"), plan.count(") Sort\n")) == (1, 1)
+
+
+def test_busy_users_need_one_more_sort_for_all_features(spark, small_dir, plan_of):
+    transactions = read_table(spark, small_dir, "card_transactions")
+    two_users = stage(transactions.withColumn("user_id", F.col("tx_id") % 2))
+    plan = plan_of(engineer_features(two_users, ALL_FEATURES))
     sorts = re.findall(r"\) Sort\nInput.*\nArguments: (.*)", plan)
-    assert sum(bool(re.search(r"tx_id#\w+ ASC", order)) for order in sorts) == 1
+    assert sum(bool(re.search(r"tx_id#\w+ ASC", order)) for order in sorts) == 2
 
 
 def test_a_payload_is_parsed_once(spark, small_dir, plan_of):

@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reachcast.frames import local_frame
-from reachcast.operators import matching, ranking, sliced_window
-from reachcast.operators.sliced_window import SLICE, SlicedWindow
+from reachcast.operators import matching, ranking, sliced_window, slicing
+from reachcast.operators.sliced_window import SlicedWindow
+from reachcast.operators.slicing import SLICE, Slicing
 from tests.helpers import assert_same_rows
 
 
@@ -21,16 +22,18 @@ def rows(spark):
 
 
 @pytest.fixture(params=[1, 1000], ids=["long slices", "one row per slice"])
-def slicing(request, monkeypatch):
-    monkeypatch.setattr(sliced_window, "SLICES_PER_CORE", request.param)
+def slice_length(request, monkeypatch):
+    monkeypatch.setattr(slicing, "SLICES_PER_CORE", request.param)
 
 
 def order():
     return [F.col("score"), F.col("id")]
 
 
-@pytest.mark.usefixtures("slicing")
-def test_chained_calculations_equal_a_plain_window(rows):
+@pytest.mark.usefixtures("slice_length")
+@pytest.mark.parametrize("limit", [10_000, 0], ids=["broadcast", "unhinted"])
+def test_chained_calculations_equal_a_plain_window(rows, monkeypatch, limit):
+    monkeypatch.setattr(sliced_window, "MAX_BROADCAST_ROWS", limit)
     value = F.col("value")
     sliced = (
         SlicedWindow.over(rows, order(), ["team"])
@@ -55,7 +58,7 @@ def test_chained_calculations_equal_a_plain_window(rows):
     assert_same_rows(sliced.result().select(*expected.columns).collect(), expected.collect())
 
 
-@pytest.mark.usefixtures("slicing")
+@pytest.mark.usefixtures("slice_length")
 @pytest.mark.parametrize("by", [(), ("team",)])
 def test_ranks_equal_row_number(rows, by):
     def third(size):
@@ -78,13 +81,20 @@ def test_a_group_with_a_third_of_the_rows_and_one_score_is_spread_evenly(spark):
     team = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     table = spark.range(300_000).select("id", team.alias("team"), F.lit(1).alias("score"))
     parts = SlicedWindow.over(table, order(), ["team"]).rows.groupBy("team", SLICE).count()
-    slices = sliced_window.SLICES_PER_CORE * spark.sparkContext.defaultParallelism
+    slices = slicing.SLICES_PER_CORE * spark.sparkContext.defaultParallelism
     assert parts.agg(F.max("count")).first()[0] < 2.5 * 300_000 / slices
 
 
+def test_a_group_that_is_large_only_through_copies_of_one_row_is_found(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    table = spark.range(300_000).select(key.alias("id"), key.alias("team"))
+    is_split = Slicing(["id"], ["team"]).fitted_to(table).is_split
+    assert table.where(is_split).distinct().collect() == [(0, 0)]
+
+
 @pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "shuffled"])
 def test_matching_equals_a_semi_join(spark, rows, monkeypatch, limit):
-    monkeypatch.setattr(matching, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(matching, "MAX_BROADCAST_ROWS", limit)
     wanted = [("large", 1), ("large", 1), ("large", 3), ("small 3", 0), (None, 1), ("absent", 1)]
     keys = local_frame(spark, wanted, "team string, score int")
     expected = rows.join(keys, keys.columns, "left_semi").select(*rows.columns)

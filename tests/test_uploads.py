@@ -18,7 +18,8 @@ def expected_lines(uploads):
     ]
 
 
-def test_scan_equals_a_character_by_character_reading(spark, data_dir):
+def test_scan_equals_a_character_by_character_reading(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("reachcast.sources.uploads.LARGE_FILE_BYTES", 1000)
     expected = expected_lines(read_rows(data_dir, "customer_uploads"))
     assert_same_rows(ingest.csv_scan(spark, data_dir).collect(), expected)
 
