@@ -27,6 +27,7 @@ from reachcast.session import build_session
 from reachcast.settings import CUSTOMER, SCORE, Settings, load_settings, override
 from reachcast.sources import synthetic
 from reachcast.sources.csv_files import read_csv, write_export
+from reachcast.sources.folders import scratch_folder, stage
 from reachcast.sources.run_log import RunLog
 from reachcast.sources.tables import SCHEMAS, write_table
 from reachcast.sources.uploads import Uploads
@@ -73,11 +74,12 @@ _FEED = ("input", "output", "files-per-batch", "interval")
 
 @dataclass
 class Call:
-    """One invocation: its session, its options, and the settings that result from them."""
+    """One invocation: its session, its options and settings, and a folder that ends with it."""
 
     spark: SparkSession
     options: argparse.Namespace
     settings: Settings
+    scratch: str
 
     def is_csv(self, path: str) -> bool:
         """Whether the customer table at this path is CSV."""
@@ -88,21 +90,23 @@ class Call:
         return self.spark.read.parquet(self.options.input)
 
     def customers(self) -> DataFrame:
-        """The input customers, from Parquet or CSV."""
+        """The input customers, from Parquet or from CSV, which is parsed only once."""
         if not self.is_csv(self.options.input):
             return self.table()
         types = StructType.fromDDL(SCHEMAS["campaign_customers"])
         for name in (*self.settings.features.numeric, getattr(self.options, "score", SCORE)):
             if name not in types.names:
                 types.add(name, "double")
-        return read_csv(self.spark, self.options.input, types, multi_line=self.options.multi_line)
+        rows = read_csv(self.spark, self.options.input, types, multi_line=self.options.multi_line)
+        return stage(rows, self.scratch)
 
     def model_inputs(self) -> tuple[DataFrame, Settings]:
         """The customers and settings, both extended by transaction features if those are given."""
+        rows = self.customers()
         if not self.options.transactions:
-            return self.customers(), self.settings
+            return rows, self.settings
         transactions = self.spark.read.parquet(self.options.transactions)
-        return feature_jobs.add_model_inputs(self.customers(), transactions, self.settings)
+        return feature_jobs.add_model_inputs(rows, transactions, self.settings, self.scratch)
 
     def feed(self) -> Feed:
         """The input as a folder of arriving files."""
@@ -200,7 +204,7 @@ def _upload_report(call: Call) -> DataFrame:
     """Report on every file of a table of uploads, or with --format csv, of a folder."""
     o, features = call.options, call.settings.features
     if call.is_csv(o.input):
-        uploads = Uploads.from_folder(call.spark, o.input, features)
+        uploads = Uploads.from_folder(call.spark, o.input, features, call.scratch)
     else:
         uploads = Uploads.from_table(call.table(), features)
     return report_uploads(uploads, o.models, o.output, call.settings, o.model)
@@ -307,10 +311,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and show the first rows of any result. Returns the exit status."""
     options = _parser().parse_args(arguments)
     try:
-        settings = _settings(options)
-        result = options.run(Call(build_session(), options, settings))
-        if result is not None:
-            result.show(truncate=40)
+        settings, spark = _settings(options), build_session()
+        with scratch_folder(spark) as scratch:
+            result = options.run(Call(spark, options, settings, scratch))
+            if result is not None:
+                result.show(truncate=40)
     except (AnalysisException, FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"reachcast: {error}", file=sys.stderr)
         return 1

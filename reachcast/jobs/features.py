@@ -31,7 +31,10 @@ def write_customer_features(
 
 
 def add_model_inputs(
-    customers: DataFrame, transactions: DataFrame, settings: Settings = Settings()
+    customers: DataFrame,
+    transactions: DataFrame,
+    settings: Settings = Settings(),
+    scratch: str | None = None,
 ) -> tuple[DataFrame, Settings]:
     """Switch feature engineering on, for training or for scoring.
 
@@ -41,7 +44,8 @@ def add_model_inputs(
     names = derived_names(transactions, settings.engineering)
     widened = with_latest_features(customers, transactions, settings.engineering).fillna(0, names)
     numeric = tuple(dict.fromkeys([*settings.features.numeric, *names]))
-    return stage(widened), replace(settings, features=replace(settings.features, numeric=numeric))
+    features = replace(settings.features, numeric=numeric)
+    return stage(widened, scratch), replace(settings, features=features)
 
 
 class FeatureTable:

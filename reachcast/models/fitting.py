@@ -42,7 +42,7 @@ def fit_model(
         if isinstance(learner, Boosting):
             return OpenModel(encoding, _boost(matrix, learner, encoding.n_rows))
         forest = grow_forest(matrix, learner)
-    if learner.min_split > 2:
+    if learner.min_split > 2 * learner.min_leaf:
         forest = _undo_small_splits(rows.sparkSession, forest, learner.min_split)
     return OpenModel(encoding, forest)
 
@@ -91,6 +91,7 @@ def grow_forest(matrix: DataFrame, forest: Forest) -> RandomForestRegressionMode
         predictionCol=OUTPUT,
         numTrees=forest.n_trees,
         maxDepth=forest.max_depth or DEPTH_LIMIT,
+        minInstancesPerNode=forest.min_leaf,
         maxBins=forest.max_bins,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,

@@ -59,7 +59,8 @@ def engineer_features(
     """
     columns, names = config.columns, derived_names(transactions, config)
     from_history = [name for name in names if name != CARD_AGE]
-    needed = [columns.key, columns.user] if from_history else []
+    needed = [columns.key] if has_repeats else []
+    needed += [columns.key, columns.user] if from_history else []
     needed += [columns.amount] if Z_SCORE in names else []
     needed += [columns.fraud] if FRAUD_RATE in names or PRIOR_FRAUD_RATE in names else []
     require_columns(transactions, needed)

@@ -71,11 +71,15 @@ class Engineering:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Depth 0 means unlimited; nodes below ``min_split`` rows are not split."""
+    """A random forest. Depth 0 means unlimited.
+
+    Nodes below ``min_split`` rows are not split, and a leaf holds at least ``min_leaf`` rows.
+    """
 
     n_trees: int = 100
     max_depth: int = 8
     min_split: int = 2
+    min_leaf: int = 1
     class_weight: ClassWeight = None
     max_bins: int = 32
     seed: int = 42

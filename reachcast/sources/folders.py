@@ -41,11 +41,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that takes the place of an earlier output, but of nothing else.
 
-    Spark's overwrite mode would empty any folder that it is given by mistake.
+    Spark's overwrite mode would empty any folder that it is given by mistake, even the input.
     """
-    foreign = [n for n in list_names(rows.sparkSession, folder) if not n.startswith(_SPARK_FILES)]
-    if foreign:
+    names = list_names(rows.sparkSession, folder)
+    if foreign := [name for name in names if not name.startswith(_SPARK_FILES)]:
         raise FileExistsError(f"{folder} is not an earlier output: it holds {foreign[0]}")
+    if names and set(names) & {path.rpartition("/")[2] for path in rows.inputFiles()}:
+        raise FileExistsError(f"{folder} cannot be replaced: it holds the input")
     return rows.write.mode("overwrite")
 
 

@@ -55,18 +55,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.lookup(None)
+        return self._current()
 
-    def lookup(self, wanted: DataFrame | None) -> DataFrame:
+    def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``; only those are shuffled.
 
         Outdated rows are matched too, so its columns must be ones that never change for a key.
         """
-        if parts := self._parts(self._writes()):
-            return self._newest(parts, wanted)
-        if self._schema is None:
-            raise FileNotFoundError(f"No table has been written at {self._folder.root}")
-        return local_frame(self.spark, [], self._schema)
+        return self._current(wanted)
 
     def unknown(self, delivery: DataFrame) -> DataFrame:
         """One row of ``delivery`` for each key that the table does not have yet."""
@@ -85,6 +81,13 @@ class KeyedTable:
         taken_in = self._parts(writes, after=count - _writes_held_by(count))
         self._write(self._newest([*taken_in, changes]), label)
 
+    def _current(self, wanted: DataFrame | None = None) -> DataFrame:
+        if parts := self._parts(self._writes()):
+            return self._newest(parts, wanted)
+        if self._schema is None:
+            raise FileNotFoundError(f"No table has been written at {self._folder.root}")
+        return local_frame(self.spark, [], self._schema)
+
     def _write(self, rows: DataFrame, label: str) -> None:
         with self._folder.publish(label) as folder:
             rows.sortWithinPartitions(*self._sort_by).write.parquet(f"{folder}/rows")

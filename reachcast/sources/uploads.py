@@ -56,7 +56,11 @@ class Uploads:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, features: Features = Features()
+        cls,
+        spark: SparkSession,
+        folder: str,
+        features: Features = Features(),
+        scratch: str | None = None,
     ) -> Uploads:
         """Take every file in a folder; ``upload_id`` is a hash of its path.
 
@@ -69,7 +73,8 @@ class Uploads:
             F.col("_metadata.file_block_start").alias("split"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
-        text = stage(text.where("line != ''").withColumn("serial", F.monotonically_increasing_id()))
+        text = text.where("line != ''").withColumn("serial", F.monotonically_increasing_id())
+        text = stage(text, scratch)
         identity = ["upload_id", "file_name"]
         splits = text.groupBy(*identity, "split").agg(
             F.count("*").alias("n_lines"),

@@ -89,7 +89,8 @@ def start_upserts(
         seen = KeyedTable(spark, f"{output_dir}/seen", [once_per], schema, append_only=True)
 
     def apply(rows: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
+        # A new checkpoint counts batches from 0 again, but under a new id.
+        label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}"
         if (seen or table).has_applied(label):
             return
         with scratch_folder(spark) as scratch:

@@ -1,4 +1,5 @@
 import shlex
+import shutil
 
 import pytest
 
@@ -19,6 +20,14 @@ class_weight = { 1 = 2.0 }
 n_rounds = 2
 max_depth = 2
 
+[grid]
+n_trees = [3]
+max_depth = [2, 3]
+min_split = [2]
+
+[splits]
+folds = 2
+
 [engineering]
 card_age = true
 as_of = 2024-07-01T00:00:00
@@ -57,6 +66,36 @@ def test_transaction_features_reach_training_and_scoring(spark, run, small_dir,
     assert explained.where("feature = 'num__card_age_days'").count() > 0
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("retrain {new} --period 2024-W27", "campaign_customers"),
+        ("tune {new}", "campaign_customers"),
+        ("study {new}", "campaign_customers"),
+        ("predict {served} --model boosted_trees", "new_customers"),
+        ("audience-report --score tuned_score --key contact_id --fraction 0.5", "scored_contacts"),
+        ("upload-report {served}", "customer_uploads"),
+        ("check-requests", "score_requests"),
+        ("answer-batches {served}", "score_requests"),
+        ("features", "card_transactions"),
+        ("merge-features", "card_transactions"),
+        ("ab-test", "ab_outcomes"),
+        ("score-stream {served}", "score_requests"),
+        ("velocity-stream", "card_transactions"),
+        ("profile-stream", "card_transactions"),
+        ("customer-stream", "customer_uploads"),
+        ("ab-test-stream", "ab_outcomes"),
+    ],
+)
+def test_command_writes_its_output(run, small_dir, models_dir, tmp_path, command, table):
+    (tmp_path / "input").mkdir()
+    shutil.copy(f"{small_dir}/{table}.parquet", tmp_path / "input")
+    new = f"--models {tmp_path}/models --run-log {tmp_path}/runs"
+    line = command.format(new=new, served=f"--models {models_dir}")
+    assert run(f"{line} --input {tmp_path}/input --output {tmp_path}/output") == 0
+    assert list((tmp_path / "output").rglob("*.parquet"))
+
+
 def test_a_missing_model_gives_a_message_and_a_failure_status(run, tmp_path, capsys):
     assert run(f"evaluate --models {tmp_path}/models --output {tmp_path}/output") == 1
     assert "Run the training job first" in capsys.readouterr().err

@@ -1,5 +1,7 @@
 """Streams that are stopped in the middle of a batch end up where an undisturbed one would."""
 
+import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -25,10 +27,17 @@ def deliveries(data_dir, table, inbox):
     rows = pq.read_table(table_path(data_dir, table))
     inbox.mkdir()
     for number in range(3):
-        pq.write_table(rows.take(list(range(number, len(rows), 3))), inbox / f"{number}.parquet")
+        pq.write_table(rows.take(list(range(number, len(rows), 3))), inbox / "_arriving")
+        (inbox / "_arriving").rename(inbox / f"{number}.parquet")
         yield Feed(str(inbox), files_per_batch=1)
 
 
+def defined_rows(data_dir, table, sql):
+    with duckdb.connect() as database:
+        database.read_parquet(table_path(data_dir, table)).create_view(table)
+        return database.sql(sql).fetchall()
+
+
 def forget_commit(output, batch):
     """Leave the checkpoint as if the stream had stopped right after writing a batch's output."""
     for file in Path(output, "checkpoint", "commits").glob(f"*{batch}*"):
@@ -60,9 +69,7 @@ def run_with_stops(spark, stream, data_dir, table, folder):
     ids=["velocity", "user_profiles", "experiments"],
 )
 def test_stream_equals_the_batch_definition(spark, awkward_dir, tmp_path, stream, table, sql):
-    with duckdb.connect() as database:
-        database.read_parquet(table_path(awkward_dir, table)).create_view(table)
-        expected = database.sql(sql).fetchall()
+    expected = defined_rows(awkward_dir, table, sql)
     assert_same_rows(run_with_stops(spark, stream, awkward_dir, table, tmp_path), expected)
 
 
@@ -116,6 +123,28 @@ def test_every_request_gets_one_reply_with_the_batch_score(
     assert_same_rows(rejected.collect(), unsound)
 
 
+def test_a_watching_stream_applies_files_as_they_come(spark, small_dir, tmp_path):
+    output = f"{tmp_path}/output"
+    arrivals = deliveries(small_dir, "ab_outcomes", tmp_path / "inbox")
+    query = experiments.start(spark, replace(next(arrivals), interval="200 milliseconds"), output)
+    try:
+        for _ in arrivals:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = defined_rows(small_dir, "ab_outcomes", AB_TEST_STREAM_SQL)
+    assert_same_rows(experiments.read(spark, output).collect(), expected)
+
+
+def test_a_stream_that_lost_its_checkpoint_skips_and_doubles_nothing(spark, small_dir, tmp_path):
+    output = f"{tmp_path}/output"
+    for feed in deliveries(small_dir, "ab_outcomes", tmp_path / "inbox"):
+        experiments.start(spark, replace(feed, files_per_batch=3), output).awaitTermination()
+        shutil.rmtree(f"{output}/checkpoint")
+    expected = defined_rows(small_dir, "ab_outcomes", AB_TEST_STREAM_SQL)
+    assert_same_rows(experiments.read(spark, output).collect(), expected)
+
+
 def test_scoring_does_not_start_without_a_model(spark, tmp_path):
     with pytest.raises(ModelNotFoundError, match="random_forest"):
         scoring.start(spark, Feed(str(tmp_path)), f"{tmp_path}/models", f"{tmp_path}/output")

@@ -49,10 +49,13 @@ def test_z_scores_do_not_change_with_the_size_or_offset_of_amounts(spark):
 
 def test_card_age_counts_whole_days_until_now_by_default(spark):
     now = datetime.now(UTC).replace(tzinfo=None)
-    rows = [(days, now - timedelta(hours=hours)) for days, hours in [(0, 2), (-1, -2), (2, 50)]]
-    cards = local_frame(spark, rows, "days int, card_issue_date timestamp_ntz")
-    aged = engineer_features(cards, Engineering(z_score=False, card_age=True)).collect()
-    assert [row.card_age_days for row in aged] == [row.days for row in aged]
+    rows = enumerate(now - timedelta(hours=hours) for hours in (2, -2, 50))
+    cards = local_frame(spark, rows, "tx_id int, card_issue_date timestamp_ntz")
+    config = Engineering(z_score=False, card_age=True)
+    aged = sorted(engineer_features(cards, config).collect())
+    assert [row.card_age_days for row in aged] == [0, -1, 2]
+    with pytest.raises(MissingColumnsError, match="tx_id"):
+        engineer_features(cards.drop("tx_id"), config)
 
 
 def test_features_follow_the_configuration_and_the_columns_at_hand(spark, small_dir, tmp_path):
