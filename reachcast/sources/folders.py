@@ -27,6 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that a folder is there, and return its full URI."""
+    file_system, target = _locate(spark, folder)
+    file_system.mkdirs(target)
+    return file_system.resolvePath(target).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     file_system, target = _locate(spark, folder)
