@@ -85,8 +85,8 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Keep one row of every id, always the same one, and all rows without an id.
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """Keep of every id the row whose ``content`` sorts first, and all rows without an id.
 
     A look at the ids alone usually shows that none repeats, which saves shuffling the texts.
     """
@@ -94,7 +94,9 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     if rows.where(has_id).groupBy(key).count().where("count > 1").isEmpty():
         return rows
     nth = unused_name()
-    by_content = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
+    by_content = Window.partitionBy(key).orderBy(
+        F.asc_nulls_last(content), F.xxhash64(F.to_json(F.struct("*")))
+    )
     firsts = rows.where(has_id).withColumn(nth, F.row_number().over(by_content))
     return firsts.where(F.col(nth) == 1).drop(nth).union(rows.where(~has_id))
 

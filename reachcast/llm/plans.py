@@ -5,10 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachcast.llm.archive_reader import read_index, read_records, resolve_revisits
+from reachcast.llm.archive_writer import ArchiveWriter
 from reachcast.llm.corpus import in_fold, read_corpus_table
+from reachcast.llm.decontamination import Decontamination, split_answers
+from reachcast.llm.jaccard_join import JaccardJoin
+from reachcast.llm.language_model import LanguageModelTrainer
+from reachcast.llm.mixing import Mixer, weights_in_turn
+from reachcast.llm.passage_dedup import PassageDedup
 from reachcast.llm.personal_data import find_personal_data
 from reachcast.llm.quality import QualityRules
 from reachcast.llm.toxicity import Ftrl
+from reachcast.llm.workspace import settle
+from reachcast.sources.folders import scratch_folder
+
+SOURCE_WEIGHTS = weights_in_turn((5, 2, 1))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the paragraphs and passages that an earlier one holds."""
+    cleaned = PassageDedup().remove_repeats(read_corpus_table(spark, data_dir, "documents"))
+    counts = ("n_words", "n_repeated_words", "n_removed_words")
+    has_repeats = (F.col("n_repeated_words") > 0).alias("has_repeats")
+    return cleaned.select("doc_id", has_repeats, *counts, "removed", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact and near copies, named by its smallest id."""
+    return JaccardJoin().groups(read_corpus_table(spark, data_dir, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +67,47 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = quality.fit(docs, read_corpus_table(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return quality.judge(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the packages back by byte range, and report what they hold."""
+    with scratch_folder(spark) as folder:
+        ArchiveWriter().write(read_corpus_table(spark, data_dir, "pages"), folder)
+        records = settle(read_records(read_index(spark, folder), with_payloads=False))
+    return resolve_revisits(records).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("original_page_id").alias("refers_to"),
+        "url",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, which ones, and how much of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    items = split_answers(read_corpus_table(spark, data_dir, "benchmark"))
+    highest = (
+        F.zeroifnull(F.array_max(f"leaks.{name}")).alias(name)
+        for name in ("score", "question_overlap", "answer_overlap")
+    )
+    return Decontamination().find_leaks(docs, items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        *highest,
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix as large as the corpus takes."""
+    return Mixer(SOURCE_WEIGHTS).plan(read_corpus_table(spark, data_dir, "documents")).usage()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, from a model that never saw the held-out seventh."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(7, 2)
+    scores = LanguageModelTrainer().fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
