@@ -3,6 +3,10 @@
 It reads windows of ``2 * stride`` tokens. The first half is context only. Each position of the
 second half attends to itself and all before it, and predicts the class of the next token. Windows
 that advance by ``stride`` thus predict every token once, with at least that many behind it.
+
+A head's query and key matrices only ever act as their product, and so do its value and output
+matrices. The products are what is learned, so context tokens need no projection of their own. A
+predicting position also embeds the token before it, so that no head is spent on fetching that.
 """
 
 from __future__ import annotations
@@ -10,13 +14,30 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 Parameters = dict[str, np.ndarray]
 
-# Scores are held within this range, so a softmax needs no pass to find their maximum.
-_LIMIT = 30.0
+# Scores are in bits, and are held within this range, so that a softmax need not find their maximum.
+_LIMIT = 50.0
+_NATS_PER_BIT = math.log(2)
+
+
+class _Pass(NamedTuple):
+    """What a forward pass computed, from the embedded windows to the odds of the classes."""
+
+    context: np.ndarray
+    own: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    read: np.ndarray
+    state: np.ndarray
+    active: np.ndarray
+    final: np.ndarray
+    odds: np.ndarray
+    prior: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -24,25 +45,22 @@ class Transformer:
     """The shape of the network. Its weights are one flat array, which is easy to average."""
 
     n_inputs: int = 2048
-    n_classes: int = 192
+    n_classes: int = 256
     width: int = 32
-    hidden: int = 64
-    heads: int = 2
+    hidden: int = 32
+    heads: int = 1
     stride: int = 16
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """The parts of the weights, in order."""
-        square = (self.width, self.width)
         return {
             "embedding": (self.n_inputs, self.width),
-            "query": square,
-            "key": square,
-            "value": square,
-            "distance_bias": (self.heads, 2 * self.stride),
-            "merge": square,
+            "shifted": (self.n_inputs, self.width),
+            "query_key": (self.width, self.heads * self.width),
+            "distance_bias": (2 * self.stride, self.heads),
+            "value_output": (self.heads * self.width, self.width),
             "expand": (self.width, self.hidden),
-            "expand_bias": (self.hidden,),
             "contract": (self.hidden, self.width),
             "output": (self.width, self.n_classes),
             "output_bias": (self.n_classes,),
@@ -54,56 +72,60 @@ class Transformer:
         parts = zip(self.shapes.items(), np.split(weights, cuts), strict=True)
         return {name: part.reshape(shape) for (name, shape), part in parts}
 
-    def initial(self, class_log_shares: np.ndarray, seed: int) -> np.ndarray:
+    def initial(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict the classes' overall shares, with heads that favour near tokens."""
         chance = np.random.default_rng(seed)
         weights = np.zeros(sum(map(math.prod, self.shapes.values())), np.float32)
         parts = self.named(weights)
-        for name in ("embedding", "query", "key", "value", "merge", "expand", "contract"):
+        for name in ("embedding", "shifted", "query_key", "value_output", "expand", "contract"):
             parts[name][:] = chance.normal(0, self.width**-0.5, parts[name].shape)
-        slopes = 8.0 ** -np.arange(self.heads)
-        parts["distance_bias"][:] = -np.outer(slopes, np.abs(np.arange(2 * self.stride) - 1))
-        parts["output_bias"][:] = class_log_shares
+        slopes = 2 * 8.0 ** -np.arange(self.heads)
+        parts["distance_bias"][:] = -np.outer(np.abs(np.arange(2 * self.stride) - 1), slopes)
+        parts["output_bias"][:] = np.log2(np.maximum(class_shares, 2**-_LIMIT))
         return weights
 
-    def log_probabilities(self, p: Parameters, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def log_probabilities(
+        self, p: Parameters, inputs: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """The natural logarithm of each target class's probability."""
-        odds, totals = self._forward(p, inputs)[-2:]
-        return np.log(odds[np.arange(len(odds)), targets.ravel()] / totals).reshape(targets.shape)
+        f, wanted = self._forward(p, inputs), targets.ravel()
+        own_odds = f.odds[np.arange(len(wanted)), wanted] * f.prior[wanted]
+        return (np.log(own_odds) - np.log(f.odds @ f.prior)).reshape(targets.shape)
 
     def gradient(
         self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray
     ) -> np.ndarray:
         """The gradient of the mean negative log probability of the targets where ``counts``."""
-        p, gradient = self.named(weights), np.zeros_like(weights)
-        g = self.named(gradient)
-        x, own, q, k, v, attention, read, state, active, final, odds, totals = self._forward(p, inputs)
-
-        d_logits = odds / totals[:, None]
-        d_logits[np.arange(len(odds)), targets.ravel()] -= 1
-        d_logits *= counts.reshape(-1, 1).astype(weights.dtype) / max(int(counts.sum()), 1)
-        g["output"][:], g["output_bias"][:] = final.T @ d_logits, d_logits.sum(axis=0)
+        gradient = np.zeros_like(weights)
+        p, g = self.named(weights), self.named(gradient)
+        f = self._forward(p, inputs)
+
+        d_logits = f.odds * f.prior / (f.odds @ f.prior)[:, None]
+        d_logits[np.arange(len(d_logits)), targets.ravel()] -= 1
+        share = _NATS_PER_BIT / max(int(counts.sum()), 1)
+        d_logits *= counts.reshape(-1, 1).astype(weights.dtype) * share
+        g["output"][:], g["output_bias"][:] = f.final.T @ d_logits, d_logits.sum(axis=0)
         d_final = d_logits @ p["output"].T
 
-        d_active = (d_final @ p["contract"].T) * (active > 0)
-        g["contract"][:] = active.T @ d_final
-        g["expand"][:], g["expand_bias"][:] = state.T @ d_active, d_active.sum(axis=0)
+        d_active = (d_final @ p["contract"].T) * (f.active > 0)
+        g["contract"][:], g["expand"][:] = f.active.T @ d_final, f.state.T @ d_active
         d_state = d_final + d_active @ p["expand"].T
 
-        g["merge"][:] = read.T @ d_state
-        d_read = self._by_head(d_state @ p["merge"].T, len(inputs))
-        d_attention = d_read @ v.swapaxes(2, 3)
-        d_scores = attention * (d_attention - (d_attention * attention).sum(axis=3, keepdims=True))
-        np.add.at(g["distance_bias"].T, self._distances(), d_scores.sum(axis=0).transpose(1, 2, 0))
-        d_q = self._by_token(d_scores @ k) * self._scale
-        d_k = self._by_token(d_scores.swapaxes(2, 3) @ q)
-        d_v = self._by_token(attention.swapaxes(2, 3) @ d_read)
-        g["query"][:], g["key"][:], g["value"][:] = own.T @ d_q, x.T @ d_k, x.T @ d_v
-
-        d_x = (d_k @ p["key"].T + d_v @ p["value"].T).reshape(*inputs.shape, self.width)
-        d_x[:, self.stride :] += (d_state + d_q @ p["query"].T).reshape(*targets.shape, self.width)
-        cells = inputs[..., None] * self.width + np.arange(self.width)
-        np.add.at(g["embedding"].ravel(), cells.ravel(), d_x.ravel())
+        g["value_output"][:] = f.read.T @ d_state
+        d_read = (d_state @ p["value_output"].T).reshape(f.queries.shape)
+        d_attention = d_read @ f.context.swapaxes(1, 2)
+        d_attention -= _row_sums(d_attention * f.attention)
+        d_scores = d_attention * f.attention * _NATS_PER_BIT
+        by_head = d_scores.sum(axis=0).reshape(self.stride, self.heads, -1)
+        np.add.at(g["distance_bias"], self._distances(), by_head.swapaxes(1, 2))
+        d_queries = (d_scores @ f.context).reshape(len(f.own), -1)
+        g["query_key"][:] = f.own.T @ d_queries
+
+        d_context = d_scores.swapaxes(1, 2) @ f.queries + f.attention.swapaxes(1, 2) @ d_read
+        d_own = d_state + d_queries @ p["query_key"].T
+        d_context[:, self.stride :] += d_own.reshape(*targets.shape, self.width)
+        _add_rows(g["embedding"], inputs, d_context)
+        _add_rows(g["shifted"], inputs[:, self.stride - 1 : -1], d_own)
         return gradient
 
     def train(self, weights: np.ndarray, steps: Iterable[tuple[float, tuple]]) -> np.ndarray:
@@ -120,47 +142,44 @@ class Transformer:
             weights -= unbiased_rate * mean / (np.sqrt(square) + 1e-6)
         return weights
 
-    @property
-    def _scale(self) -> float:
-        return (self.width // self.heads) ** -0.5
-
     def _distances(self) -> np.ndarray:
         """How far each position of a window lies behind each predicting one; negative if ahead."""
         return np.arange(self.stride, 2 * self.stride)[:, None] - np.arange(2 * self.stride)
 
-    def _by_head(self, rows: np.ndarray, n_windows: int) -> np.ndarray:
-        return rows.reshape(n_windows, -1, self.heads, self.width // self.heads).swapaxes(1, 2)
+    def _causal_mask(self, p: Parameters) -> np.ndarray:
+        """By predicting position and head, the weight of each distance; 0 for what lies ahead."""
+        distances = self._distances()
+        weights = _odds(p["distance_bias"][distances]) * (distances >= 0)[..., None]
+        return weights.swapaxes(1, 2).reshape(-1, 2 * self.stride)
 
-    def _by_token(self, heads: np.ndarray) -> np.ndarray:
-        return heads.swapaxes(1, 2).reshape(-1, self.width)
-
-    def _forward(self, p: Parameters, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        n, distances = len(inputs), self._distances()
-        x = p["embedding"].take(inputs.ravel(), axis=0)
+    def _forward(self, p: Parameters, inputs: np.ndarray) -> _Pass:
+        context = p["embedding"].take(inputs, axis=0)
         own = p["embedding"].take(inputs[:, self.stride :].ravel(), axis=0)
-        q = self._by_head(own @ (p["query"] * self._scale), n)
-        k, v = self._by_head(x @ p["key"], n), self._by_head(x @ p["value"], n)
+        own += p["shifted"].take(inputs[:, self.stride - 1 : -1].ravel(), axis=0)
+        queries = (own @ p["query_key"]).reshape(len(inputs), -1, self.width)
+        attention = _odds(queries @ context.swapaxes(1, 2))
+        attention *= self._causal_mask(p)
+        attention /= _row_sums(attention)
+        read = (attention @ context).reshape(len(own), -1)
+
+        state = own + read @ p["value_output"]
+        active = state @ p["expand"]
+        final = state + active.clip(0, np.inf, out=active) @ p["contract"]
+        odds, prior = _odds(final @ p["output"]), _odds(p["output_bias"].copy())
+        return _Pass(context, own, queries, attention, read, state, active, final, odds, prior)
 
-        attention = _exp(q @ k.swapaxes(2, 3))
-        attention *= _exp(p["distance_bias"][:, distances]) * (distances >= 0)
-        attention /= _row_sums(attention)[..., None]
-        read = self._by_token(attention @ v)
 
-        state = own + read @ p["merge"]
-        active = np.maximum(state @ p["expand"] + p["expand_bias"], 0)
-        final = state + active @ p["contract"]
-        logits = final @ p["output"]
-        logits += p["output_bias"]
-        odds = _exp(logits)
-        return x, own, q, k, v, attention, read, state, active, final, odds, _row_sums(odds)
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    cells = rows[..., None] * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.ravel(), cells.ravel(), values.ravel())
 
 
-def _exp(scores: np.ndarray) -> np.ndarray:
-    """Exponentiate in place."""
-    return np.exp(scores.clip(-_LIMIT, _LIMIT, out=scores), out=scores)
+def _odds(bits: np.ndarray) -> np.ndarray:
+    """Two to the power of the scores, in place."""
+    return np.exp2(bits.clip(-_LIMIT, _LIMIT, out=bits), out=bits)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis, as a product, which for short rows is far faster than ``sum``."""
     *rows, length = values.shape
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(rows)
+    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*rows, 1)

@@ -38,7 +38,7 @@ from reachcast.llm.workspace import settle, workspace
 
 # Words are counted and looked up by the chunk, which pays the more the larger a chunk is.
 _CHUNK_BYTES = 6 << 20
-_SCORED_WINDOWS = 48
+_SCORED_WINDOWS = 96
 _SUBWORD_PRIOR = 0.02
 _PADDING = -1
 _FIXED_POINT = 2.0**24
@@ -223,18 +223,17 @@ class LanguageModelTrainer:
         n_texts, counts = docs.count(), np.full(subwords.end_id + 1, _SUBWORD_PRIOR)
         counts[np.append(ids, subwords.end_id)] += np.append(totals, n_texts)
 
-        rank = np.argsort(np.argsort(-counts, kind="stable"))
-        class_of = _classes(len(counts), self.network.n_classes)[rank]
-        class_counts = np.bincount(class_of, counts)
+        class_of = _classes(counts, subwords.begins_word, self.network.n_classes)
+        class_counts = np.bincount(class_of, counts, self.network.n_classes)
         lexicon = Lexicon(
             subwords,
             docs.sparkSession.sparkContext.broadcast(common.combine_chunks()),
             self.network,
-            _classes(len(counts), self.network.n_inputs)[rank],
+            _classes(counts, subwords.begins_word, self.network.n_inputs),
             class_of,
             np.log(counts / class_counts[class_of]),
         )
-        weights = self.network.initial(np.log(class_counts / counts.sum()), self.seed)
+        weights = self.network.initial(class_counts / counts.sum(), self.seed)
         share = max(self.step_share, self.min_step_words / max(n_words, 1))
         weights = self._train(docs, lexicon, weights, share)
         return LanguageModel(lexicon, weights, words.drop("subwords"), n_texts, n_words, n_distinct)
@@ -305,9 +304,16 @@ def _count_words(docs: DataFrame, subwords: Subwords) -> DataFrame:
     return settle(derive(totals, spell, "word string, count bigint, subwords array<int>", "count"))
 
 
-def _classes(n_ranks: int, n_classes: int) -> np.ndarray:
-    """The class of each rank: half of the classes hold one rank each, the others ever more."""
-    n_single = n_classes // 2
-    growth = np.geomspace(n_single, n_ranks - n_classes + n_single, n_classes - n_single + 1)
-    sizes = np.append(np.ones(n_single, int), 1 + np.diff(growth.round().astype(int)))
-    return np.repeat(np.arange(n_classes), sizes)
+def _classes(counts: np.ndarray, begins_word: np.ndarray, n_classes: int) -> np.ndarray:
+    """Most classes hold one common subword each. The other subwords share the rest by frequency.
+
+    Those that begin a word are kept apart, since context tells so well where one is due.
+    """
+    n_bins = max(n_classes // 16, 1)
+    common, rare = np.split(np.argsort(-counts, kind="stable"), [n_classes - 2 * n_bins])
+    classes = np.empty(len(counts), np.int64)
+    classes[common] = 2 * n_bins + np.arange(len(common))
+    for first, members in ((0, rare[begins_word[rare]]), (n_bins, rare[~begins_word[rare]])):
+        before = np.cumsum(counts[members]) - counts[members]
+        classes[members] = first + n_bins * before // counts[members].sum()
+    return classes

@@ -22,30 +22,32 @@ def read_vocabulary(path: str | None = None) -> bytes:
 
 
 class Subwords:
-    """An encoder that is built where it is first used, so that it is small to send to a task."""
+    """An encoder that is built where it is first used, so that it is small to send to a task.
+
+    ``end_id``, the first id that the vocabulary leaves free, marks the end of a text.
+    """
 
     def __init__(self, vocabulary: bytes) -> None:
         self.vocabulary = vocabulary
-        self.end_id = max(map(int, vocabulary.split()[1::2])) + 1
+        ranks = self._ranks()
+        self.end_id = max(ranks.values()) + 1
+        self.begins_word = np.zeros(self.end_id + 1, bool)
+        self.begins_word[[rank for piece, rank in ranks.items() if piece[:1] == b" "]] = True
         self._encoding: tiktoken.Encoding | None = None
-        self._begins_word: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
-        return {**vars(self), "_encoding": None, "_begins_word": None}
+        return {**vars(self), "_encoding": None}
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that hold no white space, and their bounds."""
         if self._encoding is None:
-            self._build()
+            self._encoding = tiktoken.Encoding(
+                "subwords", pat_str=_PIECE, mergeable_ranks=self._ranks(), special_tokens={}
+            )
         spaced = " ".join(["", *words.to_numpy(zero_copy_only=False)])
         ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(np.int32)
-        return ids, np.append(np.flatnonzero(self._begins_word[ids]), len(ids))
+        return ids, np.append(np.flatnonzero(self.begins_word[ids]), len(ids))
 
-    def _build(self) -> None:
+    def _ranks(self) -> dict[bytes, int]:
         fields = self.vocabulary.split()
-        ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
-        self._begins_word = np.zeros(self.end_id, bool)
-        self._begins_word[[rank for piece, rank in ranks.items() if piece[:1] == b" "]] = True
-        self._encoding = tiktoken.Encoding(
-            "subwords", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}
-        )
+        return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
