@@ -7,6 +7,10 @@ were given. An empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reachcast.llm.corpus import read_corpus_table
@@ -17,6 +21,8 @@ from reachcast.llm.personal_data import mask_personal_data
 from reachcast.llm.plans import SOURCE_WEIGHTS
 from reachcast.llm.quality import QualityRules
 from reachcast.llm.workspace import settle, workspace
+from reachcast.session import build_session
+from reachcast.sources.tables import write_table
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,11 +65,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, writing each one's result and reading it back."""
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, writing each one's result and reading it back.
+
+    The blocks are written to ``output``, or else to a table that lasts as long as the application.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     *earlier, (_, last) = STAGES
     with workspace(spark) as save:
         for _, stage in earlier:
             docs = save(stage(spark, docs, data_dir))
-        return settle(last(spark, docs, data_dir))
+        blocks = last(spark, docs, data_dir)
+        return write_table(blocks, output) if output else settle(blocks)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for the blocks; a rerun replaces them")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data_dir, options.output)
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

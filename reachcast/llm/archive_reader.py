@@ -8,6 +8,7 @@ Filtering the table in between reads only the records that are wanted.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -43,10 +44,15 @@ _DAMAGE = (ValueError, KeyError, zlib.error)
 Range = tuple[str, int, int]
 
 
+def open_store(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system behind a URI as Spark writes it, and the path within that."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 @contextmanager
 def open_ranges(uri: str) -> Iterator[ReadRange]:
     """Read byte ranges of a file in any store that Arrow can reach."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = open_store(uri)
     with file_system.open_input_file(path) as file:
         yield lambda offset, length: file.read_at(length, offset)
 

@@ -14,11 +14,11 @@ from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachcast.llm.archive_reader import open_store
 from reachcast.llm.corpus import one_row_per_id, summarize, whole_text
 from reachcast.llm.urls import sort_key
 from reachcast.llm.warc_format import REVISIT_PROFILE, index_line, pack_record
@@ -64,7 +64,7 @@ class ArchiveWriter:
                 for first in range(0, len(batch), 256)
                 for row in batch[first : first + 256].to_pylist()
             )
-            file_system, path = FileSystem.from_uri(uri)
+            file_system, path = open_store(uri)
             for nth, first in enumerate(rows):
                 name = f"part-{TaskContext.get().partitionId():06d}-{nth:04d}.wacz"
                 draft = f"{path}/_{uuid.uuid4().hex}.draft"

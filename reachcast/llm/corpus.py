@@ -148,9 +148,10 @@ def labelled_sample(
     return F.broadcast(chosen).join(texts, "doc_id")
 
 
-def with_length(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars`` up to date after texts were edited, if the table has that column."""
-    if "n_chars" not in docs.columns:
-        return docs
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+def with_edits(docs: DataFrame, edited: str) -> DataFrame:
+    """Where ``edited`` is not null, make it the text, and bring any ``n_chars`` up to date."""
+    updates = {"text": F.coalesce(edited, "text")}
+    if "n_chars" in docs.columns:
+        length = F.length(edited).cast(docs.schema["n_chars"].dataType)
+        updates["n_chars"] = F.coalesce(length, "n_chars")
+    return docs.withColumns(updates).drop(edited)

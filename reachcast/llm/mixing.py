@@ -161,8 +161,8 @@ class Mixer:
         totals = save(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         by_name = [F.col("source").isNull().cast("int"), F.coalesce("source", F.lit(""))]
         numbered = rank_rows(totals, by_name).withColumn("number", F.col(PLACE) - 1)
-        weight = self.weights(F.col("source"), F.col("number")).cast("double").alias("weight")
-        sources = settle(numbered.select("number", "source", "source_size", weight))
+        weight = F.greatest(self.weights(F.col("source"), F.col("number")), F.lit(0.0))
+        sources = settle(numbered.select("number", "source", "source_size", weight.alias("weight")))
         cap, weight = F.col("source_size") * self.max_epochs, F.col("weight")
 
         # Raise the words per unit of weight until no further source reaches its cap.

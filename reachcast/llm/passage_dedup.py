@@ -27,7 +27,7 @@ from reachcast.llm.corpus import (
     one_row_per_id,
     summarize,
     unused_name,
-    with_length,
+    with_edits,
 )
 from reachcast.llm.linking import Linker, Tile
 from reachcast.llm.minhash import Banding, edit_distance
@@ -115,9 +115,7 @@ class PassageDedup:
         marked = one_row_per_id(docs).join(per_doc, "doc_id", "left")
         all_marks = F.coalesce(stretches, F.array().cast("array<bigint>"))
         cut = annotate(marked, kernel, f"{_REPORT}, {cleaned} string", all_marks)
-        return with_length(cut.withColumn("text", F.coalesce(cleaned, "text"))).drop(
-            stretches, cleaned
-        )
+        return with_edits(cut, cleaned).drop(stretches)
 
     def _units(self, texts: pa.Array, doc_ids: pa.Array) -> Columns:
         """Paragraphs, with band keys, and excerpts, without. ``node`` is a hash of the words."""

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.llm.corpus import Columns, annotate, unused_name, with_length
+from reachcast.llm.corpus import Columns, annotate, unused_name, with_edits
 from reachcast.llm.value_parsers import DETECTORS, KINDS
 
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, is_base: boolean>>"
@@ -50,8 +50,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def kernel(texts: pa.Array) -> Columns:
         return {masked: [_mask(text, spans) if spans else None for text, spans in _scan(texts)]}
 
-    annotated = annotate(docs, kernel, f"{masked} string")
-    return with_length(annotated.withColumn("text", F.coalesce(masked, "text")).drop(masked))
+    return with_edits(annotate(docs, kernel, f"{masked} string"), masked)
 
 
 def _scan(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:

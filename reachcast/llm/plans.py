@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from reachcast.llm.corpus import in_fold, read_corpus_table
 from reachcast.llm.decontamination import Decontamination, split_answers
 from reachcast.llm.jaccard_join import JaccardJoin
 from reachcast.llm.language_model import LanguageModelTrainer
-from reachcast.llm.mixing import Mixer, weights_in_turn
+from reachcast.llm.mixing import WORD, Mixer, weights_in_turn
 from reachcast.llm.passage_dedup import PassageDedup
 from reachcast.llm.personal_data import find_personal_data
 from reachcast.llm.quality import QualityRules
@@ -35,6 +37,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin().groups(read_corpus_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS w
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(w[i:i + 4], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(w) - 3, 2))) AS i FROM words WHERE len(w) > 0)
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other, a.n, count(*) = greatest(a.n, b.n) AS is_equal
+    FROM sized a JOIN sized b USING (shingle) GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other
+)
+SELECT doc_id, coalesce(max(n), 0) AS n_shingles, min(r.other) AS component_id,
+       coalesce(min(l.other) FILTER (is_equal), doc_id) AS class_id
+FROM reached r LEFT JOIN links l USING (doc_id) GROUP BY doc_id
+"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that never saw the labels of the held-out third."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(3, 1)
@@ -84,6 +110,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = f"""
+WITH payloads AS (
+    SELECT page_id, url, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::TEXT AS bits,
+           nullif(min(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(['{ascii_uppercase}234567'[('0b' || bits[i:i + 4])::INT + 1]
+                        FOR i IN range(1, 160, 5)], '') AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to, url
+FROM payloads
+"""
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, which ones, and how much of them."""
     docs = read_corpus_table(spark, data_dir, "documents")
