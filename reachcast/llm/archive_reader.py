@@ -109,7 +109,7 @@ def read_records(
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload of the response that it refers to, and its ``original_page_id``.
+    """Give each revisit the payload and, as ``original_page_id``, the page of its response.
 
     Both are null if that response is not among the records, which are read twice.
     """
@@ -138,7 +138,8 @@ def _locate(read: ReadRange, size: int) -> Iterator[dict]:
     starts = {name: zip_layout.data_offset(read, member) for name, member in archives.items()}
     for index in indexes:
         for entry in index_entries(zip_layout.stream(read, index), index.name.endswith(".gz")):
-            name, offset, length = basename(entry["filename"]), int(entry["offset"]), int(entry["length"])
+            name = basename(entry["filename"])
+            offset, length = int(entry["offset"]), int(entry["length"])
             if not 0 <= offset < offset + length <= archives[name].size:
                 raise ArchiveError(f"its index points outside {name}")
             yield {"offset": starts[name] + offset, "length": length, "url": entry.get("url")}

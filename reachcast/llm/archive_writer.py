@@ -43,7 +43,9 @@ class ArchiveWriter:
     package_bytes: int = 1 << 30
     gzip_level: int = 3
 
-    def write(self, pages: DataFrame, folder: str, captured_at: datetime | None = None) -> DataFrame:
+    def write(
+        self, pages: DataFrame, folder: str, captured_at: datetime | None = None
+    ) -> DataFrame:
         """Archive ``(page_id, url, html)`` in a new or empty folder; return a row for each package.
 
         The payload is the HTML in UTF-8, of any length, and empty for a null. A null URL is left
@@ -121,7 +123,7 @@ class ArchiveWriter:
         with zipfile.ZipFile(file, "w") as package:
             resources = [
                 _add(package, f"archive/{_ARCHIVE}", records(), zipfile.ZIP_STORED),
-                _add(package, "indexes/index.cdxj", [b"".join(sorted(lines))], zipfile.ZIP_DEFLATED),
+                _add(package, "indexes/index.cdxj", sorted(lines), zipfile.ZIP_DEFLATED),
             ]
             summary = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
             _add(package, "datapackage.json", [json.dumps(summary).encode()], zipfile.ZIP_DEFLATED)

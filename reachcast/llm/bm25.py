@@ -48,7 +48,8 @@ class Bm25Index(NamedTuple):
         rarity = np.log1p((n_entries - n_holders + 0.5) / (n_holders + 0.5))
         saturation = k1 * (1 - b + b * lengths[entry] / lengths.mean())
         weights = rarity[term] * frequency * (k1 + 1) / (frequency + saturation)
-        impacts = np.ceil(FULL_SCORE * weights / np.bincount(entry, weights)[entry]).astype(np.int64)
+        shares = weights / np.bincount(entry, weights)[entry]
+        impacts = np.ceil(FULL_SCORE * shares).astype(np.int64)
 
         blocks = np.flatnonzero(ranges(0, n_holders) % block_size == 0)
         sieve = np.zeros(1 << 64 - int(_SIEVE_SHIFT), bool)

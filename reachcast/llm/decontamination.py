@@ -40,7 +40,7 @@ _QUESTION_PATTERNS = (
 def split_answers(items: DataFrame) -> DataFrame:
     """Divide the ``text`` of items into ``question`` and ``answer``; a lone sentence has none."""
     text = whole_text()
-    guesses = (F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")) for pattern in _QUESTION_PATTERNS)
+    guesses = (F.nullif(F.regexp_extract(text, p, 1), F.lit("")) for p in _QUESTION_PATTERNS)
     asked = items.withColumn("question", F.coalesce(*guesses, text))
     return asked.withColumn("answer", F.substr(text, F.length("question") + 1))
 
@@ -163,7 +163,8 @@ class Decontamination:
             nth, item = divmod(int(suspects[hits[0]]), len(items.ids))
             wanted = items.hashes[items.bounds[item] : items.bounds[item + 1]]
             end = passage[hits].max() + self.stride_words + self.piece_words + len(wanted)
-            start, end = np.clip([passage[hits].min() - len(wanted), end], *words.bounds[nth : nth + 2])
+            start = passage[hits].min() - len(wanted)
+            start, end = np.clip([start, end], *words.bounds[nth : nth + 2])
             if verdict := self._verify(wanted, items.question_words[item], hashes[start:end]):
                 share = min(score[hits].max() / FULL_SCORE, 1.0)
                 leaks[nth].append((items.ids[item], share, *verdict))
@@ -178,7 +179,8 @@ class Decontamination:
         earliest = np.maximum(-((length - within - self.term_words) // self.stride_words), 0)
         is_whole = positions + self.term_words <= bounds[text + 1]
         n_passages = (within // self.stride_words - earliest + 1) * is_whole
-        starts = np.repeat(bounds[text], n_passages) + ranges(earliest, n_passages) * self.stride_words
+        offsets = ranges(earliest, n_passages) * self.stride_words
+        starts = np.repeat(bounds[text], n_passages) + offsets
         return index.search(starts, np.repeat(terms, n_passages), self.min_share)
 
     def _verify(

@@ -87,7 +87,8 @@ class Lexicon:
         rare_words = strings.take(rare)
         distinct = rare_words.dictionary_encode()
         entry[rare] = len(common) + distinct.indices.to_numpy()
-        spellings = [*common["subwords"].chunks, to_lists(*self.subwords.encode(distinct.dictionary))]
+        rare_spellings = to_lists(*self.subwords.encode(distinct.dictionary))
+        spellings = [*common["subwords"].chunks, rare_spellings]
         ids, id_bounds = from_lists(pa.chunked_array(spellings, pa.list_(pa.int32())).take(entry))
 
         # A text is preceded by end marks, as context for its first window, and followed by one.
@@ -164,9 +165,10 @@ class LanguageModel:
         partial = settle(derive(docs, kernel, _PARTIAL, ids, chunk_bytes=_CHUNK_BYTES))
 
         # The words that would skew this join are the common ones, which are already accounted for.
-        rare = partial.select("doc_id", F.explode("rare_words").alias("word")).join(self.words, "word")
-        log_count = F.log10(F.col("count") + 1)
-        rare = rare.groupBy("doc_id").agg(F.count("*").alias("n"), F.sum(log_count).alias("rare_sum"))
+        rare = partial.select("doc_id", F.explode("rare_words").alias("word"))
+        rare_sum = F.sum(F.log10(F.col("count") + 1)).alias("rare_sum")
+        rare = rare.join(self.words, "word").groupBy("doc_id")
+        rare = rare.agg(F.count("*").alias("n_rare"), rare_sum)
         has_end = int(self.n_texts > 0)
         n_common = F.col("n_tokens") - 1 - F.size("rare_words")
         partial = partial.withColumn("n_common", n_common).drop("rare_words")
@@ -176,7 +178,7 @@ class LanguageModel:
         return partial.join(rare, "doc_id", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_common") + F.zeroifnull("n") + has_end).alias("n_known"),
+            (F.col("n_common") + F.zeroifnull("n_rare") + has_end).alias("n_known"),
             F.lit(n_tokens).cast("long").alias("train_tokens"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
             "score",
@@ -238,7 +240,9 @@ class LanguageModelTrainer:
         weights = self._train(docs, lexicon, weights, share)
         return LanguageModel(lexicon, weights, words.drop("subwords"), n_texts, n_words, n_distinct)
 
-    def _train(self, docs: DataFrame, lexicon: Lexicon, weights: np.ndarray, share: float) -> np.ndarray:
+    def _train(
+        self, docs: DataFrame, lexicon: Lexicon, weights: np.ndarray, share: float
+    ) -> np.ndarray:
         def cut(texts: pa.Array, draws: pa.Array) -> Columns:
             encoded = lexicon.encode(texts)
             windows = encoded.windows[encoded.starts]

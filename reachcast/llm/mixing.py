@@ -108,7 +108,8 @@ class Mix:
         wanted = self.pieces().groupBy("doc_id").agg(cuts.alias("cuts"))
         words = evaluated_once(F.regexp_extract_all("text", F.lit(WORD), 0))
         split = self.docs.join(wanted, "doc_id").select("doc_id", "cuts", words.alias("words"))
-        stretch = F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int"))
+        first, count = (F.col(name).cast("int") for name in ("first_word", "n_words"))
+        stretch = F.slice("words", first + 1, count)
         piece = F.struct("position", "doc_id", F.array_join(stretch, " ").alias("text"))
         pieces = split.select("doc_id", "words", F.inline("cuts"))
         pieces = pieces.select(*names, "n_words", piece.alias("piece")).repartition("shard", "slot")
@@ -190,7 +191,7 @@ class Mixer:
         order = [draw(self.seed, "packing", "doc_id"), "doc_id"]
         window = SlicedWindow.over(numbered.select("doc_id", "number", "size"), order, ["number"])
         ends = window.with_running_totals(end=F.col("size")).result()
-        return ends.select("doc_id", "number", "size", (F.col("end") - F.col("size")).alias("start"))
+        return ends.selectExpr("doc_id", "number", "size", "`end` - size AS start")
 
     def _shard_counts(self, sources: DataFrame, save: Save) -> DataFrame:
         """Shuffle one ticket for each block that a source is due, and deal them to the shards."""
@@ -207,7 +208,8 @@ class Mixer:
         drawn = rank_rows(save(tickets.select("number", chance)), ["chance", "number"])
         shard = _div(F.col(PLACE) - 1, self.shard_blocks).alias("shard")
         slots = F.sort_array(F.collect_list((F.col(PLACE) - 1) % self.shard_blocks))
-        return save(drawn.groupBy(shard, "number").agg(F.count("*").alias("count"), slots.alias("slots")))
+        counts = drawn.groupBy(shard, "number").agg(slots.alias("slots"))
+        return save(counts.withColumn("count", F.size("slots")))
 
     def _slots(self, counts: DataFrame, sources: DataFrame) -> DataFrame:
         """A source's whole blocks come in permuted order; a last, shorter one ends each epoch."""

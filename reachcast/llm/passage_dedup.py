@@ -148,7 +148,8 @@ class PassageDedup:
         collisions = banded.join(spread.where("low < high").select("key", "n"), "key")
         centrality = F.sum(F.log("n")) + F.xxhash64("node") / 2.0**90
         colliding = collisions.distinct().groupBy("node")
-        colliding = colliding.agg(F.collect_list("key").alias("keys"), centrality.alias("centrality"))
+        keys = F.collect_list("key").alias("keys")
+        colliding = colliding.agg(keys, centrality.alias("centrality"))
 
         places = paragraphs.select("node", F.struct("doc_id", "first_word", "n_words").alias("at"))
         places = places.groupBy("node").agg(F.min("at").alias("at"))
@@ -161,8 +162,8 @@ class PassageDedup:
         return Linker(items, self._verify, save, self.tile_values).components()
 
     def _verify(self, tile: Tile) -> Iterator[tuple[int, int, float]]:
-        found = shingles(tile.values.view(np.uint64), tile.bounds[:-1], tile.sizes, self.shingle_words)
-        sets, bounds = distinct_runs(*found)
+        words, firsts = tile.values.view(np.uint64), tile.bounds[:-1]
+        sets, bounds = distinct_runs(*shingles(words, firsts, tile.sizes, self.shingle_words))
         for query in tile.queries():
             is_open = tile.partners(query)
             others = np.flatnonzero(is_open)

@@ -15,7 +15,6 @@ import ahocorasick
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reachcast.llm.corpus import Columns, annotate, unused_name, with_edits
 from reachcast.llm.value_parsers import DETECTORS, KINDS

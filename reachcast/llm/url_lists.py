@@ -87,7 +87,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         )
     is_same = (F.col("url") == F.col(url)) & (F.col("fetched_at") == F.col(time))
     judged = captures.drop(*verdicts.columns).join(verdicts, is_same, "left").drop(url, time)
-    defaults = {"blocked": F.coalesce("blocked", F.lit(False)), "n_active": F.zeroifnull("n_active")}
+    defaults = {"blocked": F.col("blocked").eqNullSafe(True), "n_active": F.zeroifnull("n_active")}
     return judged.withColumns(defaults)
 
 
@@ -126,9 +126,14 @@ def _possible_entries(most_labels: int, most_parts: int) -> Column:
     def up_to(column: str, most: int) -> Column:
         return F.sequence(F.lit(1), F.least(F.size(column), F.lit(most)))
 
-    hosts = F.transform(up_to("labels", most_labels), lambda n: F.array_join(F.slice("labels", -n, n), "."))
-    paths = F.transform(up_to("parts", most_parts), lambda n: F.array_join(F.slice("parts", 1, n), "/"))
-    return F.flatten(F.transform(hosts, lambda host: F.transform(paths, lambda path: F.concat(host, path))))
+    def entries(n_labels: Column) -> Column:
+        host = F.array_join(F.slice("labels", -n_labels, n_labels), ".")
+        return F.transform(
+            up_to("parts", most_parts),
+            lambda n_parts: F.concat(host, F.array_join(F.slice("parts", 1, n_parts), "/")),
+        )
+
+    return F.flatten(F.transform(up_to("labels", most_labels), entries))
 
 
 def _micros(rows: DataFrame, column: str) -> Column:

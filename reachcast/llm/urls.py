@@ -14,7 +14,7 @@ _IP_ADDRESS = r"^(\[.*|[0-9.]+)$"
 
 
 def host_of(url: str) -> Column:
-    """The host in lower case, without port, final dot or a leading ``*.``; empty if there is none."""
+    """The host in lower case, without port, final dot or leading ``*.``; empty if there is none."""
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _URL, 1))
     return F.btrim(host, F.lit("*."))
 
@@ -31,7 +31,7 @@ def host_labels(host: Column) -> Column:
 
 
 def sort_key(url: str) -> Column:
-    """The key that web archives sort by, such as ``org,example)/a?b=1``. It holds no white space."""
+    """The key that web archives sort by, such as ``org,example)/a?b=1``, without white space."""
     host = F.array_join(F.reverse(host_labels(F.regexp_replace(host_of(url), r"^www\.", ""))), ",")
     path = F.coalesce(F.nullif(path_of(url), F.lit("")), F.lit("/"))
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^?#]*(\?[^#]*)", 1)

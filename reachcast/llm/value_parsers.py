@@ -186,7 +186,8 @@ class Detector(NamedTuple):
 
 # Kinds of street, words that announce a secret, and how well-known access keys begin.
 _STREETS = ("street", "st", "avenue", "ave", "road", "rd", "boulevard", "blvd", "lane", "drive")
-_SECRET_CUES = ("password", "passwd", "secret", "token", "bearer", "api_key", "apikey", "access_key")
+_SECRET_CUES = ("password", "passwd", "secret", "token", "bearer", "api_key", "apikey")
+_SECRET_CUES += ("access_key", "secret_key")
 _KEY_PREFIXES = ("akia", "ghp_", "sk_live_", "xoxb-")
 
 DETECTORS = (

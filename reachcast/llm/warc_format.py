@@ -34,9 +34,10 @@ def payload_digest(payload: bytes) -> str:
 
 
 def pack_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
-    """A record as a gzip member of its own, so that it can be read alone. Null fields are left out."""
-    given = {**fields, "Content-Length": len(block)}.items()
-    lines = (f"{name}: {value}".translate(_LINE_BREAKS) for name, value in given if value is not None)
+    """A record, without its null fields, as a gzip member of its own that can be read alone."""
+    fields = {**fields, "Content-Length": len(block)}
+    given = ((name, value) for name, value in fields.items() if value is not None)
+    lines = (f"{name}: {value}".translate(_LINE_BREAKS) for name, value in given)
     head = "\r\n".join(["WARC/1.1", *lines]).encode()
     return zlib.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP)
 
@@ -56,7 +57,8 @@ def parse_record(data: bytes) -> Record:
     status = status_line.partition(" ")[2][:3]
     if "chunked" in headers.get("transfer-encoding", "").lower():
         body = b"".join(_chunks(body))
-    return Record(fields, int(status) if status.isdecimal() else None, headers.get("content-type"), body)
+    code = int(status) if status.isdecimal() else None
+    return Record(fields, code, headers.get("content-type"), body)
 
 
 def index_line(key: str, timestamp: str, details: Mapping[str, object]) -> bytes:
@@ -81,7 +83,9 @@ def _split_message(data: bytes) -> tuple[str, dict[str, str], bytes]:
 
 def _chunks(body: bytes) -> Iterator[bytes]:
     at = 0
-    while (end := body.find(b"\r\n", at)) > at and (size := int(body[at:end].split(b";")[0], 16)) > 0:
+    while (end := body.find(b"\r\n", at)) > at:
+        if (size := int(body[at:end].split(b";")[0], 16)) <= 0:
+            return
         yield body[end + 2 : end + 2 + size]
         at = end + size + 4
 

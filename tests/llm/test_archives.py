@@ -30,7 +30,7 @@ def zipped(members, comment=b""):
 
 
 @pytest.mark.parametrize("zip64_from", [0, 1000, zipfile.ZIP64_LIMIT])
-@pytest.mark.parametrize("comment", [b"", b"PK\x05\x06" + b"not the end" * 5000], ids=["bare", "comment"])
+@pytest.mark.parametrize("comment", [b"", b"PK\x05\x06" + b"not the end" * 5000], ids=len)
 def test_members_are_found_in_either_layout(monkeypatch, zip64_from, comment):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
     contents = {"é/a": (b"a" * 3_000_000, 0), "empty": (b"", 0), "b": (prose(1, 500).encode(), 8)}
@@ -67,9 +67,10 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path, min_revisit_bytes
     for page_id, url, html in rows:
         payload = (html or "").encode()
         first = min(i for i, _, other in rows if i is not None and (other or "") == (html or ""))
-        original = first if page_id not in (None, first) and len(payload) >= min_revisit_bytes else None
+        is_revisit = page_id not in (None, first) and len(payload) >= min_revisit_bytes
+        kind, original = ("revisit", first) if is_revisit else ("response", None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        kind, safe_url = "response" if original is None else "revisit", url and url.replace("\r\n", "%0D%0A")
+        safe_url = url and url.replace("\r\n", "%0D%0A")
         expected.append((page_id, safe_url, payload, len(payload), digest, kind, original))
     records = resolve_revisits(read_records(read_index(spark, str(folder)), split_bytes=5000))
     names = ("payload", "payload_bytes", "payload_digest", "record_type", "original_page_id")
@@ -99,18 +100,20 @@ def foreign_package(method=zipfile.ZIP_STORED):
         head = [b"WARC/1.0", *fields, b"content-length: %d" % len(block)]
         return b"\r\n".join([*head, b"", block, b"", b""])
 
-    chunked = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
+    chunked = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\n\r\n"
+    chunked += b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
     archives = {
         "plain.warc": [
             record(chunked, b"WARC-Type: response", b"Content-Type:\r\n application/http"),
             record(b"changed", b"WARC-Payload-Digest: sha1:" + b"A" * 32),
         ],
-        "packed.warc.gz": [b"\x1f\x8bdamaged", gzip.compress(record(b"note", b"WARC-Type: resource"))],
+        "packed.warc.gz": [b"\x1f\x8bbad", gzip.compress(record(b"note", b"WARC-Type: resource"))],
     }
     lines = [b"!meta 0 {}\n"]
     for name, records in archives.items():
         for i, data in enumerate(records):
-            place = {"filename": name, "offset": str(len(b"".join(records[:i]))), "length": len(data)}
+            offset = sum(map(len, records[:i]))
+            place = {"filename": name, "offset": str(offset), "length": len(data)}
             lines.append(f"key 2024 {json.dumps({'url': f'{name}/{i}', **place})}\n".encode())
     members = {f"archive/{name}": (b"".join(records), method) for name, records in archives.items()}
     return zipped({"indexes/index.cdx.gz": (b"".join(map(gzip.compress, lines)), 0), **members})

@@ -50,7 +50,7 @@ def test_block_max_wand_retrieves_all_that_exhaustive_scoring_would(block_size,
 @pytest.mark.parametrize("max_index_chars", [10**7, 4000])
 def test_leaks_are_found_wherever_they_lie_and_told_apart(spark, max_index_chars):
     question, answer, essay = prose(1, 24), prose(2, 16), prose(3, 400)
-    items = [(1, question, answer), (1, question, answer), (2, essay, "yes"), (3, "two plus", "two")]
+    items = [(1, question, answer)] * 2 + [(2, essay, "yes"), (3, "two plus", "two")]
     items += [(4, None, None), (None, prose(4, 8), None)]
     items += [(i, prose(i, 30), prose(-i - 0.5, 5)) for i in range(10, 40)]
     whole, both = f"{question} {answer}", "question and answer"
@@ -80,14 +80,15 @@ def test_leaks_are_found_wherever_they_lie_and_told_apart(spark, max_index_chars
 
 
 def test_empty_tables_on_either_side(spark):
-    docs, items = documents(spark, [prose(1, 20)]), local_frame(spark, [(1, prose(1, 20), "")], ITEMS)
+    docs = documents(spark, [prose(1, 20)])
+    items = local_frame(spark, [(1, prose(1, 20), "")], ITEMS)
     assert Decontamination().drop_leaking(docs, items.limit(0)).count() == 1
     assert Decontamination().find_leaks(docs.limit(0), items).collect() == []
 
 
 def test_answers_are_split_off_at_the_clearest_mark(spark):
-    parts = [("Why? Say. ", "Answer: so"), ("Who? Why?", " Thus. So."), ("A. B", "\nC. D"), ("A.", " B.")]
-    parts += [("Just this?", ""), ("", "")]
+    parts = [("Why? Say. ", "Answer: so"), ("Who? Why?", " Thus. So."), ("A. B", "\nC. D")]
+    parts += [("A.", " B."), ("Just this?", ""), ("", "")]
     items = local_frame(spark, [("".join(pair) or None,) for pair in parts], "text string")
     assert split_answers(items).select("question", "answer").collect() == parts
 
@@ -95,7 +96,7 @@ def test_answers_are_split_off_at_the_clearest_mark(spark):
 def test_the_query_flags_the_documents_that_hold_an_item(spark, medium_dir):
     items = read_rows(medium_dir, "benchmark")
     expected = {
-        doc["doc_id"]: ",".join(str(item["item_id"]) for item in items if item["text"] in doc["text"])
+        doc["doc_id"]: ",".join(str(i["item_id"]) for i in items if i["text"] in doc["text"])
         for doc in read_rows(medium_dir, "documents")
     }
     assert dict(benchmark_leaks(spark, medium_dir).select("doc_id", "items").collect()) == expected

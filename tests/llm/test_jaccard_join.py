@@ -43,8 +43,11 @@ def hard_texts():
 
 def all_links(texts, percent):
     sets = [shingle_set(words_of(lowered(text))) for text in texts]
-    pairs = ((a, b, sets[a] & sets[b], sets[a] | sets[b]) for a, b in combinations(range(len(sets)), 2))
-    links = {(a, b): len(i) / len(u) for a, b, i, u in pairs if i and 100 * len(i) >= percent * len(u)}
+    links = {}
+    for a, b in combinations(range(len(sets)), 2):
+        shared, total = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if shared and 100 * shared >= percent * total:
+            links[a, b] = shared / total
     return sets, links
 
 
@@ -66,7 +69,8 @@ def test_divide_skip_skips_within_many_long_lists():
     index = InvertedIndex(np.nonzero(holds)[1], bounds_of(holds.sum(axis=1)))
     overlaps, threshold = (holds & holds[0]).sum(axis=1), int(0.9 * holds[0].sum())
     found = dict(index.search(0, np.full(200, threshold), np.arange(200) > 0))
-    assert found == {i: n for i, n in enumerate(overlaps) if i and n >= threshold} and len(found) > 5
+    assert found == {i: n for i, n in enumerate(overlaps) if i and n >= threshold}
+    assert len(found) > 5
 
 
 @pytest.mark.parametrize(("percent", "tile_values"), [(80, 12_000), (55, 200_000)])
@@ -74,7 +78,7 @@ def test_groups_are_the_components_of_all_links(spark, percent, tile_values):
     texts = hard_texts()
     sets, links = all_links(texts, percent)
     root = smallest_reachable(range(len(texts)), links)
-    expected = [(i, len(held), root[i], sets.index(held) if held else i) for i, held in enumerate(sets)]
+    expected = [(i, len(s), root[i], sets.index(s) if s else i) for i, s in enumerate(sets)]
     join = JaccardJoin(percent, tile_values=tile_values)
     assert sorted(join.groups(documents(spark, texts)).collect()) == expected
 
@@ -95,7 +99,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, [*rows, (8, other), (None, other), (None, other), (1, None), (2, None)])
     kept = JaccardJoin().deduplicate(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted((row.doc_id for row in kept.collect()), key=str) == [-(2**63), 1, 2, 7, None, None]
+    ids = sorted((row.doc_id for row in kept.collect()), key=str)
+    assert ids == [-(2**63), 1, 2, 7, None, None]
 
 
 def test_an_empty_table_has_no_groups(spark):
@@ -108,4 +113,4 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     root = smallest_reachable({node for link in links for node in link}, links)
     with workspace(spark) as save:
         found = connected_components(local_frame(spark, links * 2, "a bigint, b bigint"), save)
-        assert sorted(found.collect()) == sorted(pair for pair in root.items() if pair[0] != pair[1])
+        assert sorted(found.collect()) == sorted((a, b) for a, b in root.items() if a != b)

@@ -56,7 +56,7 @@ def test_predictions_sum_to_one_and_ignore_what_follows():
     for position in range(6):
         changed = (inputs + (np.arange(6) == position)) % 9
         moved = TINY.log_probabilities(parameters, changed, targets) != np.choose(targets, each)
-        assert list(moved.all(axis=0)) == list(moved.any(axis=0)) == [position <= i for i in (3, 4, 5)]
+        assert (moved == [position <= i for i in (3, 4, 5)]).all()
 
 
 def test_the_windows_predict_every_subword_once(model):
@@ -84,7 +84,8 @@ def test_the_baseline_is_exact_for_common_rare_and_unknown_words(spark, model, t
     for row in scores:
         known = [counts[token] for token in tokens(texts[row.doc_id])]
         base = sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in known)
-        assert row[1:5] == (len(known), np.count_nonzero(known), counts.total(), pytest.approx(base))
+        assert row[1:4] == (len(known), np.count_nonzero(known), counts.total())
+        assert row.base_score == pytest.approx(base)
         assert -math.inf < row.score < 0
 
 

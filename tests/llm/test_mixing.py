@@ -33,7 +33,8 @@ def assert_on_target(usage):
         taken[row.source] += row.taken
     targets = shared_out(sizes)
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5 and row.taken <= 3 * row.size
         epochs = row.target / max(row.source_size, 1)
         assert np.floor(epochs) * row.size <= row.taken <= np.ceil(epochs) * row.size
@@ -42,7 +43,8 @@ def assert_on_target(usage):
 def test_blocks_hold_what_the_usage_says_and_meet_every_target(spark, capsys):
     rng = random.Random(12)
     # Every word names its document and its place.
-    texts = [" \n".join(f"{i}:{j}" for j in range(rng.randrange(150))) for i in range(len(SOURCES) * 2)]
+    sizes = [rng.randrange(150) for _ in SOURCES * 2]
+    texts = [" \n".join(f"{i}:{j}" for j in range(size)) for i, size in enumerate(sizes)]
     docs = documents(spark, texts, source=lambda i: SOURCES[i % len(SOURCES)])
     mixer = Mixer(weights_in_turn((5, 2, 1)), block_words=16, shard_blocks=100)
     mix = mixer.plan(docs)
@@ -50,8 +52,9 @@ def test_blocks_hold_what_the_usage_says_and_meet_every_target(spark, capsys):
     assert_on_target(usage)
     assert {row.target == 3 * row.source_size for row in usage} == {True, False}
 
-    words = [[tuple(map(int, word.split(":"))) for word in block.text.split(" ")] for block in blocks]
-    assert Counter(i for held in words for i, _ in held) == Counter({r.doc_id: r.taken for r in usage})
+    words = [[tuple(map(int, word.split(":"))) for word in b.text.split(" ")] for b in blocks]
+    taken = Counter({row.doc_id: row.taken for row in usage})
+    assert Counter(i for held in words for i, _ in held) == taken
     for block, held in zip(blocks, words, strict=True):
         assert (block.n_words, block.doc_ids) == (len(held), list(dict(held)))
         assert all(b in ((a[0], a[1] + 1), (b[0], 0)) for a, b in zip(held, held[1:]))
@@ -59,7 +62,8 @@ def test_blocks_hold_what_the_usage_says_and_meet_every_target(spark, capsys):
     assert len({(b.source, b.epoch, b.block) for b in blocks}) == len(blocks)
     assert max(Counter((b.source, b.epoch) for b in blocks if b.n_words != 16).values()) == 1
 
-    totals, per_shard = Counter(b.source for b in blocks), Counter((b.shard, b.source) for b in blocks)
+    totals = Counter(b.source for b in blocks)
+    per_shard = Counter((b.shard, b.source) for b in blocks)
     for shard in range(len(blocks) // 100):
         for source, total in totals.items():
             expected = 100 * total / len(blocks)
@@ -71,10 +75,11 @@ def test_blocks_hold_what_the_usage_says_and_meet_every_target(spark, capsys):
 
 
 def test_the_permutation_is_one_for_every_size_and_differs_by_key(spark):
-    sizes = spark.range(2).select(F.col("id").alias("key"), F.explode(F.lit([1, 2, 7, 500])).alias("n"))
+    sizes = spark.range(2).selectExpr("id AS key", "explode(array(1, 2, 7, 500)) AS n")
     indexes = sizes.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     images = defaultdict(list)
-    for key, n, _, image in sorted(indexes.select("*", permuted(*map(F.col, ("i", "n", "key")))).collect()):
+    mapped = indexes.select("*", permuted(F.col("i"), F.col("n"), F.col("key")))
+    for key, n, _, image in sorted(mapped.collect()):
         images[key, n].append(image)
     assert all(sorted(image) == list(range(n)) for (_, n), image in images.items())
     assert np.abs(np.corrcoef([range(500), images[0, 500], images[1, 500]]) - np.eye(3)).max() < 0.2

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reachcast.llm.minhash import Banding, edit_distance
+from reachcast.llm.minhash import edit_distance
 from reachcast.llm.passage_dedup import PassageDedup
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -41,9 +41,10 @@ def test_sets_collide_as_often_as_the_tuning_promises(shared):
     assert banding.collision_chance(0.8) >= 0.99 and banding.bands * banding.rows <= 64
     hashes = np.random.default_rng(9).integers(-(2**63), 2**63, (4000, 100))
     bounds = np.arange(4001) * (100 - own)
-    first, second = (banding.keys(part.ravel(), bounds) for part in (hashes[:, own:], hashes[:, :-own]))
+    first, second = (banding.keys(h.ravel(), bounds) for h in (hashes[:, own:], hashes[:, :-own]))
     rate = (first == second).any(axis=1).mean()
-    assert rate == pytest.approx(banding.collision_chance(shared / 100), abs=0.006 + 0.02 * (shared == 50))
+    chance = banding.collision_chance(shared / 100)
+    assert rate == pytest.approx(chance, abs=4 * (chance * (1 - chance) / 4000) ** 0.5)
 
 
 def is_similar(a, b, measure):
@@ -98,7 +99,8 @@ def test_repeats_are_cut_from_later_documents_and_the_rest_is_left_alone(spark):
     assert rows[0].n_repeated_words > 90 + 25 and rows[3].n_repeated_words == 0
     for doc_id, text in given_texts.items():
         row = rows[doc_id]
-        assert row.n_removed_words in (range(26, 51) if doc_id in hosts else [90 * (doc_id in (1, 2))])
+        allowed = range(26, 51) if doc_id in hosts else [90 if doc_id in (1, 2) else 0]
+        assert row.n_removed_words in allowed
         assert row.n_words == len(words_of(text)) == row.n_removed_words + len(words_of(row.text))
         for start, end in reversed(row.removed):
             text = text[:start] + text[end:]

@@ -77,7 +77,8 @@ def test_masking_replaces_values_and_nothing_else(spark):
     docs = documents(spark, texts)
     masked = mask_personal_data(docs)
     assert masked.dtypes == docs.dtypes
-    expected = [(row[0], {**MASKED, "a@b.c": "[EMAIL]"}.get(row[1], row[1])) for row in docs.collect()]
+    changes = {**MASKED, "a@b.c": "[EMAIL]"}
+    expected = [(row.doc_id, changes.get(row.text, row.text)) for row in docs.collect()]
     rows = masked.collect()
     assert sorted((row[:2] for row in rows), key=repr) == sorted(expected, key=repr)
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)

@@ -28,7 +28,8 @@ PLANTED = {
 def write_tables(spark, folder, docs):
     labels = [(i, int(i in CLEAN)) for i in [*CLEAN, *JUNK] if i % 3]
     docs.write.parquet(table_path(folder, "documents"))
-    local_frame(spark, labels, "doc_id bigint, quality int").write.parquet(table_path(folder, "labels"))
+    labels = local_frame(spark, labels, "doc_id bigint, quality int")
+    labels.write.parquet(table_path(folder, "labels"))
     items = local_frame(spark, [(1, ITEM), (2, None)], "item_id bigint, text string")
     items.write.parquet(table_path(folder, "benchmark"))
 

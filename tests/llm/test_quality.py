@@ -23,7 +23,8 @@ def counted(text):
     repeated = {i + j for i, triple in enumerate(triples) if copies[triple] > 1 for j in range(3)}
     n_symbols = sum(sign in "#*$%&|<>" for sign in text or "")
     fails = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated), fails
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), n_symbols, n_dup_lines, len(repeated), fails
 
 
 def test_the_statistics_equal_a_plain_count(spark):
@@ -41,7 +42,10 @@ def test_covering_recovers_a_conjunction_and_a_threshold_despite_noise(spark):
     statistics = dict(zip("wxyz", rng.random((4, 3000)), strict=True))
     is_bad = (statistics["x"] > 0.6) & (statistics["y"] <= 0.4) | (statistics["z"] > 0.9)
     learned = learn_decision_list(statistics, ~is_bad ^ (rng.random(3000) < 0.03), 0.8, 5)
-    tested = [{(c.statistic, c.is_above, round(c.threshold, 1)) for c in r.conditions} for r in learned.rules]
+    tested = [
+        {(c.statistic, c.is_above, round(c.threshold, 1)) for c in rule.conditions}
+        for rule in learned.rules
+    ]
     assert sorted(tested, key=len) == [{("z", True, 0.9)}, {("x", True, 0.6), ("y", False, 0.4)}]
 
     rows = zip(*statistics.values(), is_bad.tolist(), strict=True)
@@ -68,7 +72,8 @@ def test_the_rules_hold_on_documents_whose_labels_they_never_saw(spark, medium_d
 
 def test_odd_labels_and_rows_and_empty_tables(spark):
     good = prose(5, 80)
-    docs, quality = documents(spark, [*ODD_TEXTS, (None, good), (50, good), (50, good)]), QualityRules()
+    docs = documents(spark, [*ODD_TEXTS, (None, good), (50, good), (50, good)])
+    quality = QualityRules()
     labels = local_frame(spark, [(None, 0), (50, 0), (50, 1), (1, None), (2, 7), (999, 0)], LABELS)
     rules = quality.fit(docs, labels)
     assert rules == DecisionList() == quality.fit(docs.limit(0), labels.limit(0))

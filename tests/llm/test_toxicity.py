@@ -74,7 +74,7 @@ def test_without_labels_every_score_is_one_half(spark):
     assert model.score(docs.limit(0)).collect() == []
 
 
-def test_the_query_ranks_held_out_documents_without_reading_their_labels(spark, medium_dir, tmp_path):
+def test_the_query_ranks_held_out_documents_without_their_labels(spark, medium_dir, tmp_path):
     docs, labels = (read_corpus_table(spark, medium_dir, n) for n in ("documents", "labels"))
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = labels.withColumn("toxic", labels.toxic.bitwiseXOR(in_fold(3, 1).cast("int")))

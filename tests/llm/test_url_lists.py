@@ -68,10 +68,9 @@ def replayed(changes, url, fetched_at):
 def test_every_capture_is_judged_by_the_lists_of_its_time(spark):
     rng, lists = random.Random(14), [("spam", "block"), ("malware", "block"), ("good", "allow")]
     entries = [*ENTRIES, *["a.example"] * 5]
-    changes = [
-        (*rng.choice(lists), rng.choice(entries), rng.choice(["add", "remove"]), hour(rng.randrange(200)))
-        for _ in range(900)
-    ]
+    times = [hour(rng.randrange(200)) for _ in range(900)]
+    actions = ["add", "remove"]
+    changes = [(*rng.choice(lists), rng.choice(entries), rng.choice(actions), at) for at in times]
     captures = [(rng.choice(list(COVERING)), hour(rng.randrange(-5, 205))) for _ in range(1500)]
     captures += [("http://a.example", None), *[("http://a.example", hour(2))] * 700]
     table = with_clashing_columns(local_frame(spark, captures, CAPTURES))
@@ -82,13 +81,14 @@ def test_every_capture_is_judged_by_the_lists_of_its_time(spark):
 
 
 def test_times_with_a_zone_and_empty_tables(spark):
-    def zoned(rows, name):
-        return rows.withColumn(name, F.col(name).cast("timestamp"))
+    def zoned(rows, schema):
+        table = local_frame(spark, rows, schema)
+        return table.withColumn(table.columns[-1], F.col(table.columns[-1]).cast("timestamp"))
 
-    changes = zoned(local_frame(spark, [("spam", "block", "a.example", "add", hour(5))], CHANGES), "changed_at")
-    captures = zoned(local_frame(spark, [("a.example", hour(n)) for n in (4, 5)], CAPTURES), "fetched_at")
+    changes = zoned([("spam", "block", "a.example", "add", hour(5))], CHANGES)
+    captures = zoned([("a.example", hour(n)) for n in (4, 5)], CAPTURES)
     intervals = validity_intervals(changes)
-    judged = judge_captures(captures, intervals).select("blocked", F.expr("listed_since = fetched_at"))
+    judged = judge_captures(captures, intervals).selectExpr("blocked", "listed_since = fetched_at")
     assert sorted(judged.collect()) == [(False, None), (True, True)]
     assert judge_captures(captures.limit(0), intervals).collect() == []
     unlisted = judge_captures(captures, validity_intervals(changes.limit(0)))

@@ -42,7 +42,8 @@ def test_shingle_sets_overlap_as_the_real_ones_do(texts, width):
 
 
 def test_long_words_are_hashed_whole():
-    variants = ["x" * i + "y" + "x" * (99 - i) for i in range(100)] + ["x" * i for i in range(1, 99)]
+    variants = ["x" * i + "y" + "x" * (99 - i) for i in range(100)]
+    variants += ["x" * i for i in range(1, 99)]
     assert len(np.unique(Words.split(pa.array(variants)).hashes())) == len(variants)
 
 
