@@ -1,31 +1,30 @@
 """Scaling of numbers and indicators for categories, learned on training rows only.
 
-MLlib's own transformers give other numbers: its scaler divides by the sample deviation, and its
+MLlib's own estimators give other numbers: its scaler divides by the sample deviation, and its
 encoder spends a column on unseen levels. Here fitting is one aggregation, and encoding is a
-projection over literals that runs on tables and streams alike.
+projection, with one lookup for each category, that runs on tables and streams alike.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachcast.frames import require_columns
-from reachcast.settings import CUSTOMER, Features
+from reachcast.frames import local_frame, require_columns
+from reachcast.operators.levels import LEVELS_SCHEMA
+from reachcast.settings import Engineering, Features
 from reachcast.sources import folders
 
 ENCODING_FILE = "encoding.json"
 
-# Every level becomes a model input. More than this points to an id or free text given by mistake.
-MAX_LEVELS = 10_000
-LEVELS_NAMED_IN_ERRORS = 20
-
-
-class UnseenLevelsError(ValueError):
-    """New rows hold category values that training never saw."""
+# The last bits of a statistic depend on how the rows were partitioned. They are rounded away, so
+# that the same rows give the same model.
+_NOISY_BITS = 13
 
 
 @dataclass(frozen=True)
@@ -41,98 +40,111 @@ class Encoding:
     means: dict[str, float | None]
     scales: dict[str, float]
     levels: dict[str, list[str]]
+    derived_by: Engineering | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Features = Features()) -> Encoding:
         """Learn the statistics and the levels in one pass. Null values are ignored."""
         require_columns(rows, features.names)
-        statistics = [F.count("*").alias("n_rows")]
+        statistics = [F.count("*").alias("_rows")]
         for name in features.numeric:
-            statistics.append(F.avg(name).alias(f"mean_{name}"))
-            statistics.append(F.stddev_pop(name).alias(f"sd_{name}"))
+            value = F.when(F.col("_category").isNull(), F.col(name).cast("double"))
+            measures = (measure(value) for measure in (F.avg, F.stddev_pop, F.min, F.max))
+            statistics.append(F.array(*measures).alias(name))
         # A row counts once under each of its levels, and once under no category for the totals.
         groups = [_group(None, F.lit(None)), *(_group(n, F.col(n)) for n in features.categorical)]
         grouped = rows.select(*features.numeric, F.inline(F.array(*groups)))
-        found = grouped.groupBy("_category", "_level").agg(*statistics).take(MAX_LEVELS + 2)
-        if len(found) > MAX_LEVELS + 1:
-            raise ValueError(f"{', '.join(features.categorical)} have over {MAX_LEVELS} levels")
+        found = grouped.groupBy("_category", "_level").agg(*statistics).collect()
 
         totals = next((row.asDict() for row in found if row["_category"] is None), {})
         known = sorted((r["_category"], r["_level"]) for r in found if r["_level"] is not None)
+        scalers = {n: _mean_and_scale(*totals.get(n, [None] * 4)) for n in features.numeric}
         return cls(
-            n_rows=totals.get("n_rows", 0),
-            means={name: totals.get(f"mean_{name}") for name in features.numeric},
-            scales={name: totals.get(f"sd_{name}") or 1.0 for name in features.numeric},
+            n_rows=totals.get("_rows", 0),
+            means={name: mean for name, (mean, _) in scalers.items()},
+            scales={name: scale for name, (_, scale) in scalers.items()},
             levels={name: [v for of, v in known if of == name] for name in features.categorical},
+            derived_by=features.derived_by,
         )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:
         """Read saved state, so that other tables are encoded without refitting."""
-        return cls(**json.loads(folders.read_file(spark, f"{folder}/{ENCODING_FILE}")))
+        saved = json.loads(folders.read_file(spark, f"{folder}/{ENCODING_FILE}"))
+        derived_by = saved.pop("derived_by", None)
+        return cls(**saved, derived_by=derived_by and Engineering.from_json(derived_by))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the state as JSON, exact to the last bit."""
-        folders.create_file(spark, f"{folder}/{ENCODING_FILE}", json.dumps(asdict(self), indent=2))
+        state = {**asdict(self), "derived_by": self.derived_by and self.derived_by.to_json()}
+        folders.create_file(spark, f"{folder}/{ENCODING_FILE}", json.dumps(state, indent=2))
 
     @property
     def features(self) -> Features:
         """The raw columns that the encoding reads."""
-        return Features(tuple(self.means), tuple(self.levels))
+        return Features(tuple(self.means), tuple(self.levels), self.derived_by)
 
     @property
     def names(self) -> list[str]:
         """The encoded features in order, such as ``num__age`` or ``cat__campaign_channel_push``."""
-        indicators = [f"cat__{name}_{level}" for name, level in self._indicated_levels()]
+        indicators = (f"cat__{n}_{level}" for n, known in self._indicated() for level in known)
         return [*(f"num__{name}" for name in self.means), *indicators]
 
-    def columns(self) -> list[Column]:
-        """One double per encoded feature. A scaled value is null if the raw one is."""
-        scaled = [(F.col(name) - mean) / self.scales[name] for name, mean in self.means.items()]
-        indicators = [
-            F.col(name).cast("string").eqNullSafe(level).cast("double")
-            for name, level in self._indicated_levels()
-        ]
-        return [*scaled, *indicators]
-
-    def array(self) -> Column:
-        """The encoded features as one array, in the order of :attr:`names`."""
-        return F.array(*self.columns())
-
-    def long_form(self, rows: DataFrame, key: str = CUSTOMER) -> DataFrame:
-        """One row per input row and encoded ``feature``, with its ``feature_value``."""
-        by_name = F.map_from_arrays(F.lit(self.names).cast("array<string>"), self.array())
-        return rows.select(key, F.explode(by_name).alias("feature", "feature_value"))
+    def known_levels(self, spark: SparkSession) -> DataFrame:
+        """All levels as a table of ``feature`` and ``level_text``."""
+        pairs = ((name, level) for name, known in self.levels.items() for level in known)
+        return local_frame(spark, pairs, LEVELS_SCHEMA)
 
-    def _indicated_levels(self) -> list[tuple[str, str]]:
-        return [(name, level) for name, levels in self.levels.items() for level in levels[1:]]
+    def scaled(self) -> list[Column]:
+        """Each numeric feature standardized; null if the raw value is."""
+        return [(F.col(name) - mean) / self.scales[name] for name, mean in self.means.items()]
 
-
-def unseen_levels(
-    training: DataFrame,
-    new_rows: DataFrame,
-    features: Features = Features(),
-    key: str = CUSTOMER,
-    *,
-    strict: bool = False,
-) -> DataFrame:
-    """The category values of ``new_rows`` that ``training`` lacks, with count and first key.
-
-    Encoding would silently give them all zeros. With ``strict``, finding any is an error.
-    """
-
-    def values(rows: DataFrame, *keep: str) -> DataFrame:
-        long = rows.unpivot(list(keep), list(features.categorical), "feature", "level_text")
-        return long.where(F.col("level_text").isNotNull())
-
-    level = ["feature", "level_text"]
-    counted = values(new_rows, key).groupBy(*level)
-    counted = counted.agg(F.count("*").alias("n_customers"), F.min(key).alias(f"first_{key}"))
-    unseen = counted.join(values(training).distinct(), level, "left_anti")
-    if strict and (commonest := unseen.orderBy(F.desc("n_customers")).take(LEVELS_NAMED_IN_ERRORS)):
-        named = ", ".join(f"{row.feature}={row.level_text!r}" for row in commonest)
-        raise UnseenLevelsError(f"{unseen.count()} unseen levels, the commonest first: {named}")
-    return unseen
+    def array(self) -> Column:
+        """The encoded features as one array of doubles, in the order of :attr:`names`."""
+        indicators = (_indicators(name, known) for name, known in self._indicated())
+        return F.concat(F.array(*self.scaled()).cast("array<double>"), *indicators)
+
+    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the same as an MLlib vector, which is sparse if there are many levels.
+
+        A null numeric feature reads as 0.
+        """
+        numbers = {f"_number_{i}": F.zeroifnull(value) for i, value in enumerate(self.scaled())}
+        rows, parts, spent = rows.withColumns(numbers), list(numbers), []
+        for i, (category, known) in enumerate(self._indicated()):
+            text, place, part = f"_text_{i}", f"_place_{i}", f"_indicators_{i}"
+            # Any other value gets the place after the last, which the encoder leaves out.
+            indexer = StringIndexerModel.from_labels(known, text, place, "keep")
+            rows = indexer.transform(rows.withColumn(text, F.col(category).cast("string")))
+            places = {"type": "nominal", "num_vals": len(known) + 1}
+            rows = rows.withMetadata(place, {"ml_attr": places})
+            rows = OneHotEncoder(inputCol=place, outputCol=part).fit(rows).transform(rows)
+            parts, spent = [*parts, part], [*spent, text, place]
+        assembler = VectorAssembler(inputCols=parts, outputCol=name, handleInvalid="keep")
+        # Without the attributes, trees split an indicator by a threshold like any other input.
+        plain = {"ml_attr": {"num_attrs": len(self.names)}}
+        return assembler.transform(rows).withMetadata(name, plain).drop(*parts, *spent)
+
+    def _indicated(self) -> list[tuple[str, list[str]]]:
+        return [(name, known[1:]) for name, known in self.levels.items() if len(known) > 1]
+
+
+def _mean_and_scale(
+    mean: float | None, deviation: float | None, low: float | None, high: float | None
+) -> tuple[float | None, float]:
+    # Merging partitions can leave equal values a deviation of rounding noise, so compare the ends.
+    if low == high:
+        return low, 1.0
+    if not 0 < deviation < math.inf:
+        return mean, deviation or 1.0
+    step = math.ulp(deviation) * 2**_NOISY_BITS
+    return mean - math.remainder(mean, step), deviation - math.remainder(deviation, step)
+
+
+def _indicators(category: str, known: list[str]) -> Column:
+    levels = F.from_json(F.lit(json.dumps(known)), "array<string>")
+    value = F.col(category).cast("string")
+    return F.transform(levels, lambda level: value.eqNullSafe(level).cast("double"))
 
 
 def _group(category: str | None, level: Column) -> Column:

@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +15,16 @@ from pyspark.sql import functions as F
 from reachcast.frames import local_frame, run_together
 from reachcast.models.encoding import Encoding
 from reachcast.models.open_model import OUTPUT, VECTOR, OpenModel
-from reachcast.operators.sampling import class_weight
+from reachcast.operators.sampling import class_weight, stratified_sample
 from reachcast.settings import CUSTOMER, LABEL, Boosting, Features, Forest
 from reachcast.sources import folders
 
 # The deepest tree that MLlib grows; it stands for unlimited depth.
 DEPTH_LIMIT = 30
 
-# Every task sends statistics for every open node at every level, whatever its number of rows. So
-# small tables are fitted in few tasks, and boosting, which does little per row, in fewer still.
-MIN_ROWS_PER_TASK = {Forest: 2_000, Boosting: 16_000}
-MAX_ROWS_PER_TASK = 1_000_000
+# Every task sends statistics for every open node, whatever its number of rows. The work within
+# tasks and between them balance at about sqrt(rows / this many) tasks.
+ROWS_WORTH_A_TASK = {Forest: 1_000, Boosting: 6_000}
 STATISTICS_MB_PER_TASK = 64
 
 
@@ -34,13 +32,19 @@ def fit_model(
     rows: DataFrame,
     learner: Forest | Boosting,
     features: Features = Features(),
-    concurrent_fits: int = 1,
+    max_fit_rows: int | None = None,
 ) -> OpenModel:
     """Learn the encoding and the trees from rows with a 0/1 label and all numeric features."""
-    encoding = Encoding.fit(rows, features)
-    with training_matrix(rows, encoding, learner, concurrent_fits) as matrix:
+    return fit_trees(rows, Encoding.fit(rows, features), learner, max_fit_rows)
+
+
+def fit_trees(
+    rows: DataFrame, encoding: Encoding, learner: Forest | Boosting, max_fit_rows: int | None = None
+) -> OpenModel:
+    """Learn trees from the rows that the encoding was learned from."""
+    with training_matrix(rows, encoding, learner, max_fit_rows) as matrix:
         if isinstance(learner, Boosting):
-            return OpenModel(encoding, _boost(matrix, learner, encoding.n_rows))
+            return OpenModel(encoding, _boost(matrix, learner))
         forest = grow_forest(matrix, learner)
     if learner.min_split > 2 * learner.min_leaf:
         forest = _undo_small_splits(rows.sparkSession, forest, learner.min_split)
@@ -49,28 +53,27 @@ def fit_model(
 
 @contextmanager
 def training_matrix(
-    rows: DataFrame, encoding: Encoding, learner: Forest | Boosting, concurrent_fits: int = 1
+    rows: DataFrame, encoding: Encoding, learner: Forest | Boosting, max_fit_rows: int | None = None
 ) -> Iterator[DataFrame]:
-    """Encode and cache the rows for one of ``concurrent_fits`` fits that share the cluster.
+    """Encode and cache the rows, or a stratified sample of at most ``max_fit_rows`` of them.
 
-    MLlib bootstraps by position. Partitioning and sorting by key makes positions repeatable, also
-    for a partition that is rebuilt after the loss of an executor.
+    MLlib bootstraps by partition and position. Both follow from the rows alone, so a fit is the
+    same on any cluster, and when a partition is rebuilt after the loss of an executor.
     """
-    if encoding.n_rows == 0:
+    n_rows = encoding.n_rows
+    if n_rows == 0:
         raise ValueError("There are no rows to learn from")
-    spark = rows.sparkSession
-    folders.enable_checkpoints(spark)
-    worthwhile = math.ceil(encoding.n_rows / MIN_ROWS_PER_TASK[type(learner)])
-    needed = math.ceil(encoding.n_rows / MAX_ROWS_PER_TASK)
-    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
-    tasks = max(needed, min(worthwhile, cores))
+    if max_fit_rows is not None:
+        rows = stratified_sample(rows, max_fit_rows, learner.seed)
+        n_rows = min(n_rows, max_fit_rows)
+    folders.enable_checkpoints(rows.sparkSession)
+    tasks = math.ceil(math.sqrt(n_rows / ROWS_WORTH_A_TASK[type(learner)]))
 
     weight = class_weight(rows, learner.class_weight if isinstance(learner, Forest) else None)
-    ordered = rows.repartition(tasks, CUSTOMER).sortWithinPartitions(
-        CUSTOMER, LABEL, *encoding.features.names
-    )
-    vector = array_to_vector(encoding.array()).alias(VECTOR)
-    matrix = ordered.select(vector, LABEL, weight.alias("class_weight")).persist()
+    columns = [CUSTOMER, LABEL, *encoding.features.names]
+    ordered = rows.select(*columns).repartition(tasks, CUSTOMER).sortWithinPartitions(*columns)
+    encoded = encoding.with_vector(ordered, VECTOR)
+    matrix = encoded.select(VECTOR, LABEL, weight.alias("class_weight")).persist()
     try:
         yield matrix
     finally:
@@ -104,7 +107,7 @@ def loss_by_round(model: OpenModel, fit_rows: DataFrame, test_rows: DataFrame) -
     """The mean log loss of a boosted model's first 1, 2, ... trees, in one pass per table."""
 
     def trace(rows: DataFrame) -> tuple[int, list[float]]:
-        matrix = rows.select(array_to_vector(model.encoding.array()).alias(VECTOR), LABEL)
+        matrix = model.encoding.with_vector(rows, VECTOR).select(VECTOR, LABEL)
         # MLlib reports the deviance, which is twice the log loss.
         return rows.count(), [loss / 2 for loss in model.trees.evaluateEachIteration(matrix)]
 
@@ -121,14 +124,14 @@ def loss_by_round(model: OpenModel, fit_rows: DataFrame, test_rows: DataFrame) -
     )
 
 
-def _boost(matrix: DataFrame, boosting: Boosting, n_rows: int) -> GBTClassificationModel:
+def _boost(matrix: DataFrame, boosting: Boosting) -> GBTClassificationModel:
     classifier = GBTClassifier(
         featuresCol=VECTOR,
         labelCol=LABEL,
         maxIter=boosting.n_rounds,
         maxDepth=boosting.max_depth,
         stepSize=boosting.learning_rate,
-        minInstancesPerNode=max(1, min(boosting.min_leaf, n_rows // 20)),
+        minWeightFractionPerNode=boosting.min_leaf_share,
         maxBins=boosting.max_bins,
         checkpointInterval=5,
         seed=boosting.seed,

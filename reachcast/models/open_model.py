@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +51,7 @@ class OpenModel:
         """Add what the trees give: a probability for a forest, log-odds for boosted trees."""
         features = self.encoding.features
         require_columns(rows, features.names)
-        inputs = F.array(*(F.coalesce(value, F.lit(0.0)) for value in self.encoding.columns()))
-        predicted = self.trees.transform(rows.withColumn(VECTOR, array_to_vector(inputs)))
+        predicted = self.trees.transform(self.encoding.with_vector(rows, VECTOR))
         if self.is_boosted:
             # MLlib's margin is half the log-odds.
             output = 2 * vector_to_array(F.col(OUTPUT))[1]
@@ -74,10 +73,15 @@ class OpenModel:
         self.trees.save(self.trees_path(path))
         self.encoding.save(spark, path)
 
+    @staticmethod
+    def is_saved_at(spark: SparkSession, path: str) -> bool:
+        """Whether the folder holds a whole saved model."""
+        return folders.exists(spark, f"{path}/{ENCODING_FILE}")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> OpenModel:
         """Read a saved model; no training data is needed."""
-        if not folders.exists(spark, f"{path}/{ENCODING_FILE}"):
+        if not cls.is_saved_at(spark, path):
             raise ModelNotFoundError(f"No saved model at {path}. Run the training job first.")
         encoding = Encoding.load(spark, path)
         if folders.exists(spark, f"{path}/boosted"):

@@ -33,6 +33,15 @@ class Release:
     training_id: str
     path: str
 
+    @classmethod
+    def holding(cls, spark: SparkSession, model_path: str) -> tuple[Release, str]:
+        """The release that a model is part of, and the model's name in it."""
+        store, folder, _, name = model_path.rsplit("/", 3)
+        for release in ModelStore(spark, store).releases():
+            if release.path == f"{store}/{folder}":
+                return release, name
+        raise FileNotFoundError(f"The model at {model_path} is not part of a release.")
+
     def model_path(self, name: str) -> str:
         """Where the named model lies."""
         return f"{self.path}/models/{name}"
@@ -63,7 +72,11 @@ class Release:
 
 
 class ModelStore:
-    """A folder of releases."""
+    """A folder of releases.
+
+    For reading, ``root`` may also be the path of one model, as the run log reports it. That model
+    is then the one that is served, whichever name is asked for.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -86,9 +99,15 @@ class ModelStore:
             f"No saved model {name!r} in {self._folder.root}. Run the training job first."
         )
 
+    def locate(self, name: str = FOREST) -> str:
+        """The path of the current model of that name."""
+        if OpenModel.is_saved_at(self.spark, self._folder.root):
+            return self._folder.root
+        return self.serving(name).model_path(name)
+
     def load(self, name: str = FOREST) -> OpenModel:
         """The current model of that name; the forest by default."""
-        return self.serving(name).load_model(name)
+        return OpenModel.load(self.spark, self.locate(name))
 
     @contextmanager
     def publish(self, training_id: str | None = None) -> Iterator[Release]:

@@ -70,10 +70,14 @@ def holdout_split(
     rows: DataFrame, fraction: float = 0.2, seed: int = 42, key: str = CUSTOMER
 ) -> DataFrame:
     """Add ``is_holdout``, true for a random ceil(fraction * n) rows."""
+    return rows.withColumn("is_holdout", holdout_mark(rows, fraction, seed, key))
+
+
+def holdout_mark(rows: DataFrame, fraction: float, seed: int, key: str = CUSTOMER) -> Column:
+    """The flag of :func:`holdout_split`, as an expression."""
     check_fraction("fraction", fraction)
     n_rows = rows.count()
-    chosen = _lowest_draws(rows, draw(seed, "holdout", key), n_rows, math.ceil(fraction * n_rows))
-    return rows.withColumn("is_holdout", chosen)
+    return lowest_draws(rows, draw(seed, "holdout", key), n_rows, math.ceil(fraction * n_rows))
 
 
 def sample_fraction(
@@ -82,7 +86,7 @@ def sample_fraction(
     """Add ``in_sample``, true for a random fraction * n rows, rounded half to even."""
     check_fraction("fraction", fraction)
     n_rows = rows.count()
-    chosen = _lowest_draws(rows, draw(seed, "sample", key), n_rows, round(fraction * n_rows))
+    chosen = lowest_draws(rows, draw(seed, "sample", key), n_rows, round(fraction * n_rows))
     return rows.withColumn("in_sample", chosen)
 
 
@@ -90,16 +94,36 @@ def stratified_split(
     rows: DataFrame, fraction: float = 0.2, seed: int = 42, key: str = CUSTOMER, label: str = LABEL
 ) -> DataFrame:
     """Add ``is_test``, true for a random ceil(fraction * n) rows, keeping the class shares."""
+    return rows.withColumn("is_test", stratified_mark(rows, fraction, seed, key, label))
+
+
+def stratified_mark(
+    rows: DataFrame, fraction: float, seed: int, key: str = CUSTOMER, label: str = LABEL
+) -> Column:
+    """The flag of :func:`stratified_split`, as an expression."""
     check_fraction("fraction", fraction)
     sizes = class_sizes(rows, label)
     for value, size in sizes.items():
         if size == 1:
             raise ValueError(f"Cannot stratify: the class {label} = {value} has just one row")
-    drawn = draw(seed, "test", key)
-    population, quota = _per_class(label, sizes), _per_class(label, _test_quotas(sizes, fraction))
-    samples = sample_totals(rows, drawn, population, quota, [label]).collect()
-    last_draw = _per_class(label, {sample[label]: sample.last_draw for sample in samples})
-    return rows.withColumn("is_test", F.coalesce(drawn <= last_draw, F.lit(False)))
+    n_chosen = math.ceil(fraction * sum(sizes.values()))
+    return _lowest_per_class(rows, draw(seed, "test", key), label, sizes, n_chosen)
+
+
+def stratified_sample(
+    rows: DataFrame, max_rows: int, seed: int = 42, key: str = CUSTOMER, label: str = LABEL
+) -> DataFrame:
+    """A random ``max_rows`` of the rows, keeping the class shares; all if there are no more."""
+    sizes = class_sizes(rows, label)
+    n_chosen = min(max_rows, sum(sizes.values()))
+    return rows.where(_lowest_per_class(rows, draw(seed, "fit", key), label, sizes, n_chosen))
+
+
+def lowest_draws(rows: DataFrame, drawn: Column, n_rows: int, quota: int) -> Column:
+    """Whether a row has one of the ``quota`` lowest draws among the ``n_rows`` of the table."""
+    if quota == 0:
+        return F.lit(False)
+    return drawn <= sample_totals(rows, drawn, F.lit(n_rows), F.lit(quota)).first().last_draw
 
 
 def both_sides(marked: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
@@ -170,18 +194,21 @@ def _per_class(label: str, numbers: Mapping[Any, float | None]) -> Column:
     return F.coalesce(*options, F.lit(None).cast("long"))
 
 
-def _test_quotas(sizes: Mapping[Any, int], fraction: float) -> dict[Any, int]:
-    """Share out the training places by largest remainder, ties to the lower class."""
-    n_rows = sum(sizes.values())
-    places = n_rows - math.ceil(fraction * n_rows)
-    training = {value: places * size // n_rows for value, size in sizes.items()}
-    by_claim = sorted(sizes, key=lambda value: (-(places * sizes[value] % n_rows), value))
-    for value in by_claim[: places - sum(training.values())]:
-        training[value] += 1
-    return {value: size - training[value] for value, size in sizes.items()}
+def _lowest_per_class(
+    rows: DataFrame, drawn: Column, label: str, sizes: Mapping[Any, int], n_chosen: int
+) -> Column:
+    population, quota = _per_class(label, sizes), _per_class(label, _quotas(sizes, n_chosen))
+    samples = sample_totals(rows, drawn, population, quota, [label]).collect()
+    last_draw = _per_class(label, {sample[label]: sample.last_draw for sample in samples})
+    return F.coalesce(drawn <= last_draw, F.lit(False))
 
 
-def _lowest_draws(rows: DataFrame, drawn: Column, n_rows: int, quota: int) -> Column:
-    if quota == 0:
-        return F.lit(False)
-    return drawn <= sample_totals(rows, drawn, F.lit(n_rows), F.lit(quota)).first().last_draw
+def _quotas(sizes: Mapping[Any, int], n_chosen: int) -> dict[Any, int]:
+    """Share out the places of the other rows by largest remainder, ties to the lower class."""
+    n_rows = sum(sizes.values())
+    places = n_rows - n_chosen
+    others = {value: places * size // n_rows for value, size in sizes.items()}
+    by_claim = sorted(sizes, key=lambda value: (-(places * sizes[value] % n_rows), value))
+    for value in by_claim[: places - sum(others.values())]:
+        others[value] += 1
+    return {value: size - others[value] for value, size in sizes.items()}

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachcast.models import encoding
 from reachcast.models.encoding import Encoding
-from reachcast.operators import campaigns, sampling
+from reachcast.operators import campaigns, levels, sampling
 from reachcast.settings import CUSTOMER, LABEL, Features
 from reachcast.sources.folders import new_folder
 from reachcast.sources.tables import read_table
 
+_CATEGORIES = Features().categorical
+
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaign_customers")
@@ -21,6 +22,10 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.labelled_sends(_history(spark, data_dir)).select(CUSTOMER, LABEL)
 
 
+def _known_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.levels_of(filter_sent(spark, data_dir), _CATEGORIES)
+
+
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that scoring reads from the campaign history, in model order."""
     return campaigns.select_features(_history(spark, data_dir))
@@ -98,7 +103,7 @@ FROM campaign_customers WHERE sent = 1 AND opened IN (0, 1)
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new customers' numeric features, standardized by those of past sends."""
     fitted = Encoding.fit(filter_sent(spark, data_dir), Features(categorical=()))
-    scaled = [value.alias(name) for value, name in zip(fitted.columns(), fitted.names, strict=True)]
+    scaled = [value.alias(name) for value, name in zip(fitted.scaled(), fitted.names, strict=True)]
     return read_table(spark, data_dir, "new_customers").select(CUSTOMER, *scaled)
 
 
@@ -114,9 +119,8 @@ FROM new_customers
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new customers' categories as indicators of the levels known from past sends."""
-    fitted = Encoding.fit(filter_sent(spark, data_dir), Features(numeric=()))
-    indicators = fitted.long_form(read_table(spark, data_dir, "new_customers"))
-    return indicators.withColumn("feature_value", F.col("feature_value").cast("int"))
+    new_customers = read_table(spark, data_dir, "new_customers")
+    return levels.indicators(new_customers, _known_levels(spark, data_dir), _CATEGORIES)
 
 
 _LEVELS_SQL = """
@@ -140,9 +144,10 @@ FROM arriving JOIN kept USING (feature)
 
 
 def unseen_levels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The new customers' category values that no past send had."""
+    """The new customers' category values that no past send had; with ``strict``, an error."""
     new_customers = read_table(spark, data_dir, "new_customers")
-    return encoding.unseen_levels(filter_sent(spark, data_dir), new_customers, strict=strict)
+    unseen = levels.unseen_levels(new_customers, _known_levels(spark, data_dir), _CATEGORIES)
+    return levels.refuse_unseen(unseen, new_folder(spark, "unseen-levels")) if strict else unseen
 
 
 UNSEEN_LEVELS_SQL = f"""{_LEVELS_SQL}

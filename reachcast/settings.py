@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, is_dataclass, replace
-from datetime import datetime
+from dataclasses import asdict, dataclass, fields, is_dataclass, replace
+from datetime import UTC, datetime
 from typing import Any, Literal
 
 CUSTOMER = "customer_id"
@@ -22,18 +23,6 @@ def check_fraction(name: str, value: float) -> None:
         raise ValueError(f"{name} must lie between 0 and 1, got {value}")
 
 
-@dataclass(frozen=True)
-class Features:
-    """The columns that a model learns from, in encoding order."""
-
-    numeric: tuple[str, ...] = ("age", "income", "tenure", "last_purchase_days", "avg_order_value")
-    categorical: tuple[str, ...] = ("campaign_channel", "campaign_type")
-
-    @property
-    def names(self) -> tuple[str, ...]:
-        return (*self.numeric, *self.categorical)
-
-
 @dataclass(frozen=True)
 class TransactionColumns:
     """What the columns of a transaction table are called."""
@@ -68,6 +57,38 @@ class Engineering:
         if self.window_hours < 0 or self.window_transactions < 1:
             raise ValueError("window_hours must be 0 or more, and window_transactions 1 or more")
 
+    def pinned(self) -> Engineering:
+        """These settings with ``as_of`` fixed, so that they give the same features on any day."""
+        return replace(self, as_of=self.as_of or datetime.now(UTC).replace(tzinfo=None))
+
+    def to_json(self) -> str:
+        """The settings as text, to be stored with what was derived by them."""
+        return json.dumps(asdict(self), default=str)
+
+    @classmethod
+    def from_json(cls, text: str) -> Engineering:
+        """Read what :meth:`to_json` wrote."""
+        saved = json.loads(text)
+        as_of = datetime.fromisoformat(saved["as_of"]) if saved["as_of"] else None
+        return override(cls(), {**saved, "as_of": as_of})
+
+
+@dataclass(frozen=True)
+class Features:
+    """The columns that a model learns from, in encoding order.
+
+    ``derived_by`` is filled in by the step that adds transaction features. It is saved with the
+    model, so that scoring derives them as training did.
+    """
+
+    numeric: tuple[str, ...] = ("age", "income", "tenure", "last_purchase_days", "avg_order_value")
+    categorical: tuple[str, ...] = ("campaign_channel", "campaign_type")
+    derived_by: Engineering | None = None
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return (*self.numeric, *self.categorical)
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -77,7 +98,7 @@ class Forest:
     """
 
     n_trees: int = 100
-    max_depth: int = 8
+    max_depth: int = 10
     min_split: int = 2
     min_leaf: int = 1
     class_weight: ClassWeight = None
@@ -90,24 +111,30 @@ class Boosting:
     """Gradient-boosted trees on log loss, without early stopping.
 
     MLlib does not shrink the values of small leaves, so their size is what curbs overfitting. A
-    leaf holds at least ``min_leaf`` rows, or a twentieth of the table if that is less.
+    leaf holds at least ``min_leaf_share`` of the rows.
     """
 
     n_rounds: int = 100
     max_depth: int = 6
     learning_rate: float = 0.3
-    min_leaf: int = 200
+    min_leaf_share: float = 0.04
     max_bins: int = 32
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class Grid:
-    """The forest settings that tuning tries, in every combination."""
+    """The forest settings that tuning tries, in every combination.
+
+    Trees of unlimited depth grow with the data, and MLlib keeps a model in one process. So each
+    forest of a search, and its refitted winner, learns from a stratified random sample of at most
+    ``max_fit_rows``. Encodings are learned, and AUCs measured, on all rows.
+    """
 
     n_trees: tuple[int, ...] = (50, 100, 150)
     max_depth: tuple[int, ...] = (10, 20, 0)
     min_split: tuple[int, ...] = (5, 10, 15)
+    max_fit_rows: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -154,6 +181,14 @@ class Economics:
         check_fraction("conversion_rate", self.conversion_rate)
 
 
+@dataclass(frozen=True)
+class Alerts:
+    """When a week's scores have drifted too far from the baseline, or rank too poorly."""
+
+    max_psi: float = 0.1
+    min_auc: float = 0.76
+
+
 @dataclass(frozen=True)
 class Settings:
     """All parameters. A TOML file has one table for each group and names only what it changes."""
@@ -167,6 +202,7 @@ class Settings:
     splits: Splits = Splits()
     targeting: Targeting = Targeting()
     economics: Economics = Economics()
+    alerts: Alerts = Alerts()
 
 
 def load_settings(path: str) -> Settings:

@@ -1,16 +1,19 @@
 import math
+import re
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
 
 from reachcast.frames import MissingColumnsError, local_frame
-from reachcast.models import encoding
-from reachcast.models.encoding import Encoding, UnseenLevelsError
+from reachcast.models.encoding import Encoding
+from reachcast.operators import levels
 from reachcast.operators.campaigns import sent_customers
 from reachcast.plans import preparation
 from reachcast.settings import Features
 from reachcast.sources.tables import read_table
-from tests.helpers import read_rows
+from tests.helpers import read_rows, write_rows
 
 SCHEMA = "rising bigint, constant bigint, absent bigint, channel string"
 FEATURES = Features(("rising", "constant", "absent"), ("channel",))
@@ -23,11 +26,36 @@ def test_saved_state_encodes_other_tables(spark, tmp_path):
     assert loaded.names[2:] == ["num__absent", "cat__channel_push", "cat__channel_social"]
 
     others = local_frame(spark, [(3, 7, 1, "social"), (None, 5, 1, "sms"), (2, 5, 1, None)], SCHEMA)
-    assert others.select(*loaded.columns()).collect() == [
-        (pytest.approx(1.224745), 2, None, 0, 1),
-        (None, 0, None, 0, 0),
-        (0, 0, None, 0, 0),
+    encoded = loaded.with_vector(others, "vector").select(loaded.array(), "vector").collect()
+    assert [array for array, _ in encoded] == [
+        [pytest.approx(1.224745), 2, None, 0, 1],
+        [None, 0, None, 0, 0],
+        [0, 0, None, 0, 0],
     ]
+    assert all(list(vector) == [value or 0 for value in array] for array, vector in encoded)
+
+
+@pytest.mark.parametrize(("n_files", "n_rows"), [(4, 47), (3, 49)])
+def test_a_constant_feature_is_divided_by_one_however_it_is_partitioned(
+    spark, tmp_path, n_files, n_rows
+):
+    def write_history(odd_id):
+        folder = tmp_path / f"{odd_id}" / "campaign_customers.parquet"
+        folder.mkdir(parents=True)
+        for file in range(n_files):
+            ids = range(file * n_rows, (file + 1) * n_rows)
+            rows = [(i, i, i, 12 + (i == odd_id), i, i, "push", "loyalty", 1, i % 2) for i in ids]
+            write_rows(folder / f"{file}.parquet", "campaign_customers", rows)
+        return str(folder.parent)
+
+    constant = write_history(None)
+    newcomer = (1, 1, 1, 13, 1, 1, "push", "loyalty")
+    write_rows(f"{constant}/new_customers.parquet", "new_customers", [newcomer])
+    assert preparation.standard_scale(spark, constant).first().num__tenure == 1.0
+
+    tested = preparation.preprocess(spark, constant).where("is_test").first().customer_id
+    matrix = preparation.preprocess(spark, write_history(tested)).collect()
+    assert all(row.features[2] == (row.customer_id == tested) for row in matrix)
 
 
 def test_matrices_use_state_from_the_training_side_only(spark, data_dir):
@@ -44,15 +72,36 @@ def test_matrices_use_state_from_the_training_side_only(spark, data_dir):
     np.testing.assert_allclose([row.features for row in matrix], np.transpose(columns), atol=1e-9)
 
 
-def test_too_many_levels_are_refused_and_not_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
-    with pytest.raises(ValueError, match="over 10 levels"):
-        Encoding.fit(spark.range(50), Features((), ("id",)))
+@pytest.mark.parametrize("broadcast_bytes", [levels.MAX_BROADCAST_BYTES, 0])
+def test_indicators_for_over_ten_thousand_levels(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(levels, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    history = [(i, 1, 1, 1, 1, 1, f"c{i:05d}", "loyalty", 1, 0) for i in range(10_050)]
+    channels = ("c10049", "c00000", "other", None)
+    newcomers = [(i, 1, 1, 1, 1, 1, channel, "loyalty") for i, channel in enumerate(channels)]
+    write_rows(tmp_path / "campaign_customers.parquet", "campaign_customers", history)
+    write_rows(tmp_path / "new_customers.parquet", "new_customers", newcomers)
+    encoded = preparation.one_hot(spark, str(tmp_path)).collect()
+    assert len(set(encoded)) == len(encoded) == 4 * 10_049
+    assert [row for row in encoded if row[2]] == [(0, "cat__campaign_channel_c10049", 1)]
+
+
+def test_many_levels_give_sparse_model_inputs(spark):
+    rows = spark.range(10_050).withColumn("code", F.format_string("c%05d", "id"))
+    fitted = Encoding.fit(rows, Features((), ("code",)))
+    encoded = fitted.with_vector(rows.where("id = 7"), "vector")
+    vector, array = encoded.select("vector", fitted.array()).first()
+    assert isinstance(vector, SparseVector) and vector == SparseVector(10_049, {6: 1.0})
+    assert array == vector.toArray().tolist()
 
 
-def test_strict_mode_names_unseen_levels(spark, awkward_dir):
-    with pytest.raises(UnseenLevelsError, match="campaign_channel='never seen'"):
+def test_strict_mode_names_the_commonest_unseen_levels_and_writes_them_all(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(levels, "LEVELS_NAMED_IN_ERRORS", 1)
+    with pytest.raises(levels.UnseenLevelsError, match="2 unseen levels.*: campaign_") as error:
         preparation.unseen_levels(spark, awkward_dir, strict=True)
+    listed = spark.read.parquet(re.search(r"listed in (\S+)\.", str(error.value))[1])
+    assert {row.level_text for row in listed.collect()} == {"never seen", "x" * 500}
 
 
 def test_the_modelling_table_follows_the_configured_features(spark, small_dir):

@@ -2,17 +2,23 @@
 
 import math
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reachcast.models import tree_math, tuning
+from reachcast.jobs.study import tune_forest
+from reachcast.jobs.train import train
+from reachcast.models import fitting, tree_math, tuning
 from reachcast.models.fitting import fit_model
 from reachcast.models.node_tables import collect_trees, saved_nodes
 from reachcast.models.open_model import ModelNotFoundError, OpenModel
 from reachcast.operators.campaigns import training_rows
 from reachcast.plans import modelling
-from reachcast.settings import Forest, Grid
+from reachcast.settings import Boosting, Forest, Grid
+from reachcast.sources.run_log import RunLog
+from reachcast.sources.synthetic import generate_campaign
 from reachcast.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import QUICK, to_pandas
@@ -51,7 +57,7 @@ def test_the_boosting_loss_falls_to_that_of_the_final_probabilities(spark, mediu
     held_out(table)
     trace = to_pandas(modelling.boosting_loss_by_round(spark, medium_dir, QUICK))
     assert list(trace.round_no) == list(range(1, QUICK.boosting.n_rounds + 1))
-    assert trace.fit_log_loss.is_monotonic_decreasing
+    assert trace.fit_log_loss.is_monotonic_decreasing and 0.43 < trace.test_log_loss.min() < 0.59
     loss = -np.log(table.pred_open_prob.where(table.opened == 1, 1 - table.pred_open_prob))
     sides, last = loss.groupby(table.is_test), trace.iloc[-1]
     assert list(sides.size()) == [last.fit_rows, last.test_rows]
@@ -85,7 +91,8 @@ def test_missing_models_and_missing_rows_fail_clearly(spark, empty_dir, tmp_path
 )
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_contributions_add_up_to_the_models_own_output(spark, request, tables, query, output):
-    table = to_pandas(query(spark, request.getfixturevalue(tables), QUICK))
+    data_dir = request.getfixturevalue(tables)
+    table = to_pandas(query(spark, data_dir, QUICK))
     assert table.base_value.nunique() == 1
     assert len(table) == table.customer_id.nunique() * table.feature.nunique()
     customers = table.groupby("customer_id")
@@ -94,6 +101,10 @@ def test_contributions_add_up_to_the_models_own_output(spark, request, tables, q
     if tables == "medium_dir":
         strength = table.contribution.abs().groupby(table.feature).mean()
         assert strength.idxmax() == "num__last_purchase_days"
+        new = to_pandas(read_table(spark, data_dir, "new_customers"))
+        is_recent = table.customer_id.isin(new.customer_id[new.last_purchase_days < 60])
+        recency = table[is_recent & (table.feature == "num__last_purchase_days")]
+        assert recency.contribution.mean() > (0.5 if output == "log_odds" else 0.1)
 
 
 def test_cutting_a_grown_forest_equals_fitting_with_a_minimum_split(spark, rows, tmp_path):
@@ -112,7 +123,7 @@ def test_cutting_a_grown_forest_equals_fitting_with_a_minimum_split(spark, rows,
     assert not np.allclose(tree_math.tree_output(trees, inputs), table.pred_open_prob)
 
 
-def test_nested_grid_search_equals_cross_validating_a_setting_on_its_own(rows):
+def test_within_one_block_the_nested_search_equals_cross_validating_a_setting_alone(rows):
     settings = replace(QUICK, grid=Grid(n_trees=(6,), max_depth=(3, 6), min_split=(5, 40)))
     trials = {trial.forest: trial.mean_auc for trial in tuning.search_grid(rows, settings)}
     smaller = Forest(n_trees=6, max_depth=3, min_split=40)
@@ -123,9 +134,64 @@ def test_nested_grid_search_equals_cross_validating_a_setting_on_its_own(rows):
 
 
 def test_forests_too_large_for_one_block_are_searched_in_several(rows, monkeypatch):
-    monkeypatch.setattr(tuning, "MAX_NODES", 4 * 2 * 2**4)
+    monkeypatch.setattr(tuning, "TREES_PER_BLOCK", 4)
     settings = replace(QUICK, grid=Grid(n_trees=(4, 10), max_depth=(4,), min_split=(1, 2)))
     trials = tuning.search_grid(rows, settings)
     best_first = [(trial.forest.n_trees, trial.forest.min_split) for trial in trials]
     assert best_first == [(10, 1), (10, 2), (4, 1), (4, 2)]
     assert trials[0].mean_auc == trials[1].mean_auc > 0.7
+
+
+def test_a_search_fits_on_bounded_samples_and_scores_every_held_out_row(spark, rows, tmp_path):
+    fits, scored = [], []
+
+    def grow(matrix, forest, original=fitting.grow_forest):
+        fits.append((forest.seed, *matrix.agg(F.count("*"), F.avg("opened")).first()))
+        return original(matrix, forest)
+
+    def measure(scores, by, original=tuning.roc_auc):
+        scored.append(scores.dropna().count())
+        return original(scores, by=by)
+
+    grid = Grid(n_trees=(3,), max_depth=(0,), min_split=(2,), max_fit_rows=100)
+    history, folders = rows.withColumn("sent", F.lit(1)), (f"{tmp_path}/{n}" for n in "abc")
+    with (
+        patch.object(tuning, "grow_forest", grow),
+        patch.object(fitting, "grow_forest", grow),
+        patch.object(tuning, "roc_auc", measure),
+    ):
+        tune_forest(history, *folders, replace(QUICK, grid=grid))
+    n_rows, open_rate = rows.agg(F.count("*"), F.avg("opened")).first()
+    assert fits == [(42, 100, pytest.approx(open_rate, abs=0.011))] * (QUICK.splits.folds + 1)
+    assert scored == [n_rows - math.ceil(0.2 * n_rows)]
+
+
+def test_scores_depend_on_neither_the_cores_nor_the_partitioning(spark, medium_dir):
+    rows = training_rows(read_table(spark, medium_dir, "campaign_customers"))
+
+    def scores(cores):
+        with patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+            model = fit_model(rows.repartition(cores), Forest(n_trees=4, max_depth=6))
+        return sorted(model.score(rows).select("customer_id", "pred_open_prob").collect())
+
+    assert scores(1) == scores(7)
+
+
+@pytest.mark.parametrize("n_rows", [300, 5000])
+def test_boosted_leaves_have_the_logged_share_at_any_size(spark, tmp_path, n_rows):
+    settings = replace(QUICK, boosting=Boosting(n_rounds=2, min_leaf_share=0.1))
+    history, runs = generate_campaign(spark, n_rows), f"{tmp_path}/runs"
+    summary = train(history, f"{tmp_path}/models", runs, settings, model_names=["boosted_trees"])
+    [run] = RunLog(spark, runs).read().collect()
+    least = float(dict(run.params)["min_leaf_share"]) * summary.first().fit_rows
+    model = OpenModel.load(spark, run.model_path)
+    sizes = to_pandas(saved_nodes(spark, model.trees, model.trees_path(run.model_path))).n_rows
+    assert least <= sizes.min() < 2 * least
+
+
+def test_the_engineered_forest_learns_that_holders_of_new_cards_open_more(spark, medium_dir):
+    large_dir = medium_dir.replace("sf0.01", "sf0.1")
+    settings = replace(QUICK, forest=Forest(n_trees=10, max_depth=8))
+    test = to_pandas(modelling.engineered_forest(spark, large_dir, settings).where("is_test"))
+    means = test.pred_open_prob.groupby(test.card_age_days.between(1, 365)).mean()
+    assert means[True] > means[False] + 0.02
