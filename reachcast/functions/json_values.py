@@ -2,6 +2,10 @@
 
 ``from_json`` turns numbers into strings and cannot tell a missing field from a mistyped one.
 A variant keeps each value's own JSON type, so that validation can.
+
+It does round a number that has an exponent or very many digits. Those rare numbers are therefore
+turned into strings before parsing, marked by a ``tag`` that no other string begins with, and are
+then read digit by digit.
 """
 
 from __future__ import annotations
@@ -10,6 +14,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SIGNED_DIGITS = r"\A[+-]?[0-9]++\z"
+_MAY_BE_ROUNDED = r"[0-9](?:[eE]|[0-9.]{29})"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_EXACT_NUMBER = r"[-0-9][0-9.]{0,29}+(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_UP_TO_ROUNDED_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_EXACT_NUMBER})*+)({_NUMBER})(?!\s*:)'
+
+
+def with_tagged_numbers(text: Column, tag: Column) -> Column:
+    """JSON text in which the numbers that parsing would round are strings that begin with ``tag``.
+
+    Text that was not valid JSON is not valid afterwards either.
+    """
+    replacement = F.concat(F.lit('$1"'), tag, F.lit(':$2"'))
+    tagged = F.regexp_replace(text, F.lit(_UP_TO_ROUNDED_NUMBER), replacement)
+    return F.when(text.rlike(_MAY_BE_ROUNDED), tagged).otherwise(text)
 
 
 def kind_of(value: Column) -> Column:
@@ -17,17 +36,25 @@ def kind_of(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
 
 
-def text_of(value: Column) -> Column:
+def text_of(value: Column, tag: Column) -> Column:
     """The content of a JSON string; null for any other value."""
-    return F.when(kind_of(value) == "STRING", value.try_cast("string"))
+    text = value.try_cast("string")
+    return F.when((kind_of(value) == "STRING") & ~text.startswith(tag), text)
 
 
-def whole_number_of(value: Column) -> Column:
+def whole_number_of(value: Column, tag: Column) -> Column:
     """A bigint from ``42``, ``42.0``, ``4.2e1`` or ``"42"``; null for any other value."""
-    kind, text, real = kind_of(value), value.try_cast("string"), value.try_cast("double")
-    is_whole = (
-        F.when(kind == "BIGINT", True)
-        .when(kind == "DOUBLE", (real == F.rint(real)) & (F.abs(real) < 2.0**63))
-        .otherwise(text.rlike(_SIGNED_DIGITS))
-    )
-    return F.when(is_whole, value.try_cast("long"))
+    text = value.try_cast("string")
+    is_plain = (kind_of(value) == "BIGINT") | text.rlike(_SIGNED_DIGITS)
+    tagged = _exactly_whole(F.substring_index(text, ":", -1))
+    return F.when(is_plain, value.try_cast("long")).when(text.startswith(tag), tagged)
+
+
+def _exactly_whole(number: Column) -> Column:
+    """A number is whole if its exponent moves the point past its last digit other than 0."""
+    parts = F.split(number, "[eE]")
+    mantissa, exponent = parts[0], F.zeroifnull(F.get(parts, 1).try_cast("double"))
+    digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    zeros = F.length(F.substring_index(mantissa, ".", 1)) + exponent - F.length(digits)
+    written_out = F.concat(digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
+    return F.when(digits.isin("", "-"), 0).when(zeros.between(0, 19), written_out.try_cast("long"))

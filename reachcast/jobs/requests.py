@@ -9,7 +9,7 @@ from reachcast.frames import run_together
 from reachcast.models.store import FOREST, ModelStore
 from reachcast.settings import SCORE, Features
 from reachcast.sources import requests as payloads
-from reachcast.sources.folders import replacing, scratch_folder, stage
+from reachcast.sources.folders import replacing, scratch_folder
 from reachcast.sources.tables import write_table
 
 
@@ -22,7 +22,7 @@ def check_requests(
     """
     spark = requests.sparkSession
     with scratch_folder(spark) as scratch:
-        validated = stage(payloads.validate_requests(requests, features=features), scratch)
+        validated = payloads.stage_validated(requests, scratch, features=features)
         records, faults, _ = run_together(
             spark,
             lambda: write_table(payloads.accepted_records(validated), f"{output_dir}/records"),
@@ -43,9 +43,8 @@ def answer_batches(
     spark = requests.sparkSession
     model = ModelStore(spark, models_dir).load(model_name)
     features = model.encoding.features
-    checked = payloads.validate_requests(requests, [payloads.BATCH_ENDPOINT], features)
     with scratch_folder(spark) as scratch:
-        validated = stage(checked, scratch)
+        validated = payloads.stage_validated(requests, scratch, [payloads.BATCH_ENDPOINT], features)
         # A reply is smaller than its request, which was a single value, so it fits in one too.
         in_order = F.sort_array(F.collect_list(F.struct("record_no", SCORE)))
         answered = (

@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+LAST_JSON_NAME_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _DEFAULTS = {
+    **LAST_JSON_NAME_COUNTS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python line behind every expression multiplies the time to build a plan.

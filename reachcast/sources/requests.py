@@ -14,12 +14,25 @@ from reachcast.frames import require_columns
 from reachcast.functions import json_values
 from reachcast.functions.once import evaluated_once
 from reachcast.functions.validity import all_of
+from reachcast.session import LAST_JSON_NAME_COUNTS, changed_settings
 from reachcast.settings import Features
+from reachcast.sources.folders import stage
 
 SINGLE_ENDPOINT = "/predict"
 BATCH_ENDPOINT = "/predict_batch"
 
 
+def stage_validated(
+    requests: DataFrame,
+    scratch: str,
+    endpoints: Sequence[str] = (SINGLE_ENDPOINT, BATCH_ENDPOINT),
+    features: Features = Features(),
+) -> DataFrame:
+    """Run :func:`validate_requests` once, in a session of any settings, and keep the result."""
+    with changed_settings(requests.sparkSession, LAST_JSON_NAME_COUNTS):
+        return stage(validate_requests(requests, endpoints, features), scratch)
+
+
 def validate_requests(
     requests: DataFrame,
     endpoints: Sequence[str] = (SINGLE_ENDPOINT, BATCH_ENDPOINT),
@@ -30,11 +43,10 @@ def validate_requests(
     ``faults`` lists ``(record_no, field_name, reason)``. A request without faults is ``accepted``
     and has its typed ``records`` in payload order; one bad record rejects the whole request.
 
-    Of repeated names in an object the last counts. Spark offers that only as a session setting,
-    which this function switches on.
+    Of repeated names in an object the last counts. Spark offers that only as a setting, which the
+    session must have, as one from ``build_session`` does.
     """
     require_columns(requests, ["request_id", "endpoint", "payload"])
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wanted = requests.where(F.col("endpoint").isin(*endpoints))
     distinct = wanted.select("request_id", "endpoint", "payload").dropDuplicates(["request_id"])
 
@@ -93,10 +105,13 @@ def _parsed(requests: DataFrame, features: Features) -> DataFrame:
 
     Spark stops reading after the first JSON value and ignores what follows. So the payload is read
     inside an array, followed by its own hash: text that trails the value, or that closes the array
-    early, keeps the hash from turning up as the second element.
+    early, keeps the hash from turning up as the second element. No payload holds its own hash, so
+    that ``seal`` also serves to tag numbers.
     """
-    seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]"))
+    requests = requests.withColumn("seal", F.xxhash64("payload").cast("string"))
+    seal = F.col("seal")
+    tagged = json_values.with_tagged_numbers(F.col("payload"), seal)
+    sealed = F.concat(F.lit("["), tagged, F.lit(","), seal, F.lit("]"))
     item = f"struct<{', '.join(f'`{name}`: variant' for name in features.names)}>"
     batch = F.try_variant_get("pair", "$[0]", f"array<{item}>")
     single = F.array_compact(F.array(F.try_variant_get("pair", "$[0]", item)))
@@ -110,8 +125,9 @@ def _parsed(requests: DataFrame, features: Features) -> DataFrame:
 
 def _typed_record(item: Column, features: Features) -> Column:
     """The features of one record; those that are missing or mistyped are null."""
-    numbers = [json_values.whole_number_of(item[name]).alias(name) for name in features.numeric]
-    texts = [json_values.text_of(item[name]).alias(name) for name in features.categorical]
+    seal = F.col("seal")
+    numbers = [json_values.whole_number_of(item[n], seal).alias(n) for n in features.numeric]
+    texts = [json_values.text_of(item[n], seal).alias(n) for n in features.categorical]
     return F.struct(*numbers, *texts)
 
 

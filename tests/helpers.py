@@ -57,18 +57,6 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         assert all(same(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
-@contextmanager
-def session_settings(spark, values):
-    """Change SQL settings that the session leaves at their defaults, for the length of a block."""
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @contextmanager
 def stopped_before_publishing(marker="_published"):
     """Expect the block to fail just before it publishes an output whose path holds ``marker``."""

@@ -8,9 +8,10 @@ from reachcast.frames import local_frame
 from reachcast.models import node_tables
 from reachcast.models.imported_forest import INPUT_NAMES, NUMERIC, ImportedForest
 from reachcast.plans import imported_forest as plans
+from reachcast.session import changed_settings
 from reachcast.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, read_rows, session_settings, to_pandas
+from tests.helpers import assert_same_rows, read_rows, to_pandas
 
 
 def explained_by_enumeration(data_dir, limit=None):
@@ -39,7 +40,7 @@ def attribution_rows(explained):
 @pytest.mark.parametrize("batch_size", ["1", "10000"], ids=["row by row", "by lookup"])
 def test_attributions_equal_the_definition_of_shapley_values(spark, awkward_dir, batch_size):
     forest = ImportedForest(read_table(spark, awkward_dir, "saved_forest"))
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
         result = forest.attributions(read_table(spark, awkward_dir, "new_customers")).collect()
     assert_same_rows(result, attribution_rows(explained_by_enumeration(awkward_dir)), 1e-12)
 

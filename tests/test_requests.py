@@ -1,5 +1,6 @@
 from reachcast.jobs.requests import check_requests
 from reachcast.plans import ingest
+from reachcast.session import LAST_JSON_NAME_COUNTS, changed_settings
 from reachcast.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, read_rows
@@ -25,7 +26,10 @@ def test_faults_equal_a_strict_json_reading(spark, data_dir):
 
 
 def test_rejected_requests_are_quarantined_with_payload_and_reason(spark, awkward_dir, tmp_path):
-    check_requests(read_table(spark, awkward_dir, "score_requests"), str(tmp_path))
+    [setting] = LAST_JSON_NAME_COUNTS
+    with changed_settings(spark, {setting: "false"}):
+        check_requests(read_table(spark, awkward_dir, "score_requests"), str(tmp_path))
+        assert spark.conf.get(setting) == "false"
     rejected = spark.read.parquet(f"{tmp_path}/rejected").collect()
     expected = [(key, payload) for key, (payload, _, bad) in validated(awkward_dir).items() if bad]
     assert_same_rows([(row.request_id, row.payload) for row in rejected], expected)

@@ -4,10 +4,11 @@ import pytest
 
 from reachcast.frames import MissingColumnsError, local_frame
 from reachcast.plans import ingest
+from reachcast.session import changed_settings
 from reachcast.settings import Features
 from reachcast.sources.uploads import Uploads, campaign_columns
 from tests import brute_force
-from tests.helpers import assert_same_rows, read_rows, session_settings
+from tests.helpers import assert_same_rows, read_rows
 
 
 def expected_lines(uploads):
@@ -41,7 +42,7 @@ def test_a_folder_reads_like_a_table_even_in_many_splits(spark, awkward_dir, tmp
     uploads = [u for u in uploads if u["csv_text"] and not u["csv_text"].endswith("\r")]
     for upload in uploads:
         Path(tmp_path, f"{upload['upload_id']}.csv").write_bytes(upload["csv_text"].encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         records = Uploads.from_folder(spark, str(tmp_path)).records()
     rows = records.select("file_name", "row_no", *campaign_columns(), "malformed").collect()
     numbered = [(int(name.removesuffix(".csv")), *values) for name, *values in rows]
