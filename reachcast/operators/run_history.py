@@ -63,12 +63,13 @@ def log_growth(before: DataFrame, after: DataFrame, experiment: str) -> DataFram
     """Per model name, an experiment's runs in two states of the log, and the newest added AUC."""
     states = experiment_runs(before, experiment).withColumn("is_before", F.lit(True))
     states = states.union(experiment_runs(after, experiment).withColumn("is_before", F.lit(False)))
-    runs = states.groupBy("run_id", "run_name", "roc_auc").agg(
+    runs = states.groupBy("run_id", "start_time", "run_name", "roc_auc").agg(
         F.bool_or("is_before").alias("was_logged"),
         F.bool_or(~F.col("is_before")).alias("is_logged"),
     )
+    added_at = F.when(~F.col("was_logged"), F.struct("start_time", "run_id"))
     return runs.groupBy("run_name").agg(
         F.count_if("was_logged").alias("runs_before"),
         F.count_if("is_logged").alias("runs_after"),
-        F.max_by("roc_auc", F.when(~F.col("was_logged"), F.col("run_id"))).alias("new_roc_auc"),
+        F.max_by("roc_auc", added_at).alias("new_roc_auc"),
     )

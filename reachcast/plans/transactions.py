@@ -27,6 +27,9 @@ WITH transactions AS (
     SELECT DISTINCT * REPLACE (CASE WHEN isfinite(amount) THEN amount END AS amount,
                                CASE WHEN is_fraud IN (0, 1) THEN is_fraud END AS is_fraud)
     FROM card_transactions
+), scaled AS (
+    SELECT *, amount / greatest(max(abs(amount)) OVER (PARTITION BY user_id), 1) AS share
+    FROM transactions
 ), features AS (
     SELECT *,
         CASE WHEN user_id IS NOT NULL AND tx_time IS NOT NULL THEN
@@ -36,7 +39,7 @@ WITH transactions AS (
         END AS tx_rolling,
         CASE WHEN user_id IS NULL OR count(amount) OVER history < 2 THEN NULL
              WHEN min(amount) OVER history = max(amount) OVER history THEN 0
-             ELSE (amount - avg(amount) OVER history) / stddev_samp(amount) OVER history
+             ELSE (share - avg(share) OVER history) / stddev_samp(share) OVER history
         END AS amount_z_score,
         CASE WHEN user_id IS NOT NULL THEN
             avg(is_fraud) OVER (in_order ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
@@ -46,7 +49,7 @@ WITH transactions AS (
         END AS prior_fraud_rate,
         floor((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(card_issue_date)) / 86400000000)::BIGINT
             AS card_age_days
-    FROM transactions
+    FROM scaled
     WINDOW history AS (PARTITION BY user_id),
            in_order AS (PARTITION BY user_id ORDER BY tx_time NULLS LAST, tx_id)
 )
@@ -156,8 +159,8 @@ FROM features
 def velocity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The velocity table after all transactions have streamed in."""
     output = new_folder(spark, "velocity")
-    feed = Feed.replaying(spark, data_dir, "card_transactions")
-    streamed_velocity.start(spark, feed, output).awaitTermination()
+    with Feed.replaying(spark, data_dir, "card_transactions") as feed:
+        streamed_velocity.start(spark, feed, output).awaitTermination()
     return streamed_velocity.read(spark, output).drop("tx_time")
 
 
@@ -167,17 +170,20 @@ VELOCITY_STREAM_SQL = _FEATURES_SQL + "SELECT tx_id, user_id, tx_rolling FROM fe
 def user_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user profiles after all transactions have streamed in."""
     output = new_folder(spark, "profiles")
-    feed = Feed.replaying(spark, data_dir, "card_transactions")
-    user_profiles.start(spark, feed, output).awaitTermination()
+    with Feed.replaying(spark, data_dir, "card_transactions") as feed:
+        user_profiles.start(spark, feed, output).awaitTermination()
     return user_profiles.read(spark, output)
 
 
 USER_PROFILE_STREAM_SQL = f"""{_FEATURES_SQL}, aged AS (
     SELECT *, row_number() OVER (PARTITION BY user_id
-                                 ORDER BY tx_time DESC NULLS FIRST, tx_id DESC) AS age
+                                 ORDER BY tx_time DESC NULLS FIRST, tx_id DESC) AS age,
+           greatest(max(abs(amount)) OVER (PARTITION BY user_id), 1) AS unit
     FROM transactions WHERE user_id IS NOT NULL
 )
-SELECT user_id, count(*) AS tx_count, max(tx_time) AS last_tx_time, avg(amount) AS amount_mean,
-       stddev_samp(amount) AS amount_stddev, avg(is_fraud) FILTER (age <= 7) AS rolling_fraud_rate
+SELECT user_id, count(*) AS tx_count, max(tx_time) AS last_tx_time,
+       avg(amount / unit) * max(unit) AS amount_mean,
+       stddev_samp(amount / unit) * max(unit) AS amount_stddev,
+       avg(is_fraud) FILTER (age <= 7) AS rolling_fraud_rate
 FROM aged GROUP BY user_id
 """

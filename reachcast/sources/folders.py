@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, closing, contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -76,15 +76,18 @@ def enable_checkpoints(spark: SparkSession) -> None:
     """Make sure that the context has a checkpoint folder, which long fits need to cut lineage.
 
     It is the one that the cluster names. Only a session on a single machine may fall back on a
-    temporary folder.
+    temporary folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir():
         return
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if not folder and not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reachcast-"))
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="reachcast-")
+        _remove_at_exit(spark, folder)
+    context.setCheckpointDir(folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -99,32 +102,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def fresh_folder(spark: SparkSession, prefix: str, *, keep: bool) -> Iterator[str]:
-    """Make a folder whose path is ``prefix`` plus a random ending, and remove it after the block.
+class OwnFolder:
+    """A new folder, at ``prefix`` plus a random ending. Only such a one can be removed."""
 
-    With ``keep``, it is removed only if the block fails.
-    """
-    folder = f"{prefix}-{uuid.uuid4().hex}"
-    file_system, made = _locate(spark, folder)
-    file_system.mkdirs(made)
-    is_kept = False
-    try:
-        yield folder
-        is_kept = keep
-    finally:
-        if not is_kept:
-            file_system.delete(made, True)
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        self.path = f"{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._file_system.delete(self._made, True)
 
 
-def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder for intermediate tables, within the shared one, that lasts for one block."""
-    return fresh_folder(spark, f"{shared_folder(spark)}/scratch", keep=False)
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
 
 def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Compute costly rows once and continue from a written copy, which survives lost executors."""
+    """Compute costly rows once and continue from a written copy, which survives lost executors.
+
+    The copy lasts as long as ``scratch``, or else until the application ends.
+    """
     spark = rows.sparkSession
     path = f"{scratch or shared_folder(spark)}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(path)
+    if scratch is None:
+        _remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, made = _locate(spark, own_folder)
+    file_system.deleteOnExit(made)

@@ -2,30 +2,55 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reachcast.frames import local_frame
 from reachcast.operators.matching import keep_matching
+from reachcast.operators.sliced_window import MAX_BROADCAST_ROWS
+from reachcast.sources import folders
 from reachcast.sources.versions import VersionedFolder
 
 WRITES_PER_MERGE = 8
+ROWS_PER_PARTITION = 1_000_000
 
 _REPLACEMENT = "whole-table"
+_PARTITION = "_partition"
+
+
+def id_range(column: str) -> str:
+    """A locality for ids that are given out in order, so that recent ones lie together."""
+    return f"`{column}` div 65536"
+
+
+class _Write(NamedTuple):
+    """A published folder, and what its ``layout.json`` says about it."""
+
+    path: str
+    n_rows: int
+    n_partitions: int
+    schema: dict
+    note: str | None
 
 
 class KeyedTable:
     """A table with one current row per key. Every write lands whole or not at all.
 
-    A write holds only the rows that changed, and readers take each key's newest row. Every 8th
-    write also takes in the 7 before it, every 64th the 63 before it, and so on. So readers open few
-    folders, and a row is copied only a few times however long the table lives.
+    A write holds only the rows that changed, and readers leave out what a later write replaced.
+    Every 8th write also takes in the 7 before it, every 64th the 63 before it, and so on. So
+    readers open few folders, and a row is copied only a few times however long the table lives.
 
-    Files are sorted by ``sort_by``, by default the key, so that lookups skip most of their content.
-    A table that is ``append_only`` never gets a key twice, and is read without a shuffle.
+    ``locality`` is an SQL expression, by default the first key column, that never changes for a
+    key. Rows are partitioned by its hash, into as many partitions as keeps each small. A lookup
+    reads only those that it touches, so its cost does not grow with the table.
+    A table that is ``append_only`` never gets a key twice.
     """
 
     def __init__(
@@ -35,87 +60,132 @@ class KeyedTable:
         key: Sequence[str],
         schema: str | None = None,
         *,
-        sort_by: Sequence[str] = (),
+        locality: str | None = None,
         append_only: bool = False,
     ) -> None:
         self.spark = spark
         self.key = list(key)
         self._folder = VersionedFolder(spark, root)
         self._schema = schema
-        self._sort_by = list(sort_by or key)
+        self._locality = F.expr(locality) if locality else F.col(key[0])
         self._append_only = append_only
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._writes())
+        return bool(self._paths())
 
     def has_applied(self, label: str) -> bool:
         """Whether the upsert with this label was completed."""
         return self._folder.has(label)
 
+    def note(self) -> str | None:
+        """The text that was stored when the table was last replaced."""
+        return next((write.note for write in self._live(self._paths())), None)
+
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current()
+        return self._current(self._live(self._paths()))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``; only those are shuffled.
+    def lookup(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The current rows that match a row of ``wanted`` in the ``on`` columns, by default all.
 
-        Outdated rows are matched too, so its columns must be ones that never change for a key.
+        ``wanted`` must have the columns of the locality, and rows that match must agree in it.
         """
-        return self._current(wanted)
+        writes, on = self._live(self._paths()), list(on or wanted.columns)
+        rows = self._current(writes, wanted.dropna(subset=on))
+        return keep_matching(rows, wanted.select(*on), self.key) if writes else rows
 
     def unknown(self, delivery: DataFrame) -> DataFrame:
         """One row of ``delivery`` for each key that the table does not have yet."""
-        known = self.lookup(delivery.select(*self.key))
+        known = self.lookup(delivery, self.key)
         unseen = delivery.dropDuplicates(self.key).join(known, self.key, "left_anti")
         return unseen.select(*delivery.columns)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, note: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, _REPLACEMENT)
+        self._write(rows, [], _REPLACEMENT, note)
 
     def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace rows by key; ``changes`` has each key at most once."""
-        writes = self._writes()
-        count = len(writes) + 1
-        taken_in = self._parts(writes, after=count - _writes_held_by(count))
-        self._write(self._newest([*taken_in, changes]), label)
-
-    def _current(self, wanted: DataFrame | None = None) -> DataFrame:
-        if parts := self._parts(self._writes()):
-            return self._newest(parts, wanted)
-        if self._schema is None:
-            raise FileNotFoundError(f"No table has been written at {self._folder.root}")
-        return local_frame(self.spark, [], self._schema)
+        """Insert or replace rows by key; ``changes`` has each key at most once.
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        with self._folder.publish(label) as folder:
-            rows.sortWithinPartitions(*self._sort_by).write.parquet(f"{folder}/rows")
-
-    def _writes(self) -> list[str]:
-        """The paths written since the table was last replaced, oldest first."""
+        Folders that this object wrote, and that an earlier write already took in, are removed. A
+        reader thus has the time of one write to finish.
+        """
+        paths = self._paths()
+        live, count = self._live(paths), len(paths) + 1
+        self._folder.expire([write.path for write in live])
+        covered = set(paths[count - _writes_held_by(count) :])
+        taken_in = [write for write in live if write.path in covered]
+        self._write(changes, taken_in, label, live[0].note if live else None)
+
+    def _write(
+        self, changes: DataFrame, taken_in: list[_Write], label: str, note: str | None
+    ) -> None:
+        changes = changes.persist()
+        try:
+            parts = [(self._rows(write), write.n_rows) for write in taken_in]
+            parts.append((changes, changes.count()))
+            rows, n_rows = self._newest(parts), sum(size for _, size in parts)
+            n_partitions = max(math.ceil(n_rows / ROWS_PER_PARTITION), 1)
+            placed = rows.withColumn(_PARTITION, self._partition(n_partitions))
+            placed = placed.hint("rebalance", _PARTITION)
+            placed = placed.sortWithinPartitions(_PARTITION, self._locality)
+            with self._folder.publish(label) as folder:
+                placed.write.partitionBy(_PARTITION).parquet(f"{folder}/rows")
+                write = _Write(folder, n_rows, n_partitions, rows.schema.jsonValue(), note)
+                if taken_in:
+                    write = write._replace(n_rows=self._rows(write).count())
+                layout = {name: value for name, value in write._asdict().items() if name != "path"}
+                folders.create_file(self.spark, f"{folder}/layout.json", json.dumps(layout))
+        finally:
+            changes.unpersist()
+
+    def _paths(self) -> list[str]:
+        """The folders written since the table was last replaced, oldest first."""
         versions = self._folder.versions()
         fresh_starts = [i for i, version in enumerate(versions) if version.label == _REPLACEMENT]
-        return [f"{version.path}/rows" for version in versions[max(fresh_starts, default=0) :]]
-
-    def _parts(self, writes: list[str], after: int = 0) -> list[DataFrame]:
-        """The few writes that hold all those past the first ``after``, oldest first."""
-        paths, count = [], len(writes)
-        while count > after:
-            paths.insert(0, writes[count - 1])
+        return [version.path for version in versions[max(fresh_starts, default=0) :]]
+
+    def _live(self, paths: list[str]) -> list[_Write]:
+        """The few writes that hold all the others, oldest first."""
+        writes, count = [], len(paths)
+        while count:
+            layout = json.loads(folders.read_file(self.spark, f"{paths[count - 1]}/layout.json"))
+            writes.insert(0, _Write(paths[count - 1], **layout))
             count -= _writes_held_by(count)
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return [reader.parquet(path) for path in paths]
-
-    def _newest(self, parts: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
-        numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
-        rows = reduce(DataFrame.unionByName, numbered)
-        if wanted is not None:
-            rows = keep_matching(rows, wanted, self.key)
-        if len(parts) > 1 and not self._append_only:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_part"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("_part", "_age")
+        return writes
+
+    def _partition(self, n_partitions: int) -> Column:
+        # As text, equal numbers hash alike whatever their width.
+        return F.pmod(F.xxhash64(self._locality.cast("string")), n_partitions)
+
+    def _rows(self, write: _Write, wanted: DataFrame | None = None) -> DataFrame:
+        schema, paths = StructType.fromJson(write.schema), [f"{write.path}/rows"]
+        if wanted is not None and write.n_partitions > 1:
+            touched = wanted.select(self._partition(write.n_partitions)).distinct().collect()
+            names = {f"{_PARTITION}={number}" for (number,) in touched}
+            present = names.intersection(folders.list_names(self.spark, paths[0]))
+            paths = [f"{paths[0]}/{name}" for name in sorted(present)]
+        return self.spark.read.schema(schema).parquet(*paths).drop(_PARTITION)
+
+    def _current(self, writes: list[_Write], wanted: DataFrame | None = None) -> DataFrame:
+        if writes:
+            return self._newest([(self._rows(write, wanted), write.n_rows) for write in writes])
+        if self._schema is None:
+            raise FileNotFoundError(f"No table has been written at {self._folder.root}")
+        return local_frame(self.spark, [], self._schema)
+
+    def _newest(self, parts: list[tuple[DataFrame, int]]) -> DataFrame:
+        """Take from each part the keys that no later one has. Few later keys are broadcast."""
+        kept = []
+        for nth, (rows, _) in enumerate(parts, 1):
+            if (later := parts[nth:]) and not self._append_only:
+                keys = reduce(DataFrame.union, (part.select(*self.key) for part, _ in later))
+                if sum(size for _, size in later) <= MAX_BROADCAST_ROWS:
+                    keys = F.broadcast(keys)
+                rows = rows.join(keys, self.key, "left_anti").select(*rows.columns)
+            kept.append(rows)
+        return reduce(DataFrame.unionByName, kept)
 
 
 def _writes_held_by(count: int) -> int:

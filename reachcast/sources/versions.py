@@ -8,7 +8,7 @@ must have one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own: list[folders.OwnFolder] = []
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
@@ -50,7 +51,20 @@ class VersionedFolder:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, '.', '-' and '_': {label!r}")
         number = max((version.number for version in self.versions()), default=0) + 1
-        prefix = f"{self.root}/{number:010d}-{label}"
-        with folders.fresh_folder(self.spark, prefix, keep=True) as folder:
-            yield folder
-        folders.create_file(self.spark, f"{self.root}/_published/{folder.rpartition('/')[2]}")
+        folder = folders.OwnFolder(self.spark, f"{self.root}/{number:010d}-{label}")
+        try:
+            yield folder.path
+        except BaseException:
+            folder.remove()
+            raise
+        folders.create_file(self.spark, f"{self.root}/_published/{folder.path.rpartition('/')[2]}")
+        self._own.append(folder)
+
+    def expire(self, needed: Collection[str]) -> None:
+        """Remove the content of the versions that this object published, but for ``needed`` paths.
+
+        Their markers stay, so their numbers and labels are still known.
+        """
+        for folder in [folder for folder in self._own if folder.path not in needed]:
+            folder.remove()
+            self._own.remove(folder)

@@ -7,14 +7,15 @@ The streams therefore keep none: what they need to remember is in their tables o
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reachcast.sources.folders import new_folder, scratch_folder, stage
-from reachcast.sources.keyed_table import KeyedTable
+from reachcast.sources.folders import scratch_folder, stage
+from reachcast.sources.keyed_table import KeyedTable, id_range
 from reachcast.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -31,19 +32,23 @@ class Feed:
     interval: str | None = None
 
     @classmethod
-    def replaying(cls, spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> Feed:
+    @contextmanager
+    def replaying(
+        cls, spark: SparkSession, data_dir: str, name: str, batches: int = 3
+    ) -> Iterator[Feed]:
         """Deliver a stored table in several batches, as for a backfill.
 
         A table with enough files is read where it lies. Otherwise its rows are copied, unchanged,
-        into more files.
+        into more files, which last as long as the block.
         """
         rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
         n_files = len(rows.inputFiles())
-        if n_files < batches:
-            folder, per_file = new_folder(spark, "replay"), math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
-            n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        return cls(folder, math.ceil(n_files / batches))
+        with scratch_folder(spark) as scratch:
+            if n_files < batches:
+                folder, per_file = f"{scratch}/replay", math.ceil(rows.count() / batches)
+                rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
+                n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+            yield cls(folder, math.ceil(n_files / batches))
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """The arriving rows, with the declared schema of the named standard table."""
@@ -85,8 +90,8 @@ def start_upserts(
     """
     spark, seen = stream.sparkSession, None
     if once_per:
-        schema = f"{once_per} bigint"
-        seen = KeyedTable(spark, f"{output_dir}/seen", [once_per], schema, append_only=True)
+        root, schema, locality = f"{output_dir}/seen", f"{once_per} bigint", id_range(once_per)
+        seen = KeyedTable(spark, root, [once_per], schema, locality=locality, append_only=True)
 
     def apply(rows: DataFrame, number: int) -> None:
         # A new checkpoint counts batches from 0 again, but under a new id.

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reachcast.models.open_model import OpenModel
 from reachcast.models.store import FOREST, ModelStore
-from reachcast.sources.keyed_table import KeyedTable
-from reachcast.sources.requests import SINGLE_ENDPOINT, rejection_reason, validate_requests
+from reachcast.sources.keyed_table import KeyedTable, id_range
+from reachcast.sources.requests import SINGLE_ENDPOINT, rejection_reason, stage_validated
 from reachcast.streaming.feeds import Batch, Feed, start_upserts
 
 _SCHEMA = (
@@ -43,11 +43,13 @@ def read_rejected(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/replies", ["request_id"], _SCHEMA, append_only=True)
+    root, key = f"{output_dir}/replies", "request_id"
+    return KeyedTable(spark, root, [key], _SCHEMA, locality=id_range(key), append_only=True)
 
 
 def _replies(table: KeyedTable, model: OpenModel, batch: Batch) -> DataFrame:
-    validated = validate_requests(table.unknown(batch.rows), features=model.encoding.features)
+    new = table.unknown(batch.rows)
+    validated = stage_validated(new, batch.scratch, features=model.encoding.features)
     records = validated.withColumn("record", F.get("records", 0)).select("*", "record.*")
     return model.score(records, "open_probability").select(
         "request_id",

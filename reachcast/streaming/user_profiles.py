@@ -6,6 +6,7 @@ however long its users' histories are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,12 +19,15 @@ from reachcast.operators.transactions import FRAUD_RATE
 from reachcast.sources.keyed_table import KeyedTable
 from reachcast.streaming.feeds import Batch, Feed, start_upserts
 
-# ``squares`` is the sum of squared deviations from the mean; ``recent`` is newest first.
+# ``deviation`` is that of the population; ``recent`` is newest first.
 _SCHEMA = (
     "user_id bigint, tx_count bigint, last_tx_time timestamp_ntz, amounts bigint, mean double, "
-    "squares double, recent array<struct<moment: bigint, tx_id: bigint, label: int>>"
+    "deviation double, recent array<struct<moment: bigint, tx_id: bigint, label: int>>"
 )
 
+# Amounts beyond this are divided by its square first, so that their own squares stay finite.
+_HUGE = 2.0**300
+
 
 def start(
     spark: SparkSession, feed: Feed, output_dir: str, window_transactions: int = 7
@@ -39,14 +43,15 @@ def start(
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per user: count, latest time, mean and sample deviation of amounts, and recent fraud rate."""
     labels = F.array_compact("recent.label")
-    variance = F.when(F.col("amounts") > 1, F.col("squares") / (F.col("amounts") - 1))
+    n = F.col("amounts")
+    sample_deviation = F.when(n > 1, F.col("deviation") * F.sqrt(n / (n - 1)))
     profiles = _table(spark, output_dir).read()
     return profiles.select(
         "user_id",
         "tx_count",
         "last_tx_time",
         F.col("mean").alias("amount_mean"),
-        F.sqrt(variance).alias("amount_stddev"),
+        sample_deviation.alias("amount_stddev"),
         F.try_divide(F.size(F.array_remove(labels, 0)), F.size(labels)).alias(FRAUD_RATE),
     )
 
@@ -58,14 +63,21 @@ def _table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def _summarize(transactions: DataFrame, window: int) -> DataFrame:
     """Profiles of one batch. Both halves are reduced before the shuffle, even for a busy user."""
     amount = finite_or_null("amount")
-    # The average of equal amounts can be off in the last bit, which a merge would take for spread.
-    mean = F.when(F.min(amount) == F.max(amount), F.min(amount)).otherwise(F.avg(amount))
+
+    def measured(statistic: Callable[[Column], Column], if_equal: Column | float) -> Column:
+        # Statistics of equal amounts can be off in the last bit, which would be taken for spread.
+        return (
+            F.when(F.min(amount) == F.max(amount), if_equal)
+            .when(F.max(F.abs(amount)) > _HUGE, statistic(amount / _HUGE**2) * _HUGE**2)
+            .otherwise(statistic(amount))
+        )
+
     totals = transactions.groupBy("user_id").agg(
         F.count("*").alias("tx_count"),
         F.max("tx_time").alias("last_tx_time"),
         F.count(amount).alias("amounts"),
-        mean.alias("mean"),
-        (F.var_pop(amount) * F.count(amount)).alias("squares"),
+        measured(F.avg, F.min(amount)).alias("mean"),
+        measured(F.stddev_pop, 0.0).alias("deviation"),
     )
     newest_first = Window.partitionBy("user_id").orderBy(F.desc("moment"), F.desc("tx_id"))
     entry = F.struct("moment", "tx_id", flag_or_null("is_fraud").alias("label"))
@@ -80,23 +92,30 @@ def _summarize(transactions: DataFrame, window: int) -> DataFrame:
 
 
 def _changes(table: KeyedTable, window: int, batch: Batch) -> DataFrame:
-    """Merge the batch's profiles with the stored ones (Chan, Golub and LeVeque, 1979)."""
+    """Merge the batch's profiles with the stored ones (Chan, Golub and LeVeque, 1979).
+
+    Deviations are combined as the sides of right triangles, so no amount is ever squared.
+    """
     stored = table.lookup(batch.rows.select("user_id"))
     pairs = _summarize(batch.rows, window).alias("new").join(stored.alias("old"), "user_id", "left")
 
     def both(name: str) -> Column:
         return F.zeroifnull(f"old.{name}") + F.zeroifnull(f"new.{name}")
 
-    gap = F.col("new.mean") - F.col("old.mean")
-    new_share = F.try_divide("new.amounts", both("amounts"))
-    between = F.zeroifnull(gap**2 * F.col("old.amounts") * new_share)
+    def share(side: str) -> Column:
+        return F.try_divide(f"{side}.amounts", both("amounts"))
+
+    half_gap = F.col("new.mean") / 2 - F.col("old.mean") / 2
+    mean = F.col("old.mean") + half_gap * share("new") + half_gap * share("new")
+    within = (F.zeroifnull(F.sqrt(share(s)) * F.col(f"{s}.deviation")) for s in ("old", "new"))
+    between = F.zeroifnull(2 * F.sqrt(share("old") * share("new")) * half_gap)
     recent = F.concat("new.recent", F.coalesce("old.recent", F.array()))
     return pairs.select(
         "user_id",
         both("tx_count").alias("tx_count"),
         F.greatest("old.last_tx_time", "new.last_tx_time").alias("last_tx_time"),
         both("amounts").alias("amounts"),
-        F.coalesce(F.col("old.mean") + gap * new_share, "old.mean", "new.mean").alias("mean"),
-        (both("squares") + between).alias("squares"),
+        F.coalesce(mean, "old.mean", "new.mean").alias("mean"),
+        F.hypot(F.hypot(*within), between).alias("deviation"),
         F.slice(F.sort_array(recent, asc=False), 1, window).alias("recent"),
     )

@@ -37,7 +37,7 @@ def read(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/velocity", ["tx_id"], _SCHEMA, sort_by=["slot"])
+    return KeyedTable(spark, f"{output_dir}/velocity", ["tx_id"], _SCHEMA, locality="slot")
 
 
 def _changes(table: KeyedTable, config: Engineering, batch: Batch) -> DataFrame:

@@ -62,11 +62,15 @@ RECORD = {
 ODD_NUMBERS = [
     *("42.0", "4.2e1", "1E3", "100.00", "-0", "-0.0", "42.5", "1e-2", "1e30", "1e999"),
     *(str(HIGHEST), str(LOWEST), str(HIGHEST + 1), f"{HIGHEST}.0", "9" * 50),
+    *("9007199254740993e0", "4.20000000000000001e1", "1e-400", "9.223372036854775807e18"),
+    *("-9.223372036854775808E+18", "9.223372036854775808e18", "-0e999", "0.00420e4", "4200e-2"),
+    *(f"42.{'0' * 60}", f"42.{'0' * 60}1", "042e1", "4e", "4.e1", "4e1e1", "4-2e1", '"4.2e1"'),
     *('"42"', '"+42"', '"-007"', '"42.0"', '" 42"', '"42\\n"', '""', '"٤٢"', f'"{HIGHEST + 1}"'),
     *("true", "null", "[42]", '{"value": 42}', "NaN", "Infinity", "042", "+42", "42.", ".5"),
 ]
 ODD_TEXTS = [
     *('""', '"null"', r'"\u00e9\n\"\ud83c\udf81"'),
+    *(r'"1e3 \" 2e4"', "7e0"),
     *("7", "false", "null", '["a"]', '"a\tb"'),
 ]
 
@@ -84,7 +88,7 @@ def build():
         "card_transactions": _with_copies(rng, _transactions(rng)),
         "scored_contacts": [_contact(rng, i) for i in [LOWEST, HIGHEST, *range(598)]],
         "ab_outcomes": _with_copies(rng, [_outcome(rng, i) for i in range(400)]),
-        "training_runs": _with_copies(rng, [_run(rng, i) for i in range(-5, 115)]),
+        "training_runs": _with_copies(rng, [_run(rng, i) for i in [HIGHEST, *range(-5, 115)]]),
         "saved_forest": [(7 * depth, _tree(rng, depth)) for depth in (5, 0, 1, 3, 6)],
     }
 
@@ -151,6 +155,8 @@ def _requests(rng):
         json.dumps(dict(reversed(RECORD.items())), indent=2),
         json.dumps(RECORD | {"context": {"age": "old"}, "Age": 1}),
         json.dumps({"customer": RECORD}),
+        sound.replace("{", f'{{"serial": {"7" * 1200}, '),
+        sound.replace("{", "{1e3: 1, "),
         sound.replace('"age"', '"\\u0061ge"'),
         sound.replace('"age"', '"Age"'),
         sound.replace("{", '{"age": "bad", "extra": {"a": 1, "a": 2}, '),
@@ -159,7 +165,7 @@ def _requests(rng):
         sound.replace('"', "'"),
         json.dumps(sound),
         *(f" \n{sound}\t", f"{sound} x", f"{sound}]", f"{sound},1]", f"{sound},{sound}"),
-        *(sound[:-9], "{}", "[]", "7", "null", "", " ", f"[{sound}", f"\ufeff{sound}"),
+        *(sound[:-9], "{}", "[]", "7", "7e1", "null", "", " ", f"[{sound}", f"\ufeff{sound}"),
     ]
     calls = [(endpoint, text) for text in objects for endpoint in ("/predict", "/predict_batch")]
     calls += [("/predict_batch", f"[{sound}, {text}]") for text in objects]
@@ -195,6 +201,11 @@ def _transactions(rng):
                 datetime(2024, 6, 15) + timedelta(days=rng.randrange(11)),
             )
         )
+    # Users whose amounts are too large to be squared: always the same, varying, and at the limit.
+    huge = {7001: [1e200] * 9, 7002: [1e160 + step * 1e158 for step in range(9)]}
+    huge[7003] = [1.5e308, 1e308, -1e308] * 3
+    amounts = [(user, amount) for user, values in huge.items() for amount in values]
+    rows += [(6000 + i, user, START, a, 0, None, START) for i, (user, a) in enumerate(amounts)]
     return rows
 
 

@@ -14,7 +14,9 @@ from reachcast.models.store import ModelStore
 from reachcast.plans import lifecycle
 from reachcast.plans.experiments import AB_TEST_STREAM_SQL
 from reachcast.plans.transactions import USER_PROFILE_STREAM_SQL, VELOCITY_SQL
+from reachcast.session import LAST_JSON_NAME_COUNTS, changed_settings
 from reachcast.settings import Features
+from reachcast.sources import keyed_table
 from reachcast.sources.tables import SCHEMAS, table_path
 from reachcast.streaming import customers, experiments, scoring, user_profiles, velocity
 from reachcast.streaming.feeds import Feed
@@ -22,6 +24,11 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, read_rows, stopped_before_publishing
 
 
+@pytest.fixture(autouse=True)
+def several_partitions(monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_PARTITION", 60)
+
+
 def deliveries(data_dir, table, inbox):
     """Put one third of a table after another into the inbox."""
     rows = pq.read_table(table_path(data_dir, table))
@@ -106,7 +113,8 @@ def test_every_request_gets_one_reply_with_the_batch_score(
 ):
     output = f"{tmp_path}/output"
     for batch, feed in enumerate(deliveries(awkward_dir, "score_requests", tmp_path / "inbox")):
-        scoring.start(spark, feed, models_dir, output).awaitTermination()
+        with changed_settings(spark, dict.fromkeys(LAST_JSON_NAME_COUNTS, "false")):
+            scoring.start(spark, feed, models_dir, output).awaitTermination()
         forget_commit(output, batch)
 
     requests = read_rows(awkward_dir, "score_requests")
