@@ -16,6 +16,7 @@ from reachcast.operators.score_columns import for_every_score, one_row_per_score
 from reachcast.operators.sliced_window import SlicedWindow
 from reachcast.operators.slicing import SLICE
 from reachcast.settings import LABEL, SCORE, SENT
+from reachcast.sources.folders import stage
 
 CLASSES = (0, 1)
 
@@ -38,7 +39,7 @@ def roc_auc(
     Rows are first counted per distinct score, which disposes of ties. Pairs are then counted within
     slices of the score range, and finally between the slices.
     """
-    window = _score_counts(scored, score, by, label)
+    window = SlicedWindow.over(_score_counts(scored, score, by, label), [score], by, like=scored)
     within = _count_wins(window.rows, window.ordered_part, [*by, SLICE])
     overall = _count_wins(within, Window.partitionBy(*by).orderBy(SLICE), by, F.col("half_wins"))
     return overall.select(*by, "positives", "negatives", _share_of_wins().alias("roc_auc"))
@@ -93,11 +94,13 @@ def approximate_auc(
 def roc_curve(scored: DataFrame, score: str = SCORE, label: str = LABEL) -> DataFrame:
     """The points of the ROC curve by descending threshold, after the origin as point 0.
 
-    An inner point is left out when the step to it equals the step after it.
+    An inner point is left out when the step to it equals the step after it. The table is read
+    once, for its counts per score.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
+    counts = stage(_score_counts(scored, score, (), label))
     ascending = (
-        _score_counts(scored, score, (), label)
+        SlicedWindow.over(counts, [score])
         .with_running_totals(opens=positives, others=negatives)
         .with_trailing_totals(lower_positives=(positives, 1), lower_negatives=(negatives, 1))
     )
@@ -116,8 +119,8 @@ def roc_curve(scored: DataFrame, score: str = SCORE, label: str = LABEL) -> Data
         F.try_divide(true_positives, "opens_total").alias("tpr"),
     )
     zero = F.lit(0)
-    rates = [F.try_divide(zero, F.count_if(F.col(label) == value)) for value in CLASSES]
-    return points.union(scored.agg(zero, F.lit(None), zero, zero, *rates))
+    rates = [F.try_divide(zero, F.sum(total)) for total in (negatives, positives)]
+    return points.union(counts.agg(zero, F.lit(None), zero, zero, *rates))
 
 
 def confusion_matrix(scored: DataFrame, score: str = SCORE, label: str = LABEL) -> DataFrame:
@@ -168,13 +171,12 @@ def classification_report(scored: DataFrame, score: str = SCORE, label: str = LA
     return _count_cells(scored, score, label).select(F.inline(lines))
 
 
-def _score_counts(scored: DataFrame, score: str, by: Sequence[str], label: str) -> SlicedWindow:
-    """Positives and negatives per distinct score, in ascending order of score."""
-    counts = scored.groupBy(*by, score).agg(
+def _score_counts(scored: DataFrame, score: str, by: Sequence[str], label: str) -> DataFrame:
+    """Positives and negatives per distinct score."""
+    return scored.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("positives"),
         F.count_if(F.col(label) == 0).alias("negatives"),
     )
-    return SlicedWindow.over(counts, [score], by, like=scored)
 
 
 def _count_wins(

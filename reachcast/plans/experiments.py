@@ -34,7 +34,8 @@ def ab_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_lift_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same comparison within every past campaign, to see where scoring paid off."""
-    return backtest.lift_over_control(_marked(spark, data_dir, PER_CAMPAIGN), PER_CAMPAIGN)
+    marked = backtest.stage_marks(_marked(spark, data_dir, PER_CAMPAIGN), PER_CAMPAIGN)
+    return backtest.lift_over_control(marked, PER_CAMPAIGN)
 
 
 _OUTCOMES_SQL = """
@@ -71,8 +72,8 @@ FROM counted
 def ab_test_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live test's running counts and lift by day, after all outcomes have streamed in."""
     output = new_folder(spark, "experiments")
-    feed = Feed.replaying(spark, data_dir, "ab_outcomes")
-    streamed_experiments.start(spark, feed, output).awaitTermination()
+    with Feed.replaying(spark, data_dir, "ab_outcomes") as feed:
+        streamed_experiments.start(spark, feed, output).awaitTermination()
     return streamed_experiments.read(spark, output)
 
 
