@@ -18,9 +18,10 @@ MAX_CONCURRENT_ACTIONS = 8
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
-    def __init__(self, columns: Sequence[str]) -> None:
+    def __init__(self, columns: Sequence[str], hint: str | None = None) -> None:
         noun = "column" if len(columns) == 1 else "columns"
-        super().__init__(f"Missing required {noun}: {', '.join(columns)}")
+        message = f"Missing required {noun}: {', '.join(columns)}"
+        super().__init__(f"{message}. {hint}." if hint else message)
         self.columns = list(columns)
 
 

@@ -10,6 +10,7 @@ from reachcast.jobs.predict import predict
 from reachcast.models.store import FOREST
 from reachcast.operators.targeting import SELECTED, Selection, audience_outcome
 from reachcast.settings import CUSTOMER, LABEL, SCORE, Economics
+from reachcast.sources.csv_files import FAULT
 from reachcast.sources.tables import write_table
 
 
@@ -20,6 +21,9 @@ def build_audience(
     fraction: float = 0.3,
     economics: Economics = Economics(),
     model_name: str = FOREST,
+    *,
+    transactions: DataFrame | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Produce the send list for the next campaign.
 
@@ -27,7 +31,9 @@ def build_audience(
     columns, score, rank and ``expected_profit``, and writes its one-row ``totals``.
     """
     selection = Selection(fraction=fraction)
-    scores = predict(customers, models_dir, output_dir, model_name).drop("rejected")
+    scores = predict(
+        customers, models_dir, output_dir, model_name, transactions=transactions, strict=strict
+    ).drop("rejected", FAULT)
     profit = money_columns(F.lit(1), F.col(SCORE), economics)["profit"]
     members = selection.audience(scores).withColumn("expected_profit", profit)
     audience = write_table(members, f"{output_dir}/audience")

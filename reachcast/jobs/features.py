@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from reachcast.operators.transactions import derived_names, engineer_features, with_latest_features
-from reachcast.settings import Engineering, Settings
+from pyspark.sql.types import StructType
+
+from reachcast.frames import MissingColumnsError, require_columns
+from reachcast.operators.transactions import (
+    derived_names,
+    engineer_features,
+    input_columns,
+    switched_on,
+    with_latest_features,
+)
+from reachcast.settings import Engineering, Features, Settings, TransactionColumns
+from reachcast.sources.csv_files import FAULT, read_csv
 from reachcast.sources.folders import scratch_folder, stage
 from reachcast.sources.keyed_table import KeyedTable
-from reachcast.sources.tables import write_table
+from reachcast.sources.tables import SCHEMAS, write_table
 
 ACTION = "merge_action"
 
@@ -30,35 +39,89 @@ def write_customer_features(
     return write_table(with_latest_features(customers, transactions, config), output)
 
 
+def import_transactions(
+    spark: SparkSession, path: str, output_dir: str, config: Engineering = Engineering()
+) -> DataFrame:
+    """Load CSV exports. Write and return ``transactions``, typed, each once, with their features.
+
+    Broken lines go to ``rejected``; see :func:`read_transaction_csv`.
+    """
+    with scratch_folder(spark) as scratch:
+        sound = read_transaction_csv(spark, path, config, f"{output_dir}/rejected", scratch)
+        return write_transaction_features(sound, f"{output_dir}/transactions", config)
+
+
+def read_transaction_csv(
+    spark: SparkSession, path: str, config: Engineering, rejected_dir: str, scratch: str
+) -> DataFrame:
+    """The transactions in a CSV file, or in a folder of them whose headers may differ.
+
+    Every file must have the columns that the configured features need; unknown ones are left out.
+    A line with bad quotes, a wrong number of fields, an unreadable value or no id is written to
+    ``rejected_dir`` with that ``reason`` and the text of the ``line``.
+    """
+    standard = dict(zip(astuple(TransactionColumns()), astuple(config.columns), strict=True))
+    types = StructType()
+    for field in StructType.fromDDL(SCHEMAS["card_transactions"]):
+        types.add(standard.get(field.name, field.name), field.dataType, field.name != "tx_id")
+    inputs = input_columns(switched_on(config), config)
+    required = list(dict.fromkeys([config.columns.key, *inputs]))
+    lines = read_csv(spark, path, types, required=required, strict_values=True, scratch=scratch)
+    lines = stage(lines.select(*(n for n in types.names if n in lines.columns), FAULT), scratch)
+    fault = F.col(FAULT)
+    rejected = lines.where(fault.isNotNull()).select(fault.cause.alias("reason"), f"{FAULT}.line")
+    write_table(rejected, rejected_dir)
+    return lines.where(fault.isNull()).drop(FAULT)
+
+
 def add_model_inputs(
     customers: DataFrame,
     transactions: DataFrame,
     settings: Settings = Settings(),
     scratch: str | None = None,
 ) -> tuple[DataFrame, Settings]:
-    """Switch feature engineering on, for training or for scoring.
+    """Switch feature engineering on for training.
 
     Returns the customers with their latest transaction's features, 0 where there is none, and
     settings that list those as numeric features. They come from whole histories, before any split.
+    A model fitted under these settings remembers how the features were derived.
     """
-    names = derived_names(transactions, settings.engineering)
-    widened = with_latest_features(customers, transactions, settings.engineering).fillna(0, names)
+    config = settings.engineering.pinned()
+    names = derived_names(transactions, config)
     numeric = tuple(dict.fromkeys([*settings.features.numeric, *names]))
-    features = replace(settings.features, numeric=numeric)
+    features = replace(settings.features, numeric=numeric, derived_by=config)
+    widened = with_model_inputs(customers, transactions, features)
     return stage(widened, scratch), replace(settings, features=features)
 
 
+def with_model_inputs(
+    customers: DataFrame, transactions: DataFrame | None, features: Features
+) -> DataFrame:
+    """Add the transaction features among ``features``, derived as they were for training."""
+    if (config := features.derived_by) is None:
+        return customers
+    names = [name for name in switched_on(config) if name in features.numeric]
+    if transactions is None:
+        raise MissingColumnsError(names, "The model needs transactions to derive them from")
+    require_columns(transactions, input_columns(names, config))
+    return with_latest_features(customers, transactions, config).fillna(0, names)
+
+
 class FeatureTable:
     """Stored transactions with their features, into which later deliveries are merged.
 
-    ``merge_action`` tells what last happened to a row: ``kept`` since the table was built,
-    ``inserted`` by a merge, or ``refreshed`` because a merge brought its user another transaction.
+    ``config`` counts when the table is built. It is stored then, reference date included, and
+    merges follow what was stored. ``merge_action`` tells what last happened to a row: ``kept``
+    since the table was built, ``inserted`` by a merge, or ``refreshed`` because a merge brought its
+    user another transaction.
     """
 
     def __init__(self, spark: SparkSession, root: str, config: Engineering = Engineering()) -> None:
         self.spark = spark
         self.config = config
-        self._table = KeyedTable(spark, root, [config.columns.key])
+        key, user = config.columns.key, config.columns.user
+        by_user = f"coalesce(string(`{user}`), string(`{key}`))"
+        self._table = KeyedTable(spark, root, [key], locality=by_user)
 
     def exists(self) -> bool:
         """Whether the table has been built."""
@@ -70,8 +133,9 @@ class FeatureTable:
 
     def build(self, transactions: DataFrame) -> None:
         """Start the table afresh from a whole history."""
-        rows = engineer_features(transactions, self.config)
-        self._table.replace(rows.withColumn(ACTION, F.lit("kept")))
+        config = self.config.pinned()
+        rows = engineer_features(transactions, config)
+        self._table.replace(rows.withColumn(ACTION, F.lit("kept")), config.to_json())
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the unknown transactions, however old, and recompute only their users' rows.
@@ -82,9 +146,10 @@ class FeatureTable:
             new = stage(self._table.unknown(delivery), scratch)
             if new.isEmpty():
                 return
-            earlier = self._table.lookup(new.select(self.config.columns.user))
+            config = Engineering.from_json(self._table.note())
+            earlier = self._table.lookup(new, [config.columns.user])
             histories = new.withColumn(ACTION, F.lit("inserted")).unionByName(
                 earlier.select(*new.columns).withColumn(ACTION, F.lit("refreshed"))
             )
-            changes = engineer_features(stage(histories, scratch), self.config, has_repeats=False)
+            changes = engineer_features(stage(histories, scratch), config, has_repeats=False)
             self._table.upsert(changes, "merge")

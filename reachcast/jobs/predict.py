@@ -1,40 +1,121 @@
-"""Score new customers with a saved model, and explain the scores."""
+"""Score new customers with a saved model, and explain the scores.
+
+``models_dir`` is a folder of releases, or the path of one model as the run log reports it. A model
+that learned from transaction features needs ``transactions``, and derives the features from them
+by the settings that were saved with it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.functions.validity import first_missing
+from reachcast.functions.validity import first_missing, is_complete
+from reachcast.jobs.features import with_model_inputs
 from reachcast.models.attribution import explain_model
+from reachcast.models.open_model import OpenModel
 from reachcast.models.store import FOREST, ModelStore
-from reachcast.settings import SCORE
+from reachcast.operators import levels
+from reachcast.settings import CUSTOMER, SCORE
+from reachcast.sources.csv_files import fault_reason
+from reachcast.sources.folders import scratch_folder, stage
 from reachcast.sources.tables import write_table
+from reachcast.sources.uploads import Uploads
 
 
 def predict(
-    customers: DataFrame, models_dir: str, output_dir: str, model_name: str = FOREST
+    customers: DataFrame,
+    models_dir: str,
+    output_dir: str,
+    model_name: str = FOREST,
+    *,
+    transactions: DataFrame | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Write and return ``scores``: every input row with ``rejected`` and ``pred_open_prob``.
 
-    Rows that lack a numeric feature get no probability, and go to ``rejected`` with a reason.
+    Broken CSV lines and rows that lack a numeric feature get no probability, and go to ``rejected``
+    with a reason. With ``strict``, a level that the model never saw fails the job before any row is
+    scored, and all such levels are written to ``unseen_levels``.
     """
-    model = ModelStore(customers.sparkSession, models_dir).load(model_name)
-    scored = model.score(customers).withColumn("rejected", F.col(SCORE).isNull())
+    spark = customers.sparkSession
+    model = ModelStore(spark, models_dir).load(model_name)
+    features = model.encoding.features
+    scored = model.score(with_model_inputs(customers, transactions, features))
+    if strict:
+        has_ids = CUSTOMER in customers.columns
+        keyed = customers if has_ids else customers.withColumn(CUSTOMER, F.lit(None).cast("long"))
+        known = model.encoding.known_levels(spark)
+        unseen = levels.unseen_levels(keyed, known, features.categorical)
+        levels.refuse_unseen(unseen, f"{output_dir}/unseen_levels")
+
+    scored = scored.withColumn("rejected", F.col(SCORE).isNull())
     scores = write_table(scored, f"{output_dir}/scores")
-    reason = first_missing(model.encoding.features.numeric)
+    reason = F.coalesce(fault_reason(scores), first_missing(features.numeric))
     rejected = scores.where("rejected").drop("rejected", SCORE).withColumn("reason", reason)
     write_table(rejected, f"{output_dir}/rejected")
     return scores
 
 
+def score_uploads(
+    uploads: Uploads,
+    models_dir: str,
+    output_dir: str,
+    model_name: str = FOREST,
+    *,
+    strict: bool = False,
+) -> DataFrame:
+    """Write and return ``scores``: every data line with its ``status`` and ``pred_open_prob``.
+
+    The status is the first that applies of ``missing_columns``, ``malformed``, ``null_feature`` and
+    ``scored``. With ``strict``, a line with a level that the model never saw is ``unseen_level``
+    instead of being scored, and the other sound lines of its file are ``file_refused``.
+
+    Lines without a score go to ``rejected``, and each file's unseen levels to ``unseen_levels``.
+    """
+    spark, line = uploads.files.sparkSession, ["upload_id", "row_no"]
+    model = ModelStore(spark, models_dir).load(model_name)
+    features = model.encoding.features
+    fault = (
+        F.when(~F.col("has_features"), "missing_columns")
+        .when(F.col("malformed"), "malformed")
+        .when(~is_complete(features.numeric), "null_feature")
+    )
+    with scratch_folder(spark) as scratch:
+        lines = stage(uploads.records().withColumn("status", fault), scratch)
+        readable = lines.where("has_features")
+        values = levels.levels_of(readable, features.categorical, *line, "status")
+        # The levels are part of the model, which every executor gets anyway.
+        known = model.encoding.known_levels(spark)
+        unseen = stage(values.join(F.broadcast(known), list(levels.LEVEL), "left_anti"), scratch)
+        per_file = unseen.groupBy("upload_id", *levels.LEVEL).agg(F.count("*").alias("n_lines"))
+        write_table(per_file, f"{output_dir}/unseen_levels")
+        if strict:
+            offending = unseen.where("status IS NULL")
+            for key, status in ((line, "unseen_level"), (["upload_id"], "file_refused")):
+                marks = offending.select(*key, F.lit(status).alias("_status")).distinct()
+                lines = lines.join(stage(marks, scratch), key, "left")
+                lines = lines.withColumn("status", F.coalesce("status", "_status")).drop("_status")
+
+        rejected = write_table(lines.where("status IS NOT NULL"), f"{output_dir}/rejected")
+        scored = model.score(lines.where("status IS NULL")).withColumn("status", F.lit("scored"))
+        every = scored.unionByName(rejected, allowMissingColumns=True)
+        return write_table(every.select(*line, CUSTOMER, "status", SCORE), f"{output_dir}/scores")
+
+
 def explain(
-    customers: DataFrame, models_dir: str, output_dir: str, model_name: str = FOREST
+    customers: DataFrame,
+    models_dir: str,
+    output_dir: str,
+    model_name: str = FOREST,
+    *,
+    transactions: DataFrame | None = None,
 ) -> DataFrame:
     """Write the model's ``importance``, and write and return every customer's ``contributions``."""
     spark = customers.sparkSession
-    release = ModelStore(spark, models_dir).serving(model_name)
-    model = release.load_model(model_name)
-    explained = explain_model(customers, model, release.model_path(model_name))
+    path = ModelStore(spark, models_dir).locate(model_name)
+    model = OpenModel.load(spark, path)
+    inputs = with_model_inputs(customers, transactions, model.encoding.features)
+    explained = explain_model(inputs, model, path)
     write_table(model.feature_importance(spark), f"{output_dir}/importance")
     return write_table(explained, f"{output_dir}/contributions")

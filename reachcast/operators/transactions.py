@@ -18,6 +18,7 @@ user get null for them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -37,19 +38,38 @@ PRIOR_FRAUD_RATE = "prior_fraud_rate"
 CARD_AGE = "card_age_days"
 
 
-def derived_names(transactions: DataFrame, config: Engineering) -> list[str]:
-    """The features that are switched on, without those whose time or issue date is absent."""
-    has_time = config.columns.time in transactions.columns
+def switched_on(config: Engineering) -> list[str]:
+    """The features that the settings ask for."""
     switches = {
-        VELOCITY: config.velocity and has_time,
+        VELOCITY: config.velocity,
         Z_SCORE: config.z_score,
-        FRAUD_RATE: config.rolling_fraud and has_time,
-        PRIOR_FRAUD_RATE: config.prior_fraud and has_time,
-        CARD_AGE: config.card_age and config.columns.issued in transactions.columns,
+        FRAUD_RATE: config.rolling_fraud,
+        PRIOR_FRAUD_RATE: config.prior_fraud,
+        CARD_AGE: config.card_age,
     }
     return [name for name, is_on in switches.items() if is_on]
 
 
+def derived_names(transactions: DataFrame, config: Engineering) -> list[str]:
+    """The features that are switched on, without those whose time or issue date is absent."""
+    absent = {config.columns.time, config.columns.issued} - set(transactions.columns)
+    return [n for n in switched_on(config) if absent.isdisjoint(input_columns([n], config))]
+
+
+def input_columns(names: Sequence[str], config: Engineering) -> list[str]:
+    """The columns that these features are derived from."""
+    columns = config.columns
+    history = (columns.key, columns.user)
+    inputs = {
+        VELOCITY: (*history, columns.time),
+        Z_SCORE: (*history, columns.amount),
+        FRAUD_RATE: (*history, columns.time, columns.fraud),
+        PRIOR_FRAUD_RATE: (*history, columns.time, columns.fraud),
+        CARD_AGE: (columns.issued,),
+    }
+    return list(dict.fromkeys(column for name in names for column in inputs[name]))
+
+
 def engineer_features(
     transactions: DataFrame, config: Engineering = Engineering(), *, has_repeats: bool = True
 ) -> DataFrame:
@@ -59,11 +79,7 @@ def engineer_features(
     """
     columns, names = config.columns, derived_names(transactions, config)
     from_history = [name for name in names if name != CARD_AGE]
-    needed = [columns.key] if has_repeats else []
-    needed += [columns.key, columns.user] if from_history else []
-    needed += [columns.amount] if Z_SCORE in names else []
-    needed += [columns.fraud] if FRAUD_RATE in names or PRIOR_FRAUD_RATE in names else []
-    require_columns(transactions, needed)
+    require_columns(transactions, [columns.key] * has_repeats + input_columns(names, config))
 
     delivered = transactions.drop(*names)
     if from_history:
@@ -94,7 +110,8 @@ def with_latest_features(
         .groupBy(F.col(columns.user).alias(CUSTOMER))
         .agg(F.count("*").alias("tx_count"), *(latest[n].alias(n) for n in ["last_tx_id", *names]))
     )
-    return customers.join(per_user, CUSTOMER, "left").fillna(0, ["tx_count"])
+    widened = customers.drop(*per_user.columns[1:]).join(per_user, CUSTOMER, "left")
+    return widened.fillna(0, ["tx_count"])
 
 
 def _with_history_features(
@@ -139,6 +156,7 @@ def _as_events(rows: DataFrame, names: list[str], config: Engineering) -> DataFr
 
     For velocity, a transaction becomes two events: it enters the window, and later it leaves.
     The count is then a running sum, whose cost does not depend on how full a window gets.
+    The second event carries only what places it in the order.
     """
     if names == [Z_SCORE]:
         return rows
@@ -149,7 +167,9 @@ def _as_events(rows: DataFrame, names: list[str], config: Engineering) -> DataFr
     leaves = F.least("_moment", F.lit(clock.END_OF_TIME - width)) + width
     moment = F.when(F.col("_is_leaving"), leaves).otherwise(F.col("_moment"))
     events = timed.withColumn("_is_leaving", F.explode(F.lit([False, True])))
-    return events.withColumn("_moment", moment)
+    others = set(rows.columns) - {config.columns.user, config.columns.key}
+    emptied = {name: F.when(~F.col("_is_leaving"), F.col(name)) for name in others}
+    return events.withColumns({"_moment": moment, **emptied})
 
 
 def _fraud_rates(

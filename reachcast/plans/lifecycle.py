@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachcast.jobs.audience import build_audience
 from reachcast.jobs.evaluate import evaluate
-from reachcast.jobs.predict import predict
+from reachcast.jobs.features import add_model_inputs
+from reachcast.jobs.predict import predict, score_uploads
 from reachcast.jobs.requests import answer_batches
 from reachcast.jobs.retrain import retrain
 from reachcast.jobs.study import study_models
 from reachcast.jobs.train import train
 from reachcast.jobs.upload_report import report_uploads
-from reachcast.models.store import FOREST
+from reachcast.models.fitting import fit_model
+from reachcast.models.store import FOREST, ModelStore
+from reachcast.operators.campaigns import training_rows
 from reachcast.operators.run_history import log_growth
+from reachcast.operators.sampling import stratified_split
 from reachcast.operators.targeting import RANK
+from reachcast.plans.transactions import ALL_FEATURES, FEATURE_NAMES
 from reachcast.settings import CUSTOMER, SCORE, Settings
-from reachcast.sources.folders import new_folder
+from reachcast.sources.folders import new_folder, scratch_folder
 from reachcast.sources.run_log import RunLog
 from reachcast.sources.tables import read_table
 from reachcast.sources.uploads import Uploads
 from reachcast.streaming import customers, scoring
 from reachcast.streaming.feeds import Feed
 
+DAILY_FEATURES = replace(
+    ALL_FEATURES, window_hours=24, window_transactions=3, as_of=datetime(2024, 7, 15)
+)
+
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "campaign_customers")
@@ -73,6 +86,56 @@ def predict_job(spark: SparkSession, data_dir: str, settings: Settings = Setting
     return scores.select(CUSTOMER, "rejected", SCORE)
 
 
+def engineered_predict_job(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """The same from a forest that also uses transactions, by the feature settings saved with it."""
+    history, root = _history(spark, data_dir), new_folder(spark, "serving")
+    transactions = read_table(spark, data_dir, "card_transactions")
+    with scratch_folder(spark) as scratch:
+        settings = replace(settings, engineering=DAILY_FEATURES)
+        history, settings = add_model_inputs(history, transactions, settings, scratch)
+        rows, splits = training_rows(history, settings.features), settings.splits
+        fit_rows = stratified_split(rows, splits.test_fraction, splits.seed).where("NOT is_test")
+        forest = fit_model(fit_rows, settings.forest, settings.features)
+    ModelStore(spark, f"{root}/models").save({FOREST: forest})
+
+    new_customers = read_table(spark, data_dir, "new_customers")
+    scores = predict(new_customers, f"{root}/models", f"{root}/output", transactions=transactions)
+    return scores.select(CUSTOMER, *FEATURE_NAMES, "rejected", SCORE)
+
+
+def pinned_model_job(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Probabilities by a forest while it is served, later by its logged path, and by the next."""
+    history, root = _history(spark, data_dir), new_folder(spark, "serving")
+    models_dir, log_dir = f"{root}/models", f"{root}/runs"
+
+    def with_score(rows: DataFrame, model: str, name: str) -> DataFrame:
+        return predict(rows, model, f"{root}/{name}").withColumn(name, F.col(SCORE))
+
+    train(history, models_dir, log_dir, settings, model_names=[FOREST])
+    first_path = RunLog(spark, log_dir).read().first().model_path
+    rows = with_score(read_table(spark, data_dir, "new_customers"), models_dir, "prob_original")
+    balanced = replace(settings, forest=replace(settings.forest, class_weight="balanced"))
+    train(history, models_dir, log_dir, balanced, model_names=[FOREST])
+    rows = with_score(with_score(rows, first_path, "prob_pinned"), models_dir, "prob_current")
+    return rows.select(CUSTOMER, "prob_original", "prob_pinned", "prob_current")
+
+
+def strict_scoring_job(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """Every uploaded line's status and probability; an unseen level refuses its whole file."""
+    root = new_folder(spark, "serving")
+    rows = training_rows(_history(spark, data_dir), settings.features)
+    forest = fit_model(rows, settings.forest, settings.features)
+    ModelStore(spark, f"{root}/models").save({FOREST: forest})
+    uploads = Uploads.from_table(read_table(spark, data_dir, "customer_uploads"), settings.features)
+    return score_uploads(uploads, f"{root}/models", f"{root}/output", strict=True)
+
+
 def audience_job(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The send list for the next campaign: the saved forest's best 30% of the new customers."""
     audience = build_audience(
@@ -103,14 +166,14 @@ def batch_request_job(
 def score_stream(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The reply to every single-customer request, after all of them have streamed in."""
     models_dir, output = _serve_forest(spark, data_dir, settings)
-    feed = Feed.replaying(spark, data_dir, "score_requests")
-    scoring.start(spark, feed, models_dir, output).awaitTermination()
+    with Feed.replaying(spark, data_dir, "score_requests") as feed:
+        scoring.start(spark, feed, models_dir, output).awaitTermination()
     return scoring.read(spark, output)
 
 
 def upload_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's current record, after all uploads have streamed in."""
     output = new_folder(spark, "customers")
-    feed = Feed.replaying(spark, data_dir, "customer_uploads")
-    customers.start(spark, feed, output).awaitTermination()
+    with Feed.replaying(spark, data_dir, "customer_uploads") as feed:
+        customers.start(spark, feed, output).awaitTermination()
     return customers.read(spark, output)

@@ -1,13 +1,20 @@
-"""CSV files that share one header: exports, holdouts and customer lists."""
+"""CSV files with a header: exports, holdouts, customer lists and transactions."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
-from reachcast.functions.csv_text import parse_integer
-from reachcast.sources.folders import replacing
+from reachcast.frames import MissingColumnsError, require_columns
+from reachcast.functions import csv_text
+from reachcast.functions.once import evaluated_once
+from reachcast.sources.folders import replacing, stage
+
+FAULT = "csv_fault"
+MAX_BROADCAST_HEADER_BYTES = 32_000_000
 
 # Standard quoting with inner quotes doubled. Spark's defaults use backslashes and trim on write.
 _DIALECT = {
@@ -34,18 +41,106 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: StructType, *, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    types: StructType,
+    *,
+    required: Sequence[str] = (),
+    multi_line: bool = False,
+    strict_values: bool = False,
+    scratch: str | None = None,
 ) -> DataFrame:
-    """Read CSV with a header, typing by name the columns that ``types`` knows.
+    """Read a CSV file, or a folder of them, typing by name the columns that ``types`` knows.
 
-    Columns may come in any order, and unknown ones stay text. A value that does not fit its type
-    becomes null. Set ``multi_line`` if values hold line breaks; files cannot be split then.
+    Each file's header says where its columns are, and must name all ``required`` ones. Unknown
+    columns stay text. A value that does not fit its type becomes null; with ``strict_values`` it
+    breaks its line, as does an empty field that is not nullable. Bad quoting and a number of fields
+    unlike the header's always do. A broken line has only nulls and a ``csv_fault``, which holds the
+    ``cause`` and the text of the ``line``.
+
+    Set ``multi_line`` if values hold line breaks. Files cannot be split then, and must all have the
+    same header.
     """
-    text = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
-    known = [field for field in types if field.name in text.columns]
-    return text.withColumns({f.name: _typed(F.col(f.name), f.dataType) for f in known})
+    if multi_line:
+        text = _whole_files(spark, path)
+    else:
+        text = _single_lines(spark, path, required, scratch)
+    require_columns(text, required)
+    names = [name for name in text.columns if name not in ("_line", "_cause")]
+    values, causes = {name: text[_quoted(name)] for name in names}, [F.col("_cause")]
+    for field in (field for field in types if field.name in values):
+        raw = values[field.name]
+        values[field.name] = typed = _typed(raw, field.dataType)
+        if strict_values:
+            is_due = raw.isNotNull() | F.lit(not field.nullable)
+            causes.append(F.when(is_due & typed.isNull(), f"bad_{field.name}"))
+    judged = text.withColumn("_cause", evaluated_once(F.coalesce(*causes)))
+    cause = F.col("_cause")
+    fault = F.when(cause.isNotNull(), F.struct(cause.alias("cause"), F.col("_line").alias("line")))
+    sound = (F.when(cause.isNull(), value).alias(name) for name, value in values.items())
+    return judged.select(*sound, fault.alias(FAULT))
+
+
+def fault_reason(rows: DataFrame) -> Column:
+    """``malformed`` for a row that stands for a broken CSV line, and otherwise null."""
+    return F.when(F.col(FAULT).isNotNull() if FAULT in rows.columns else F.lit(False), "malformed")
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "columnPruning": False}
+    schema = spark.read.options(**options).csv(path).schema.add("_line", "string")
+    reader = spark.read.options(**options, columnNameOfCorruptRecord="_line").schema(schema)
+    return reader.csv(path).withColumn("_cause", F.when(F.col("_line").isNotNull(), "field_count"))
+
+
+def _single_lines(
+    spark: SparkSession, path: str, required: Sequence[str], scratch: str | None
+) -> DataFrame:
+    """Files of any size are read in splits. Only each one's first split is read for its header."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("_line"),
+    )
+    lines = lines.where("_line != ''")
+    starts = lines.where("split = 0").withColumn("serial", F.monotonically_increasing_id())
+    headers = starts.groupBy("file").agg(F.min_by("_line", "serial").alias("header"))
+    headers = stage(headers.withColumn("names", csv_text.split_fields(F.col("header"))), scratch)
+    size = F.octet_length(F.concat("file", "header"))
+    n_files, n_bytes = headers.agg(F.count("*"), F.sum(size)).first()
+    names = _column_names(headers, n_files, required)
+
+    places = F.array(*(F.nullifzero(F.array_position("names", name)).cast("int") for name in names))
+    layouts = headers.withColumns({"width": F.size("names"), "places": places}).drop("names")
+    if (n_bytes or 0) <= MAX_BROADCAST_HEADER_BYTES:
+        layouts = F.broadcast(layouts)
+    line = F.col("_line")
+    data = lines.join(layouts, "file").where(line != F.col("header"))
+    cause = F.when(~csv_text.is_well_quoted(line), "bad_quotes")
+    cause = cause.when(F.size("fields") != F.col("width"), "field_count").alias("_cause")
+    values = (
+        F.nullif(F.try_element_at("fields", F.col("places")[i]), F.lit("")).alias(name)
+        for i, name in enumerate(names)
+    )
+    return data.withColumn("fields", csv_text.split_fields(line)).select(*values, line, cause)
+
+
+def _column_names(headers: DataFrame, n_files: int, required: Sequence[str]) -> list[str]:
+    """The names in any header, in order. Of those that differ only in case, the commonest."""
+    named = headers.select("file", F.posexplode("names").alias("place", "name")).where("name != ''")
+    found = named.groupBy("name").agg(F.min("place"), F.count_distinct("file")).collect()
+    everywhere = {name for name, _, n_holders in found if n_holders == n_files}
+    if missing := [name for name in required if name not in everywhere]:
+        raise MissingColumnsError(missing)
+    rarest_first = sorted(found, key=lambda column: (column[2], column[0]))
+    spellings = {name.lower(): (place, name) for name, place, _ in rarest_first}
+    return [name for _, name in sorted(spellings.values())]
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def _typed(text: Column, data_type: DataType) -> Column:
-    value = parse_integer(text) if isinstance(data_type, IntegralType) else text
+    value = csv_text.parse_integer(text) if isinstance(data_type, IntegralType) else text
     return value.try_cast(data_type)

@@ -126,12 +126,14 @@ class Uploads:
         return self.verdicts().where(~F.col("accepted")).drop("accepted", "has_labels")
 
     def records(self) -> DataFrame:
-        """Every data line with the campaign columns and ``malformed``.
+        """Every data line with the campaign columns, ``malformed`` and its file's ``has_features``.
 
         Bad quoting or a wrong number of fields nulls the whole line. Text that is no integer
         nulls that value only. Absent columns and empty fields are null without being faults.
         """
-        return _typed_lines(self.lines, self.features).drop("layout")
+        has_features = F.size(_absent(self.features.names)) == 0
+        records = _typed_lines(self.lines, self.features)
+        return records.withColumn("has_features", has_features).drop("layout")
 
     def accepted_records(self) -> DataFrame:
         """The records of accepted files, with the ``reason`` why one cannot be used, or null."""

@@ -1,12 +1,16 @@
 import csv
 from itertools import product
 
+import pytest
 from pyspark.sql.types import StructType
 
-from reachcast.frames import local_frame
-from reachcast.sources.csv_files import read_csv, read_export, write_export
+from reachcast.frames import MissingColumnsError, local_frame
+from reachcast.session import changed_settings
+from reachcast.sources.csv_files import FAULT, read_csv, read_export, write_export
 from tests.helpers import assert_same_rows
 
+TYPES = StructType().add("id", "long").add("age", "integer").add("income", "long")
+
 
 def test_any_text_survives_an_export(spark, tmp_path):
     # Made up for the test: every short run of the characters that CSV writers trip over.
@@ -31,7 +35,33 @@ def test_every_exported_file_is_standard_csv_with_a_header(spark, tmp_path):
 
 def test_reading_types_columns_by_name(spark, tmp_path):
     (tmp_path / "list.csv").write_text("\ufeffnote,age,id\r\nx,42.0,1\r\n,old,2\r\n")
-    types = StructType.fromDDL("id bigint, age int, income bigint")
-    frame = read_csv(spark, f"{tmp_path}/list.csv", types)
-    assert frame.dtypes == [("note", "string"), ("age", "int"), ("id", "bigint")]
-    assert_same_rows(frame.collect(), [("x", 42, 1), (None, None, 2)])
+    frame = read_csv(spark, f"{tmp_path}/list.csv", TYPES)
+    assert frame.dtypes[:-1] == [("note", "string"), ("age", "int"), ("id", "bigint")]
+    assert_same_rows(frame.collect(), [("x", 42, 1, None), (None, None, 2, None)])
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_line_with_the_wrong_number_of_fields_gives_no_values(spark, tmp_path, multi_line):
+    # Made up for the test: a thousands separator, and a line that was cut off.
+    (tmp_path / "list.csv").write_text('id,income,note\n1,50,000,x\n2,7\n3,8,"a,b"\n')
+    frame = read_csv(spark, f"{tmp_path}/list.csv", TYPES, multi_line=multi_line)
+    assert sorted(row.income or 0 for row in frame.select("income").collect()) == [0, 0, 8]
+    faults = [row[FAULT] for row in frame.collect() if row[FAULT]]
+    assert sorted((cause, line.strip()) for cause, line in faults) == [
+        ("field_count", "1,50,000,x"),
+        ("field_count", "2,7"),
+    ]
+
+
+def test_every_file_is_read_by_its_own_header_in_any_number_of_splits(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\nid,age\n" + "".join(f"{i},{i + 1}\n" for i in range(40)))
+    (tmp_path / "b.csv").write_text('the.note,age,id\nx,51,50\n"x,52,51\nx,old,52\n')
+    (tmp_path / "empty.csv").write_text("")
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        frame = read_csv(spark, str(tmp_path), TYPES, required=["id"], strict_values=True)
+        rows = frame.select("id", "age", "`the.note`", f"{FAULT}.cause").collect()
+    broken = [(None, None, None, cause) for cause in ("bad_quotes", "bad_age")]
+    plain = [(i, i + 1, None, None) for i in range(40)]
+    assert_same_rows(rows, [*plain, (50, 51, "x", None), *broken])
+    with pytest.raises(MissingColumnsError, match="columns: the.note, income$"):
+        read_csv(spark, str(tmp_path), TYPES, required=["id", "the.note", "income"])

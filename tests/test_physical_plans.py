@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reachcast.jobs.train import train
 from reachcast.operators.transactions import engineer_features
 from reachcast.plans import experiments, ingest, metrics, preparation, targeting
 from reachcast.plans.transactions import ALL_FEATURES
 from reachcast.sources.folders import stage
 from reachcast.sources.requests import accepted_records, validate_requests
 from reachcast.sources.tables import read_table
+from tests.helpers import QUICK
 
 
 @pytest.fixture
@@ -68,3 +70,25 @@ def test_busy_users_need_one_more_sort_for_all_features(spark, small_dir, plan_o
 def test_a_payload_is_parsed_once(spark, small_dir, plan_of):
     validated = validate_requests(read_table(spark, small_dir, "score_requests"))
     assert plan_of(accepted_records(validated.where("accepted"))).count("parseJson") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "most_scans"), [(metrics.roc_curve, 7), (experiments.ab_lift_by_campaign, 2)]
+)
+def test_branching_plans_read_a_narrow_staged_table(spark, small_dir, plan_of, query, most_scans):
+    locations = re.findall("Location: (.*)", plan_of(query(spark, small_dir)))
+    assert len(locations) <= most_scans and not any("scored_contacts" in path for path in locations)
+
+
+def test_training_reads_its_input_once(spark, small_dir, tmp_path):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(len(batch))
+            yield batch
+
+    history = read_table(spark, small_dir, "campaign_customers")
+    watched = history.mapInArrow(counted, history.schema)
+    train(watched, f"{tmp_path}/models", f"{tmp_path}/runs", QUICK, model_names=["random_forest"])
+    assert n_reads.value == history.count()

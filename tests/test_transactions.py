@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachcast.frames import MissingColumnsError, local_frame
-from reachcast.jobs.features import FeatureTable, write_transaction_features
+from reachcast.jobs.features import FeatureTable, import_transactions, write_transaction_features
 from reachcast.operators.transactions import engineer_features
 from reachcast.plans.transactions import ALL_FEATURES
 from reachcast.settings import Engineering, TransactionColumns
+from reachcast.sources import keyed_table
 from reachcast.sources.tables import read_table
 from tests.helpers import assert_same_rows, stopped_before_publishing
 
@@ -68,7 +69,8 @@ def test_features_follow_the_configuration_and_the_columns_at_hand(spark, small_
         engineer_features(transactions.drop("amount", "is_fraud"), ALL_FEATURES)
 
 
-def test_a_stopped_or_repeated_merge_does_no_harm(spark, awkward_dir, tmp_path):
+def test_a_stopped_or_repeated_merge_does_no_harm(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_PARTITION", 100)
     transactions = read_table(spark, awkward_dir, "card_transactions")
     config = replace(ALL_FEATURES, z_score=False)
     table = FeatureTable(spark, str(tmp_path), config)
@@ -85,3 +87,36 @@ def test_a_stopped_or_repeated_merge_does_no_harm(spark, awkward_dir, tmp_path):
     assert_same_rows(table.read().select(*whole.columns).collect(), whole.collect())
     table.merge(delivery)
     assert_same_rows(table.read().collect(), merged)
+
+
+def test_a_merge_measures_card_ages_as_of_the_build(spark, tmp_path):
+    issued = datetime.now(UTC).replace(tzinfo=None) - timedelta(days=10, hours=1)
+    schema = "tx_id bigint, user_id bigint, card_issue_date timestamp_ntz"
+    config = Engineering(z_score=False, card_age=True)
+    FeatureTable(spark, str(tmp_path), config).build(local_frame(spark, [(1, 1, issued)], schema))
+    later = FeatureTable(spark, str(tmp_path), replace(config, as_of=datetime(2999, 1, 1)))
+    later.merge(local_frame(spark, [(2, 2, issued)], schema))
+    assert [row.card_age_days for row in later.read().collect()] == [10, 10]
+
+
+def test_importing_csv_exports_types_them_and_quarantines_broken_lines(spark, tmp_path):
+    # Made up for the test: lines that are too long, unreadable, or without an id.
+    broken = {"3,1,,1.0,x,0": "field_count", "4,1,,much,x": "bad_amount", ",1,,1.0,x": "bad_tx_id"}
+    exports, output = tmp_path / "exports", f"{tmp_path}/output"
+    exports.mkdir()
+    first = ["tx_id,user_id,tx_time,amount,note", "1,1,2024-03-10 02:30:00.000001,1.0,x", *broken]
+    second = ["amount,tx_time,user_id,tx_id", "-Infinity,2024-03-10T03:00:00,1,2"]
+    (exports / "a.csv").write_text("\n".join(first))
+    (exports / "b.csv").write_text("\n".join([*second, "1,2024-03-10T02:30:00.000001,1,1"]))
+
+    config = Engineering(velocity=True, z_score=False)
+    for _ in range(2):
+        imported = import_transactions(spark, str(exports), output, config)
+    assert sorted(imported.collect()) == [
+        (1, 1, datetime(2024, 3, 10, 2, 30, 0, 1), 1.0, 1),
+        (2, 1, datetime(2024, 3, 10, 3), float("-inf"), 2),
+    ]
+    rejected = spark.read.parquet(f"{output}/rejected")
+    assert dict(rejected.select("line", "reason").collect()) == broken
+    with pytest.raises(MissingColumnsError, match="is_fraud, card_issue_date$"):
+        import_transactions(spark, str(exports), output, ALL_FEATURES)
