@@ -6,25 +6,29 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reachcast.jobs import features as feature_jobs
+from reachcast.jobs.assignment import assign_arms
 from reachcast.jobs.audience import build_audience, report_audience
 from reachcast.jobs.evaluate import evaluate
-from reachcast.jobs.predict import explain, predict
+from reachcast.jobs.monitor import monitor_drift
+from reachcast.jobs.predict import explain, predict, score_uploads
 from reachcast.jobs.requests import answer_batches, check_requests
 from reachcast.jobs.retrain import retrain
 from reachcast.jobs.study import study_models, tune_forest
 from reachcast.jobs.train import train
 from reachcast.jobs.upload_report import report_uploads
-from reachcast.models.store import FOREST
+from reachcast.models.encoding import Encoding
+from reachcast.models.store import FOREST, ModelStore
 from reachcast.operators.experiments import compare_arms
 from reachcast.operators.run_history import performance_history
 from reachcast.session import build_session
-from reachcast.settings import CUSTOMER, SCORE, Settings, load_settings, override
+from reachcast.settings import CUSTOMER, SCORE, Engineering, Settings, load_settings, override
 from reachcast.sources import synthetic
 from reachcast.sources.csv_files import read_csv, write_export
 from reachcast.sources.folders import scratch_folder, stage
@@ -39,11 +43,17 @@ _RULES = {rule.name: rule for rule in (synthetic.STRONG, synthetic.MILD)}
 _OPTIONS = {
     "input": {"required": True, "help": "input table, or the folder that a stream watches"},
     "output": {"required": True, "help": "folder for the results; a rerun replaces them"},
-    "models": {"required": True, "help": "folder of model releases"},
+    "models": {"required": True, "help": "folder of releases; to read, also a logged model path"},
     "run-log": {"required": True, "help": "folder of the log of training runs"},
-    "format": {"choices": ["parquet", "csv"], "help": "of the customer table (default: by suffix)"},
+    "format": {"choices": ["parquet", "csv"], "help": "of the input table (default: by suffix)"},
     "multi-line": {"action": "store_true", "help": "CSV values may hold line breaks"},
-    "transactions": {"help": "transaction table whose features are added to the customers"},
+    "transactions": {"help": "transactions whose features are added to the customers"},
+    "transactions-format": {"choices": ["parquet", "csv"], "help": "(default: by suffix)"},
+    "strict": {"action": "store_true", "help": "refuse levels that the model never saw"},
+    "scores": {"nargs": "+", "default": [SCORE], "help": "score columns (default: %(default)s)"},
+    "baseline-end": {"type": datetime.fromisoformat, "required": True, "help": "an ISO date"},
+    "max-psi": {"type": float, "help": "drift above which a week raises an alert"},
+    "min-auc": {"type": float, "help": "AUC below which a week raises an alert"},
     "model": {"default": FOREST, "help": "name of the saved model (default: %(default)s)"},
     "training-id": {"help": "names this training, so that a retry trains and logs nothing twice"},
     "period": {"required": True, "help": "names this retraining, such as 2024-W27"},
@@ -65,9 +75,10 @@ _OPTIONS = {
 _OVERRIDES = {
     "targeting": ("fraction",),
     "economics": ("cost_per_send", "conversion_rate", "order_value"),
+    "alerts": ("max_psi", "min_auc"),
 }
 
-_CUSTOMERS = ("input", "format", "multi-line", "transactions")
+_CUSTOMERS = ("input", "format", "multi-line", "transactions", "transactions-format")
 _AUDIENCE = ("fraction", "cost-per-send", "conversion-rate", "order-value")
 _FEED = ("input", "output", "files-per-batch", "interval")
 
@@ -81,9 +92,10 @@ class Call:
     settings: Settings
     scratch: str
 
-    def is_csv(self, path: str) -> bool:
-        """Whether the customer table at this path is CSV."""
-        return (self.options.format or path.rstrip("/").rpartition(".")[2].lower()) == "csv"
+    def is_csv(self, path: str, option: str = "format") -> bool:
+        """Whether the table at this path is CSV, by the named option or else by its suffix."""
+        suffix = path.rstrip("/").rpartition(".")[2].lower()
+        return (getattr(self.options, option) or suffix) == "csv"
 
     def table(self) -> DataFrame:
         """The input as a Parquet table."""
@@ -97,17 +109,40 @@ class Call:
         for name in (*self.settings.features.numeric, getattr(self.options, "score", SCORE)):
             if name not in types.names:
                 types.add(name, "double")
-        rows = read_csv(self.spark, self.options.input, types, multi_line=self.options.multi_line)
+        o = self.options
+        rows = read_csv(self.spark, o.input, types, multi_line=o.multi_line, scratch=self.scratch)
         return stage(rows, self.scratch)
 
+    def transactions(self, config: Engineering, output: str) -> DataFrame | None:
+        """The given transactions, if any. Broken CSV lines go to ``rejected_transactions``."""
+        if not (path := self.options.transactions):
+            return None
+        if not self.is_csv(path, "transactions_format"):
+            return self.spark.read.parquet(path)
+        rejected = f"{output}/rejected_transactions"
+        return feature_jobs.read_transaction_csv(self.spark, path, config, rejected, self.scratch)
+
+    def transactions_for_model(self) -> DataFrame | None:
+        """The same, read by the settings that were saved with the model, if it needs any."""
+        path = ModelStore(self.spark, self.options.models).locate(self.options.model)
+        config = Encoding.load(self.spark, path).derived_by
+        return self.transactions(config, self.options.output) if config else None
+
     def model_inputs(self) -> tuple[DataFrame, Settings]:
-        """The customers and settings, both extended by transaction features if those are given."""
+        """For training: customers and settings, extended by the features of any transactions."""
         rows = self.customers()
-        if not self.options.transactions:
+        transactions = self.transactions(self.settings.engineering, self.options.models)
+        if transactions is None:
             return rows, self.settings
-        transactions = self.spark.read.parquet(self.options.transactions)
         return feature_jobs.add_model_inputs(rows, transactions, self.settings, self.scratch)
 
+    def uploads(self) -> Uploads:
+        """The input as a table of uploaded files, or as a folder of CSV files."""
+        path, features = self.options.input, self.settings.features
+        if self.is_csv(path):
+            return Uploads.from_folder(self.spark, path, features, self.scratch)
+        return Uploads.from_table(self.table(), features)
+
     def feed(self) -> Feed:
         """The input as a folder of arriving files."""
         return Feed(self.options.input, self.options.files_per_batch, self.options.interval)
@@ -170,26 +205,44 @@ def _study(call: Call) -> DataFrame:
     return study_models(history, o.models, o.run_log, o.output, settings)
 
 
-@_command("predict", *_CUSTOMERS, "models", "model", "output")
+@_command("predict", *_CUSTOMERS, "models", "model", "output", "strict")
 def _predict(call: Call) -> DataFrame:
     """Give every customer a probability of opening."""
-    o, (rows, _) = call.options, call.model_inputs()
-    return predict(rows, o.models, o.output, o.model)
+    o, rows, payments = call.options, call.customers(), call.transactions_for_model()
+    return predict(rows, o.models, o.output, o.model, transactions=payments, strict=o.strict)
 
 
 @_command("explain", *_CUSTOMERS, "models", "model", "output")
 def _explain(call: Call) -> DataFrame:
     """Take every customer's score apart by feature."""
-    o, (rows, _) = call.options, call.model_inputs()
-    return explain(rows, o.models, o.output, o.model)
+    o, rows, payments = call.options, call.customers(), call.transactions_for_model()
+    return explain(rows, o.models, o.output, o.model, transactions=payments)
 
 
-@_command("audience", *_CUSTOMERS, "models", "model", "output", *_AUDIENCE)
+@_command("audience", *_CUSTOMERS, "models", "model", "output", "strict", *_AUDIENCE)
 def _audience(call: Call) -> DataFrame:
     """Score customers and export the send list."""
-    o, (rows, settings) = call.options, call.model_inputs()
-    fraction = settings.targeting.fraction
-    return build_audience(rows, o.models, o.output, fraction, settings.economics, o.model)
+    o, fraction, economics = call.options, call.settings.targeting.fraction, call.settings.economics
+    options = {"transactions": call.transactions_for_model(), "strict": o.strict}
+    rows = call.customers()
+    return build_audience(rows, o.models, o.output, fraction, economics, o.model, **options)
+
+
+@_command("assign-arms", *_CUSTOMERS, "models", "model", "output", "fraction", "seed")
+def _assign_arms(call: Call) -> DataFrame:
+    """Set up a live test: equally long send lists, by score and at random."""
+    o, fraction = call.options, call.settings.targeting.fraction
+    model = ModelStore(call.spark, o.models).load(o.model)
+    features = model.encoding.features
+    rows = feature_jobs.with_model_inputs(call.customers(), call.transactions_for_model(), features)
+    return assign_arms(rows, model.score, o.output, fraction, o.seed, features)
+
+
+@_command("drift", "input", "output", "scores", "key", "baseline-end", "max-psi", "min-auc")
+def _drift(call: Call) -> DataFrame:
+    """Report each score's weekly drift and AUC, with alerts."""
+    o, alerts = call.options, call.settings.alerts
+    return monitor_drift(call.table(), o.scores, o.key, o.output, o.baseline_end, alerts)
 
 
 @_command("audience-report", "input", "format", "multi-line", "output", "score", "key", *_AUDIENCE)
@@ -202,12 +255,15 @@ def _audience_report(call: Call) -> DataFrame:
 @_command("upload-report", "input", "format", "models", "model", "output", *_AUDIENCE)
 def _upload_report(call: Call) -> DataFrame:
     """Report on every file of a table of uploads, or with --format csv, of a folder."""
-    o, features = call.options, call.settings.features
-    if call.is_csv(o.input):
-        uploads = Uploads.from_folder(call.spark, o.input, features, call.scratch)
-    else:
-        uploads = Uploads.from_table(call.table(), features)
-    return report_uploads(uploads, o.models, o.output, call.settings, o.model)
+    o = call.options
+    return report_uploads(call.uploads(), o.models, o.output, call.settings, o.model)
+
+
+@_command("score-uploads", "input", "format", "models", "model", "output", "strict")
+def _score_uploads(call: Call) -> DataFrame:
+    """Score every line of a table of uploads, or with --format csv, of a folder."""
+    o = call.options
+    return score_uploads(call.uploads(), o.models, o.output, o.model, strict=o.strict)
 
 
 @_command("check-requests", "input", "output")
@@ -231,6 +287,13 @@ def _features(call: Call) -> DataFrame:
     return feature_jobs.write_transaction_features(call.table(), call.options.output, config)
 
 
+@_command("import-transactions", "input", "output")
+def _import_transactions(call: Call) -> DataFrame:
+    """Load transactions from CSV exports, and write them typed with their derived features."""
+    o, config = call.options, call.settings.engineering
+    return feature_jobs.import_transactions(call.spark, o.input, o.output, config)
+
+
 @_command("merge-features", "input", "output")
 def _merge_features(call: Call) -> None:
     """Merge a delivery of transactions into a feature table; the first one builds it."""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachcast.frames import spread
+from reachcast.jobs.assignment import assign_arms
 from reachcast.models.imported_forest import ImportedForest
 from reachcast.operators.targeting import RANK
 from reachcast.settings import CUSTOMER, SCORE
+from reachcast.sources.folders import new_folder
 from reachcast.sources.tables import read_table
 
 
@@ -98,3 +100,9 @@ def audience_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = _new_customers(spark, data_dir)
     audience = _forest(spark, data_dir).audience_with_reasons(customers)
     return audience.select(CUSTOMER, RANK, SCORE, "top_feature", "top_contribution")
+
+
+def ab_assignment_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Two arms of new customers: the forest's best 30% of one, and a random 30% of the other."""
+    customers, output = _new_customers(spark, data_dir), new_folder(spark, "assignment")
+    return assign_arms(customers, _forest(spark, data_dir).score, output, seed=seed)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachcast.jobs.monitor import monitor_drift
 from reachcast.operators import metrics
+from reachcast.sources.folders import new_folder
 from reachcast.sources.tables import LOGGED_SCORES, read_table
 
 
@@ -162,3 +166,48 @@ AUC_BY_CAMPAIGN_SQL = f"""{_MEASURABLE_SQL.format("tuned_score")}
 SELECT campaign_id, min(scored_at) AS first_scored_at, {_AUC_SQL}
 FROM (SELECT *, {_MID_RANK_SQL.format("campaign_id")} FROM used) GROUP BY campaign_id
 """
+
+
+def drift_monitor_job(
+    spark: SparkSession, data_dir: str, baseline_end: datetime = datetime(2024, 1, 29)
+) -> DataFrame:
+    """Per model and week, its scores' drift from the first four weeks, its AUC, and any alerts."""
+    contacts, output = read_table(spark, data_dir, "scored_contacts"), new_folder(spark, "drift")
+    return monitor_drift(contacts, LOGGED_SCORES, "contact_id", output, baseline_end)
+
+
+DRIFT_MONITOR_JOB_SQL = f"""
+WITH used AS (
+    SELECT *, date_trunc('week', scored_at)::DATE AS week_start,
+           scored_at < '2024-01-29' AS in_baseline
+    FROM scored_contacts UNPIVOT (score FOR score_name IN ({", ".join(LOGGED_SCORES)}))
+    WHERE score BETWEEN 0 AND 1 AND NOT isnan(score)
+), edges AS (
+    SELECT score_name, score AS edge
+    FROM (SELECT *, row_number() OVER (PARTITION BY score_name ORDER BY score) AS place,
+                 count(*) OVER (PARTITION BY score_name) AS m FROM used WHERE in_baseline)
+    JOIN range(1, 10) deciles(k) ON place = (k * m + 9) // 10
+), binned AS (
+    SELECT *, (SELECT count(*) FROM edges e WHERE e.score_name = u.score_name AND edge < score)
+               AS own_bin
+    FROM used u
+), actual AS (
+    SELECT score_name, week_start, bin, count(*) AS scored_rows,
+           greatest(avg((own_bin = bin)::INT), 0.0001) AS a
+    FROM binned, range(10) bins(bin) GROUP BY ALL
+), expected AS (
+    SELECT score_name, bin, greatest(avg((own_bin = bin)::INT), 0.0001) AS b
+    FROM binned, range(10) bins(bin) WHERE in_baseline GROUP BY ALL
+), drift AS (
+    SELECT score_name, week_start, scored_rows, sum((a - b) * ln(a / b)) AS psi
+    FROM actual LEFT JOIN expected USING (score_name, bin) GROUP BY ALL
+), quality AS (
+    SELECT score_name, week_start, {_AUC_SQL}
+    FROM (SELECT *, {_MID_RANK_SQL.format("score_name, week_start")}
+          FROM used WHERE sent = 1 AND opened IN (0, 1))
+    GROUP BY score_name, week_start
+)
+SELECT drift.*, roc_auc, coalesce(round(psi, 9) > 0.1::DOUBLE, false) AS drift_alert,
+       coalesce(round(roc_auc, 9) < 0.76::DOUBLE, false) AS auc_alert
+FROM drift LEFT JOIN quality USING (score_name, week_start)
+"""

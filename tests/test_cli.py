@@ -7,6 +7,7 @@ from reachcast.cli import main
 from reachcast.settings import Settings, Targeting, load_settings, override
 from reachcast.sources.csv_files import write_export
 from reachcast.sources.synthetic import generate_campaign
+from reachcast.sources.tables import read_table
 
 SETTINGS = """
 experiment = "spring"
@@ -55,7 +56,8 @@ def test_from_csv_files_to_a_send_list(spark, run, tmp_path):
 
 def test_transaction_features_reach_training_and_scoring(spark, run, small_dir, tmp_path, capsys):
     models = f"--models {tmp_path}/models"
-    extra = f"--transactions {small_dir}/card_transactions.parquet"
+    write_export(read_table(spark, small_dir, "card_transactions"), f"{tmp_path}/payments.csv")
+    extra = f"--transactions {tmp_path}/payments.csv"
     history = f"--input {small_dir}/campaign_customers.parquet"
     assert run(f"train {history} {extra} {models} --run-log {tmp_path}/runs") == 0
     explain = f"explain --input {small_dir}/new_customers.parquet {models} --output {tmp_path}/why"
@@ -66,6 +68,26 @@ def test_transaction_features_reach_training_and_scoring(spark, run, small_dir,
     assert explained.where("feature = 'num__card_age_days'").count() > 0
 
 
+def test_broken_csv_lines_are_quarantined_and_neither_learned_nor_scored(spark, run, tmp_path):
+    history = generate_campaign(spark, 200)
+    # Made up for the test: a thousands separator, and a line that was cut off.
+    broken = ["901,30,50,000,12,20,80,email,loyalty,1,1", "902,30,50000,12,20,80,email"]
+    lines = [",".join(map(str, row)) for row in [history.columns, *history.collect()]]
+    (tmp_path / "history.csv").write_text("\n".join(lines + broken))
+    given = f"--input {tmp_path}/history.csv --models {tmp_path}/models"
+    assert run(f"train {given} --run-log {tmp_path}/runs") == 0
+    assert run(f"predict {given} --output {tmp_path}/output") == 0
+
+    [release] = (tmp_path / "models").glob("0*")
+    for folder in (release, tmp_path / "output"):
+        rejected = spark.read.parquet(f"{folder}/rejected").select("reason", "csv_fault.line")
+        assert sorted(rejected.collect()) == [("malformed", line) for line in broken]
+    summary = spark.read.parquet(f"{release}/summary").first()
+    assert (summary.input_rows, summary.rejected_rows, summary.holdout_rows) == (202, 2, 40)
+    scores = spark.read.parquet(f"{tmp_path}/output/scores")
+    assert scores.where("pred_open_prob IS NOT NULL").count() == 200
+
+
 @pytest.mark.parametrize(
     ("command", "table"),
     [
@@ -74,7 +96,10 @@ def test_transaction_features_reach_training_and_scoring(spark, run, small_dir,
         ("study {new}", "campaign_customers"),
         ("predict {served} --model boosted_trees", "new_customers"),
         ("audience-report --score tuned_score --key contact_id --fraction 0.5", "scored_contacts"),
+        ("assign-arms {served} --seed 3", "new_customers"),
+        ("drift --scores tuned_score --key contact_id --baseline-end 20240201", "scored_contacts"),
         ("upload-report {served}", "customer_uploads"),
+        ("score-uploads {served} --strict", "customer_uploads"),
         ("check-requests", "score_requests"),
         ("answer-batches {served}", "score_requests"),
         ("features", "card_transactions"),
