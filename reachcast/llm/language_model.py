@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reachcast.functions.draws import draw, uniform
 from reachcast.llm.attention import Transformer
 from reachcast.llm.corpus import Columns, derive, one_row_per_id
-from reachcast.llm.subwords import Subwords, read_vocabulary
+from reachcast.llm.subwords import Subwords
 from reachcast.llm.words import (
     Words,
     bounds_of,
@@ -209,7 +209,7 @@ class LanguageModelTrainer:
 
     def fit(self, docs: DataFrame) -> LanguageModel:
         """Learn from every row's ``text``. Without rows, all subwords are equally likely."""
-        subwords = Subwords(read_vocabulary(self.vocabulary_path))
+        subwords = Subwords.load(docs.sparkSession, self.vocabulary_path)
         words = _count_words(docs, subwords)
         band = F.floor(8 * F.log2("count"))
         bands = words.groupBy(band.alias("band")).agg(F.count("*"), F.sum("count")).collect()

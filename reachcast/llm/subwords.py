@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -16,38 +19,34 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 _PIECE = r" ?[^ ]{1,64}"
 
 
-def read_vocabulary(path: str | None = None) -> bytes:
-    """The content of a tiktoken rank file; by default the multilingual one in ``TOKENIZER_DIR``."""
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
-
-
+@dataclass(frozen=True)
 class Subwords:
-    """An encoder that is built where it is first used, so that it is small to send to a task.
+    """A broadcast encoder, which a worker builds once and keeps from task to task.
 
     ``end_id``, the first id that the vocabulary leaves free, marks the end of a text.
     """
 
-    def __init__(self, vocabulary: bytes) -> None:
-        self.vocabulary = vocabulary
-        ranks = self._ranks()
-        self.end_id = max(ranks.values()) + 1
-        self.begins_word = np.zeros(self.end_id + 1, bool)
-        self.begins_word[[rank for piece, rank in ranks.items() if piece[:1] == b" "]] = True
-        self._encoding: tiktoken.Encoding | None = None
-
-    def __getstate__(self) -> dict:
-        return {**vars(self), "_encoding": None}
+    encoder: Broadcast
+    end_id: int
+    begins_word: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str | None = None) -> Subwords:
+        """Read a tiktoken rank file, by default the multilingual one in ``TOKENIZER_DIR``.
+
+        Executors do not need the file.
+        """
+        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+        fields = file.read_bytes().split()
+        ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
+        end_id = max(ranks.values()) + 1
+        begins_word = np.zeros(end_id + 1, bool)
+        begins_word[[rank for piece, rank in ranks.items() if piece[:1] == b" "]] = True
+        encoder = tiktoken.Encoding("own", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={})
+        return cls(spark.sparkContext.broadcast(encoder), end_id, begins_word)
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that hold no white space, and their bounds."""
-        if self._encoding is None:
-            self._encoding = tiktoken.Encoding(
-                "subwords", pat_str=_PIECE, mergeable_ranks=self._ranks(), special_tokens={}
-            )
         spaced = " ".join(["", *words.to_numpy(zero_copy_only=False)])
-        ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(np.int32)
+        ids = self.encoder.value.encode_to_numpy(spaced, disallowed_special=()).astype(np.int32)
         return ids, np.append(np.flatnonzero(self.begins_word[ids]), len(ids))
-
-    def _ranks(self) -> dict[bytes, int]:
-        fields = self.vocabulary.split()
-        return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
