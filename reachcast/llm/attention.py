@@ -7,6 +7,9 @@ that advance by ``stride`` thus predict every token once, with at least that man
 A head's query and key matrices only ever act as their product, and so do its value and output
 matrices. The products are what is learned, so context tokens need no projection of their own. A
 predicting position also embeds the token before it, so that no head is spent on fetching that.
+
+A class is predicted in two steps, first its group and then its place in the group (Morin and Bengio
+2005), so that a thousand classes cost two small softmaxes.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +28,12 @@ Parameters = dict[str, np.ndarray]
 _LIMIT = 50.0
 _NATS_PER_BIT = math.log(2)
 
+# The arrays of this many windows stay within a core's cache.
+_CACHED_WINDOWS = 64
+
 
 class _Pass(NamedTuple):
-    """What a forward pass computed, from the embedded windows to the odds of the classes."""
+    """What a forward pass computed, from the embedded windows to each position's final state."""
 
     context: np.ndarray
     own: np.ndarray
@@ -36,8 +43,17 @@ class _Pass(NamedTuple):
     state: np.ndarray
     active: np.ndarray
     final: np.ndarray
+
+
+class _Choices(NamedTuple):
+    """Both steps to each target, with the positions put in ``order`` of their target's group."""
+
+    order: np.ndarray
+    groups: list[slice]
+    states: np.ndarray
+    outputs: np.ndarray
     odds: np.ndarray
-    prior: np.ndarray
+    chosen: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -45,12 +61,17 @@ class Transformer:
     """The shape of the network. Its weights are one flat array, which is easy to average."""
 
     n_inputs: int = 2048
-    n_classes: int = 256
+    branching: int = 32
     width: int = 32
     hidden: int = 32
     heads: int = 1
     stride: int = 16
 
+    @property
+    def n_classes(self) -> int:
+        """There are ``branching`` groups of as many classes each."""
+        return self.branching**2
+
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """The parts of the weights, in order."""
@@ -62,8 +83,9 @@ class Transformer:
             "value_output": (self.heads * self.width, self.width),
             "expand": (self.width, self.hidden),
             "contract": (self.hidden, self.width),
-            "output": (self.width, self.n_classes),
-            "output_bias": (self.n_classes,),
+            # The first of these chooses the group, and the others choose within one group each.
+            "output": (1 + self.branching, self.width, self.branching),
+            "output_bias": (1 + self.branching, 1, self.branching),
         }
 
     def named(self, weights: np.ndarray) -> Parameters:
@@ -81,16 +103,21 @@ class Transformer:
             parts[name][:] = chance.normal(0, self.width**-0.5, parts[name].shape)
         slopes = 2 * 8.0 ** -np.arange(self.heads)
         parts["distance_bias"][:] = -np.outer(np.abs(np.arange(2 * self.stride) - 1), slopes)
-        parts["output_bias"][:] = np.log2(np.maximum(class_shares, 2**-_LIMIT))
+        shares = np.maximum(class_shares, 2**-_LIMIT).reshape(self.branching, -1)
+        parts["output_bias"][:, 0] = np.log2([shares.sum(axis=1), *shares])
         return weights
 
     def log_probabilities(
         self, p: Parameters, inputs: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of each target class's probability."""
-        f, wanted = self._forward(p, inputs), targets.ravel()
-        own_odds = f.odds[np.arange(len(wanted)), wanted] * f.prior[wanted]
-        return (np.log(own_odds) - np.log(f.odds @ f.prior)).reshape(targets.shape)
+        mask, parts = self._causal_mask(p), range(0, len(inputs), _CACHED_WINDOWS)
+        states = [self._forward(p, inputs[at : at + _CACHED_WINDOWS], mask).final for at in parts]
+        c = self._choices(p, np.concatenate(states), targets)
+        steps = np.log(c.odds.ravel().take(c.chosen) / _row_sums(c.odds).ravel())
+        result = np.empty(targets.size, steps.dtype)
+        result[c.order] = steps[0::2] + steps[1::2]
+        return result.reshape(targets.shape)
 
     def gradient(
         self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray
@@ -98,14 +125,19 @@ class Transformer:
         """The gradient of the mean negative log probability of the targets where ``counts``."""
         gradient = np.zeros_like(weights)
         p, g = self.named(weights), self.named(gradient)
-        f = self._forward(p, inputs)
+        f = self._forward(p, inputs, self._causal_mask(p))
+        c = self._choices(p, f.final, targets)
 
-        d_logits = f.odds * f.prior / (f.odds @ f.prior)[:, None]
-        d_logits[np.arange(len(d_logits)), targets.ravel()] -= 1
+        d_logits = (c.odds / _row_sums(c.odds)).reshape(targets.size, -1)
+        d_logits.ravel()[c.chosen] -= 1
         share = _NATS_PER_BIT / max(int(counts.sum()), 1)
-        d_logits *= counts.reshape(-1, 1).astype(weights.dtype) * share
-        g["output"][:], g["output_bias"][:] = f.final.T @ d_logits, d_logits.sum(axis=0)
-        d_final = d_logits @ p["output"].T
+        d_logits *= counts.reshape(-1, 1)[c.order].astype(weights.dtype) * share
+        d_final, d_outputs, d_biases = np.empty_like(f.final), [], []
+        for rows, output in zip(c.groups, c.outputs, strict=True):
+            d_final[c.order[rows]] = d_logits[rows] @ output.T
+            d_outputs.append(c.states[rows].T @ d_logits[rows])
+            d_biases.append(d_logits[rows].sum(axis=0, keepdims=True))
+        g["output"][:], g["output_bias"][:] = _unpaired(d_outputs), _unpaired(d_biases)
 
         d_active = (d_final @ p["contract"].T) * (f.active > 0)
         g["contract"][:], g["expand"][:] = f.active.T @ d_final, f.state.T @ d_active
@@ -152,21 +184,50 @@ class Transformer:
         weights = _odds(p["distance_bias"][distances]) * (distances >= 0)[..., None]
         return weights.swapaxes(1, 2).reshape(-1, 2 * self.stride)
 
-    def _forward(self, p: Parameters, inputs: np.ndarray) -> _Pass:
+    def _forward(self, p: Parameters, inputs: np.ndarray, mask: np.ndarray) -> _Pass:
         context = p["embedding"].take(inputs, axis=0)
         own = p["embedding"].take(inputs[:, self.stride :].ravel(), axis=0)
         own += p["shifted"].take(inputs[:, self.stride - 1 : -1].ravel(), axis=0)
         queries = (own @ p["query_key"]).reshape(len(inputs), -1, self.width)
         attention = _odds(queries @ context.swapaxes(1, 2))
-        attention *= self._causal_mask(p)
+        attention *= mask
         attention /= _row_sums(attention)
         read = (attention @ context).reshape(len(own), -1)
 
-        state = own + read @ p["value_output"]
+        state = read @ p["value_output"]
+        state += own
         active = state @ p["expand"]
-        final = state + active.clip(0, np.inf, out=active) @ p["contract"]
-        odds, prior = _odds(final @ p["output"]), _odds(p["output_bias"].copy())
-        return _Pass(context, own, queries, attention, read, state, active, final, odds, prior)
+        final = active.clip(0, np.inf, out=active) @ p["contract"]
+        final += state
+        return _Pass(context, own, queries, attention, read, state, active, final)
+
+    def _choices(self, p: Parameters, final: np.ndarray, targets: np.ndarray) -> _Choices:
+        """Positions whose targets share a group need one matrix, so they are brought together."""
+        group = (targets.ravel() // self.branching).astype(np.min_scalar_type(self.branching))
+        order = np.argsort(group, kind="stable")
+        group, states = group[order], final.take(order, axis=0)
+        ends = group.searchsorted(np.arange(self.branching + 1, dtype=group.dtype)).tolist()
+        groups = [slice(low, high) for low, high in pairwise(ends)]
+
+        outputs = _paired(p["output"])
+        logits = np.empty((len(order), 2 * self.branching), final.dtype)
+        for rows, output, bias in zip(groups, outputs, _paired(p["output_bias"]), strict=True):
+            np.add(states[rows] @ output, bias, out=logits[rows])
+        chosen = np.arange(0, logits.size, self.branching)
+        chosen[0::2] += group
+        chosen[1::2] += targets.ravel()[order] % self.branching
+        odds = _odds(logits).reshape(-1, self.branching)
+        return _Choices(order, groups, states, outputs, odds, chosen)
+
+
+def _paired(steps: np.ndarray) -> np.ndarray:
+    """For each group, the weights of the first step and of its own second step side by side."""
+    return np.concatenate(np.broadcast_arrays(steps[:1], steps[1:]), axis=2)
+
+
+def _unpaired(pairs: list[np.ndarray]) -> np.ndarray:
+    first, second = np.split(np.stack(pairs), 2, axis=2)
+    return np.concatenate([first.sum(axis=0, keepdims=True), second])
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:

@@ -38,7 +38,7 @@ from reachcast.llm.workspace import settle, workspace
 
 # Words are counted and looked up by the chunk, which pays the more the larger a chunk is.
 _CHUNK_BYTES = 6 << 20
-_SCORED_WINDOWS = 96
+_SCORED_WINDOWS = 256
 _SUBWORD_PRIOR = 0.02
 _PADDING = -1
 _FIXED_POINT = 2.0**24
@@ -112,7 +112,8 @@ class Lexicon:
     def batch(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The network's inputs and target classes for some windows, and which targets are real."""
         following = windows[:, self.network.stride + 1 :]
-        return self.input_of[windows[:, :-1]], self.class_of[following], following != _PADDING
+        inputs, targets = self.input_of.take(windows[:, :-1]), self.class_of.take(following)
+        return inputs, targets, following != _PADDING
 
     def log10_probabilities(self, weights: np.ndarray, texts: Encoded) -> np.ndarray:
         """Of each whole text, with its end."""
@@ -122,7 +123,7 @@ class Lexicon:
             windows = texts.windows[texts.starts[part]]
             inputs, targets, is_real = self.batch(windows)
             of_class = self.network.log_probabilities(parameters, inputs, targets)
-            in_class = self.log_share[windows[:, self.network.stride + 1 :]]
+            in_class = self.log_share.take(windows[:, self.network.stride + 1 :])
             sums[part] = ((of_class + in_class) * is_real).sum(axis=1)
         return run_sums(sums, texts.bounds, np.float64) / math.log(10)
 
@@ -233,7 +234,7 @@ class LanguageModelTrainer:
             self.network,
             _classes(counts, subwords.begins_word, self.network.n_inputs),
             class_of,
-            np.log(counts / class_counts[class_of]),
+            np.log(counts / class_counts[class_of]).astype(np.float32),
         )
         weights = self.network.initial(class_counts / counts.sum(), self.seed)
         share = max(self.step_share, self.min_step_words / max(n_words, 1))
@@ -315,7 +316,8 @@ def _classes(counts: np.ndarray, begins_word: np.ndarray, n_classes: int) -> np.
     """
     n_bins = max(n_classes // 16, 1)
     common, rare = np.split(np.argsort(-counts, kind="stable"), [n_classes - 2 * n_bins])
-    classes = np.empty(len(counts), np.int64)
+    classes = np.empty(len(counts), np.int32)
+    common = common[np.argsort(begins_word[common], kind="stable")]
     classes[common] = 2 * n_bins + np.arange(len(common))
     for first, members in ((0, rare[begins_word[rare]]), (n_bins, rare[~begins_word[rare]])):
         before = np.cumsum(counts[members]) - counts[members]

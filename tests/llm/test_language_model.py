@@ -11,7 +11,7 @@ from reachcast.llm.attention import Transformer
 from reachcast.llm.language_model import LanguageModelTrainer
 from tests.llm.samples import ODD_TEXTS, documents, lowered, prose, words_of
 
-TINY = Transformer(n_inputs=9, n_classes=7, width=4, hidden=6, heads=2, stride=3)
+TINY = Transformer(n_inputs=9, branching=3, width=4, hidden=6, heads=2, stride=3)
 QUICK = LanguageModelTrainer(cycles=2, task_windows=1500, batch_windows=8, max_common_words=6)
 NAMES = ("ann", "bob", "eve", "joe", "max", "tom")
 
@@ -34,8 +34,8 @@ def model(spark, training_texts):
 
 def random_batch():
     rng = np.random.default_rng(13)
-    weights = rng.normal(0, 0.5, len(TINY.initial(np.ones(7), 0)))
-    return weights, rng.integers(0, 9, (5, 6)), rng.integers(0, 7, (5, 3)), rng.random((5, 3)) < 0.8
+    weights = rng.normal(0, 0.5, len(TINY.initial(np.ones(9), 0)))
+    return weights, rng.integers(0, 9, (5, 6)), rng.integers(0, 9, (5, 3)), rng.random((5, 3)) < 0.8
 
 
 def test_the_gradient_is_that_of_the_loss():
@@ -51,7 +51,7 @@ def test_the_gradient_is_that_of_the_loss():
 def test_predictions_sum_to_one_and_ignore_what_follows():
     weights, inputs, targets, _ = random_batch()
     parameters = TINY.named(weights)
-    each = [TINY.log_probabilities(parameters, inputs, np.full((5, 3), c)) for c in range(7)]
+    each = [TINY.log_probabilities(parameters, inputs, np.full((5, 3), c)) for c in range(9)]
     np.testing.assert_allclose(np.exp(each).sum(axis=0), 1)
     for position in range(6):
         changed = (inputs + (np.arange(6) == position)) % 9
@@ -70,7 +70,7 @@ def test_the_windows_predict_every_subword_once(model):
         assert list(predicted[predicted >= 0]) == [*ids, lexicon.subwords.end_id]
         assert (windows[1:, : stride + 1] == windows[:-1, stride:]).all()
     shares = np.bincount(lexicon.class_of, np.exp(lexicon.log_share))
-    np.testing.assert_allclose(shares[shares > 0], 1)
+    np.testing.assert_allclose(shares[shares > 0], 1, rtol=1e-5)
 
 
 def test_the_baseline_is_exact_for_common_rare_and_unknown_words(spark, model, training_texts):
