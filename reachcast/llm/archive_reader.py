@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachcast.llm import zip_layout
-from reachcast.llm.corpus import arrow_schema
+from reachcast.llm.corpus import arrow_schema, deal
 from reachcast.llm.warc_format import index_entries, parse_record, payload_digest
 from reachcast.llm.zip_layout import ArchiveError, ReadRange
 
@@ -101,10 +101,8 @@ def read_records(
                         rows.append({"package": package, "offset": at, **row})
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    # Index rows are tiny beside their records, so the task count is not left to their size.
-    n_tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = index.select("package", "offset", "length")
-    splits = places.repartition(n_tasks, "package", F.floor(F.col("offset") / split_bytes))
+    splits = deal(places, "package", F.floor(F.col("offset") / split_bytes))
     return splits.sortWithinPartitions("package", "offset").mapInArrow(run, RECORDS)
 
 

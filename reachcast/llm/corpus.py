@@ -110,6 +110,11 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
 
 
+def deal(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread rows that stand for much work. By their small size they would get too few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Aggregate by non-null ``keys``, for joining back to the rows even if one key is very common.
 

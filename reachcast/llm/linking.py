@@ -24,12 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.llm.components import connected_components
-from reachcast.llm.corpus import arrow_schema, summarize, with_summary
+from reachcast.llm.corpus import arrow_schema, deal, summarize, with_summary
 from reachcast.llm.words import equal_runs, from_lists
 from reachcast.llm.workspace import Save
 
 _LINKS = "a bigint, b bigint, similarity double"
-_ITEM_OVERHEAD = 200
+_SEATS_PER_LOT = 256
+
+# Work within a tile grows with the square of its items, so even a short item counts for this much.
+_ITEM_OVERHEAD = 2_500
 
 
 @dataclass(frozen=True)
@@ -135,9 +138,7 @@ class Linker:
 
         guest_load = F.when(F.col("is_guest"), load)
         grid = with_summary(sized, ["block"], n_rows=n_parts(guest_load), n_columns=n_parts(load))
-        seats = grid.join(self.items.select("node", "values"), "node").select(
-            "node", "component", "size", "values", F.inline(_seats())
-        )
+        seats = _seats(grid.join(self.items.select("node", "values"), "node"))
         matcher, schema = self.matcher, arrow_schema(_LINKS)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,25 +155,27 @@ class Linker:
         return tiles.mapInArrow(run, _LINKS)
 
 
-def _seats() -> Column:
-    """An item's tiles: it is indexed in all of its column, and a guest asks in all of its row."""
-    own_row = F.pmod(F.xxhash64("node", F.lit(0)), "n_rows")
-    own_column = F.pmod(F.xxhash64("node", F.lit(1)), "n_columns")
-
-    def seat(row: Column, column: Column) -> Column:
-        return F.struct(
-            F.xxhash64("block", row, column).alias("tile"),
-            (F.col("is_guest") & (row == own_row)).alias("asks"),
-            (column == own_column).alias("is_indexed"),
-        )
+def _seats(members: DataFrame) -> DataFrame:
+    """Copy items to their tiles: all are indexed down their column, and guests ask along their row.
 
-    def below(count: str) -> Column:
-        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-
-    down = F.transform(below("n_rows"), lambda row: seat(row, own_column))
-    other_columns = F.array_remove(below("n_columns"), own_column)
-    across = F.transform(other_columns, lambda column: seat(own_row, column))
-    return F.when(F.col("is_guest"), F.concat(down, across)).otherwise(down)
+    The hub of a large group has very many seats, so they are dealt out in lots before it is copied.
+    """
+    seat, n_rows, n_columns = F.col("seat"), F.col("n_rows"), F.col("n_columns")
+    last = n_rows - 1 + F.when(F.col("is_guest"), n_columns - 1).otherwise(0)
+    lots = members.withColumn("lot", F.explode(F.sequence(F.lit(0), last, F.lit(_SEATS_PER_LOT))))
+    in_lot = F.sequence("lot", F.least(F.col("lot") + _SEATS_PER_LOT - 1, last))
+    seats = deal(lots, "node", "lot").withColumn("seat", F.explode(in_lot))
+
+    own_row = F.pmod(F.xxhash64("node", F.lit(0)), n_rows)
+    own_column = F.pmod(F.xxhash64("node", F.lit(1)), n_columns)
+    row = F.when(seat < n_rows, seat).otherwise(own_row)
+    column = (own_column + F.greatest(seat - n_rows + 1, F.lit(0))) % n_columns
+    return seats.select(
+        *("node", "component", "size", "values"),
+        F.xxhash64("block", row, column).alias("tile"),
+        (F.col("is_guest") & (row == own_row)).alias("asks"),
+        (seat < n_rows).alias("is_indexed"),
+    )
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reachcast.functions.draws import draw
 from reachcast.functions.once import evaluated_once
-from reachcast.llm.corpus import one_row_per_id, whole_text
+from reachcast.llm.corpus import deal, one_row_per_id, whole_text
 from reachcast.llm.workspace import Save, settle, workspace
 from reachcast.operators.ranking import PLACE, rank_rows
 from reachcast.operators.sliced_window import SlicedWindow
@@ -200,10 +200,7 @@ class Mixer:
         lots = F.explode(F.sequence(F.lit(0), due - 1, F.lit(self.shard_blocks))).alias("lot")
         lots = sources.where(quota > 0).select("number", due.alias("due"), lots)
         lot = F.sequence("lot", F.least(F.col("lot") + self.shard_blocks, "due") - 1)
-        # A lot is one small row, so adaptive execution must not be left to size these tasks.
-        n_tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tickets = lots.repartition(n_tasks, "number", "lot")
-        tickets = tickets.select("number", F.explode(lot).alias("ticket"))
+        tickets = deal(lots, "number", "lot").select("number", F.explode(lot).alias("ticket"))
         chance = draw(self.seed, "ticket", "number", "ticket").alias("chance")
         drawn = rank_rows(save(tickets.select("number", chance)), ["chance", "number"])
         shard = _div(F.col(PLACE) - 1, self.shard_blocks).alias("shard")
