@@ -23,13 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.llm.corpus import (
-    Columns,
-    annotate,
-    join_ids,
-    one_row_per_id,
-    summarize,
-)
+from reachcast.llm.corpus import Columns, annotate, join_ids, one_row_per_id, summarize
 from reachcast.llm.divide_skip import InvertedIndex
 from reachcast.llm.linking import Linker, Tile
 from reachcast.llm.words import Words, bounds_of, fingerprints, ranges, run_counts, to_lists
@@ -37,6 +31,8 @@ from reachcast.llm.workspace import Save, settle, workspace
 
 _DIGEST = ("digest", "check")
 _SKETCH = "n_shingles bigint, digest bigint, check bigint, smallest array<bigint>"
+_SETS = "shingles array<bigint>"
+_CAN_LINK = "doc_id IS NOT NULL AND n_shingles > 0"
 
 # By one part in this many, the smallest hashes reach beyond the shortest prefix that would do.
 _EXTRA_PART = 20
@@ -88,18 +84,15 @@ class JaccardJoin:
 
     def _prepare(self, docs: DataFrame, save: Save) -> tuple[DataFrame, Linker]:
         docs = one_row_per_id(docs.select("doc_id", "text"))
-        sketches = save(annotate(docs, self._sketch, _SKETCH).drop("text"))
-        can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        firsts = summarize(sketches.where(can_link), _DIGEST, first=F.min("doc_id"))
-        class_id = F.when(can_link, F.col("first")).otherwise(F.col("doc_id")).alias("class_id")
-        classes = sketches.join(firsts, list(_DIGEST), "left")
-        classes = save(classes.select("doc_id", "n_shingles", "digest", class_id))
-
-        representatives = classes.where(can_link & (F.col("doc_id") == F.col("class_id")))
-        candidates = save(self._candidates(representatives, sketches.where(can_link)))
-        sets = annotate(join_ids(docs, candidates, "semi"), self._sets, "shingles array<bigint>")
-        items = self._by_rarity(save(sets.select(F.col("doc_id").alias("node"), "shingles")))
-        return classes, Linker(save(items), self._search, save, self.tile_values)
+        with workspace(docs.sparkSession) as save_briefly:
+            sketches = save_briefly(annotate(docs, self._sketch, _SKETCH).drop("text"))
+            classes = save(_classes(sketches))
+            candidates = save(self._candidates(classes, sketches))
+        with workspace(docs.sparkSession) as save_briefly:
+            sets = annotate(join_ids(docs, candidates, "semi"), self._sets, _SETS)
+            sets = save_briefly(sets.select(F.col("doc_id").alias("node"), "shingles"))
+            items = save(self._by_rarity(sets, save_briefly))
+        return classes, Linker(items, self._search, save, self.tile_values)
 
     def _sketch(self, texts: pa.Array) -> Columns:
         values, bounds = Words.lowered(texts).shingle_sets(self.shingle_words)
@@ -110,19 +103,20 @@ class JaccardJoin:
         smallest = to_lists(values[ranges(bounds[:-1], lengths)], bounds_of(lengths))
         return {"n_shingles": sizes, "digest": digest, "check": check, "smallest": smallest}
 
-    def _candidates(self, representatives: DataFrame, sketches: DataFrame) -> DataFrame:
+    def _candidates(self, classes: DataFrame, sketches: DataFrame) -> DataFrame:
         """Leave out the classes that have too many of their smallest hashes to themselves.
 
         If each of two linked sets lists k hashes more than the other may lack, the lists share the
         smaller k. The smaller set has at least ``percent`` of the size, and so of the k.
         """
-        listed = sketches.select("digest", F.explode("smallest").alias("shingle"))
+        listed = sketches.where(_CAN_LINK).select("digest", F.explode("smallest").alias("shingle"))
         holders = listed.groupBy("shingle")
         holders = holders.agg(F.min("digest").alias("digest"), F.max("digest").alias("last"))
         private = holders.where("digest = last").groupBy("digest").count()
         size = F.col("n_shingles")
         n_listed = F.least(self._may_lack(size) + F.ceil(size / _EXTRA_PART), size)
         n_shared = F.ceil((size - self._may_lack(size)) / _EXTRA_PART)
+        representatives = classes.where(_CAN_LINK).where("doc_id = class_id")
         counted = representatives.join(private, "digest", "left")
         return counted.where(n_listed - F.zeroifnull("count") >= n_shared).select("doc_id")
 
@@ -133,11 +127,12 @@ class JaccardJoin:
     def _sets(self, texts: pa.Array) -> Columns:
         return {"shingles": to_lists(*Words.lowered(texts).shingle_sets(self.shingle_words))}
 
-    def _by_rarity(self, sets: DataFrame) -> DataFrame:
+    def _by_rarity(self, sets: DataFrame, save: Save) -> DataFrame:
         """Reduce each set to the shingles that others hold too, and key it by its rarest ones."""
         size = F.size("shingles").cast("long").alias("size")
         postings = sets.select("node", size, F.explode("shingles").alias("shingle"))
-        counts = summarize(postings, ["shingle"], n_holders=F.count("*")).where("n_holders > 1")
+        counts = postings.groupBy("shingle").agg(F.count("*").alias("n_holders"))
+        counts = save(counts.where("n_holders > 1"))
         by_rarity = F.sort_array(F.collect_list(F.struct("n_holders", "shingle")))
         shared = postings.join(counts, "shingle").repartition("node").groupBy("node", "size")
         shared = shared.agg(
@@ -163,3 +158,10 @@ class JaccardJoin:
             for item, overlap in index.search(query, needed, is_wanted):
                 is_wanted[tile.link(query, item)] = False
                 yield query, item, overlap / int(totals[item] - overlap)
+
+
+def _classes(sketches: DataFrame) -> DataFrame:
+    firsts = summarize(sketches.where(_CAN_LINK), _DIGEST, first=F.min("doc_id"))
+    class_id = F.when(F.expr(_CAN_LINK), F.col("first")).otherwise(F.col("doc_id"))
+    classes = sketches.join(firsts, list(_DIGEST), "left")
+    return classes.select("doc_id", "n_shingles", "digest", class_id.alias("class_id"))
