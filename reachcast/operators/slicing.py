@@ -63,7 +63,8 @@ class Slicing:
         """Divide a sorted sample evenly, and keep the cuts that fall well inside a group."""
         n_rows = rows.count()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_slices = min(max(SLICES_PER_CORE * cores, n_rows // ROWS_PER_SLICE), MAX_SLICES)
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_slices = min(max(SLICES_PER_CORE * cores, n_tasks, n_rows // ROWS_PER_SLICE), MAX_SLICES)
         sampled = rows.sample(min(1.0, n_slices * SAMPLES_PER_SLICE / max(n_rows, 1)), seed=0)
         keys = F.sort_array(F.collect_list(self._key)).alias("keys")
         sample = sampled.withColumns(self._computed_order).agg(keys)
