@@ -8,11 +8,13 @@ paired with all intervals of an entry, and a very common host is sliced across t
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from reachcast.functions.clock import epoch_micros
+from reachcast.functions.clock import epoch_micros, wall_clock
 from reachcast.llm.corpus import unused_name
 from reachcast.llm.urls import host_labels, host_of, path_of
 from reachcast.llm.workspace import Save, settle, workspace
@@ -96,12 +98,12 @@ def _active_entries(captures: DataFrame, intervals: DataFrame, save: Save) -> Da
     entry_host = F.substring_index("entry", "/", 1)
     sizes = (F.size(host_labels(entry_host)), F.size(F.split("entry", "/")))
     most_labels, most_parts = intervals.agg(*map(F.max, sizes)).first()
-    parsed = captures.withColumns(
+    parsed = captures.distinct().withColumns(
         {"labels": host_labels(host_of("url")), "parts": F.split(path_of("url"), "/")}
     )
     entries = F.explode(_possible_entries(most_labels or 1, most_parts or 1)).alias("entry")
     probes = parsed.select("url", "fetched_at", entries)
-    probes = probes.join(save(intervals.select(*_ENTRY).distinct()), "entry").distinct()
+    probes = probes.join(save(intervals.select(*_ENTRY).distinct()), "entry")
 
     start, end = _micros(intervals, "valid_from"), _micros(intervals, "valid_to")
     edges = (
@@ -117,7 +119,10 @@ def _active_entries(captures: DataFrame, intervals: DataFrame, save: Save) -> Da
     window = SlicedWindow.over(timeline, order, _ENTRY)
     totals = window.with_running_totals(n_open=F.zeroifnull("opens"), since=F.zeroifnull("start"))
     hits = totals.result().where("url IS NOT NULL AND n_open > 0")
-    return hits.join(intervals.withColumn("since", start), [*_ENTRY, "since"])
+    if _has_zone(intervals, "valid_from"):
+        return hits.withColumn("valid_from", F.timestamp_micros("since"))
+    elapsed = F.col("since") * F.expr("INTERVAL '0.000001' SECOND")
+    return hits.withColumn("valid_from", wall_clock(datetime(1970, 1, 1)) + elapsed)
 
 
 def _possible_entries(most_labels: int, most_parts: int) -> Column:
@@ -138,5 +143,8 @@ def _possible_entries(most_labels: int, most_parts: int) -> Column:
 
 def _micros(rows: DataFrame, column: str) -> Column:
     """Microseconds from 1970. A time without a zone is read as UTC."""
-    has_zone = isinstance(rows.schema[column].dataType, TimestampType)
-    return F.unix_micros(column) if has_zone else epoch_micros(F.col(column))
+    return F.unix_micros(column) if _has_zone(rows, column) else epoch_micros(F.col(column))
+
+
+def _has_zone(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, TimestampType)
