@@ -24,6 +24,8 @@ _AFTER_CUE = frozenset(" \t:=#.\"'")
 
 _SPELLED_DOTS = (".", "[dot]", "(dot)", " [dot] ", " (dot) ", " dot ")
 _CUE_ENDINGS = (" number", " no", " is")
+_CARD_SHAPES = ((16,), (15,), (4, 4, 4, 4), (4, 6, 5))
+_LONGEST_PHONE = 40
 _LONGEST_STREET = 60
 
 
@@ -76,6 +78,16 @@ def _card(text: str, at: int, after: int, floor: int) -> Match:
     return at, end, 14 <= len(digits) <= 19 and _passes_luhn(digits)
 
 
+def _crowded_card(text: str, at: int, after: int, floor: int) -> Match:
+    """A card in one of its usual groupings, which other numbers may touch on either side."""
+    groups, _ = _groups(text, at, _DIGIT, " -", most=4)
+    for shape in _CARD_SHAPES:
+        own = groups[: len(shape)]
+        if tuple(map(len, own)) == shape and _passes_luhn("".join(own)):
+            return at, at + sum(shape) + len(shape) - 1, True
+    return at, at + len(groups[0]), False
+
+
 def _passes_luhn(digits: str) -> bool:
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
@@ -92,6 +104,15 @@ def _international_phone(text: str, at: int, after: int, floor: int) -> Match:
     return at, end, 10 <= n_digits <= 15
 
 
+def _crowded_phone(text: str, at: int, after: int, floor: int) -> Match:
+    """A phone number that another number follows: as many of the groups as it can have."""
+    end = _dialled(text, at + 1)[0]
+    parts = text[at : min(end, at + _LONGEST_PHONE)].split(" ")
+    while (n_digits := sum(sign in _DIGIT for sign in "".join(parts))) > 15:
+        parts.pop()
+    return at, at + len(" ".join(parts).rstrip(" ().-")), n_digits >= 10
+
+
 def _url_login(text: str, at: int, after: int, floor: int) -> Match:
     end = _right(text, after, _USER_INFO)
     user, _, password = text[after:end].partition(":")
@@ -189,12 +210,15 @@ _STREETS = ("street", "st", "avenue", "ave", "road", "rd", "boulevard", "blvd",
 _SECRET_CUES = ("password", "passwd", "secret", "token", "bearer", "api_key", "apikey")
 _SECRET_CUES += ("access_key", "secret_key")
 _KEY_PREFIXES = ("akia", "ghp_", "sk_live_", "xoxb-")
+_PLUS_DIGIT = [f"+{digit}" for digit in string.digits]
 
 DETECTORS = (
     Detector("email", "@", _email, is_base=True),
     Detector("ip", string.digits, _ip_address, is_base=True),
     Detector("card", string.digits, _card, is_base=True),
-    Detector("phone", [f"+{digit}" for digit in string.digits], _international_phone, is_base=True),
+    Detector("phone", _PLUS_DIGIT, _international_phone, is_base=True),
+    Detector("card", string.digits, _crowded_card),
+    Detector("phone", _PLUS_DIGIT, _crowded_phone),
     Detector("email", ("[at]", "(at)"), _spelled_email),
     Detector("phone", ("tel", "telephone", "phone", "mobile", "fax"), _after_cue(_local_phone)),
     Detector("account", ("iban",), _after_cue(_iban)),

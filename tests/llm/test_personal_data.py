@@ -56,6 +56,7 @@ MASKED = {
     "jo [at] example [dot] org or jo(at)example.org": "[EMAIL] or [EMAIL]",
     "\U0001f600 10.0.0.255, 10.0.0.256": "\U0001f600 [IP], 10.0.0.256",
     "4111-1111-1111-1111, 4111-1111-1111-1112": "[CARD], 4111-1111-1111-1112",
+    "+1 (202) 555-0100 4111111111111111 4111 1111 1111 1111 7": "[PHONE] [CARD] [CARD] 7",
     "Tel: (030) 555 0100 or +1 (202) 555-0100": "Tel: [PHONE] or [PHONE]",
     "IBAN GB82 WEST 1234 5698 7654 32 PLEASE": "IBAN [ACCOUNT] PLEASE",
     "Account no. 12-345678": "Account no. [ACCOUNT]",
