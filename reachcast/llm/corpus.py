@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from reachcast.functions.draws import draw
 from reachcast.llm.words import CHUNK_BYTES, chunks
+from reachcast.operators.sampling import lowest_draws
+from reachcast.sources.folders import stage
 from reachcast.sources.tables import table_path
 
 MAX_BROADCAST_IDS = 1_000_000
@@ -138,17 +140,17 @@ def labelled_sample(
 
     Labels other than 0 and 1 are ignored, and so are ids whose labels disagree.
     """
-    value = F.col(label).cast("int")
-    chosen = (
+    value, drawn = F.col(label).cast("int"), draw(seed, label, "doc_id")
+    labelled = stage(
         labels.where(F.col("doc_id").isNotNull() & value.isin(0, 1))
         .join(docs.select("doc_id"), "doc_id", "semi")
         .groupBy("doc_id")
         .agg(F.min(value).alias("label"), F.max(value).alias("highest"))
         .where("label = highest")
-        .select("doc_id", draw(seed, label, "doc_id").alias("draw"), "label")
-        .orderBy("draw")
-        .limit(max_rows)
     )
+    n_labelled = labelled.count()
+    chosen = labelled.where(lowest_draws(labelled, drawn, n_labelled, min(n_labelled, max_rows)))
+    chosen = chosen.select("doc_id", drawn.alias("draw"), "label")
     texts = one_row_per_id(docs.select("doc_id", whole_text().alias("text")))
     return F.broadcast(chosen).join(texts, "doc_id")
 
