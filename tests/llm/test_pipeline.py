@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from reachcast.frames import local_frame
 from reachcast.llm import plans
+from reachcast.llm.__main__ import main
 from reachcast.llm.workspace import settle
 from reachcast.sources.tables import table_path
 from tests.helpers import assert_same_rows
@@ -62,6 +63,11 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/blocks").collect() == []
 
 
+def test_the_command_line_writes_a_query_result(spark, small_dir, tmp_path):
+    assert main(["benchmark-leaks", small_dir, str(tmp_path)]) == 0
+    assert spark.read.parquet(str(tmp_path)).where("contaminated").count() > 0
+
+
 @pytest.mark.parametrize(
     ("query", "sql", "table"),
     [
