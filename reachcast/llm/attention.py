@@ -85,7 +85,6 @@ class Transformer:
             "contract": (self.hidden, self.width),
             # The first of these chooses the group, and the others choose within one group each.
             "output": (1 + self.branching, self.width, self.branching),
-            "output_bias": (1 + self.branching, 1, self.branching),
         }
 
     def named(self, weights: np.ndarray) -> Parameters:
@@ -104,7 +103,7 @@ class Transformer:
         slopes = 2 * 8.0 ** -np.arange(self.heads)
         parts["distance_bias"][:] = -np.outer(np.abs(np.arange(2 * self.stride) - 1), slopes)
         shares = np.maximum(class_shares, 2**-_LIMIT).reshape(self.branching, -1)
-        parts["output_bias"][:, 0] = np.log2([shares.sum(axis=1), *shares])
+        parts["output"][:, 0] = np.log2([shares.sum(axis=1), *shares])
         return weights
 
     def log_probabilities(
@@ -132,12 +131,11 @@ class Transformer:
         d_logits.ravel()[c.chosen] -= 1
         share = _NATS_PER_BIT / max(int(counts.sum()), 1)
         d_logits *= counts.reshape(-1, 1)[c.order].astype(weights.dtype) * share
-        d_final, d_outputs, d_biases = np.empty_like(f.final), [], []
+        d_final, d_outputs = np.empty_like(f.final), []
         for rows, output in zip(c.groups, c.outputs, strict=True):
             d_final[c.order[rows]] = d_logits[rows] @ output.T
             d_outputs.append(c.states[rows].T @ d_logits[rows])
-            d_biases.append(d_logits[rows].sum(axis=0, keepdims=True))
-        g["output"][:], g["output_bias"][:] = _unpaired(d_outputs), _unpaired(d_biases)
+        g["output"][:], d_final[:, 0] = _unpaired(d_outputs), 0
 
         d_active = (d_final @ p["contract"].T) * (f.active > 0)
         g["contract"][:], g["expand"][:] = f.active.T @ d_final, f.state.T @ d_active
@@ -206,13 +204,15 @@ class Transformer:
         group = (targets.ravel() // self.branching).astype(np.min_scalar_type(self.branching))
         order = np.argsort(group, kind="stable")
         group, states = group[order], final.take(order, axis=0)
+        # The first coordinate is given over to the bias, which saves a pass over the logits.
+        states[:, 0] = 1
         ends = group.searchsorted(np.arange(self.branching + 1, dtype=group.dtype)).tolist()
         groups = [slice(low, high) for low, high in pairwise(ends)]
 
         outputs = _paired(p["output"])
         logits = np.empty((len(order), 2 * self.branching), final.dtype)
-        for rows, output, bias in zip(groups, outputs, _paired(p["output_bias"]), strict=True):
-            np.add(states[rows] @ output, bias, out=logits[rows])
+        for rows, output in zip(groups, outputs, strict=True):
+            np.matmul(states[rows], output, out=logits[rows])
         chosen = np.arange(0, logits.size, self.branching)
         chosen[0::2] += group
         chosen[1::2] += targets.ravel()[order] % self.branching

@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ from reachcast.llm.subwords import Subwords
 from reachcast.llm.words import (
     Words,
     bounds_of,
+    chunks,
     from_lists,
     owners,
     ranges,
@@ -36,9 +36,11 @@ from reachcast.llm.words import (
 )
 from reachcast.llm.workspace import settle, workspace
 
-# Words are counted and looked up by the chunk, which pays the more the larger a chunk is.
-_CHUNK_BYTES = 6 << 20
-_SCORED_WINDOWS = 256
+# Words are first counted by the chunk, which pays the more the larger a chunk is.
+_COUNTED_BYTES = 20 << 20
+_SCORED_BYTES = 1 << 20
+_SCORED_WINDOWS = 512
+_SLOT_BITS = 22
 _SUBWORD_PRIOR = 0.02
 _PADDING = -1
 _FIXED_POINT = 2.0**24
@@ -61,9 +63,37 @@ class Encoded(NamedTuple):
     rare_words: pa.Array
 
 
+class _Common(NamedTuple):
+    """The most frequent words, ready-made. The top bits of a word's hash pick its slot.
+
+    Where two words want one slot, the rarer is treated like any word that is not here.
+    """
+
+    slots: np.ndarray
+    hashes: np.ndarray
+    log_counts: np.ndarray
+    ids: np.ndarray
+    id_bounds: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Table) -> _Common:
+        words = words.sort_by([("count", "descending"), ("word", "ascending")])
+        hashes = Words.split(words["word"].combine_chunks()).hashes()
+        slots = np.full(1 << _SLOT_BITS, len(words), np.int32)
+        taken, first = np.unique(_slot(hashes), return_index=True)
+        slots[taken] = first
+        log_counts = np.log10(np.append(words["count"].to_numpy(), 0) + 1)
+        hashes = np.append(hashes, np.uint64(0))
+        return cls(slots, hashes, log_counts, *from_lists(words["subwords"]))
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Turns texts into what the network reads. ``common`` has the most frequent words ready-made.
+    """Turns texts into what the network reads.
 
     The arrays give each subword id its input row, its class, and its log share of that class.
     """
@@ -77,22 +107,23 @@ class Lexicon:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Window ``windows[starts[i]]`` is ``2 * stride + 1`` ids; ``bounds`` give each text's."""
-        words, common, stride = Words.lowered(texts), self.common.value, self.network.stride
-        strings = words.strings()
-        entry = pc.index_in(strings, common["word"]).fill_null(-1).to_numpy().astype(np.int64)
-        rare = np.flatnonzero(entry < 0)
-        log_counts = np.append(np.log10(common["count"].to_numpy() + 1), 0)
-        common_sums = run_sums(log_counts[entry], words.bounds, np.float64)
-
-        rare_words = strings.take(rare)
-        distinct = rare_words.dictionary_encode()
-        entry[rare] = len(common) + distinct.indices.to_numpy()
-        rare_spellings = to_lists(*self.subwords.encode(distinct.dictionary))
-        spellings = [*common["subwords"].chunks, rare_spellings]
-        ids, id_bounds = from_lists(pa.chunked_array(spellings, pa.list_(pa.int32())).take(entry))
+        words, common = Words.lowered(texts), _Common(*self.common.value)
+        hashes, stride = words.hashes(), self.network.stride
+        entry = common.slots[_slot(hashes)].astype(np.int64)
+        is_common = common.hashes[entry] == hashes
+        common_sums = run_sums(common.log_counts[entry] * is_common, words.bounds, np.float64)
+
+        rare = np.flatnonzero(~is_common)
+        rare_words = words.strings(rare)
+        rare_ids, rare_bounds = self.subwords.encode(rare_words)
+        entry[rare] = len(common.id_bounds) + np.arange(len(rare))
+        spellings = np.concatenate([common.id_bounds, len(common.ids) + rare_bounds])
+        firsts = spellings[entry]
+        n_ids = spellings[entry + 1] - firsts
+        ids = np.concatenate([common.ids, rare_ids])[ranges(firsts, n_ids)]
 
         # A text is preceded by end marks, as context for its first window, and followed by one.
-        lengths = np.diff(id_bounds[words.bounds])
+        lengths = run_sums(n_ids, words.bounds)
         n_windows = lengths // stride + 1
         places = bounds_of((n_windows + 1) * stride + 1)
         stream = np.full(places[-1], _PADDING, np.int32)
@@ -163,7 +194,7 @@ class LanguageModel:
 
         docs = one_row_per_id(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()))
         ids = F.col("doc_id").cast("long")
-        partial = settle(derive(docs, kernel, _PARTIAL, ids, chunk_bytes=_CHUNK_BYTES))
+        partial = settle(derive(docs, kernel, _PARTIAL, ids, chunk_bytes=_SCORED_BYTES))
 
         # The words that would skew this join are the common ones, which are already accounted for.
         rare = partial.select("doc_id", F.explode("rare_words").alias("word"))
@@ -230,7 +261,7 @@ class LanguageModelTrainer:
         class_counts = np.bincount(class_of, counts, self.network.n_classes)
         lexicon = Lexicon(
             subwords,
-            docs.sparkSession.sparkContext.broadcast(common.combine_chunks()),
+            docs.sparkSession.sparkContext.broadcast(tuple(_Common.of(common))),
             self.network,
             _classes(counts, subwords.begins_word, self.network.n_inputs),
             class_of,
@@ -256,7 +287,7 @@ class LanguageModelTrainer:
         drawn = draw(self.seed, "steps", "doc_id")
         schema = "draw bigint, nth bigint, ids array<int>"
         chosen = docs.where(uniform(drawn) < share)
-        windows = derive(chosen, cut, schema, drawn.alias("draw"), chunk_bytes=_CHUNK_BYTES)
+        windows = derive(chosen, cut, schema, drawn.alias("draw"))
         with workspace(docs.sparkSession) as save:
             windows = save(windows.select(F.xxhash64("draw", "nth").alias("draw"), "ids"))
             n_tasks = math.ceil(windows.count() / self.task_windows)
@@ -295,17 +326,21 @@ class LanguageModelTrainer:
 
 
 def _count_words(docs: DataFrame, subwords: Subwords) -> DataFrame:
-    """``(word, count, subwords)`` for every different word. Each chunk is counted first."""
+    """``(word, count, subwords)`` for every different word.
+
+    Each chunk is counted first, which leaves too little for Spark to combine before the shuffle.
+    """
 
     def count(texts: pa.Array) -> Columns:
-        words, counts = Words.lowered(texts).strings().value_counts().flatten()
+        parts = [Words.lowered(texts[part]).strings() for part in chunks(texts)]
+        words, counts = pa.chunked_array(parts).value_counts().flatten()
         return {"text": words, "count": counts}
 
     def spell(words: pa.Array, counts: pa.Array) -> Columns:
         return {"word": words, "count": counts, "subwords": to_lists(*subwords.encode(words))}
 
-    partial = derive(docs, count, "text string, count bigint", chunk_bytes=2 * _CHUNK_BYTES)
-    totals = partial.groupBy("text").agg(F.sum("count").alias("count"))
+    partial = derive(docs, count, "text string, count bigint", chunk_bytes=_COUNTED_BYTES)
+    totals = partial.repartition("text").groupBy("text").agg(F.sum("count").alias("count"))
     return settle(derive(totals, spell, "word string, count bigint, subwords array<int>", "count"))
 
 

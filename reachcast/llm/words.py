@@ -204,11 +204,15 @@ class Words:
         """A hash of each word."""
         return hash_spans(self.data, self.starts, self.ends)
 
-    def strings(self) -> pa.StringArray:
-        """The words themselves."""
-        offsets = bounds_of(self.ends - self.starts).astype(np.int32)
-        buffers = map(pa.py_buffer, (offsets, self.data[self.is_word]))
-        return pa.StringArray.from_buffers(len(self.starts), *buffers)
+    def strings(self, which: np.ndarray | None = None) -> pa.StringArray:
+        """The words themselves: all, or those at some positions."""
+        if which is None:
+            lengths, chosen = self.ends - self.starts, self.is_word
+        else:
+            lengths = self.ends[which] - self.starts[which]
+            chosen = ranges(self.starts[which], lengths)
+        buffers = map(pa.py_buffer, (bounds_of(lengths).astype(np.int32), self.data[chosen]))
+        return pa.StringArray.from_buffers(len(lengths), *buffers)
 
     def line_bounds(self) -> np.ndarray:
         """Bounds that divide ``data`` into lines, each with its line feed."""
