@@ -1,4 +1,4 @@
-"""MinHash signatures in bands, and the exact measures that confirm a collision."""
+"""MinHash signatures in bands."""
 
 from __future__ import annotations
 
@@ -44,22 +44,3 @@ class Banding:
                 key = combine(key, np.minimum.reduceat(shuffled, bounds[:-1]))
             keys[:, band] = key
         return keys.view(np.int64)
-
-
-def edit_distance(first: list[int], second: list[int]) -> int:
-    """The Levenshtein distance of two sequences, by the bit-parallel method of Myers (1999)."""
-    if not first:
-        return len(second)
-    places: dict[int, int] = {}
-    for position, symbol in enumerate(first):
-        places[symbol] = places.get(symbol, 0) | 1 << position
-    every, last = (1 << len(first)) - 1, 1 << len(first) - 1
-    rises, falls, distance = every, 0, len(first)
-    for symbol in second:
-        equal = places.get(symbol, 0) | falls
-        level = ((equal & rises) + rises ^ rises | equal) & every
-        up, down = falls | every & ~(level | rises), level & rises
-        distance += bool(up & last) - bool(down & last)
-        up, down = up << 1 | 1, down << 1
-        rises, falls = every & (down | ~(level | up)), level & up
-    return distance

@@ -30,12 +30,12 @@ from reachcast.llm.corpus import (
     with_edits,
 )
 from reachcast.llm.linking import Linker, Tile
-from reachcast.llm.minhash import Banding, edit_distance
+from reachcast.llm.minhash import Banding
+from reachcast.llm.similarity import EditSimilarity, Jaccard
 from reachcast.llm.words import (
     Words,
     bounds_of,
     combine,
-    distinct_runs,
     from_lists,
     grams,
     mix,
@@ -47,6 +47,7 @@ from reachcast.llm.words import (
     to_lists,
 )
 from reachcast.llm.workspace import Save, settle, workspace
+from reachcast.settings import check_fraction
 
 _UNITS = "doc_id bigint, first_word bigint, n_words bigint, node bigint, keys array<bigint>"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -71,6 +72,11 @@ class PassageDedup:
     max_hashes: int = 64
     tile_values: int = Linker.tile_values
 
+    def __post_init__(self) -> None:
+        check_fraction("similarity", self.similarity)
+        if self.measure not in ("jaccard", "edit"):
+            raise ValueError(f"Unknown measure: {self.measure!r}")
+
     @property
     def banding(self) -> Banding:
         """The bands that these settings call for."""
@@ -162,33 +168,18 @@ class PassageDedup:
         return Linker(items, self._verify, save, self.tile_values).components()
 
     def _verify(self, tile: Tile) -> Iterator[tuple[int, int, float]]:
-        words, firsts = tile.values.view(np.uint64), tile.bounds[:-1]
-        sets, bounds = distinct_runs(*shingles(words, firsts, tile.sizes, self.shingle_words))
+        if self.measure == "jaccard":
+            measure = Jaccard(tile.values, tile.bounds, self.shingle_words)
+        else:
+            measure = EditSimilarity(tile.values, tile.bounds)
+        least = self.similarity - 1e-12
         for query in tile.queries():
-            is_open = tile.partners(query)
+            is_open = tile.partners(query) & (measure.upper_bounds(query) >= least)
             others = np.flatnonzero(is_open)
-            if self.measure == "jaccard":
-                similarities = _jaccard(sets, bounds, query, others)
-            else:
-                similarities = _edit_similarity(tile, query, others)
-            for nth in np.flatnonzero(similarities >= self.similarity - 1e-12).tolist():
-                if is_open[other := int(others[nth])]:
+            for other, similarity in zip(others.tolist(), measure.exact(query, others).tolist()):
+                if similarity >= least and is_open[other]:
                     is_open[tile.link(query, other)] = False
-                    yield query, other, float(similarities[nth])
-
-
-def _jaccard(sets: np.ndarray, bounds: np.ndarray, query: int, others: np.ndarray) -> np.ndarray:
-    own, sizes = sets[bounds[query] : bounds[query + 1]], np.diff(bounds)[others]
-    theirs = sets[ranges(bounds[others], sizes)]
-    is_shared = own.take(own.searchsorted(theirs), mode="clip") == theirs
-    overlaps = run_counts(is_shared, bounds_of(sizes))
-    return overlaps / (sizes + len(own) - overlaps)
-
-
-def _edit_similarity(tile: Tile, query: int, others: np.ndarray) -> np.ndarray:
-    own = tile.item(query).tolist()
-    distances = [edit_distance(own, tile.item(other).tolist()) for other in others]
-    return 1 - np.array(distances) / np.maximum(tile.sizes[others], len(own))
+                    yield query, other, similarity
 
 
 def _winnow(excerpts: np.ndarray, bounds: np.ndarray, width: int, span: int) -> np.ndarray:

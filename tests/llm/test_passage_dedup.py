@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reachcast.llm.minhash import edit_distance
 from reachcast.llm.passage_dedup import PassageDedup
+from reachcast.llm.similarity import edit_distance
 from tests.llm.samples import (
     ODD_TEXTS,
     documents,
