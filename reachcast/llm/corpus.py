@@ -112,9 +112,14 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
 
 
+def n_tasks(rows: DataFrame) -> int:
+    """How many tasks a shuffle of the table's session has."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def deal(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows that stand for much work. By their small size they would get too few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(n_tasks(rows), *keys)
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:

@@ -24,15 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachcast.llm.components import connected_components
-from reachcast.llm.corpus import arrow_schema, deal, summarize, with_summary
+from reachcast.llm.corpus import arrow_schema, deal, n_tasks, summarize, with_summary
 from reachcast.llm.words import equal_runs, from_lists
 from reachcast.llm.workspace import Save
 
 _LINKS = "a bigint, b bigint, similarity double"
 _SEATS_PER_LOT = 256
+_FEWEST_ITEMS = 64
 
-# Work within a tile grows with the square of its items, so even a short item counts for this much.
-_ITEM_OVERHEAD = 2_500
+# Work within a tile grows with the square of its items, so each counts for this many values more.
+_ITEM_OVERHEAD = 200
 
 
 @dataclass(frozen=True)
@@ -51,10 +52,6 @@ class Tile:
     is_indexed: np.ndarray
     joins_components: bool
 
-    def item(self, i: int) -> np.ndarray:
-        """The values of one item."""
-        return self.values[self.bounds[i] : self.bounds[i + 1]]
-
     def queries(self) -> list[int]:
         """The items to find partners for."""
         return np.flatnonzero(self.asks).tolist()
@@ -84,7 +81,7 @@ class Linker:
 
     ``centrality`` picks the hubs, which affects the amount of work but never the result.
     ``matcher`` yields ``(query, item, similarity)`` for the passing pairs of a tile, and calls
-    :meth:`Tile.link` on each. A tile holds about ``tile_values`` values on either side.
+    :meth:`Tile.link` on each. A tile holds up to about ``tile_values`` values a side.
     """
 
     items: DataFrame
@@ -132,11 +129,15 @@ class Linker:
         """Compare each block's guests with all its members: a grid of guest rows and columns."""
         sized = members.join(self.items.select("node", "size"), "node")
         load = F.col("size") + _ITEM_OVERHEAD
+        guest_load = F.when(F.col("is_guest"), load)
+
+        # Larger tiles need fewer copies of an item, but a large block should occupy all tasks.
+        side = F.sqrt(F.sum(guest_load) / n_tasks(members) * F.sum(load))
+        side = F.least(F.greatest(side, _FEWEST_ITEMS * F.avg(load)), F.lit(self.tile_values))
 
         def n_parts(counted: Column) -> Column:
-            return F.least(F.ceil(F.sum(counted) / self.tile_values), F.count(counted))
+            return F.least(F.ceil(F.sum(counted) / side), F.count(counted))
 
-        guest_load = F.when(F.col("is_guest"), load)
         grid = with_summary(sized, ["block"], n_rows=n_parts(guest_load), n_columns=n_parts(load))
         seats = _seats(grid.join(self.items.select("node", "values"), "node"))
         matcher, schema = self.matcher, arrow_schema(_LINKS)
