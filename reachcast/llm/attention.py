@@ -81,8 +81,8 @@ class Transformer:
             "query_key": (self.width, self.heads * self.width),
             "distance_bias": (2 * self.stride, self.heads),
             "value_output": (self.heads * self.width, self.width),
-            "expand": (self.width, self.hidden),
-            "contract": (self.hidden, self.width),
+            "widen": (self.width, self.hidden),
+            "narrow": (self.hidden, self.width),
             # The first of these chooses the group, and the others choose within one group each.
             "output": (1 + self.branching, self.width, self.branching),
         }
@@ -98,7 +98,7 @@ class Transformer:
         chance = np.random.default_rng(seed)
         weights = np.zeros(sum(map(math.prod, self.shapes.values())), np.float32)
         parts = self.named(weights)
-        for name in ("embedding", "shifted", "query_key", "value_output", "expand", "contract"):
+        for name in ("embedding", "shifted", "query_key", "value_output", "widen", "narrow"):
             parts[name][:] = chance.normal(0, self.width**-0.5, parts[name].shape)
         slopes = 2 * 8.0 ** -np.arange(self.heads)
         parts["distance_bias"][:] = -np.outer(np.abs(np.arange(2 * self.stride) - 1), slopes)
@@ -137,9 +137,9 @@ class Transformer:
             d_outputs.append(c.states[rows].T @ d_logits[rows])
         g["output"][:], d_final[:, 0] = _unpaired(d_outputs), 0
 
-        d_active = (d_final @ p["contract"].T) * (f.active > 0)
-        g["contract"][:], g["expand"][:] = f.active.T @ d_final, f.state.T @ d_active
-        d_state = d_final + d_active @ p["expand"].T
+        d_active = (d_final @ p["narrow"].T) * (f.active > 0)
+        g["narrow"][:], g["widen"][:] = f.active.T @ d_final, f.state.T @ d_active
+        d_state = d_final + d_active @ p["widen"].T
 
         g["value_output"][:] = f.read.T @ d_state
         d_read = (d_state @ p["value_output"].T).reshape(f.queries.shape)
@@ -194,8 +194,8 @@ class Transformer:
 
         state = read @ p["value_output"]
         state += own
-        active = state @ p["expand"]
-        final = active.clip(0, np.inf, out=active) @ p["contract"]
+        active = state @ p["widen"]
+        final = active.clip(0, np.inf, out=active) @ p["narrow"]
         final += state
         return _Pass(context, own, queries, attention, read, state, active, final)
 

@@ -11,7 +11,9 @@ its own windows of text, and Spark averages the results.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reachcast.functions.draws import draw, uniform
 from reachcast.llm.attention import Transformer
-from reachcast.llm.corpus import Columns, derive, one_row_per_id
+from reachcast.llm.corpus import Columns, derive, one_row_per_id, whole_text
 from reachcast.llm.subwords import Subwords
 from reachcast.llm.words import (
     Words,
@@ -36,11 +38,10 @@ from reachcast.llm.words import (
 )
 from reachcast.llm.workspace import settle, workspace
 
-# Words are first counted by the chunk, which pays the more the larger a chunk is.
-_COUNTED_BYTES = 20 << 20
+_COUNTED_CHUNKS = 32
 _SCORED_BYTES = 1 << 20
 _SCORED_WINDOWS = 512
-_SLOT_BITS = 22
+_SLOT_BITS = 21
 _SUBWORD_PRIOR = 0.02
 _PADDING = -1
 _FIXED_POINT = 2.0**24
@@ -328,18 +329,20 @@ class LanguageModelTrainer:
 def _count_words(docs: DataFrame, subwords: Subwords) -> DataFrame:
     """``(word, count, subwords)`` for every different word.
 
-    Each chunk is counted first, which leaves too little for Spark to combine before the shuffle.
+    Tasks count many texts at a time, which leaves too little for Spark to combine before shuffling.
     """
 
-    def count(texts: pa.Array) -> Columns:
-        parts = [Words.lowered(texts[part]).strings() for part in chunks(texts)]
-        words, counts = pa.chunked_array(parts).value_counts().flatten()
-        return {"text": words, "count": counts}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = (batch.column(0) for batch in batches)
+        parts = (texts[part] for texts in columns for part in chunks(texts))
+        words = (Words.lowered(texts).strings() for texts in parts)
+        while lot := list(islice(words, _COUNTED_CHUNKS)):
+            yield pa.record_batch(pa.chunked_array(lot).value_counts().flatten(), ["text", "count"])
 
     def spell(words: pa.Array, counts: pa.Array) -> Columns:
         return {"word": words, "count": counts, "subwords": to_lists(*subwords.encode(words))}
 
-    partial = derive(docs, count, "text string, count bigint", chunk_bytes=_COUNTED_BYTES)
+    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "text string, count bigint")
     totals = partial.repartition("text").groupBy("text").agg(F.sum("count").alias("count"))
     return settle(derive(totals, spell, "word string, count bigint, subwords array<int>", "count"))
 

@@ -13,12 +13,16 @@ from reachcast.sources.folders import scratch_folder, stage
 
 Save = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over outside the heap, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def settle(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Continue from a written copy, and give back at once the disk that its shuffles took."""
-    with changed_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with changed_settings(rows.sparkSession, _STEP_SETTINGS):
         return stage(rows, scratch)
 
 
