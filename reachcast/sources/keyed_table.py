@@ -34,6 +34,7 @@ class _Write(NamedTuple):
     """A published folder, and what its ``layout.json`` says about it."""
 
     path: str
+    subfolder: str
     n_rows: int
     n_partitions: int
     schema: dict
@@ -121,24 +122,29 @@ class KeyedTable:
     def _write(
         self, changes: DataFrame, taken_in: list[_Write], label: str, note: str | None
     ) -> None:
-        changes = changes.persist()
-        try:
-            parts = [(self._rows(write), write.n_rows) for write in taken_in]
-            parts.append((changes, changes.count()))
-            rows, n_rows = self._newest(parts), sum(size for _, size in parts)
-            n_partitions = max(math.ceil(n_rows / ROWS_PER_PARTITION), 1)
-            placed = rows.withColumn(_PARTITION, self._partition(n_partitions))
-            placed = placed.hint("rebalance", _PARTITION)
-            placed = placed.sortWithinPartitions(_PARTITION, self._locality)
-            with self._folder.publish(label) as folder:
-                placed.write.partitionBy(_PARTITION).parquet(f"{folder}/rows")
-                write = _Write(folder, n_rows, n_partitions, rows.schema.jsonValue(), note)
-                if taken_in:
-                    write = write._replace(n_rows=self._rows(write).count())
-                layout = {name: value for name, value in write._asdict().items() if name != "path"}
-                folders.create_file(self.spark, f"{folder}/layout.json", json.dumps(layout))
-        finally:
-            changes.unpersist()
+        """Changes are first written as one partition, which is all that a small batch needs."""
+        with self._folder.publish(label) as folder:
+            draft = folders.OwnFolder(self.spark, f"{folder}/changes")
+            changes.write.mode("append").parquet(draft.path)
+            name, schema = draft.path.rpartition("/")[2], changes.schema.jsonValue()
+            write = self._counted(_Write(folder, name, 0, 1, schema, note))
+            if taken_in or write.n_rows > ROWS_PER_PARTITION:
+                write = self._merge([*taken_in, write])
+                draft.remove()
+            layout = {field: value for field, value in write._asdict().items() if field != "path"}
+            folders.create_file(self.spark, f"{folder}/layout.json", json.dumps(layout))
+
+    def _merge(self, writes: list[_Write]) -> _Write:
+        """Write the current rows of all these, partitioned, into the folder of the last."""
+        n_partitions = max(math.ceil(sum(write.n_rows for write in writes) / ROWS_PER_PARTITION), 1)
+        merged = writes[-1]._replace(subfolder="rows", n_partitions=n_partitions)
+        rows = self._current(writes).withColumn(_PARTITION, self._partition(n_partitions))
+        rows = rows.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, self._locality)
+        rows.write.partitionBy(_PARTITION).parquet(f"{merged.path}/{merged.subfolder}")
+        return self._counted(merged)
+
+    def _counted(self, write: _Write) -> _Write:
+        return write._replace(n_rows=self._rows(write).count())
 
     def _paths(self) -> list[str]:
         """The folders written since the table was last replaced, oldest first."""
@@ -160,7 +166,7 @@ class KeyedTable:
         return F.pmod(F.xxhash64(self._locality.cast("string")), n_partitions)
 
     def _rows(self, write: _Write, wanted: DataFrame | None = None) -> DataFrame:
-        schema, paths = StructType.fromJson(write.schema), [f"{write.path}/rows"]
+        schema, paths = StructType.fromJson(write.schema), [f"{write.path}/{write.subfolder}"]
         if wanted is not None and write.n_partitions > 1:
             touched = wanted.select(self._partition(write.n_partitions)).distinct().collect()
             names = {f"{_PARTITION}={number}" for (number,) in touched}
@@ -169,19 +175,16 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*paths).drop(_PARTITION)
 
     def _current(self, writes: list[_Write], wanted: DataFrame | None = None) -> DataFrame:
-        if writes:
-            return self._newest([(self._rows(write, wanted), write.n_rows) for write in writes])
-        if self._schema is None:
-            raise FileNotFoundError(f"No table has been written at {self._folder.root}")
-        return local_frame(self.spark, [], self._schema)
-
-    def _newest(self, parts: list[tuple[DataFrame, int]]) -> DataFrame:
-        """Take from each part the keys that no later one has. Few later keys are broadcast."""
-        kept = []
-        for nth, (rows, _) in enumerate(parts, 1):
-            if (later := parts[nth:]) and not self._append_only:
-                keys = reduce(DataFrame.union, (part.select(*self.key) for part, _ in later))
-                if sum(size for _, size in later) <= MAX_BROADCAST_ROWS:
+        """Take from each write the keys that no later one has. Few later keys are broadcast."""
+        if not writes:
+            if self._schema is None:
+                raise FileNotFoundError(f"No table has been written at {self._folder.root}")
+            return local_frame(self.spark, [], self._schema)
+        parts, kept = [self._rows(write, wanted) for write in writes], []
+        for nth, rows in enumerate(parts, 1):
+            if parts[nth:] and not self._append_only:
+                keys = reduce(DataFrame.union, (part.select(*self.key) for part in parts[nth:]))
+                if sum(write.n_rows for write in writes[nth:]) <= MAX_BROADCAST_ROWS:
                     keys = F.broadcast(keys)
                 rows = rows.join(keys, self.key, "left_anti").select(*rows.columns)
             kept.append(rows)
