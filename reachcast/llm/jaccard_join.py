@@ -10,7 +10,7 @@ corpus is first narrowed and divided by prefix filters, which never lose a link:
 3. Linked sets share one of their rarest shingles. Those are the keys by which :mod:`linking` deals
    the remaining sets into tiles, so boilerplate does not bring unrelated documents together.
 
-Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
+Shingles are compared by hashes of 57 bits or more, and whole sets by 128-bit digests.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from reachcast.llm.workspace import Save, settle, workspace
 _DIGEST = ("digest", "check")
 _SKETCH = "n_shingles bigint, digest bigint, check bigint, smallest array<bigint>"
 _SETS = "shingles array<bigint>"
+_HASH_BITS = 57
 _CAN_LINK = "doc_id IS NOT NULL AND n_shingles > 0"
 
 # By one part in this many, the smallest hashes reach beyond the shortest prefix that would do.
@@ -128,15 +129,20 @@ class JaccardJoin:
         return {"shingles": to_lists(*Words.lowered(texts).shingle_sets(self.shingle_words))}
 
     def _by_rarity(self, sets: DataFrame, save: Save) -> DataFrame:
-        """Reduce each set to the shingles that others hold too, and key it by its rarest ones."""
+        """Reduce each set to the shingles that others hold too, and key it by its rarest ones.
+
+        A shingle's top bits are replaced by the logarithm of its count, so rare ones sort first.
+        """
         size = F.size("shingles").cast("long").alias("size")
         postings = sets.select("node", size, F.explode("shingles").alias("shingle"))
         counts = postings.groupBy("shingle").agg(F.count("*").alias("n_holders"))
         counts = save(counts.where("n_holders > 1"))
-        by_rarity = F.sort_array(F.collect_list(F.struct("n_holders", "shingle")))
-        shared = postings.join(counts, "shingle").repartition("node").groupBy("node", "size")
-        shared = shared.agg(
-            by_rarity["shingle"].alias("values"), F.sum(F.log("n_holders")).alias("commonness")
+        level = F.shiftleft(F.floor(F.log2("n_holders")), _HASH_BITS)
+        value = (level + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)).alias("value")
+        shared = postings.join(counts, "shingle").select("node", "size", value).repartition("node")
+        shared = shared.groupBy("node", "size").agg(
+            F.sort_array(F.collect_list("value")).alias("values"),
+            F.sum(F.shiftright("value", _HASH_BITS)).alias("commonness"),
         )
         n_keys = self._may_lack(F.col("size")) + 1 - (F.col("size") - F.size("values"))
         tie_break = F.xxhash64("node") / 2.0**90
