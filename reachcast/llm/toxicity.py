@@ -27,6 +27,7 @@ from reachcast.llm.words import (
     run_sums,
     to_lists,
 )
+from reachcast.llm.workspace import workspace
 
 _BIAS = 0
 _PRIOR_DOCUMENTS = 10
@@ -126,18 +127,20 @@ class Ftrl:
         schema = "draw bigint, label int, present array<int>"
         examples = derive(sample, featurize, schema, "draw", "label")
         in_order = examples.repartition(1).sortWithinPartitions("draw")
-        fitted = in_order.mapInArrow(self._fit_task, "coordinate bigint, weight double").toArrow()
-        return ToxicityModel(self.features, *(column.to_numpy() for column in fitted.columns))
+        with workspace(docs.sparkSession) as save:
+            fitted = save(in_order.mapInArrow(self._fit_task, "coordinate bigint, weight double"))
+            columns = fitted.toArrow().sort_by("coordinate").columns
+        return ToxicityModel(self.features, *(column.to_numpy() for column in columns))
 
     def learn(self, examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
         """Pass over the examples; return the coordinates that have a weight, and those weights."""
         values = self._feature_values(examples)
-        examples = [(present[values[present] > 0], label) for present, label in examples]
         z, root_n = np.zeros((2, len(values)), np.float32)
         chance = np.random.default_rng(self.seed)
         for _ in range(self.epochs):
             for nth in chance.permutation(len(examples)):
                 present, label = examples[nth]
+                present = present[values[present] > 0]
                 at = np.append(present[chance.random(len(present)) >= self.dropout], _BIAS)
                 x, own_z, own_root = values[at], z[at], root_n[at]
                 weights = self._weights(own_z, own_root)
