@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachcast.functions.draws import draw, uniform
+from reachcast.functions.draws import draw
 from reachcast.llm.attention import Transformer
 from reachcast.llm.corpus import Columns, derive, one_row_per_id, whole_text
 from reachcast.llm.subwords import Subwords
@@ -36,7 +36,7 @@ from reachcast.llm.words import (
     run_sums,
     to_lists,
 )
-from reachcast.llm.workspace import settle, workspace
+from reachcast.llm.workspace import Save, settle, workspace
 
 _COUNTED_CHUNKS = 32
 _SCORED_BYTES = 1 << 20
@@ -223,16 +223,13 @@ class LanguageModel:
 class LanguageModelTrainer:
     """How the model is fitted. ``vocabulary_path`` names a tiktoken rank file.
 
-    All texts are counted. The network, which is small and converges long before it has seen a large
-    corpus, takes its gradient steps on a random ``step_share`` of them, or on about
-    ``min_step_words`` if that is more. A task trains on about ``task_windows`` at a time. At most
-    ``max_common_words`` are broadcast; all others are joined, with the same result.
+    All texts are counted, and the network takes gradient steps on every window of every text. A
+    task trains on about ``task_windows`` at a time. At most ``max_common_words`` are broadcast; all
+    others are joined, with the same result.
     """
 
     network: Transformer = Transformer()
     vocabulary_path: str | None = None
-    step_share: float = 0.03
-    min_step_words: int = 1_000_000
     cycles: int = 4
     task_windows: int = 32_000
     batch_windows: int = 48
@@ -269,13 +266,10 @@ class LanguageModelTrainer:
             np.log(counts / class_counts[class_of]).astype(np.float32),
         )
         weights = self.network.initial(class_counts / counts.sum(), self.seed)
-        share = max(self.step_share, self.min_step_words / max(n_words, 1))
-        weights = self._train(docs, lexicon, weights, share)
+        weights = self._train(docs, lexicon, weights)
         return LanguageModel(lexicon, weights, words.drop("subwords"), n_texts, n_words, n_distinct)
 
-    def _train(
-        self, docs: DataFrame, lexicon: Lexicon, weights: np.ndarray, share: float
-    ) -> np.ndarray:
+    def _train(self, docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> np.ndarray:
         def cut(texts: pa.Array, draws: pa.Array) -> Columns:
             encoded = lexicon.encode(texts)
             windows = encoded.windows[encoded.starts]
@@ -287,8 +281,7 @@ class LanguageModelTrainer:
 
         drawn = draw(self.seed, "steps", "doc_id")
         schema = "draw bigint, nth bigint, ids array<int>"
-        chosen = docs.where(uniform(drawn) < share)
-        windows = derive(chosen, cut, schema, drawn.alias("draw"))
+        windows = derive(docs, cut, schema, drawn.alias("draw"))
         with workspace(docs.sparkSession) as save:
             windows = save(windows.select(F.xxhash64("draw", "nth").alias("draw"), "ids"))
             n_tasks = math.ceil(windows.count() / self.task_windows)
@@ -296,16 +289,22 @@ class LanguageModelTrainer:
                 return weights
             windows = windows.withColumn("task", F.pmod("draw", n_tasks))
             # Averaging needs a common starting point that is already near a minimum.
-            weights = self._cycle(windows.where("task = 0"), lexicon, weights, 1.0, 1.0)
+            weights = self._cycle(windows.where("task = 0"), lexicon, weights, 1.0, 1.0, save)
             turns = min(self.cycles, n_tasks)
             for cycle in range(1, self.cycles + 1):
                 due = windows.where(F.col("task") % turns == cycle % turns)
                 pace = (1 - (cycle - 1) / self.cycles, 1 - cycle / self.cycles)
-                weights = self._cycle(due, lexicon, weights, *pace)
+                weights = self._cycle(due, lexicon, weights, *pace, save)
         return weights
 
     def _cycle(
-        self, windows: DataFrame, lexicon: Lexicon, weights: np.ndarray, first: float, last: float
+        self,
+        windows: DataFrame,
+        lexicon: Lexicon,
+        weights: np.ndarray,
+        first: float,
+        last: float,
+        save: Save,
     ) -> np.ndarray:
         """Each task passes over its windows, from one share of the learning rate to another."""
 
@@ -322,7 +321,8 @@ class LanguageModelTrainer:
 
         trained = windows.groupBy("task").applyInArrow(train, "position bigint, units bigint")
         mean = (F.sum("units") / F.count("*") / _FIXED_POINT).cast("float")
-        averaged = trained.groupBy("position").agg(mean.alias("weight")).toArrow()
+        # Saving gives back the disk that this cycle's shuffle took, before the next one needs it.
+        averaged = save(trained.groupBy("position").agg(mean.alias("weight"))).toArrow()
         return averaged.sort_by("position")["weight"].to_numpy() if len(averaged) else weights
 
 

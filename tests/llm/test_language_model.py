@@ -96,6 +96,18 @@ def test_attention_learns_what_lies_several_words_back(spark, model):
         assert sound.score > garbled.score + 6 and sound.score > sound.base_score / 3
 
 
+def test_every_window_of_a_large_corpus_is_trained_on(spark, monkeypatch):
+    def record(trainer, windows, lexicon, weights, *rest):
+        seen.update(windows.select("draw").toArrow()["draw"].to_pylist())
+        return weights
+
+    seen, texts = set(), ["it " * 5000] * 300
+    monkeypatch.setattr(LanguageModelTrainer, "_cycle", record)
+    fitted = LanguageModelTrainer(task_windows=10_000).fit(documents(spark, texts))
+    assert fitted.n_words == 1_500_000
+    assert len(seen) == len(fitted.lexicon.encode(pa.array(texts)).starts)
+
+
 def test_a_refit_on_other_partitions_gives_the_same_weights(spark, model, training_texts):
     refitted = QUICK.fit(documents(spark, training_texts).repartition(2))
     np.testing.assert_array_equal(refitted.weights, model.weights)
