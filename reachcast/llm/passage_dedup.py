@@ -7,17 +7,18 @@ A passage pasted into the middle of a paragraph leaves the paragraphs as wholes
 excerpts are matched as well. They are chosen by their content (winnowing: Schleimer, Wilkerson and
 Aiken 2003), such that any passage of ``passage_words`` has one wherever it stands. Excerpts are so
 short that one changed word puts them below the threshold, so their one band is their own hash.
+Each match is then extended word by word, to the ends of what its holders have in common.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachcast.llm.corpus import (
@@ -49,7 +50,12 @@ from reachcast.llm.words import (
 from reachcast.llm.workspace import Save, settle, workspace
 from reachcast.settings import check_fraction
 
-_UNITS = "doc_id bigint, first_word bigint, n_words bigint, node bigint, keys array<bigint>"
+_UNITS = (
+    "doc_id bigint, first_word bigint, n_words bigint, node bigint, is_excerpt boolean, "
+    "keys array<bigint>"
+)
+_MARGINS = "doc_id bigint, first_word bigint, side bigint, node bigint, margin bigint"
+_STEPS = "margin bigint, added bigint, node bigint"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _REPORT = f"n_words bigint, n_repeated_words bigint, n_removed_words bigint, removed {_SPANS}"
 
@@ -92,13 +98,11 @@ class PassageDedup:
         with workspace(docs.sparkSession) as save:
             units = save(derive(docs, self._units, _UNITS, F.col("doc_id").cast("long")))
             roots = self._clusters(docs, units.where(F.size("keys") > 0), save)
-            units = units.select("doc_id", "first_word", "n_words", "node")
-            clustered = units.join(roots, "node", "left")
-            clustered = clustered.withColumn("cluster", F.coalesce("root", "node"))
-            reach = {"first_doc_id": F.min("doc_id"), "last_doc_id": F.max("doc_id")}
-            shared = summarize(clustered, ["cluster"], **reach).where("first_doc_id < last_doc_id")
-            repeats = clustered.join(shared, "cluster")
-            return settle(repeats.select("doc_id", "first_word", "n_words", "first_doc_id"))
+            clustered = units.drop("keys").join(roots, "node", "left")
+            clustered = clustered.withColumn("node", F.coalesce("root", "node")).drop("root")
+            matches = save(_shared(clustered))
+            repeats = matches.select("doc_id", "first_word", "n_words", "first_doc_id")
+            return settle(repeats.unionByName(self._extended(docs, matches, save)))
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Cut from each text what a document with a smaller id holds too.
@@ -123,6 +127,15 @@ class PassageDedup:
         cut = annotate(marked, kernel, f"{_REPORT}, {cleaned} string", all_marks)
         return with_edits(cut, cleaned).drop(stretches)
 
+    @property
+    def _excerpt_words(self) -> int:
+        return self.passage_words // 2 + 1
+
+    @property
+    def _margin_words(self) -> int:
+        """How far a passage can reach beyond its outermost excerpts."""
+        return self.passage_words - self._excerpt_words
+
     def _units(self, texts: pa.Array, doc_ids: pa.Array) -> Columns:
         """Paragraphs, with band keys, and excerpts, without. ``node`` is a hash of the words."""
         words = Words.lowered(texts)
@@ -133,7 +146,7 @@ class PassageDedup:
         values, bounds = shingles(hashes, firsts, counts, self.shingle_words)
         nodes = run_sums(combine(ranges(0, np.diff(bounds)), values), bounds, np.uint64)
 
-        width = self.passage_words // 2 + 1
+        width = self._excerpt_words
         excerpts = grams(hashes, range(width))
         chosen = _winnow(excerpts, words.bounds, width, self.passage_words)
         first_word = np.concatenate([firsts, chosen])
@@ -144,9 +157,90 @@ class PassageDedup:
             "first_word": first_word - words.bounds[text],
             "n_words": np.concatenate([counts, np.full(len(chosen), width)]),
             "node": np.concatenate([nodes, mix(excerpts[chosen])]).view(np.int64),
+            "is_excerpt": np.arange(len(first_word)) >= len(firsts),
             "keys": to_lists(banding.keys(values, bounds).ravel(), bounds_of(n_keys)),
         }
 
+    def _extended(self, docs: DataFrame, matches: DataFrame, save: Save) -> DataFrame:
+        """Matched excerpts, each grown by the neighbouring words that another holder has too.
+
+        All holders are compared, by hashes, since the first may have only a part of the passage.
+        Of those whose whole margin is the same, one stands for all.
+        """
+
+        def read(ends: DataFrame, kernel: Callable[..., Columns], schema: str) -> DataFrame:
+            marks = F.flatten(F.collect_list(F.array("first_word", "side", "node")))
+            holders = docs.join(ends.groupBy("doc_id").agg(marks.alias("marks")), "doc_id")
+            return save(derive(holders, kernel, schema, F.col("doc_id").cast("long"), "marks"))
+
+        loose = matches.join(save(self._loose_ends(matches)), "node")
+        margins = read(loose, self._margins, _MARGINS)
+        first = F.min(F.struct("doc_id", "first_word", "side", "node")).alias("at")
+        distinct = margins.groupBy("margin").agg(first, F.max("doc_id").alias("last_holder"))
+        distinct = save(distinct.select("margin", "at.*", "last_holder"))
+        steps = read(distinct, self._steps, _STEPS)
+        steps = steps.join(distinct.select("margin", "doc_id", "last_holder"), "margin")
+        longest = _shared(steps, "last_holder").groupBy("margin", "first_doc_id")
+        longest = save(longest.agg(F.max("added").alias("added")))
+        shift = F.least(F.col("side") * F.col("added"), F.lit(0))
+        return margins.join(longest, "margin").select(
+            "doc_id",
+            (F.col("first_word") + shift).alias("first_word"),
+            (F.col("added") + self._excerpt_words).alias("n_words"),
+            "first_doc_id",
+        )
+
+    def _loose_ends(self, matches: DataFrame) -> DataFrame:
+        """``(node, side)`` of excerpts whose margin, before (-1) or after (1), is open somewhere.
+
+        Growing adds nothing where a margin lies within matches that are likewise kept or cut.
+        """
+        start, end = F.col("first_word"), F.col("first_word") + F.col("n_words")
+        in_order = Window.partitionBy("doc_id", "is_later").orderBy("first_word", "n_words")
+        reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        covered = (
+            matches.withColumn("is_later", F.col("doc_id") > F.col("first_doc_id"))
+            .withColumn("opening", F.when(F.coalesce(reached, F.lit(-1)) < start, start))
+            .withColumn("low", F.max("opening").over(in_order))
+            .withColumn("high", F.max(end).over(Window.partitionBy("doc_id", "is_later", "low")))
+        )
+        before = F.when(F.greatest(start - self._margin_words, F.lit(0)) < F.col("low"), -1)
+        after = F.when(end + self._margin_words > F.col("high"), 1)
+        side = F.explode(F.array_compact(F.array(before, after))).alias("side")
+        return covered.where("is_excerpt").select("node", side).distinct()
+
+    def _beside(self, texts: pa.Array, marks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words in each marked margin, outwards, hashed with excerpt and offset; and bounds."""
+        words, width = Words.lowered(texts), self._excerpt_words
+        values, bounds = from_lists(marks)
+        firsts, sides, nodes = values.reshape(-1, 3).T
+        text = owners(bounds // 3)
+        room = np.where(sides < 0, firsts, words.counts[text] - firsts - width)
+        counts = np.minimum(room, self._margin_words)
+        edges = words.bounds[text] + firsts + (sides > 0) * (width - 1)
+        offsets = np.repeat(sides, counts) * ranges(1, counts)
+        hashes = words.hashes()[np.repeat(edges, counts) + offsets]
+        return combine(np.repeat(nodes, counts) + offsets, hashes), bounds_of(counts)
+
+    def _margins(self, texts: pa.Array, doc_ids: pa.Array, marks: pa.Array) -> Columns:
+        """Each mark, with a hash of its excerpt and whole margin."""
+        values, bounds = from_lists(marks)
+        return {
+            "doc_id": doc_ids.take(owners(bounds // 3)),
+            **dict(zip(("first_word", "side", "node"), values.reshape(-1, 3).T, strict=True)),
+            "margin": run_sums(*self._beside(texts, marks), np.uint64).view(np.int64),
+        }
+
+    def _steps(self, texts: pa.Array, doc_ids: pa.Array, marks: pa.Array) -> Columns:
+        """A hash of each marked excerpt with one word of its margin, with two, and so on."""
+        placed, bounds = self._beside(texts, marks)
+        mark, sums = owners(bounds), np.cumsum(placed)
+        return {
+            "margin": run_sums(placed, bounds, np.uint64).view(np.int64)[mark],
+            "added": ranges(1, np.diff(bounds)),
+            "node": (sums - (sums - placed)[bounds[mark]]).view(np.int64),
+        }
+
     def _clusters(self, docs: DataFrame, paragraphs: DataFrame, save: Save) -> DataFrame:
         """Fetch the words of one copy of each paragraph that collides with another; link those."""
         banded = paragraphs.select("node", F.explode("keys").alias("key"))
@@ -182,6 +276,13 @@ class PassageDedup:
                     yield query, other, similarity
 
 
+def _shared(stretches: DataFrame, last_holder: str = "doc_id") -> DataFrame:
+    """The stretches whose ``node`` several documents hold, with the ``first_doc_id`` of those."""
+    reach = {"first_doc_id": F.min("doc_id"), "last_doc_id": F.max(last_holder)}
+    shared = summarize(stretches, ["node"], **reach).where("first_doc_id < last_doc_id")
+    return stretches.join(shared.drop("last_doc_id"), "node")
+
+
 def _winnow(excerpts: np.ndarray, bounds: np.ndarray, width: int, span: int) -> np.ndarray:
     """The excerpts that have the smallest hash within some ``span`` words of one text."""
     reach = span - width + 1

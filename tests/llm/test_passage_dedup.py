@@ -78,6 +78,27 @@ def test_paragraphs_cluster_as_comparing_all_pairs_would(spark, measure, similar
     assert sorted(repeats.collect()) == sorted(expected) and 15 < len(expected) <= 50
 
 
+def covered_words(words, others, width=50):
+    """The positions that lie in a run of ``width`` words which one of the others holds too."""
+    held = {tuple(o[i : i + width]) for o in others for i in range(len(o) - width + 1)}
+    starts = [i for i in range(len(words) - width + 1) if tuple(words[i : i + width]) in held]
+    return {start + i for start in starts for i in range(width)}
+
+
+def test_a_passage_is_counted_and_cut_to_its_very_ends(spark):
+    passage = words_of(prose(1, 130))
+    # The first holders have only parts of what the later ones share with each other.
+    parts = [passage[40:90], passage[30:101], *(passage[i : 130 - i] for i in (9, 0, 3, 20))]
+    parts += [words_of(prose(2 + i // 2, 50 + i // 2)) for i in range(8)]
+    texts = [[f"a{i}"] * (i % 3 * 9) + part + [f"z{i}"] * (i % 4) for i, part in enumerate(parts)]
+    docs = documents(spark, [" ".join(words) for words in texts])
+    rows = PassageDedup(similarity=1.0).remove_repeats(docs).orderBy("doc_id").collect()
+    for i, (row, words) in enumerate(zip(rows, texts, strict=True)):
+        gone = covered_words(words, texts[:i])
+        assert words_of(row.text) == [word for at, word in enumerate(words) if at not in gone]
+        assert row.n_repeated_words == len(covered_words(words, texts[:i] + texts[i + 1 :]))
+
+
 def test_repeats_are_cut_from_later_documents_and_the_rest_is_left_alone(spark):
     paragraph, passage, footer = prose(1, 90), prose(2, 50), prose(3, 12)
     texts = [
@@ -99,8 +120,11 @@ def test_repeats_are_cut_from_later_documents_and_the_rest_is_left_alone(spark):
     assert rows[0].n_repeated_words > 90 + 25 and rows[3].n_repeated_words == 0
     for doc_id, text in given_texts.items():
         row = rows[doc_id]
-        allowed = range(26, 51) if doc_id in hosts else [90 if doc_id in (1, 2) else 0]
-        assert row.n_removed_words in allowed
+        if doc_id in hosts:
+            earlier = [words_of(given_texts[other]) for other in (0, *hosts) if other < doc_id]
+            assert row.n_removed_words == len(covered_words(words_of(text), earlier)) >= 50
+        else:
+            assert row.n_removed_words == {1: 90, 2: 90}.get(doc_id, 0)
         assert row.n_words == len(words_of(text)) == row.n_removed_words + len(words_of(row.text))
         for start, end in reversed(row.removed):
             text = text[:start] + text[end:]
