@@ -64,6 +64,9 @@ _REPORT = f"n_words bigint, n_repeated_words bigint, n_removed_words bigint, rem
 class PassageDedup:
     """A paragraph is a line of at least ``paragraph_words`` words; case of A to Z is ignored.
 
+    Consecutive shorter lines count as one line, and a text of fewer words is a paragraph as a
+    whole. A shorter stretch beside a paragraph is cut only with a passage or a text that is copied.
+
     Paragraphs match at a ``similarity`` of their sets of shingles (``jaccard``), or of their words
     as one minus the edit distance per word (``edit``). The bands, of at most ``max_hashes`` in all,
     are tuned to find pairs at that Jaccard similarity with probability ``recall``.
@@ -137,28 +140,36 @@ class PassageDedup:
         return self.passage_words - self._excerpt_words
 
     def _units(self, texts: pa.Array, doc_ids: pa.Array) -> Columns:
-        """Paragraphs, with band keys, and excerpts, without. ``node`` is a hash of the words."""
+        """Paragraphs, with band keys, and excerpts, without. ``node`` is a hash of the words.
+
+        A text that is too short for an excerpt, and is not one paragraph, is a unit without keys.
+        """
         words = Words.lowered(texts)
         hashes, banding = words.hashes(), self.banding
-        lines = np.searchsorted(words.starts, words.line_bounds())
-        is_paragraph = np.diff(lines) >= max(self.paragraph_words, 1)
-        firsts, counts = lines[:-1][is_paragraph], np.diff(lines)[is_paragraph]
+        blocks = _blocks(words, self.paragraph_words)
+        n_blocks = np.diff(blocks.searchsorted(words.bounds))
+        is_whole_text = np.repeat(n_blocks == 1, n_blocks)
+        is_paragraph = (np.diff(blocks) >= self.paragraph_words) | is_whole_text
+        is_brief = (n_blocks > 1) & (words.counts < self.passage_words)
+        firsts = np.concatenate([blocks[:-1][is_paragraph], words.bounds[:-1][is_brief]])
+        counts = np.concatenate([np.diff(blocks)[is_paragraph], words.counts[is_brief]])
         values, bounds = shingles(hashes, firsts, counts, self.shingle_words)
         nodes = run_sums(combine(ranges(0, np.diff(bounds)), values), bounds, np.uint64)
+        keys = banding.keys(values, bounds)[: is_paragraph.sum()]
 
         width = self._excerpt_words
         excerpts = grams(hashes, range(width))
         chosen = _winnow(excerpts, words.bounds, width, self.passage_words)
         first_word = np.concatenate([firsts, chosen])
         text = np.searchsorted(words.bounds, first_word, "right") - 1
-        n_keys = np.repeat([banding.bands, 0], [len(firsts), len(chosen)])
+        n_keys = np.repeat([banding.bands, 0], [len(keys), len(first_word) - len(keys)])
         return {
             "doc_id": doc_ids.take(text),
             "first_word": first_word - words.bounds[text],
             "n_words": np.concatenate([counts, np.full(len(chosen), width)]),
             "node": np.concatenate([nodes, mix(excerpts[chosen])]).view(np.int64),
             "is_excerpt": np.arange(len(first_word)) >= len(firsts),
-            "keys": to_lists(banding.keys(values, bounds).ravel(), bounds_of(n_keys)),
+            "keys": to_lists(keys.ravel(), bounds_of(n_keys)),
         }
 
     def _extended(self, docs: DataFrame, matches: DataFrame, save: Save) -> DataFrame:
@@ -283,6 +294,13 @@ def _shared(stretches: DataFrame, last_holder: str = "doc_id") -> DataFrame:
     return stretches.join(shared.drop("last_doc_id"), "node")
 
 
+def _blocks(words: Words, long_line: int) -> np.ndarray:
+    """Bounds that divide the words into long lines, and each text's runs of shorter lines."""
+    lines = np.searchsorted(words.starts, words.line_bounds())
+    is_long = np.diff(lines) >= long_line
+    return np.unique(np.concatenate([words.bounds, lines[:-1][is_long], lines[1:][is_long]]))
+
+
 def _winnow(excerpts: np.ndarray, bounds: np.ndarray, width: int, span: int) -> np.ndarray:
     """The excerpts that have the smallest hash within some ``span`` words of one text."""
     reach = span - width + 1

@@ -124,12 +124,22 @@ def test_repeats_are_cut_from_later_documents_and_the_rest_is_left_alone(spark):
             earlier = [words_of(given_texts[other]) for other in (0, *hosts) if other < doc_id]
             assert row.n_removed_words == len(covered_words(words_of(text), earlier)) >= 50
         else:
-            assert row.n_removed_words == {1: 90, 2: 90}.get(doc_id, 0)
+            assert row.n_removed_words == {1: 90, 2: 90, texts.index("ONE"): 1}.get(doc_id, 0)
         assert row.n_words == len(words_of(text)) == row.n_removed_words + len(words_of(row.text))
         for start, end in reversed(row.removed):
             text = text[:start] + text[end:]
         assert (row.text, row.n_chars) == (text, None if text is None else len(text))
 
 
+def test_short_lines_and_short_texts_are_matched_too(spark):
+    verse = "\n".join(prose(i, 9) for i in range(4))
+    note, titled = prose(4, 7), f"{prose(5, 3)}\n{prose(6, 30)}"
+    cases = [(verse, 0), (verse, 36), (f"{prose(7, 40)}\n{verse} more", 37)]
+    cases += [(note, 0), (None, 0), (note, 7), (prose(8, 7), 0), (titled, 0), (titled, 33)]
+    result = PassageDedup().remove_repeats(documents(spark, [text for text, _ in cases]))
+    removed = dict(result.select("doc_id", "n_removed_words").collect())
+    assert removed == {doc_id: n_removed for doc_id, (_, n_removed) in enumerate(cases)}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert PassageDedup().remove_repeats(documents(spark, [])).collect() == []
