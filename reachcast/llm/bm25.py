@@ -23,6 +23,7 @@ class Bm25Index(NamedTuple):
 
     An entry's impacts are its BM25 weights as shares of their total. A score thus tells how much
     of an entry's weight a query holds, and one threshold suits short and long entries alike.
+    An entry's boost divides that threshold for it; the maxima are those of the boosted impacts.
     """
 
     n_entries: int
@@ -30,18 +31,30 @@ class Bm25Index(NamedTuple):
     sieve: np.ndarray
     postings: np.ndarray
     impacts: np.ndarray
+    boosts: np.ndarray
     term_max: np.ndarray
     block_ends: np.ndarray
     block_max: np.ndarray
 
     @classmethod
     def build(
-        cls, hashes: np.ndarray, bounds: np.ndarray, k1: float, b: float, block_size: int
+        cls,
+        hashes: np.ndarray,
+        bounds: np.ndarray,
+        k1: float,
+        b: float,
+        block_size: int,
+        enough_terms: np.ndarray | int = 1,
+        min_share: float = 0.0,
     ) -> Bm25Index:
-        """Index one or more entries, each a run of term hashes that is not empty."""
+        """Index one or more entries, each a run of term hashes that is not empty.
+
+        Each is boosted so that any ``enough_terms`` of its run retrieve it at ``min_share``.
+        """
         lengths, n_entries = np.diff(bounds), len(bounds) - 1
         terms, numbers = np.unique(hashes, return_inverse=True)
-        postings, frequency = np.unique(numbers * n_entries + owners(bounds), return_counts=True)
+        uses = numbers * n_entries + owners(bounds)
+        postings, posting_of, frequency = np.unique(uses, return_inverse=True, return_counts=True)
         term, entry = np.divmod(postings, n_entries)
         lists = equal_runs(term)
         n_holders = np.diff(lists)
@@ -51,6 +64,14 @@ class Bm25Index(NamedTuple):
         shares = weights / np.bincount(entry, weights)[entry]
         impacts = np.ceil(FULL_SCORE * shares).astype(np.int64)
 
+        # A repeated term scores once, so each of its uses stands for a part of its share.
+        parts = (shares / frequency)[posting_of]
+        parts = parts[np.lexsort((parts, owners(bounds)))]
+        is_lightest = ranges(0, lengths) < np.broadcast_to(enough_terms, n_entries)[owners(bounds)]
+        least_shares = run_sums(parts * is_lightest, bounds, np.float64)
+        boosts = np.maximum(min_share * (1 + 1e-9) / least_shares, 1)
+        boosted = np.ceil(impacts * boosts[entry]).astype(np.int64)
+
         blocks = np.flatnonzero(ranges(0, n_holders) % block_size == 0)
         sieve = np.zeros(1 << 64 - int(_SIEVE_SHIFT), bool)
         sieve[terms >> _SIEVE_SHIFT] = True
@@ -62,9 +83,10 @@ class Bm25Index(NamedTuple):
             sieve,
             np.append(postings, beyond),
             np.append(impacts, 0),
-            np.maximum.reduceat(impacts, lists[:-1]),
+            boosts,
+            np.maximum.reduceat(boosted, lists[:-1]),
             np.append(np.maximum.reduceat(postings, blocks), beyond),
-            np.append(np.maximum.reduceat(impacts, blocks), 0),
+            np.append(np.maximum.reduceat(boosted, blocks), 0),
         )
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +97,7 @@ class Bm25Index(NamedTuple):
         return positions[is_known], numbers[is_known]
 
     def search(self, queries: np.ndarray, terms: np.ndarray, min_share: float) -> np.ndarray:
-        """Rows ``(query, entry, score)`` for all entries that reach ``min_share`` of a full score.
+        """Rows ``(query, entry, score)`` for all entries whose boosted share reaches ``min_share``.
 
         Query ``queries[i]`` has the term ``terms[i]``; a repeated term counts once.
         """
@@ -103,7 +125,8 @@ class Bm25Index(NamedTuple):
             at, landed = self._seek(term[scored], pivot[scored])
             gains = self.impacts[at] * (landed == pivot[scored])
             scores = run_sums(gains, scored.searchsorted(bounds))
-            hits.append(np.stack([query[firsts], pivot[firsts], scores], 1)[scores >= threshold])
+            is_hit = scores * self.boosts[pivot[firsts]] >= threshold
+            hits.append(np.stack([query[firsts], pivot[firsts], scores], 1)[is_hit])
 
             target = np.where(is_hopeful, pivot + 1, np.repeat(next_hope, n_cursors))
             entry[leads] = self._seek(term[leads], target[leads])[1]

@@ -61,7 +61,8 @@ class Decontamination:
 
     Items are indexed in pieces of up to ``piece_words``. Passages start every ``stride_words`` and
     overlap by one piece, so each leaked piece lies whole in some passage. It is retrieved if the
-    passage holds ``min_share`` of its BM25 weight.
+    passage holds ``min_share`` of its BM25 weight, or as much as the lightest part of the piece
+    that could be a leak. So every run of ``telling_words`` is retrieved, however common its terms.
 
     A word of the item then counts as present if it lies in a run of ``match_words`` that is found
     near the passage. The item has leaked if ``min_overlap`` of both its question and its answer are
@@ -136,7 +137,15 @@ class Decontamination:
         firsts = words.bounds[item] + np.minimum(ranges(0, n_pieces) * step, slack[item])
         n_terms = np.minimum(counts[item], self.piece_words) - self.term_words + 1
         terms = grams(words.hashes(), range(self.term_words))[ranges(firsts, n_terms)]
-        return Bm25Index.build(terms, bounds_of(n_terms), self.k1, self.b, self.block_size), item
+        # The fewest words that a leak has in one piece, and their terms if they are all scattered.
+        run_words = min(self.telling_words, self.piece_words - step + 1)
+        leak_words = np.minimum(np.floor(self.min_overlap * counts[item]), run_words)
+        match_terms = self.match_words - self.term_words + 1
+        leak_terms = np.maximum(np.ceil(leak_words * match_terms / self.match_words), 1)
+        index = Bm25Index.build(
+            terms, bounds_of(n_terms), self.k1, self.b, self.block_size, leak_terms, self.min_share
+        )
+        return index, item
 
     def _search(
         self, docs: DataFrame, index: Bm25Index, items: _Items, name: str, leaks_type: str

@@ -79,6 +79,29 @@ def test_leaks_are_found_wherever_they_lie_and_told_apart(spark, max_index_chars
     assert Counter(operator.drop_leaking(docs, items).collect()) == Counter(clean)
 
 
+def test_every_telling_run_of_an_item_is_a_leak_however_light_its_terms(spark):
+    preamble = prose(0, 14)
+    asked = [f"{preamble} {prose(i, n)}" for i, n in enumerate((5, 18, 19, 40, 90), 1)]
+    asked += [prose(6, 32), prose(7, 75)]
+    texts = [
+        " ".join(words[at : at + width])
+        for words in map(str.split, asked)
+        for width in (12, 13)
+        for at in range(len(words) - width + 1)
+    ]
+    expected = [
+        [i for i, item in enumerate(asked) if f" {text} " in f" {item} " and text.count(" ") == 12]
+        for text in texts
+    ]
+    words = asked[5].split()
+    texts.append(" ".join([*words[:4], "x", *words[12:16], "x", *words[27:]]))
+    expected.append([5])
+    docs = documents(spark, [f"{'x ' * (i % 97)}{text} x" for i, text in enumerate(texts)])
+    items = local_frame(spark, [(i, item, "") for i, item in enumerate(asked)], ITEMS)
+    found = Decontamination().find_leaks(docs, items).select("doc_id", "leaks.item_id")
+    assert dict(found.collect()) == dict(enumerate(expected))
+
+
 def test_empty_tables_on_either_side(spark):
     docs = documents(spark, [prose(1, 20)])
     items = local_frame(spark, [(1, prose(1, 20), "")], ITEMS)
