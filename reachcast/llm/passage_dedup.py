@@ -55,7 +55,7 @@ _UNITS = (
     "keys array<bigint>"
 )
 _MARGINS = "doc_id bigint, first_word bigint, side bigint, node bigint, margin bigint"
-_STEPS = "margin bigint, added bigint, node bigint"
+_STEPS = "margin bigint, added bigint, node bigint, doc_id bigint, last_holder bigint"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _REPORT = f"n_words bigint, n_repeated_words bigint, n_removed_words bigint, removed {_SPANS}"
 
@@ -99,11 +99,8 @@ class PassageDedup:
         """
         docs = one_row_per_id(docs.select("doc_id", "text")).where(F.col("doc_id").isNotNull())
         with workspace(docs.sparkSession) as save:
-            units = save(derive(docs, self._units, _UNITS, F.col("doc_id").cast("long")))
-            roots = self._clusters(docs, units.where(F.size("keys") > 0), save)
-            clustered = units.drop("keys").join(roots, "node", "left")
-            clustered = clustered.withColumn("node", F.coalesce("root", "node")).drop("root")
-            matches = save(_shared(clustered))
+            with workspace(docs.sparkSession) as save_briefly:
+                matches = save(self._matches(docs, save_briefly))
             repeats = matches.select("doc_id", "first_word", "n_words", "first_doc_id")
             return settle(repeats.unionByName(self._extended(docs, matches, save)))
 
@@ -172,6 +169,13 @@ class PassageDedup:
             "keys": to_lists(keys.ravel(), bounds_of(n_keys)),
         }
 
+    def _matches(self, docs: DataFrame, save: Save) -> DataFrame:
+        """The units that several documents hold; a paragraph's ``node`` is that of its cluster."""
+        units = save(derive(docs, self._units, _UNITS, F.col("doc_id").cast("long")))
+        roots = self._clusters(docs, units.where(F.size("keys") > 0), save)
+        clustered = units.drop("keys").join(roots, "node", "left")
+        return _shared(clustered.withColumn("node", F.coalesce("root", "node")).drop("root"))
+
     def _extended(self, docs: DataFrame, matches: DataFrame, save: Save) -> DataFrame:
         """Matched excerpts, each grown by the neighbouring words that another holder has too.
 
@@ -179,20 +183,26 @@ class PassageDedup:
         Of those whose whole margin is the same, one stands for all.
         """
 
-        def read(ends: DataFrame, kernel: Callable[..., Columns], schema: str) -> DataFrame:
-            marks = F.flatten(F.collect_list(F.array("first_word", "side", "node")))
-            holders = docs.join(ends.groupBy("doc_id").agg(marks.alias("marks")), "doc_id")
-            return save(derive(holders, kernel, schema, F.col("doc_id").cast("long"), "marks"))
+        def read(
+            ends: DataFrame, kernel: Callable[..., Columns], schema: str, *carried: str
+        ) -> DataFrame:
+            end = F.struct(F.array("first_word", "side", "node").alias("mark"), *carried)
+            per_doc = ends.groupBy("doc_id").agg(F.collect_list(end).alias("ends"))
+            lists = F.flatten("ends.mark").alias("marks"), *(f"ends.{name}" for name in carried)
+            holders = docs.join(per_doc, "doc_id")
+            return derive(holders, kernel, schema, F.col("doc_id").cast("long"), *lists)
 
         loose = matches.join(save(self._loose_ends(matches)), "node")
-        margins = read(loose, self._margins, _MARGINS)
+        margins = save(read(loose, self._margins, _MARGINS))
         first = F.min(F.struct("doc_id", "first_word", "side", "node")).alias("at")
         distinct = margins.groupBy("margin").agg(first, F.max("doc_id").alias("last_holder"))
         distinct = save(distinct.select("margin", "at.*", "last_holder"))
-        steps = read(distinct, self._steps, _STEPS)
-        steps = steps.join(distinct.select("margin", "doc_id", "last_holder"), "margin")
-        longest = _shared(steps, "last_holder").groupBy("margin", "first_doc_id")
-        longest = save(longest.agg(F.max("added").alias("added")))
+        with workspace(docs.sparkSession) as save_briefly:
+            steps = save_briefly(read(distinct, self._steps, _STEPS, "last_holder"))
+            # Saved apart, so that the two shuffles of the steps are never on disk together.
+            shared = save_briefly(_shared_nodes(steps, "last_holder"))
+            longest = steps.join(shared, "node").groupBy("margin", "first_doc_id")
+            longest = save(longest.agg(F.max("added").alias("added")))
         shift = F.least(F.col("side") * F.col("added"), F.lit(0))
         return margins.join(longest, "margin").select(
             "doc_id",
@@ -242,14 +252,19 @@ class PassageDedup:
             "margin": run_sums(*self._beside(texts, marks), np.uint64).view(np.int64),
         }
 
-    def _steps(self, texts: pa.Array, doc_ids: pa.Array, marks: pa.Array) -> Columns:
+    def _steps(
+        self, texts: pa.Array, doc_ids: pa.Array, marks: pa.Array, last_holders: pa.Array
+    ) -> Columns:
         """A hash of each marked excerpt with one word of its margin, with two, and so on."""
         placed, bounds = self._beside(texts, marks)
         mark, sums = owners(bounds), np.cumsum(placed)
+        last_holder, marks_of_text = from_lists(last_holders)
         return {
             "margin": run_sums(placed, bounds, np.uint64).view(np.int64)[mark],
             "added": ranges(1, np.diff(bounds)),
             "node": (sums - (sums - placed)[bounds[mark]]).view(np.int64),
+            "doc_id": doc_ids.take(owners(marks_of_text)[mark]),
+            "last_holder": last_holder[mark],
         }
 
     def _clusters(self, docs: DataFrame, paragraphs: DataFrame, save: Save) -> DataFrame:
@@ -287,11 +302,15 @@ class PassageDedup:
                     yield query, other, similarity
 
 
-def _shared(stretches: DataFrame, last_holder: str = "doc_id") -> DataFrame:
+def _shared(stretches: DataFrame) -> DataFrame:
     """The stretches whose ``node`` several documents hold, with the ``first_doc_id`` of those."""
+    return stretches.join(_shared_nodes(stretches), "node")
+
+
+def _shared_nodes(stretches: DataFrame, last_holder: str = "doc_id") -> DataFrame:
     reach = {"first_doc_id": F.min("doc_id"), "last_doc_id": F.max(last_holder)}
     shared = summarize(stretches, ["node"], **reach).where("first_doc_id < last_doc_id")
-    return stretches.join(shared.drop("last_doc_id"), "node")
+    return shared.drop("last_doc_id")
 
 
 def _blocks(words: Words, long_line: int) -> np.ndarray:

@@ -1,12 +1,15 @@
 import random
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reachcast.llm import workspace
 from reachcast.llm.passage_dedup import PassageDedup
 from reachcast.llm.similarity import edit_distance
 from tests.llm.samples import (
@@ -141,5 +144,23 @@ def test_short_lines_and_short_texts_are_matched_too(spark):
     assert removed == {doc_id: n_removed for doc_id, (_, n_removed) in enumerate(cases)}
 
 
+def test_the_two_largest_working_tables_are_gone_before_later_steps(spark, monkeypatch):
+    files, on_disk = {}, []
+
+    def stage(rows, scratch, original=workspace.stage):
+        staged = original(rows, scratch)
+        for name, columns in {"units": {"keys", "is_excerpt"}, "steps": {"added", "node"}}.items():
+            if columns <= set(rows.columns):
+                files[name] = Path(urlparse(staged.inputFiles()[0]).path)
+        on_disk.append({name for name, path in files.items() if path.exists()})
+        return staged
+
+    monkeypatch.setattr(workspace, "stage", stage)
+    texts = [f"{prose(i, 40)} {prose(9, 60)} {prose(i + 3, 40)}" for i in range(3)]
+    result = PassageDedup().remove_repeats(documents(spark, texts)).orderBy("doc_id")
+    assert [row.n_removed_words for row in result.collect()] == [0, 60, 60]
+    assert len(files) == 2 and max(map(len, on_disk)) == 1 and not on_disk[-1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert PassageDedup().remove_repeats(documents(spark, [])).collect() == []
