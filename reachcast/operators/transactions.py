@@ -18,7 +18,9 @@ user get null for them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +30,7 @@ from reachcast.frames import require_columns
 from reachcast.functions import clock
 from reachcast.functions.validity import finite_or_null, is_flag, is_set
 from reachcast.operators.sliced_window import SlicedWindow
-from reachcast.operators.slicing import Slicing
+from reachcast.operators.slicing import SLICE, Slicing
 from reachcast.settings import CUSTOMER, Engineering
 
 VELOCITY = "tx_rolling"
@@ -37,6 +39,9 @@ FRAUD_RATE = "rolling_fraud_rate"
 PRIOR_FRAUD_RATE = "prior_fraud_rate"
 CARD_AGE = "card_age_days"
 
+# A task deduplicates and sorts about this many events, however long the table is.
+EVENTS_PER_TASK = 400_000
+
 
 def switched_on(config: Engineering) -> list[str]:
     """The features that the settings ask for."""
@@ -125,13 +130,21 @@ def _with_history_features(
     order = [] if names == [Z_SCORE] else ["_moment"]
     order += ["_is_leaving", columns.key] if VELOCITY in names else [columns.key]
     uncut = Slicing(order, [columns.user])
-    cut = uncut.fitted_to(_as_events(delivered, names, config))
+    cut = uncut.fitted_to(_as_events(delivered, names, config), EVENTS_PER_TASK)
+    cores = delivered.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(cut.n_rows / EVENTS_PER_TASK)
+
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows.repartition(*keys)
 
     def derive(rows: DataFrame, slicing: Slicing) -> DataFrame:
         events = _as_events(rows.distinct() if has_repeats else rows, names, config)
-        return _derive(SlicedWindow.using(events, slicing), names, config)
+        history = SlicedWindow.using(events, slicing)
+        if slicing.cuts:
+            history = replace(history, rows=dealt(history.rows, columns.user, SLICE))
+        return _derive(history, names, config)
 
-    ordinary = derive(delivered.where(~cut.is_split).repartition(columns.user), uncut)
+    ordinary = derive(dealt(delivered.where(~cut.is_split), columns.user), uncut)
     return ordinary.union(derive(delivered.where(cut.is_split), cut)) if cut.cuts else ordinary
 
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reachcast.frames import MissingColumnsError, local_frame
 from reachcast.jobs.features import FeatureTable, import_transactions, write_transaction_features
-from reachcast.operators.transactions import engineer_features
+from reachcast.operators.transactions import engineer_features, with_latest_features
 from reachcast.plans.transactions import ALL_FEATURES
 from reachcast.settings import Engineering, TransactionColumns
 from reachcast.sources import keyed_table
@@ -48,6 +49,24 @@ def test_z_scores_do_not_change_with_the_size_or_offset_of_amounts(spark):
     assert_same_rows(result.select("tx_id", "amount_z_score").collect(), expected)
 
 
+def test_a_longer_history_is_sorted_in_more_tasks_and_gives_the_same_features(spark, monkeypatch):
+    payments = spark.range(12_000).selectExpr(
+        "id AS tx_id",
+        "if(id % 3 = 0, -1, id % 1500) AS user_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id)) AS tx_time",
+    )
+    config = Engineering(velocity=True, z_score=False)
+    customers = spark.range(-1, 1500).toDF("customer_id")
+    expected = engineer_features(payments, config).collect()
+    latest = with_latest_features(customers, payments, config).collect()
+
+    monkeypatch.setattr("reachcast.operators.transactions.EVENTS_PER_TASK", 600)
+    result = engineer_features(payments, config).select("*", F.spark_partition_id()).collect()
+    assert max(Counter(row[-1] for row in result).values()) < 1_600
+    assert_same_rows([row[:-1] for row in result], expected)
+    assert_same_rows(with_latest_features(customers, payments, config).collect(), latest)
+
+
 def test_card_age_counts_whole_days_until_now_by_default(spark):
     now = datetime.now(UTC).replace(tzinfo=None)
     rows = enumerate(now - timedelta(hours=hours) for hours in (2, -2, 50))
