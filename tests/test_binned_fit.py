@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reachcast.models import binned_fit, fitting, histograms, open_model, tree_math
+from reachcast.models import binned_fit, fitting, histograms, open_model, tree_math, tuning
 from reachcast.models.fitting import fit_model
 from reachcast.models.open_model import OpenModel
 from reachcast.operators.campaigns import training_rows
-from reachcast.settings import Boosting, Forest
+from reachcast.settings import Boosting, Forest, Grid, Settings, Splits
 from reachcast.sources.folders import stage
 from reachcast.sources.synthetic import generate_campaign
 from tests import brute_force
@@ -85,6 +85,16 @@ def test_batches_score_exactly_as_mllib_does_also_after_loading(spark, rows, tmp
     np.testing.assert_allclose(output, whole.pred_open_prob)
 
 
+def test_a_search_of_deep_trees_equals_cross_validating_a_setting_alone(rows, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_MLLIB_ROW_LEVELS", 0)
+    monkeypatch.setattr(fitting.RandomForestRegressor, "fit", None)
+    settings = Settings(grid=Grid((2, 3), (0,), (30,)), splits=Splits(folds=2))
+    trials = {trial.forest: trial.mean_auc for trial in tuning.search_grid(rows, settings)}
+    smaller = Forest(n_trees=2, max_depth=0, min_split=30)
+    folds = to_pandas(tuning.cross_validate(rows, replace(settings, forest=smaller)))
+    assert trials[smaller] == pytest.approx(folds.roc_auc.mean(), abs=1e-9)
+
+
 def test_a_tree_grows_alike_by_level_and_on_one_block(monkeypatch):
     monkeypatch.setattr(histograms, "NODES_PER_PASS", 5)
     chance = np.random.default_rng(0)
