@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reachcast.functions.validity import is_complete
 from reachcast.models import tree_math
-from reachcast.models.node_tables import collect_trees, map_batches, saved_nodes
+from reachcast.models.node_tables import collect_trees, map_large_batches, saved_nodes
 from reachcast.models.open_model import OpenModel
 from reachcast.operators.campaigns import select_features
 from reachcast.settings import CUSTOMER, SCORE
@@ -45,7 +45,7 @@ def contributions(
     """Repeat each row per ``feature``, with ``feature_value``, ``contribution``, ``base_value``."""
     boxes = tree_math.leaf_boxes(trees)
     explained = rows.withColumn("_inputs", inputs).withColumn(
-        "_shapley", map_batches(partial(tree_math.shapley_values, boxes), F.col("_inputs"))
+        "_shapley", _shapley(trees, boxes, F.col("_inputs"))
     )
     per_feature = explained.select("*", F.posexplode("_shapley").alias("_index", "contribution"))
     return per_feature.select(
@@ -69,7 +69,13 @@ def with_top_contribution(
         rank = (-F.round(value, COMPARED_DECIMALS)).alias("rank")
         return F.struct(rank, name.alias("top_feature"), value.alias("top_contribution"))
 
-    shapley = map_batches(partial(tree_math.shapley_values, tree_math.leaf_boxes(trees)), inputs)
+    shapley = _shapley(trees, tree_math.leaf_boxes(trees), inputs)
     top = F.array_min(F.zip_with("_shapley", F.lit(list(names)), entry))
     explained = rows.withColumn("_shapley", shapley).withColumn("_top", top)
     return explained.select(*rows.columns, "_top.top_feature", "_top.top_contribution")
+
+
+def _shapley(
+    trees: tree_math.TreeArrays, boxes: list[tree_math.LeafBoxes], inputs: Column
+) -> Column:
+    return map_large_batches(partial(tree_math.batch_shapley_values, trees, boxes), inputs)
