@@ -106,3 +106,40 @@ def test_a_tree_grows_alike_by_level_and_on_one_block(monkeypatch):
     np.testing.assert_array_equal(tree, histograms.grow_on_block(growth, block, 7))
     assert tree["depth"].max() == 9 and tree["sums"][:, 0].min() == 3
     np.testing.assert_array_equal(tree["sums"][tree["gain"] == 0].sum(axis=0), tree["sums"][0])
+
+
+def random_block(key, n_rows, n_bins=8):
+    cells = np.random.default_rng(key).integers(0, n_bins, (6, n_rows))
+    cells = cells.astype(np.min_scalar_type(n_bins - 1))
+    return key, cells[:-1], cells[-1] % 2
+
+
+def leaf_of(tree, bins):
+    node = 0
+    while tree["left"][node] != node:
+        node = tree["left"][node] + (bins[tree["feature"][node]] > tree["last_bin"][node])
+    return node
+
+
+@pytest.mark.parametrize("n_bins", [8, 200, 300])
+def test_every_draw_is_counted_without_walking_each_row_from_the_root(monkeypatch, n_bins):
+    monkeypatch.setattr(histograms, "CELLS_PER_PASS", 5_000)
+    blocks = [random_block(0, 701, n_bins), random_block(1, 320, n_bins)]
+    growth = histograms.Growth((n_bins,) * 5, 12, 1, 42)
+    trees = {number: histograms.seedling() for number in range(3)}
+    for _ in range(9):
+        counted = histograms.class_counts(growth, trees, blocks)
+        trees = {n: histograms.extend(growth, n, trees[n], counts) for n, counts in counted}
+    with patch.object(histograms, "_descend", wraps=histograms._descend) as descend:
+        found = dict(histograms.class_counts(growth, trees, blocks))
+
+    for number, tree in trees.items():
+        nodes, features = histograms._candidates(growth, number, tree)
+        expected = np.zeros((3, len(nodes), n_bins, 2))
+        for block in blocks:
+            for row, draws in zip(*histograms._bootstrap(growth, number, block), strict=True):
+                bins, label = block[1][:, row], block[2][row]
+                for slot in np.flatnonzero(nodes == leaf_of(tree, bins)):
+                    expected[range(3), slot, bins[features[slot]], label] += draws
+        np.testing.assert_array_equal(found[number], expected)
+    assert {call.args[-1] for call in descend.call_args_list} == {1}
