@@ -143,3 +143,13 @@ def test_every_draw_is_counted_without_walking_each_row_from_the_root(monkeypatc
                     expected[range(3), slot, bins[features[slot]], label] += draws
         np.testing.assert_array_equal(found[number], expected)
     assert {call.args[-1] for call in descend.call_args_list} == {1}
+
+
+def test_a_large_fit_builds_no_vectors_and_reads_odd_levels_as_mllib_does(rows):
+    levels = F.lit(["", "Push", "push", 'a "b"', "メール", None])
+    level = F.get(levels, (F.col("customer_id") % 4 + 2 * F.col("opened")).cast("int"))
+    odd, boosting = rows.withColumn("campaign_channel", level), Boosting(n_rounds=2)
+    with patch.object(fitting.Encoding, "with_vector", None):
+        ours = fit_binned(odd, boosting)
+    models = ours, fit_model(odd, boosting)
+    np.testing.assert_allclose(*(scored(m, odd).pred_open_prob for m in models), atol=1e-9)
