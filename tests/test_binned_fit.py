@@ -153,3 +153,28 @@ def test_a_large_fit_builds_no_vectors_and_reads_odd_levels_as_mllib_does(rows):
         ours = fit_binned(odd, boosting)
     models = ours, fit_model(odd, boosting)
     np.testing.assert_allclose(*(scored(m, odd).pred_open_prob for m in models), atol=1e-9)
+
+
+@pytest.mark.parametrize("widths", [(2, 8, *(2,) * 8, 1, 8), (8, 8), (2, 2, 2)])
+def test_boosting_reads_eight_indicators_from_one_byte(widths):
+    chance = np.random.default_rng(0)
+    bins = np.array([chance.integers(0, width, 400) for width in widths], np.uint8)
+    labels, margins = chance.integers(0, 2, 400, np.uint8), chance.normal(size=400)
+    growth = histograms.Growth(widths, 6, 5, 42)
+    tree = histograms.grow_on_block(growth, (0, bins, labels), 0)
+    block = histograms.folded(growth, (0, bins, labels))
+    assert len(block[1]) == widths.count(8) + -(-(len(widths) - widths.count(8)) // 8)
+
+    reached = np.array([leaf_of(tree, row) for row in bins.T])
+    _, after = histograms.add_tree(growth, tree, 0.3, (block, margins))
+    np.testing.assert_array_equal(after, margins + 0.3 * histograms.node_values(tree)[reached])
+
+    leaves, signs = np.unique(reached), 2.0 * labels - 1
+    [sums] = histograms.residual_sums(growth, tree, leaves.tolist(), [(block, margins)])
+    counts, residuals = np.zeros((2, *sums[:, 0].shape))
+    for feature, line in enumerate(bins):
+        cells = leaves.searchsorted(reached), feature, line
+        np.add.at(counts, cells, 1)
+        np.add.at(residuals, cells, 4 * signs / (1 + np.exp(2 * signs * margins)))
+    np.testing.assert_array_equal(sums[:, 0], counts)
+    np.testing.assert_allclose(sums[:, 1] * histograms.RESIDUAL_UNIT, residuals, atol=1e-6)
