@@ -1,6 +1,7 @@
-"""Explaining many rows at once gives what explaining them one by one does."""
+"""Scoring or explaining many rows at once gives what doing so one by one does."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reachcast.models import histograms, node_tables, tree_math
@@ -32,3 +33,24 @@ def test_batches_are_joined_up_to_a_bound_and_results_stay_with_their_rows(spark
     with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         result = spark.range(0, 75, 1, 1).select("id", mapped).collect()
     assert result == [(i, [i, 30 if i < 60 else 15]) for i in range(75)]
+
+
+@pytest.mark.parametrize("shared_tests", [0, 40, 512])
+def test_scores_by_shared_tests_equal_those_of_single_rows(monkeypatch, shared_tests):
+    monkeypatch.setattr(tree_math, "MAX_SHARED_TESTS", shared_tests)
+    monkeypatch.setattr(tree_math, "WALKED_ROWS", 70)
+    chance = np.random.default_rng(0)
+    block = 0, chance.integers(0, 20, (5, 900), np.uint8), chance.integers(0, 2, 900, np.uint8)
+    growths = [histograms.Growth((20,) * 5, 14, min_leaf, 42) for min_leaf in (1, 60, 1000)]
+    grown = [histograms.grow_on_block(growth, block, nth) for nth, growth in enumerate(growths)]
+    trees = BinnedTrees(grown, [1.0] * 3, [np.arange(19) + 0.5] * 5).arrays()
+    inputs = chance.integers(-1, 40, (150, 5)) / 2
+    inputs[:3] = [[np.nan], [-np.inf], [np.inf]]
+
+    def value(row, node):
+        while trees.children[node, 0] != node:
+            node = trees.children[node, int(row[trees.feature[node]] > trees.threshold[node])]
+        return trees.value[node]
+
+    singly = [sum(value(row, root) for root in trees.roots) / 3 for row in inputs]
+    np.testing.assert_array_equal(tree_math.tree_output(trees, inputs), singly)
