@@ -110,3 +110,14 @@ def test_the_modelling_table_follows_the_configured_features(spark, small_dir):
     assert chosen.columns == ["customer_id", "tenure", "age", "opened", "usable"]
     with pytest.raises(MissingColumnsError, match="column: income$"):
         sent_customers(history.drop("sent", "income"))
+
+
+def test_a_few_levels_are_encoded_without_an_interpreted_loop(spark):
+    levels = F.lit(["", "Push", 'a "b"', "unseen", None])
+    rows = spark.range(5).select("id", F.get(levels, F.col("id").cast("int")).alias("channel"))
+    encoding = Encoding(5, {"id": 1.0}, {"id": 2.0}, {"channel": ["", "Push", 'a "b"']})
+    encoded = encoding.with_scoring_vector(rows, "vector").select("vector", encoding.array())
+    expected = [[-0.5, 0, 0], [0, 1, 0], [0.5, 0, 1], [1, 0, 0], [1.5, 0, 0]]
+    found = [(list(vector), array) for vector, array in encoded.collect()]
+    assert found == [(own, own) for own in expected]
+    assert "lambdafunction" not in encoded._jdf.queryExecution().optimizedPlan().toString()
