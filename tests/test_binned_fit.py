@@ -1,5 +1,6 @@
 """Fitting from binned rows, as on a large table, compared with MLlib on a small one."""
 
+import gc
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -178,3 +179,17 @@ def test_boosting_reads_eight_indicators_from_one_byte(widths):
         np.add.at(residuals, cells, 4 * signs / (1 + np.exp(2 * signs * margins)))
     np.testing.assert_array_equal(sums[:, 0], counts)
     np.testing.assert_allclose(sums[:, 1] * histograms.RESIDUAL_UNIT, residuals, atol=1e-6)
+
+
+def test_after_a_boosting_task_only_new_objects_are_swept():
+    growth = histograms.Growth((8,) * 5, 6, 1, 42)
+    scored = [(histograms.folded(growth, random_block(0, 50)), None)]
+    gc.unfreeze()
+    try:
+        list(histograms.residual_sums(growth, histograms.seedling(), [0], scored))
+        later = []
+        list(histograms.residual_sums(growth, histograms.seedling(), [0], scored))
+        swept = gc.get_objects()
+        assert len(swept) < 20_000 and any(own is later for own in swept)
+    finally:
+        gc.unfreeze()
