@@ -193,3 +193,13 @@ def test_after_a_boosting_task_only_new_objects_are_swept():
         assert len(swept) < 20_000 and any(own is later for own in swept)
     finally:
         gc.unfreeze()
+
+
+@pytest.mark.parametrize(("n_rows", "min_leaf"), [(1, 1), (2000, 1), (2000, 7)])
+def test_deep_trees_are_split_from_occupied_bins_as_from_all_bins(n_rows, min_leaf):
+    block, growth = random_block(0, n_rows, 32), histograms.Growth((32,) * 5, 30, min_leaf, 42)
+    for number in range(6):
+        expected = histograms.grow_on_block(growth._replace(class_weights=(2, 2)), block, number)
+        expected["sums"][:, 1:] /= 2
+        with patch.object(histograms, "split", None):
+            np.testing.assert_array_equal(histograms.grow_on_block(growth, block, number), expected)
