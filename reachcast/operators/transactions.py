@@ -76,11 +76,17 @@ def input_columns(names: Sequence[str], config: Engineering) -> list[str]:
 
 
 def engineer_features(
-    transactions: DataFrame, config: Engineering = Engineering(), *, has_repeats: bool = True
+    transactions: DataFrame,
+    config: Engineering = Engineering(),
+    *,
+    has_repeats: bool = True,
+    needed_users: DataFrame | None = None,
 ) -> DataFrame:
     """Each transaction once, with its own columns and the configured features.
 
     Pass ``has_repeats=False`` for a table without copies of rows, to save the deduplication.
+    If the result will be joined to some users, give their ids as the one column of
+    ``needed_users``. Their histories stay whole, and those of others may go before they are sorted.
     """
     columns, names = config.columns, derived_names(transactions, config)
     from_history = [name for name in names if name != CARD_AGE]
@@ -88,7 +94,7 @@ def engineer_features(
 
     delivered = transactions.drop(*names)
     if from_history:
-        rows = _with_history_features(delivered, from_history, config, has_repeats)
+        rows = _with_history_features(delivered, from_history, config, has_repeats, needed_users)
     else:
         rows = delivered.distinct() if has_repeats else delivered
     if CARD_AGE in names:
@@ -110,8 +116,10 @@ def with_latest_features(
     moment = clock.epoch_micros(F.col(columns.time))
     candidate = F.struct(moment.alias("moment"), F.col(columns.key).alias("last_tx_id"), *names)
     latest = F.max(F.when(moment.isNotNull(), candidate))
+    owned = transactions.select(*used).dropna(subset=[columns.user])
+    needed = None if customers.isStreaming else customers.select(CUSTOMER)
     per_user = (
-        engineer_features(transactions.select(*used).dropna(subset=[columns.user]), config)
+        engineer_features(owned, config, needed_users=needed)
         .groupBy(F.col(columns.user).alias(CUSTOMER))
         .agg(F.count("*").alias("tx_count"), *(latest[n].alias(n) for n in ["last_tx_id", *names]))
     )
@@ -120,7 +128,11 @@ def with_latest_features(
 
 
 def _with_history_features(
-    delivered: DataFrame, names: list[str], config: Engineering, has_repeats: bool
+    delivered: DataFrame,
+    names: list[str],
+    config: Engineering,
+    has_repeats: bool,
+    needed_users: DataFrame | None,
 ) -> DataFrame:
     """Most users fit in a task: one shuffle by user serves to drop repeats and for all windows.
 
@@ -132,7 +144,8 @@ def _with_history_features(
     uncut = Slicing(order, [columns.user])
     cut = uncut.fitted_to(_as_events(delivered, names, config), EVENTS_PER_TASK)
     cores = delivered.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(cut.n_rows / EVENTS_PER_TASK)
+    n_needed = 0 if needed_users is None else needed_users.count()
+    tasks = math.ceil(max(cut.n_rows, n_needed) / EVENTS_PER_TASK)
 
     def dealt(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows.repartition(*keys)
@@ -144,7 +157,12 @@ def _with_history_features(
             history = replace(history, rows=dealt(history.rows, columns.user, SLICE))
         return _derive(history, names, config)
 
-    ordinary = derive(dealt(delivered.where(~cut.is_split), columns.user), uncut)
+    whole = dealt(delivered.where(~cut.is_split), columns.user)
+    if needed_users is not None:
+        # Sliced users stay out of this join, which would bring each of them to a single task.
+        needed = dealt(needed_users.toDF(columns.user).distinct(), columns.user)
+        whole = whole.join(needed.hint("shuffle_hash"), columns.user).select(*delivered.columns)
+    ordinary = derive(whole, uncut)
     return ordinary.union(derive(delivered.where(cut.is_split), cut)) if cut.cuts else ordinary
 
 

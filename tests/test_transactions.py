@@ -67,6 +67,27 @@ def test_a_longer_history_is_sorted_in_more_tasks_and_gives_the_same_features(sp
     assert_same_rows(with_latest_features(customers, payments, config).collect(), latest)
 
 
+def test_only_needed_histories_are_derived_and_each_is_whole(spark):
+    payments = spark.range(6_000).selectExpr(
+        "id AS tx_id",
+        "if(id % 3 = 0, -1, id % 1500) AS user_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id) AS tx_time",
+        "double(id % 17) AS amount",
+        "int(id % 7 = 0) AS is_fraud",
+    )
+    payments = payments.union(payments.where("tx_id < 100"))
+    ids = [-1, 1, 1, 2, 9_999, None]
+    customers = local_frame(spark, zip(ids), "customer_id bigint")
+    expected = engineer_features(payments, ALL_FEATURES).where("user_id < 3").collect()
+    needed = engineer_features(payments, ALL_FEATURES, needed_users=customers)
+    assert_same_rows(needed.collect(), expected)
+
+    sizes = Counter(row.user_id for row in expected)
+    last = {row.user_id: (row.tx_id, *row[5:]) for row in sorted(expected)}
+    latest = [(user, sizes[user], *last.get(user, [None] * 4)) for user in ids]
+    assert_same_rows(with_latest_features(customers, payments, ALL_FEATURES).collect(), latest)
+
+
 def test_card_age_counts_whole_days_until_now_by_default(spark):
     now = datetime.now(UTC).replace(tzinfo=None)
     rows = enumerate(now - timedelta(hours=hours) for hours in (2, -2, 50))
