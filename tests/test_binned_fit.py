@@ -181,6 +181,18 @@ def test_boosting_reads_eight_indicators_from_one_byte(widths):
     np.testing.assert_allclose(sums[:, 1] * histograms.RESIDUAL_UNIT, residuals, atol=1e-6)
 
 
+def test_boosting_does_not_decompress_its_rows_for_every_level(rows, monkeypatch):
+    fit_residuals, levels = binned_fit._fit_residuals, []
+
+    def watched(blocks, growth):
+        levels.append(blocks.getStorageLevel())
+        return fit_residuals(blocks, growth)
+
+    monkeypatch.setattr(binned_fit, "_fit_residuals", watched)
+    fit_binned(rows, Boosting(n_rounds=3, max_depth=2))
+    assert [(level.deserialized, level.useDisk) for level in levels[1:]] == [(True, True)] * 2
+
+
 def test_after_a_boosting_task_only_new_objects_are_swept():
     growth = histograms.Growth((8,) * 5, 6, 1, 42)
     scored = [(histograms.folded(growth, random_block(0, 50)), None)]
