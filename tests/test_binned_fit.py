@@ -146,6 +146,37 @@ def test_every_draw_is_counted_without_walking_each_row_from_the_root(monkeypatc
     assert {call.args[-1] for call in descend.call_args_list} == {1}
 
 
+@pytest.mark.parametrize(
+    ("widths", "class_weights"),
+    [((32, 2, 9, *(2,) * 8, 1, 32), (1, 1)), ((300, 5, 2), (0.7, 1.9)), ((2, 2, 2), (1, 1))],
+)
+def test_counting_only_the_smaller_siblings_grows_the_same_trees(widths, class_weights):
+    chance, kind = np.random.default_rng(0), np.min_scalar_type(max(widths))
+    cells = np.array([chance.integers(0, width, 3_000) for width in (*widths, 2)], kind)
+    blocks = [(key, part[:-1], part[-1]) for key, part in enumerate(np.split(cells, [1_999], 1))]
+    growth = histograms.Growth(widths, 11, 2, 42, class_weights)
+    for number in range(3):
+        tree, kept = histograms.seedling(), None
+        while tree["is_open"].any():
+            [(_, every)] = histograms.class_counts(growth, {number: tree}, blocks)
+            [(_, smaller)] = histograms.smaller_counts(growth, {number: tree}, blocks)
+            n_draws = smaller.sum() / len(histograms.folded(growth, blocks[0])[1])
+            assert kept is None or n_draws <= tree["sums"][0, 0] / 2
+            expected = histograms.extend(growth, number, tree, every)
+            tree, kept = histograms.extend_by_subtraction(growth, number, tree, smaller, kept)
+            np.testing.assert_array_equal(tree, expected)
+
+
+def test_a_forest_is_the_same_however_many_levels_keep_their_histograms(spark, monkeypatch):
+    blocks = spark.sparkContext.parallelize([random_block(key, 400) for key in range(2)], 3)
+    growth, forests = histograms.Growth((8,) * 5, 6, 1, 42), []
+    for n_cells in (0, 400, 10**6):
+        monkeypatch.setattr(histograms, "MAX_KEPT_CELLS", n_cells)
+        forests.append(np.concatenate(binned_fit._grow_by_level(blocks, growth, 4)))
+    for forest in forests[1:]:
+        np.testing.assert_array_equal(forest, forests[0])
+
+
 def test_a_large_fit_builds_no_vectors_and_reads_odd_levels_as_mllib_does(rows):
     levels = F.lit(["", "Push", "push", 'a "b"', "メール", None])
     level = F.get(levels, (F.col("customer_id") % 4 + 2 * F.col("opened")).cast("int"))
