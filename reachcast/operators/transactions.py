@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachcast.frames import require_columns
@@ -139,10 +139,11 @@ def _with_history_features(
     The few who do not, if only through copies of one row, are deduplicated first and then sliced.
     """
     columns = config.columns
-    order = [] if names == [Z_SCORE] else ["_moment"]
-    order += ["_is_leaving", columns.key] if VELOCITY in names else [columns.key]
-    uncut = Slicing(order, [columns.user])
-    cut = uncut.fitted_to(_as_events(delivered, names, config), EVENTS_PER_TASK)
+    by_time = [] if names == [Z_SCORE] else ["_moment"]
+    uncut = Slicing([*by_time, columns.key], [columns.user])
+    order = [*by_time, "_is_leaving", columns.key] if VELOCITY in names else uncut.order
+    events = _as_events(delivered, names, config)
+    cut = Slicing(order, [columns.user]).fitted_to(events, EVENTS_PER_TASK)
     cores = delivered.sparkSession.sparkContext.defaultParallelism
     n_needed = 0 if needed_users is None else needed_users.count()
     tasks = math.ceil(max(cut.n_rows, n_needed) / EVENTS_PER_TASK)
@@ -151,11 +152,13 @@ def _with_history_features(
         return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows.repartition(*keys)
 
     def derive(rows: DataFrame, slicing: Slicing) -> DataFrame:
-        events = _as_events(rows.distinct() if has_repeats else rows, names, config)
-        history = SlicedWindow.using(events, slicing)
+        rows = rows.distinct() if has_repeats else rows
         if slicing.cuts:
+            history = SlicedWindow.using(_as_events(rows, names, config), slicing)
             history = replace(history, rows=dealt(history.rows, columns.user, SLICE))
-        return _derive(history, names, config)
+        else:
+            history = SlicedWindow.using(_timed(rows, names, config), slicing)
+        return _derive(history, names, config).select(*delivered.columns, *names)
 
     whole = dealt(delivered.where(~cut.is_split), columns.user)
     if needed_users is not None:
@@ -170,8 +173,7 @@ def _derive(history: SlicedWindow, names: list[str], config: Engineering) -> Dat
     columns = config.columns
     features = {}
     if VELOCITY in names:
-        step = F.when(F.col("_is_leaving"), -1).otherwise(1)
-        history = history.with_running_totals(_live=step).where(~F.col("_is_leaving"))
+        history = _with_live_counts(history, config)
         features[VELOCITY] = F.when(F.col("_moment") != clock.END_OF_TIME, F.col("_live"))
     if FRAUD_RATE in names or PRIOR_FRAUD_RATE in names:
         history, rates = _fraud_rates(history, columns.fraud, config.window_transactions)
@@ -182,19 +184,41 @@ def _derive(history: SlicedWindow, names: list[str], config: Engineering) -> Dat
     return history.result().withColumns({name: F.when(has_user, features[name]) for name in names})
 
 
+def _with_live_counts(history: SlicedWindow, config: Engineering) -> SlicedWindow:
+    """Add ``_live``: in a whole history, the row's place less the rows that are too old."""
+    if history.slicing.cuts:
+        step = F.when(F.col("_is_leaving"), -1).otherwise(1)
+        return history.with_running_totals(_live=step).where(~F.col("_is_leaving"))
+    by_time = history.part.orderBy("_moment")
+    too_old = by_time.rangeBetween(Window.unboundedPreceding, -_window_micros(config) - 1)
+    # The finer order comes first, so that its sort serves both windows.
+    placed = history.rows.withColumn("_live", F.row_number().over(history.ordered_part))
+    live = F.col("_live") - F.count("*").over(too_old)
+    return replace(history, rows=placed.withColumn("_live", live))
+
+
+def _window_micros(config: Engineering) -> int:
+    return round(config.window_hours * clock.MICROS_PER_HOUR)
+
+
+def _timed(rows: DataFrame, names: list[str], config: Engineering) -> DataFrame:
+    """Give each transaction a ``_moment``, if the features depend on order."""
+    if names == [Z_SCORE]:
+        return rows
+    return rows.withColumn("_moment", clock.micros_nulls_last(F.col(config.columns.time)))
+
+
 def _as_events(rows: DataFrame, names: list[str], config: Engineering) -> DataFrame:
-    """Give each transaction a ``_moment``, if the features depend on order.
+    """The timed transactions, in a form that can be cut into slices anywhere.
 
     For velocity, a transaction becomes two events: it enters the window, and later it leaves.
     The count is then a running sum, whose cost does not depend on how full a window gets.
     The second event carries only what places it in the order.
     """
-    if names == [Z_SCORE]:
-        return rows
-    timed = rows.withColumn("_moment", clock.micros_nulls_last(F.col(config.columns.time)))
+    timed = _timed(rows, names, config)
     if VELOCITY not in names:
         return timed
-    width = round(config.window_hours * clock.MICROS_PER_HOUR)
+    width = _window_micros(config)
     leaves = F.least("_moment", F.lit(clock.END_OF_TIME - width)) + width
     moment = F.when(F.col("_is_leaving"), leaves).otherwise(F.col("_moment"))
     events = timed.withColumn("_is_leaving", F.explode(F.lit([False, True])))

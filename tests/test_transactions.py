@@ -88,6 +88,19 @@ def test_only_needed_histories_are_derived_and_each_is_whole(spark):
     assert_same_rows(with_latest_features(customers, payments, ALL_FEATURES).collect(), latest)
 
 
+def test_a_history_that_fits_in_a_task_is_sorted_without_doubling_its_rows(spark, capsys):
+    seconds = [0, 0, 3600, 3600.000001, 7200, 7200, 20_000, None]
+    counts = [1, 2, 3, 2, 3, 4, 1, None]
+    start = datetime(1969, 12, 31, 23)
+    times = [None if s is None else start + timedelta(seconds=s) for s in seconds]
+    rows = [(8 * user + i, user, time) for user in range(500) for i, time in enumerate(times)]
+    payments = local_frame(spark, rows, "tx_id int, user_id int, tx_time timestamp_ntz")
+    result = engineer_features(payments, Engineering(velocity=True, z_score=False))
+    assert [row.tx_rolling for row in sorted(result.collect())] == counts * 500
+    result.explain()
+    assert "_is_leaving" not in capsys.readouterr().out
+
+
 def test_card_age_counts_whole_days_until_now_by_default(spark):
     now = datetime.now(UTC).replace(tzinfo=None)
     rows = enumerate(now - timedelta(hours=hours) for hours in (2, -2, 50))
