@@ -54,3 +54,30 @@ def test_scores_by_shared_tests_equal_those_of_single_rows(monkeypatch, shared_t
 
     singly = [sum(value(row, root) for root in trees.roots) / 3 for row in inputs]
     np.testing.assert_array_equal(tree_math.tree_output(trees, inputs), singly)
+
+
+@pytest.mark.parametrize("widths", [(32, 32, 9, *(2,) * 11, 1), (300, 5), (2, 2)])
+def test_a_large_batch_is_walked_only_below_the_tenth_level(monkeypatch, widths):
+    chance = np.random.default_rng(0)
+    cells = np.array([chance.integers(0, width, 3_000) for width in (*widths, 2)], np.uint16)
+    shapes = (10, 10_000), (2, 1), (5, 1), (8, 1), (9, 1), (10, 1), (10, 40), (14, 1)
+    growths = [histograms.Growth(widths, depth, min_leaf, 42) for depth, min_leaf in shapes]
+    block = 0, cells[:-1], cells[-1]
+    grown = [histograms.grow_on_block(growth, block, nth) for nth, growth in enumerate(growths)]
+    thresholds = [np.arange(width - 1) + 0.5 for width in widths]
+    inputs = chance.integers(-1, 2 * np.array(widths), (40_000, len(widths))) / 2
+    inputs[:3] = [[np.nan], [-np.inf], [np.inf]]
+
+    def assert_scores_as_walked(grown):
+        trees = BinnedTrees(grown, [1.0] * len(grown), thresholds).arrays()
+        nodes = np.repeat(trees.roots[:, None], len(inputs), axis=1)
+        for _ in range(14):
+            tested = inputs[np.arange(len(inputs)), trees.feature[nodes]]
+            nodes = trees.children[nodes, (tested > trees.threshold[nodes]).astype(int)]
+        expected = sum(trees.value[nodes]) / len(grown)
+        np.testing.assert_array_equal(tree_math.tree_output(trees, inputs), expected)
+
+    assert_scores_as_walked(grown)
+    monkeypatch.setattr(tree_math, "_to_leaves", None)
+    assert_scores_as_walked(grown[:-1])
+    assert_scores_as_walked(grown[:1])
