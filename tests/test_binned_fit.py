@@ -246,3 +246,32 @@ def test_deep_trees_are_split_from_occupied_bins_as_from_all_bins(n_rows, min_le
         expected["sums"][:, 1:] /= 2
         with patch.object(histograms, "split", None):
             np.testing.assert_array_equal(histograms.grow_on_block(growth, block, number), expected)
+
+
+@pytest.mark.parametrize(
+    ("widths", "n_steps"), [((*(32,) * 5, *(2,) * 10), 4), ((3, 5, 7, 2, 1), 1), ((2_000, 9, 9), 2)]
+)
+def test_upper_levels_count_several_features_in_one_step(widths, n_steps):
+    chance, kind = np.random.default_rng(0), np.min_scalar_type(max(widths))
+    cells = np.array([chance.integers(0, width, 2_000) for width in (*widths, 2)], kind)
+    blocks, growth = [(0, cells[:-1], cells[-1])], histograms.Growth(widths, 4, 1, 42)
+    tree, kept, counter = histograms.seedling(), None, histograms._SmallerHistograms
+    while tree["is_open"].any():
+        with patch.object(counter, "add", autospec=True, side_effect=counter.add) as add:
+            [(_, jointly)] = histograms.smaller_counts(growth, {0: tree}, blocks)
+        assert len(add.call_args.args[2]) == n_steps
+        with patch.object(histograms, "MAX_JOINT_NODES", 0):
+            [(_, singly)] = histograms.smaller_counts(growth, {0: tree}, blocks)
+        np.testing.assert_array_equal(jointly, singly)
+        tree, kept = histograms.extend_by_subtraction(growth, 0, tree, jointly, kept)
+
+
+def test_nodes_are_laid_out_for_saving_by_tasks_and_not_while_planning(spark):
+    block, growth = random_block(0, 300), histograms.Growth((8,) * 5, 5, 1, 42)
+    grown = [histograms.grow_on_block(growth, block, number) for number in range(3)]
+    forest = binned_fit.BinnedTrees(grown, [1.0] * 3, [np.arange(7) + 0.5] * 5)
+    nodes = forest._saved_nodes(spark, is_boosted=False)
+    assert nodes._jdf.queryExecution().optimizedPlan().collectLeaves().head().data().size() == 3
+    found = to_pandas(nodes.select("treeID", "nodeData.*").orderBy("treeID", "id"))
+    assert found.id.tolist() == [node for tree in grown for node in range(len(tree))]
+    np.testing.assert_array_equal(found.prediction, forest.arrays().value)
