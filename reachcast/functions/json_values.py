@@ -10,6 +10,10 @@ then read digit by digit.
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +23,28 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _EXACT_NUMBER = r"[-0-9][0-9.]{0,29}+(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_ROUNDED_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_EXACT_NUMBER})*+)({_NUMBER})(?!\s*:)'
+_SPACE = r"[ \t\r\n]*+"
+_PLAIN_INTEGER = r"-?+(?:0|[1-9][0-9]{0,17}+)"
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_VALID_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+
+
+def plain_objects(text: Column, integers: Sequence[str], strings: Sequence[str]) -> Column:
+    """A non-empty JSON array of objects as structs, if all their members are plainly typed.
+
+    Such a member has one of the given names, and is a string or a short integer as its name
+    demands. Nothing is then left for ``from_json`` to convert. Any other text gives null.
+    """
+
+    def listed(item: str) -> str:
+        return rf"{_SPACE}{item}{_SPACE}(?:,{_SPACE}{item}{_SPACE})*+"
+
+    values = dict.fromkeys(integers, _PLAIN_INTEGER) | dict.fromkeys(strings, _VALID_STRING)
+    members = (f"{re.escape(json.dumps(n))}{_SPACE}:{_SPACE}{own}" for n, own in values.items())
+    objects = listed(r"\{" + listed(f"(?>{'|'.join(members)})") + r"\}")
+    fields = [*(f"`{n}`: bigint" for n in integers), *(f"`{n}`: string" for n in strings)]
+    is_plain = text.rlike(rf"\A{_SPACE}\[{objects}\]{_SPACE}\z")
+    return F.when(is_plain, F.from_json(text, f"array<struct<{', '.join(fields)}>>"))
 
 
 def with_tagged_numbers(text: Column, tag: Column) -> Column:

@@ -50,18 +50,20 @@ def validate_requests(
     wanted = requests.where(F.col("endpoint").isin(*endpoints))
     distinct = wanted.select("request_id", "endpoint", "payload").dropDuplicates(["request_id"])
 
-    items, records = F.col("items"), F.col("records")
+    plain, items, records = F.col("plain"), F.col("items"), F.col("records")
+    typed = F.transform(items, lambda item: _typed_record(item, features))
     record_faults = F.transform(
         records, lambda record, index: _record_faults(record, items[index], index + 1, features)
     )
     faults = (
-        F.when(~F.col("is_json"), F.array(_fault(0, "", "bad_json")))
+        F.when(plain.isNotNull(), F.array())
+        .when(~F.col("is_json"), F.array(_fault(0, "", "bad_json")))
         .when(F.size(items) > 0, F.flatten(record_faults))
         .otherwise(F.array(_fault(0, "", "bad_shape")))
     )
     checked = (
-        _parsed(distinct, features)
-        .withColumn("records", F.transform(items, lambda item: _typed_record(item, features)))
+        _parsed(_with_plain_records(distinct, features), features)
+        .withColumn("records", F.coalesce(plain, typed))
         .withColumn("faults", evaluated_once(faults))
     )
     accepted = F.size("faults") == 0
@@ -100,13 +102,21 @@ def rejected_requests(validated: DataFrame) -> DataFrame:
     )
 
 
+def _with_plain_records(requests: DataFrame, features: Features) -> DataFrame:
+    """Add ``plain``: the records of a batch that is sound as written, and so needs no variants."""
+    batch = F.when(F.col("endpoint") == BATCH_ENDPOINT, F.col("payload"))
+    read = json_values.plain_objects(batch, features.numeric, features.categorical)
+    is_whole = F.forall("plain", lambda record: _is_sound(record, features))
+    return requests.withColumn("plain", read).withColumn("plain", F.when(is_whole, F.col("plain")))
+
+
 def _parsed(requests: DataFrame, features: Features) -> DataFrame:
     """Add ``is_json``, and ``items``: each record's features as variants, or null for a non-object.
 
     Spark stops reading after the first JSON value and ignores what follows. So the payload is read
     inside an array, followed by its own hash: text that trails the value, or that closes the array
     early, keeps the hash from turning up as the second element. No payload holds its own hash, so
-    that ``seal`` also serves to tag numbers.
+    that ``seal`` also serves to tag numbers. Requests that have ``plain`` records are passed over.
     """
     requests = requests.withColumn("seal", F.xxhash64("payload").cast("string"))
     seal = F.col("seal")
@@ -115,7 +125,8 @@ def _parsed(requests: DataFrame, features: Features) -> DataFrame:
     item = f"struct<{', '.join(f'`{name}`: variant' for name in features.names)}>"
     batch = F.try_variant_get("pair", "$[0]", f"array<{item}>")
     single = F.array_compact(F.array(F.try_variant_get("pair", "$[0]", item)))
-    return requests.withColumn("pair", F.try_parse_json(sealed)).withColumns(
+    pair = F.when(F.col("plain").isNull(), F.try_parse_json(sealed))
+    return requests.withColumn("pair", pair).withColumns(
         {
             "is_json": F.try_variant_get("pair", "$[1]", "string").eqNullSafe(seal),
             "items": F.when(F.col("endpoint") == BATCH_ENDPOINT, batch).otherwise(single),
@@ -131,6 +142,10 @@ def _typed_record(item: Column, features: Features) -> Column:
     return F.struct(*numbers, *texts)
 
 
+def _is_sound(record: Column, features: Features) -> Column:
+    return all_of(record[name].isNotNull() for name in features.names)
+
+
 def _record_faults(record: Column, item: Column, record_no: Column, features: Features) -> Column:
     """Say why values of a typed record are null. Sound records skip the closer look."""
 
@@ -139,10 +154,9 @@ def _record_faults(record: Column, item: Column, record_no: Column, features: Fe
         reason = F.when(is_absent, "missing").otherwise("bad_type")
         return F.when(record[name].isNull(), _fault(record_no, name, reason))
 
-    is_sound = all_of(record[name].isNotNull() for name in features.names)
     field_faults = F.array_compact(F.array(*map(field_fault, features.names)))
     return (
-        F.when(is_sound, F.array())
+        F.when(_is_sound(record, features), F.array())
         .when(item.isNotNull(), field_faults)
         .otherwise(F.array(_fault(record_no, "", "bad_shape")))
     )

@@ -1,6 +1,11 @@
+from pyspark.sql import functions as F
+
+from reachcast.frames import local_frame
+from reachcast.functions import json_values
 from reachcast.jobs.requests import check_requests
 from reachcast.plans import ingest
 from reachcast.session import LAST_JSON_NAME_COUNTS, changed_settings
+from reachcast.sources import requests
 from reachcast.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, read_rows
@@ -35,3 +40,36 @@ def test_rejected_requests_are_quarantined_with_payload_and_reason(spark, awkwar
     assert_same_rows([(row.request_id, row.payload) for row in rejected], expected)
     reasons = {"bad_json", "bad_shape", "bad_shape in record 2", "missing age in record 1"}
     assert reasons <= {row.reason for row in rejected}
+
+
+def test_plainly_written_batches_need_no_variants_and_others_are_still_checked(spark, monkeypatch):
+    def batch(age="41", channel='"email"', more=""):
+        numbers = f'"age": {age}, "income": 5, "tenure": 0, "last_purchase_days":\t-7'
+        texts = f'"campaign_type": "", "campaign_channel": {channel}'
+        return f'[{{{texts}, {numbers},\n"avg_order_value" : 9{more}}}]'
+
+    def assert_read_strictly(payloads):
+        rows = [(key, "/predict_batch", payload) for key, payload in enumerate(payloads)]
+        table = local_frame(spark, rows, "request_id bigint, endpoint string, payload string")
+        found = requests.validate_requests(table)
+        strict = {key: brute_force.json_request(*request) for key, *request in rows}
+        for side, read in enumerate((requests.accepted_records, requests.request_faults)):
+            expected = [(key, *row) for key, own in strict.items() for row in own[side]]
+            assert_same_rows(read(found).collect(), expected)
+
+    # These payloads, the broken ones included, are made up for the test.
+    plain = [
+        f" {batch()[:-1]},{batch('-0')[1:]}\n",
+        batch("9" * 18),
+        batch(more=', "age": 42'),
+        *(batch(channel=text) for text in (r'"a\"\\\/\né😀"', '"メール"', '"1e5"')),
+    ]
+    others = [
+        *map(batch, ("041", "+41", "4.1e1", "41.0", "41.5", '"41"', "9" * 19, "null", "true")),
+        *(batch(channel=text) for text in ("7", "'a'", '"a\tb"', r'"\x"', "{}")),
+        *(batch(more=more) for more in (",", ', "age": null', ', "Age": "old"')),
+        *(batch() + "]", batch()[1:-1], batch().replace('"income": 5, ', ""), "[]", "[{}]", None),
+    ]
+    assert_read_strictly(plain + others)
+    monkeypatch.setattr(json_values, "with_tagged_numbers", lambda text, tag: F.lit("?"))
+    assert_read_strictly(plain)
