@@ -5,6 +5,7 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -275,3 +276,16 @@ def test_nodes_are_laid_out_for_saving_by_tasks_and_not_while_planning(spark):
     found = to_pandas(nodes.select("treeID", "nodeData.*").orderBy("treeID", "id"))
     assert found.id.tolist() == [node for tree in grown for node in range(len(tree))]
     np.testing.assert_array_equal(found.prediction, forest.arrays().value)
+
+
+@pytest.mark.parametrize("edges", [[], [np.nan], [-np.inf, 0.5, np.nan], range(63), range(300)])
+def test_rows_are_binned_without_a_search_unless_thresholds_are_many(edges):
+    numbers = np.append(np.arange(-2, 610) / 2, [np.nan, -np.inf, np.inf])
+    places, zeros = np.arange(len(numbers)) % 2, np.zeros(len(numbers), int)
+    batch = pa.record_batch({"part": zeros, "number": numbers, "place": places, "label": zeros})
+    thresholds = [np.array(edges, float), np.array([0.5])]
+    with patch.object(np, "searchsorted", wraps=np.searchsorted) as search:
+        [packed] = histograms.pack({"number": 0, "place": 1}, thresholds, 1, [batch])
+    _, bins, _ = histograms.unpack(thresholds, (0, packed["cells"][0].as_py()))
+    np.testing.assert_array_equal(bins, [thresholds[0].searchsorted(numbers), places])
+    assert search.call_count == (len(edges) == 300)
