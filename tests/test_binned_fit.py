@@ -9,7 +9,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reachcast.models import binned_fit, fitting, histograms, open_model, tree_math, tuning
+from reachcast.models import (
+    binned_fit,
+    fitting,
+    histograms,
+    node_tables,
+    open_model,
+    tree_math,
+    tuning,
+)
 from reachcast.models.fitting import fit_model
 from reachcast.models.open_model import OpenModel
 from reachcast.operators.campaigns import training_rows
@@ -289,3 +297,16 @@ def test_rows_are_binned_without_a_search_unless_thresholds_are_many(edges):
     _, bins, _ = histograms.unpack(thresholds, (0, packed["cells"][0].as_py()))
     np.testing.assert_array_equal(bins, [thresholds[0].searchsorted(numbers), places])
     assert search.call_count == (len(edges) == 300)
+
+
+def test_a_category_is_sent_for_scoring_as_one_number_whatever_its_levels(rows):
+    many = (F.col("customer_id") % 40 + 20 * F.col("opened")).cast("string")
+    wide = rows.withColumns({"campaign_channel": many, "campaign_type": F.lit("only")})
+    model = fit_binned(wide, Forest(n_trees=3, max_depth=6))
+    level = F.nullif(F.col("customer_id") % 70, F.lit(5)).cast("string")
+    odd, mapper = rows.withColumn("campaign_channel", level), node_tables.map_large_batches
+    with patch.object(node_tables, "map_large_batches", wraps=mapper) as mapped:
+        found = scored(model, odd)
+    assert odd.select(F.size(mapped.call_args.args[1])).first()[0] == 6
+    expected = scored(replace(model, arrays=None), odd)
+    np.testing.assert_array_equal(found.pred_open_prob, expected.pred_open_prob)
