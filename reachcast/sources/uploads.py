@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reachcast.frames import local_frame, require_columns, spread
 from reachcast.functions import csv_text
 from reachcast.functions.once import evaluated_once
-from reachcast.functions.validity import any_of, first_missing
+from reachcast.functions.validity import all_of, any_of, first_missing
 from reachcast.settings import CUSTOMER, LABEL, SENT, Features
 from reachcast.sources.folders import stage
 
@@ -131,13 +131,13 @@ class Uploads:
         Bad quoting or a wrong number of fields nulls the whole line. Text that is no integer
         nulls that value only. Absent columns and empty fields are null without being faults.
         """
-        has_features = F.size(_absent(self.features.names)) == 0
+        has_features = all_of(map(_has, self.features.names))
         records = _typed_lines(self.lines, self.features)
         return records.withColumn("has_features", has_features).drop("layout")
 
     def accepted_records(self) -> DataFrame:
         """The records of accepted files, with the ``reason`` why one cannot be used, or null."""
-        lines = self.lines.where(F.size(self._missing_columns()) == 0)
+        lines = self.lines.where(all_of(map(_has, [CUSTOMER, *self.features.names])))
         incomplete = first_missing([CUSTOMER, *self.features.numeric])
         reason = F.when(F.col("malformed"), "malformed").otherwise(incomplete)
         records = _typed_lines(lines, self.features)

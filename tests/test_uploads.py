@@ -61,3 +61,16 @@ def test_an_empty_file_in_a_folder_is_refused(spark, tmp_path):
 def test_a_table_without_text_is_refused(spark):
     with pytest.raises(MissingColumnsError, match="csv_text"):
         Uploads.from_table(local_frame(spark, [(1,)], "upload_id bigint"))
+
+
+def test_lines_learn_that_columns_are_absent_without_listing_them(spark):
+    names = campaign_columns()[:-2]
+    headers = [names, *([name for name in names if name != absent] for absent in names)]
+    files = [(i, f"{','.join(own)}\n{','.join('1' * len(own))}") for i, own in enumerate(headers)]
+    uploads = Uploads.from_table(local_frame(spark, files, "upload_id bigint, csv_text string"))
+    records, accepted = uploads.records(), uploads.accepted_records()
+    found = {row.upload_id: row.has_features for row in records.collect()}
+    assert found == {i: i < 2 for i in range(len(headers))}
+    assert [row.upload_id for row in accepted.collect()] == [0]
+    for lines in (records, accepted):
+        assert "filter(array(" not in lines._jdf.queryExecution().optimizedPlan().toString()
