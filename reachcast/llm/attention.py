@@ -30,6 +30,8 @@ _NATS_PER_BIT = math.log(2)
 
 # The arrays of this many windows stay within a core's cache.
 _CACHED_WINDOWS = 64
+# So do the optimizer's arrays for this many weights.
+_CACHED_WEIGHTS = 32_768
 
 
 class _Pass(NamedTuple):
@@ -131,11 +133,14 @@ class Transformer:
         d_logits.ravel()[c.chosen] -= 1
         share = _NATS_PER_BIT / max(int(counts.sum()), 1)
         d_logits *= counts.reshape(-1, 1)[c.order].astype(weights.dtype) * share
-        d_final, d_outputs = np.empty_like(f.final), []
-        for rows, output in zip(c.groups, c.outputs, strict=True):
-            d_final[c.order[rows]] = d_logits[rows] @ output.T
-            d_outputs.append(c.states[rows].T @ d_logits[rows])
-        g["output"][:], d_final[:, 0] = _unpaired(d_outputs), 0
+        d_states, d_outputs = np.empty_like(c.states), np.empty(c.outputs.shape, weights.dtype)
+        for rows, output, d_output in zip(c.groups, c.outputs, d_outputs, strict=True):
+            np.matmul(d_logits[rows], output.T, out=d_states[rows])
+            np.matmul(c.states[rows].T, d_logits[rows], out=d_output)
+        g["output"][0] = d_outputs.sum(axis=0)[:, : self.branching]
+        g["output"][1:] = d_outputs[..., self.branching :]
+        d_final = np.empty_like(d_states)
+        d_final[c.order], d_final[:, 0] = d_states, 0
 
         d_active = (d_final @ p["narrow"].T) * (f.active > 0)
         g["narrow"][:], g["widen"][:] = f.active.T @ d_final, f.state.T @ d_active
@@ -163,13 +168,10 @@ class Transformer:
         weights = weights.copy()
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
         for step, (rate, batch) in enumerate(steps, 1):
-            # The tiny offset keeps the averages of unused embeddings from decaying into subnormal
-            # numbers, on which arithmetic is very slow.
-            gradient = self.gradient(weights, *batch) + 1e-12
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
+            arrays = weights, mean, square, self.gradient(weights, *batch)
             unbiased_rate = rate * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights -= unbiased_rate * mean / (np.sqrt(square) + 1e-6)
+            for first in range(0, len(weights), _CACHED_WEIGHTS):
+                _adam_step(*(own[first : first + _CACHED_WEIGHTS] for own in arrays), unbiased_rate)
         return weights
 
     def _distances(self) -> np.ndarray:
@@ -225,14 +227,27 @@ def _paired(steps: np.ndarray) -> np.ndarray:
     return np.concatenate(np.broadcast_arrays(steps[:1], steps[1:]), axis=2)
 
 
-def _unpaired(pairs: list[np.ndarray]) -> np.ndarray:
-    first, second = np.split(np.stack(pairs), 2, axis=2)
-    return np.concatenate([first.sum(axis=0, keepdims=True), second])
+def _adam_step(
+    weights: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, rate: float
+) -> None:
+    """Move the weights and both averages in place. The gradient is used up as working space."""
+    # The tiny offset keeps the averages of unused embeddings from decaying into subnormal numbers,
+    # on which arithmetic is very slow.
+    gradient += 1e-12
+    change = gradient - mean
+    mean += np.multiply(change, 0.1, out=change)
+    np.subtract(np.square(gradient, out=gradient), square, out=change)
+    square += np.multiply(change, 0.01, out=change)
+    scale = np.add(np.sqrt(square, out=gradient), 1e-6, out=gradient)
+    weights -= np.divide(np.multiply(mean, rate, out=change), scale, out=change)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    cells = rows[..., None] * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.ravel(), cells.ravel(), values.ravel())
+    """Two neighbouring numbers are added as one complex number, which halves the lookups."""
+    kind = table.dtype if table.shape[1] % 2 else np.promote_types(table.dtype, np.complex64)
+    table, values = table.view(kind), values.astype(table.dtype, copy=False).ravel().view(kind)
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    np.add.at(table.ravel(), cells.ravel(), values)
 
 
 def _odds(bits: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -48,6 +49,26 @@ def test_the_gradient_is_that_of_the_loss():
     np.testing.assert_allclose(TINY.gradient(weights, inputs, targets, counts), numeric, atol=1e-7)
 
 
+def test_training_takes_exact_adam_steps_without_further_copies_of_the_weights(monkeypatch):
+    monkeypatch.setattr(Transformer, "gradient", lambda _, weights, goal: weights - goal)
+    start, goal = np.random.default_rng(0).normal(size=(2, 300_001)).astype(np.float32)
+    expected, mean, square = start.copy(), 0, 0
+    for step in (1, 2, 3):
+        gradient = expected - goal + 1e-12
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient * gradient - square)
+        rate = 0.1 * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        expected -= rate * mean / (np.sqrt(square) + 1e-6)
+    tracemalloc.start()
+    try:
+        trained = TINY.train(start, [(0.1, (goal,))] * 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(trained, expected)
+    assert peak < 5.5 * start.nbytes
+
+
 def test_predictions_sum_to_one_and_ignore_what_follows():
     weights, inputs, targets, _ = random_batch()
     parameters = TINY.named(weights)
